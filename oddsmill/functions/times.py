@@ -21,16 +21,19 @@ SECONDS = "decimal(18,6)"
 MICROSECONDS_PER = {"millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000}
 
 
+def as_utc(value: datetime) -> datetime:
+    """The time in UTC, without a zone. A time that has no zone is taken to be UTC already."""
+    return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+
+
 def utc_now() -> datetime:
     """The current UTC time, without a zone."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return as_utc(datetime.now(timezone.utc))
 
 
 def moment(value: datetime) -> Column:
     """A time literal. ``F.lit`` would give a zoned one, which keeps filters from the scan."""
-    if value.tzinfo is not None:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(as_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def lookback(column: str, as_of: datetime, span: timedelta) -> Column:

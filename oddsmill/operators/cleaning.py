@@ -92,7 +92,7 @@ def clean_documents(docs: DataFrame, strict: bool) -> DataFrame:
 def cleaning_summary(docs: DataFrame) -> DataFrame:
     """One row: what strict cleaning would keep and exclude, and which keys are to blame."""
     lacking = {f"lacks_{name}": is_lacking(field(key)) for key, name in REQUIRED_KEYS.items()}
-    flags = with_fields(docs, F.col("doc"), REQUIRED_KEYS).select(
+    flags = with_fields(docs, F.col("doc"), variants=REQUIRED_KEYS).select(
         is_object().alias("readable"),
         *((is_object() & lacks).alias(name) for name, lacks in lacking.items()),
     )

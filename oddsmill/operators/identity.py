@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.functions.metrics import presence_flag
-from oddsmill.functions.values import as_text
 from oddsmill.operators.components import with_components
 from oddsmill.operators.loading import flatten_events
 from oddsmill.operators.parsing import field, is_object, with_fields
@@ -22,7 +21,7 @@ CURRENT_DOCS = schemas.schema(
 
 def with_event_id(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``event_id``, the feed's top-level ``id`` as text; NULL if the text is unreadable."""
-    return with_fields(rows, text, ["id"]).withColumn("event_id", as_text(field("id")))
+    return with_fields(rows, text, texts=["id"]).withColumn("event_id", field("id"))
 
 
 def latest_versions(docs: DataFrame) -> DataFrame:
@@ -60,9 +59,9 @@ def identity_groups(docs: DataFrame) -> DataFrame:
 
 def _identifiers(docs: DataFrame) -> DataFrame:
     """Each document's identifiers, tagged with their kind. The first of them is its ``node``."""
-    kinds = {"id": as_text(field("id")), "slug": F.col("slug"), "condition": F.col("condition_id")}
+    kinds = {"id": field("id"), "slug": F.col("slug"), "condition": F.col("condition_id")}
     tagged = [F.concat(F.lit(f"{kind}:"), F.nullif(text, F.lit(""))) for kind, text in kinds.items()]
-    flat = flatten_events(docs, "slug", "condition_id", also_parse=("id",)).where(is_object())
+    flat = flatten_events(docs, "slug", "condition_id", texts=["id"]).where(is_object())
     return flat.select(
         "doc_id",
         F.coalesce(*tagged, F.concat(F.lit("doc:"), F.col("doc_id"))).alias("node"),

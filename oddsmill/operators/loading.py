@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import cache, reduce
 from operator import or_
@@ -80,15 +81,18 @@ def typed_column(name: str) -> Column:
     return values.as_text(*sources)
 
 
-def flatten_events(docs: DataFrame, *columns: str, also_parse: tuple[str, ...] = ()) -> DataFrame:
+def flatten_events(
+    docs: DataFrame, *columns: str, variants: Iterable[str] = (), texts: Iterable[str] = ()
+) -> DataFrame:
     """Add the named typed columns, or all 22, and the parsed ``fields`` they come from.
 
-    A value that does not fit its column gives NULL here; ``check_documents`` tells that apart
-    from a value that was never there.
+    ``variants`` and ``texts`` name further keys to read in the same parse. A value that does not
+    fit its column gives NULL here; ``check_documents`` tells that from a value that is missing.
     """
     names = columns or tuple(SOURCE_KEYS)
-    keys = [key for name in names for key in SOURCE_KEYS[name]]
-    parsed = with_fields(docs, F.col("doc"), [*keys, *also_parse])
+    plain = [TEXT_KEYS[name] for name in names if name in TEXT_KEYS]
+    typed = [key for name in names if name not in TEXT_KEYS for key in SOURCE_KEYS[name]]
+    parsed = with_fields(docs, F.col("doc"), variants=[*typed, *variants], texts=[*plain, *texts])
     return parsed.withColumns({name: typed_column(name) for name in names})
 
 
@@ -108,14 +112,13 @@ def _violation() -> Column:
 
 
 def check_documents(docs: DataFrame) -> DataFrame:
-    """Flatten documents and give those that break a constraint on their own a ``reason``.
+    """Flatten documents, and give those that break a constraint on their own a ``reason``.
 
-    The result is staged, so that the later steps of a load read columns instead of parsing
-    again. Only rows that are or may yet be rejected carry their ``doc`` along.
+    Only rows that are or may yet be rejected carry their ``doc`` along.
     """
     checked = flatten_events(docs).withColumn("reason", _violation())
     at_risk = F.col("reason").isNotNull() | F.col("condition_id").isNotNull()
-    return stage(checked.withColumn("doc", F.when(at_risk, F.col("doc"))).drop("fields"))
+    return checked.withColumn("doc", F.when(at_risk, F.col("doc"))).drop("fields")
 
 
 def reject_repeats(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -166,8 +169,11 @@ def split_verdicts(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 def enforce_constraints(
     docs: DataFrame, stored: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Split new documents into typed rows that may join ``stored``, and rejects with a reason."""
-    return split_verdicts(reject_repeats(check_documents(docs), stored))
+    """Split new documents into typed rows that may join ``stored``, and rejects with a reason.
+
+    The checked rows are staged, so that the later steps read columns instead of parsing again.
+    """
+    return split_verdicts(reject_repeats(stage(check_documents(docs)), stored))
 
 
 def stamp_rows(rows: DataFrame, as_of: datetime, after_row_id: int = 0) -> DataFrame:
@@ -189,11 +195,12 @@ def upsert(stored: DataFrame, docs: DataFrame, as_of: datetime) -> tuple[DataFra
     """Merge documents into the typed table on ``doc_id``; return the merged rows and the rejects.
 
     Each merged row has an ``action``: ``updated``, ``inserted`` or ``kept``. An update changes
-    ``REFRESHED_COLUMNS`` only, and a null overwrites. A left join and an anti join stand in for
-    a full outer join, so that a small delivery is broadcast and the table is not shuffled.
+    ``REFRESHED_COLUMNS`` only, and a null overwrites. Two left joins stand in for a full outer
+    one, so that Spark can broadcast a small delivery and shuffle nothing of the table but its ids.
     """
-    valid, invalid = split_verdicts(check_documents(docs))
-    updates = valid.select("doc_id", F.struct(*REFRESHED_COLUMNS).alias("update"))
+    stored_ids = stored.select("doc_id", F.lit(True).alias("is_stored"))
+    valid, invalid = split_verdicts(stage(check_documents(docs).join(stored_ids, "doc_id", "left")))
+    updates = valid.where("is_stored").select("doc_id", F.struct(*REFRESHED_COLUMNS).alias("update"))
     matched = F.col("update").isNotNull()
     changes = {name: F.col("update")[name] for name in REFRESHED_COLUMNS}
     changes["updated_at"] = moment(as_of)
@@ -203,7 +210,7 @@ def upsert(stored: DataFrame, docs: DataFrame, as_of: datetime) -> tuple[DataFra
         .withColumn("action", F.when(matched, "updated").otherwise("kept"))
         .drop("update")
     )
-    unknown = valid.join(stored, "doc_id", "left_anti")
+    unknown = valid.where(F.col("is_stored").isNull())
     admitted, repeated = split_verdicts(reject_repeats(unknown, stored))
     inserted = stamp_rows(admitted, as_of, highest_id(stored, "row_id"))
     merged = inserted.withColumn("action", F.lit("inserted")).unionByName(known)

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from oddsmill import schemas
 from oddsmill.functions.times import moment
-from oddsmill.functions.values import as_text, unquoted_number
+from oddsmill.functions.values import unquoted_number
 from oddsmill.operators.parsing import field, is_object, with_fields, with_value
 
 EXPLANATIONS = {
@@ -26,18 +26,14 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def with_payload_fields(messages: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
-    """``with_fields`` for message payloads."""
-    return with_fields(messages, payload_text(), keys)
-
-
 def decode_documents(messages: DataFrame, as_of: datetime) -> DataFrame:
     """Turn messages into raw documents, leaving their text exactly as it was sent.
 
     A message that is not a JSON object has no ``doc``. It keeps its ``payload`` and gets a
     ``reason``, one of the keys of ``EXPLANATIONS``.
     """
-    checked = with_value(with_payload_fields(messages), "other", F.when(~is_object(), payload_text()))
+    objects = with_fields(messages, payload_text())
+    checked = with_value(objects, "other", F.when(~is_object(), payload_text()))
     reason = (
         F.when(is_object(), None)
         .when(F.coalesce(F.octet_length("payload"), F.lit(0)) == 0, "empty_payload")
@@ -61,12 +57,13 @@ def decode_typed(
     Double columns take JSON numbers only, and the others take any value as text. An unreadable
     message gives a row of nulls.
     """
-
-    def column(name: str) -> Column:
-        is_numeric = isinstance(schema[name].dataType, DoubleType)
-        return (unquoted_number if is_numeric else as_text)(field(name)).alias(name)
-
-    return with_payload_fields(messages, schema.names).select(*keep, *map(column, schema.names))
+    numbers = [column.name for column in schema if isinstance(column.dataType, DoubleType)]
+    columns = (
+        (unquoted_number(field(name)) if name in numbers else field(name)).alias(name)
+        for name in schema.names
+    )
+    parsed = with_fields(messages, payload_text(), variants=numbers, texts=schema.names)
+    return parsed.select(*keep, *columns)
 
 
 def message_errors(rejected: DataFrame, as_of: datetime) -> DataFrame:

@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 
 from oddsmill.sources.scratch import stage
 
-BLOCK_BITS = 20
+BLOCK_BITS = 16
 
 
-def block_of(number: str) -> Column:
-    """A block for whole numbers that are distinct per group; it holds at most 2**20 of them."""
+def block_of(number: str | Column) -> Column:
+    """A block for whole numbers that are distinct per group; it holds at most 65,536 of them."""
     return F.shiftright(number, BLOCK_BITS)
 
 
 def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
-    """Add a ``block`` that rises along ``order``, with about equally many rows in each block.
+    """Sort across the cluster, and add a ``place`` that rises along ``order``, with its ``block``.
 
-    End the order in a unique column, and even a run of equal times is split. The boundaries
-    come from a sample, so the result is staged to keep them the same for every reader.
+    End the order in a unique column, and even a run of equal times is split between tasks. Their
+    boundaries come from a sample, so the result is staged to keep it the same for every reader.
     """
-    return stage(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stage(ordered.withColumn("place", F.monotonically_increasing_id()))
+    return placed.withColumn("block", block_of("place"))
 
 
 def with_running(
@@ -75,7 +77,7 @@ def with_running(
 
 def number_rows(rows: DataFrame, *order: str) -> DataFrame:
     """Put a ``rank`` from 1 in front of every row, and sort by it."""
-    counted = with_running(in_blocks(rows, *order), [], order, F.lit(1))
+    counted = with_running(in_blocks(rows, *order), [], ["place"], F.lit(1))
     return counted.select(F.col("running").cast("int").alias("rank"), *rows.columns).orderBy(*order)
 
 
@@ -102,7 +104,7 @@ def asof_join(
     probes = left.withColumns(position(left_order, 1))
     merged = probes.unionByName(candidates, allowMissingColumns=True)
     timeline = in_blocks(merged, *keys, "_time", "_side", "_id")
-    carried = with_running(timeline, keys, ["_time", "_side"], F.col("_candidate"), F.max)
+    carried = with_running(timeline, keys, ["place"], F.col("_candidate"), F.max)
     return carried.where(F.col("_side") == 1).select(*left.columns, F.col("running").alias("match"))
 
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.ids import origin_id
 from oddsmill.functions.times import moment
-from oddsmill.operators.parsing import with_value
+from oddsmill.operators.parsing import with_texts, with_value
 
 FIRST_ERROR_STATUS = 400
 
+# A number with eight digits on either side of its point may have more than a double holds.
+_LONG_FRACTION = r"\.(\d{8}|(?<=\d{8}\.))"
+
 
 def judge_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``outcome``, its ``elements`` as JSON text and their number, ``published``.
@@ -21,10 +24,8 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     not ok keep their ``body``.
     """
     answered = F.col("http_status") < FIRST_ERROR_STATUS
-    parsed = with_value(pages, "elements", F.when(answered, F.col("body")))
-    texts = F.transform(F.col("elements").try_cast("array<variant>"), lambda e: F.to_json(e))
     is_ok = F.col("elements").isNotNull()
-    return parsed.withColumn("elements", texts).withColumns(
+    return _with_elements(pages, F.when(answered, F.col("body"))).withColumns(
         {
             "outcome": F.when(F.col("http_status").isNull(), "no_response")
             .when(~answered, "http_error")
@@ -36,6 +37,20 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _with_elements(pages: DataFrame, body: Column) -> DataFrame:
+    """Copy the elements of ordinary pages as text; rebuild the rest from variants, far slower."""
+    copied = with_texts(pages, "elements", body)
+    has_others = F.exists("elements", lambda text: text.isNull() | ~text.startswith("{"))
+    # Without its quotes, a string that begins with a brace would pass for an object.
+    has_lookalike = body.contains('"{') | body.contains('"\\u007')
+    needs_care = F.col("elements").isNotNull() & (
+        has_others | has_lookalike | body.rlike(_LONG_FRACTION)
+    )
+    exact = with_value(copied, "exact", F.when(needs_care, body), cast_to="array<variant>")
+    rebuilt = F.transform("exact", lambda element: F.to_json(element))
+    return exact.withColumn("elements", F.coalesce(rebuilt, "elements")).drop("exact")
+
+
 def page_elements(judged: DataFrame) -> DataFrame:
     """One row per ``element`` of an ok page, of any JSON type, numbered by ``item_index``."""
     return judged.select(

@@ -3,17 +3,18 @@
 Spark's parsers stop after the first value, so they accept ``{"a": 1} and then junk``. Here the
 text is parsed as the first element of an array that ends in a marker, and it is well formed only
 if the marker arrives as the second element.
+
+Values come in two forms. A variant keeps a value's type and digits, and tells null from missing.
+Text is a string as it is, or the JSON of anything else, and is several times cheaper to use.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions.values import as_text
-
 _MARKER = "oddsmill end of text"
 
 _STRICT_OPTIONS = {
@@ -23,37 +24,46 @@ _STRICT_OPTIONS = {
 }
 
 
-def with_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the variant ``name``: the parsed text, or NULL if it is not well-formed JSON."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _MARKER
-    return _settle(rows, name, parsed, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
+def with_value(rows: DataFrame, name: str, text: Column, cast_to: str = "variant") -> DataFrame:
+    """Add ``name``: the parsed text as a variant, or cast from it; NULL if either step fails."""
+    return _parse(
+        rows,
+        name,
+        text,
+        kind="variant",
+        marker=f'"{_MARKER}"',
+        is_marker=lambda last: last.try_cast("string") == _MARKER,
+        convert=lambda value: value.try_cast(cast_to),
+    )
 
 
 def with_entries(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``entries``, a map of all top-level keys to variants; NULL unless it is an object."""
-    parsed = with_value(rows, "entries", text)
-    return parsed.withColumn("entries", F.col("entries").try_cast("map<string,variant>"))
+    return with_value(rows, "entries", text, cast_to="map<string,variant>")
 
 
-def with_fields(rows: DataFrame, text: Column, keys: Iterable[str] = ()) -> DataFrame:
-    """Add ``fields``, a struct of variants for the given top-level keys, matched by exact case.
+def with_fields(
+    rows: DataFrame, text: Column, *, variants: Iterable[str] = (), texts: Iterable[str] = ()
+) -> DataFrame:
+    """Add ``fields``, a struct of the given top-level keys, matched by exact case.
 
     It is NULL unless the text is a well-formed JSON object. Other keys are checked but never
-    built, which makes this two to three times as fast as ``with_entries``.
+    built, which halves the cost of ``with_entries``. A key asked for in both forms is a variant.
     """
-    members = ", ".join(f"`{key}` variant" for key in (*dict.fromkeys(keys), _MARKER))
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER}":1}}]}}'))
-    parsed = F.from_json(
-        wrapped, f"items array<struct<{members}>>, damaged string", _STRICT_OPTIONS
+    kinds = dict.fromkeys([*texts, _MARKER], "string") | dict.fromkeys(variants, "variant")
+    members = ", ".join(f"`{key}` {kind}" for key, kind in kinds.items())
+    return _parse(
+        rows,
+        "fields",
+        text,
+        kind=f"struct<{members}>",
+        marker=f'{{"{_MARKER}": ""}}',
+        is_marker=lambda last: last[_MARKER].isNotNull(),
     )
-    items = F.col("fields.items")
-    is_whole = F.col("fields.damaged").isNull() & F.get(items, 1)[_MARKER].isNotNull()
-    return _settle(rows, "fields", parsed, F.when(is_whole, F.get(items, 0)))
 
 
 def field(key: str) -> Column:
-    """The variant that ``with_fields`` read for ``key``."""
+    """The value that ``with_fields`` read for ``key``."""
     return F.col(f"fields.`{key}`")
 
 
@@ -62,21 +72,47 @@ def is_object() -> Column:
     return F.col("fields").isNotNull()
 
 
-def with_list(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``name``: the variants of a JSON array, or of the array inside a JSON string.
-
-    Anything else counts as an empty list.
-    """
-    is_quoted = text.rlike(r'^\s*"')
-    outer = with_value(rows, name, F.when(is_quoted, text))
-    inner = with_value(outer, name, F.when(is_quoted, as_text(F.col(name))).otherwise(text))
-    elements = F.col(name).try_cast("array<variant>")
-    return inner.withColumn(name, F.coalesce(elements, F.array().cast("array<variant>")))
-
+def with_texts(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``name``: the elements of a JSON array as text; NULL unless it is a well-formed array."""
+    return _parse(
+        rows,
+        name,
+        text,
+        kind="array<string>",
+        marker=f'["{_MARKER}"]',
+        is_marker=lambda last: F.get(last, 0) == _MARKER,
+    )
 
-def _settle(rows: DataFrame, name: str, parsed: Column, checked: Column) -> DataFrame:
-    """Pass the result through a one-element generator, which no filter can be pushed below.
 
-    Otherwise Catalyst copies the parse into every later predicate that mentions the column.
-    """
-    return rows.withColumn(name, parsed).withColumn(name, F.explode(F.array(checked)))
+def with_list(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Like ``with_texts``, but the array may be inside a JSON string, and all else is empty."""
+    is_quoted = F.ltrim(text, F.lit(" \t\r\n")).startswith('"')
+    unquoted = _parse(
+        rows,
+        name,
+        F.when(is_quoted, text),
+        kind="string",
+        marker=f'"{_MARKER}"',
+        is_marker=lambda last: last == _MARKER,
+    )
+    listed = with_texts(unquoted, name, F.when(is_quoted, F.col(name)).otherwise(text))
+    return listed.withColumn(name, F.coalesce(name, F.array()))
+
+
+def _parse(
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    kind: str,
+    marker: str,
+    is_marker: Callable[[Column], Column],
+    convert: Callable[[Column], Column] = lambda value: value,
+) -> DataFrame:
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{marker}]}}"))
+    parsed = F.from_json(wrapped, f"items array<{kind}>, damaged string", _STRICT_OPTIONS)
+    items = F.col(f"{name}.items")
+    is_whole = F.col(f"{name}.damaged").isNull() & is_marker(F.get(items, 1))
+    value = F.when(is_whole, convert(F.get(items, 0)))
+    # No filter can be pushed below a generator. Without this one, Catalyst would copy the parse
+    # into every later predicate that mentions the column.
+    return rows.withColumn(name, parsed).withColumn(name, F.explode(F.array(value)))

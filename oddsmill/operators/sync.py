@@ -13,16 +13,18 @@ from oddsmill.operators.parsing import is_object, with_value
 def sync_plan(docs: DataFrame, stored: DataFrame) -> DataFrame:
     """Per ``doc_id`` an ``action``, and for changed rows the refreshable columns that differ."""
     incoming = flatten_events(docs, *REFRESHED_COLUMNS)
-    new = _comparable(incoming, "new", is_object().alias("readable"))
-    old = _comparable(stored, "old")
-    differing = F.array_compact(
-        F.array(
-            *(
-                F.when(~F.col("new")[name].eqNullSafe(F.col("old")[name]), name)
-                for name in sorted(REFRESHED_COLUMNS)
-            )
-        )
-    )
+    new = incoming.select("doc_id", _compared().alias("new"), is_object().alias("readable"))
+    pairs = new.join(stored.select("doc_id", _compared().alias("old")), "doc_id", "full")
+
+    same = {name: F.col("new")[name].eqNullSafe(F.col("old")[name]) for name in REFRESHED_COLUMNS}
+    # Prices are equal if they parse to the same value. Only those whose text differs are parsed.
+    is_undecided = F.col("readable") & F.col("old").isNotNull() & ~same["outcome_prices"]
+    for side in ("new", "old"):
+        text = F.when(is_undecided, F.col(side)["outcome_prices"])
+        pairs = with_value(pairs, f"{side}_prices", text)
+    same["outcome_prices"] = _canonical("new_prices").eqNullSafe(_canonical("old_prices"))
+
+    differing = F.array_compact(F.array(*(F.when(~same[name], name) for name in sorted(same))))
     action = (
         F.when(F.col("new").isNull(), "stored_only")
         .when(~F.col("readable"), "unreadable")
@@ -32,30 +34,25 @@ def sync_plan(docs: DataFrame, stored: DataFrame) -> DataFrame:
     )
     changed_columns = F.when(F.col("action") == "changed", F.col("differing")).otherwise(F.array())
     return (
-        new.join(old, "doc_id", "full")
-        .withColumn("differing", differing)
+        pairs.withColumn("differing", differing)
         .withColumn("action", action)
         .select("doc_id", "action", changed_columns.alias("changed_columns"))
     )
 
 
-def _comparable(rows: DataFrame, name: str, *extra: Column) -> DataFrame:
+def _compared() -> Column:
     """The refreshable columns as one struct. Descriptions cross the shuffle as digests."""
-    columns = {column: F.col(column) for column in REFRESHED_COLUMNS}
-    columns["description"] = F.unhex(F.sha2("description", 256))
-    columns["outcome_prices"] = _canonical(F.col("prices"))
-    parsed = with_value(rows, "prices", F.col("outcome_prices"))
-    compared = F.struct(*(value.alias(column) for column, value in columns.items()))
-    return parsed.select("doc_id", compared.alias(name), *extra)
+    digest = F.sha2("description", 256).alias("description")
+    return F.struct(digest, *(name for name in REFRESHED_COLUMNS if name != "description"))
 
 
-def _canonical(value: Column) -> Column:
-    """JSON text that is the same for equal values, however their spacing or numbers are written."""
+def _canonical(variant: str) -> Column:
+    """JSON text that is the same for equal values, however they were spaced or spelled."""
 
     def element_text(element: Column) -> Column:
         as_number = element.try_cast("double").cast("string")
         return F.when(json_type(element) == "number", as_number).otherwise(F.to_json(element))
 
-    elements = F.array_join(F.transform(value.try_cast("array<variant>"), element_text), ",")
-    as_array = F.concat(F.lit("["), elements, F.lit("]"))
-    return F.coalesce(as_array, F.nullif(F.to_json(value), F.lit("null")))
+    elements = F.transform(F.col(variant).try_cast("array<variant>"), element_text)
+    as_array = F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
+    return F.coalesce(as_array, F.nullif(F.to_json(variant), F.lit("null")))

@@ -29,6 +29,15 @@ def store_documents(docs: DataFrame, collection: Table, replace: bool = False) -
     return collection.replace(docs) if replace else collection.append(_new_to(collection, docs))
 
 
+def import_documents(docs: DataFrame, warehouse: Warehouse, replace: bool = False) -> int:
+    """Store documents from elsewhere in ``raw_docs``, and count those that were new."""
+    with warehouse.log.run("import", replace=replace) as run:
+        stored = store_documents(docs, warehouse.raw_docs, replace)
+        warehouse.log.batch("raw", stored)
+        run.records = stored.rows
+    return run.records
+
+
 def clean_collection(warehouse: Warehouse, strict: bool, replace: bool = True) -> CleaningCounts:
     """Clean ``raw_docs`` into ``cleaned_docs``, setting unreadable ones aside.
 
@@ -42,10 +51,10 @@ def clean_collection(warehouse: Warehouse, strict: bool, replace: bool = True) -
             docs = _new_to(unreadable, _new_to(cleaned, docs))
         source = docs.count()
         kept, set_aside = write_split(
-            clean_documents(docs, strict), F.col("reason").isNull(), cleaned, unreadable
+            clean_documents(docs, strict), F.col("reason").isNull(), cleaned, unreadable, replace
         )
-        unreadable.commit(set_aside, replace=replace)
-        cleaned.commit(kept, replace=replace)
+        unreadable.commit(set_aside)
+        cleaned.commit(kept)
         warehouse.log.batch("cleaned", kept)
         run.records = kept.rows
         return CleaningCounts(

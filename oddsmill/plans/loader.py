@@ -57,16 +57,17 @@ def full_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> LoadCou
     """
     events = warehouse.market_events
     with warehouse.log.run("postgres_load", mode="full") as run, scratch_scope(warehouse.spark):
-        source_docs, rows_before = docs.count(), events.read().count()
+        source_docs = docs.count()
+        rows_before = events.read().count() if events.exists() else 0
         if not source_docs:
             return LoadCounts(0, 0, 0, 0, 0, rows_before, rows_before)
         valid, rejected = enforce_constraints(docs)
-        loaded = events.write(stamp_rows(valid, as_of))
-        refused = warehouse.rejected_docs.write(rejected)
+        loaded = events.write(stamp_rows(valid, as_of), replace=True)
+        refused = warehouse.rejected_docs.write(rejected, replace=True)
         reasons = _count_by(refused, "reason")
         _require_balance(source_docs, loaded.rows, reasons.total())
-        warehouse.rejected_docs.commit(refused, replace=True)
-        events.commit(loaded, replace=True)
+        warehouse.rejected_docs.commit(refused)
+        events.commit(loaded)
         warehouse.log.batch("market_events", loaded)
         run.records = loaded.rows
         unreadable, repeated = reasons["not_an_object"], reasons["repeated_condition_id"]
@@ -86,13 +87,13 @@ def merge_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> MergeR
     events = warehouse.market_events
     with warehouse.log.run("postgres_load", mode="merge") as run, scratch_scope(warehouse.spark):
         merged, rejected = upsert(events.read(), docs, as_of)
-        written = events.write(merged, folders_by=["action"])
-        refused = warehouse.rejected_docs.write(rejected)
+        written = events.write(merged, replace=True, folders_by=["action"])
+        refused = warehouse.rejected_docs.write(rejected, replace=True)
         actions = _count_by(written, "action")
         changed = actions["inserted"] + actions["updated"]
         _require_balance(docs.count(), changed, refused.rows)
-        warehouse.rejected_docs.commit(refused, replace=True)
-        events.commit(written, replace=True)
+        warehouse.rejected_docs.commit(refused)
+        events.commit(written)
         run.records = changed
         return MergeResult(
             inserted=actions["inserted"],
@@ -107,9 +108,9 @@ def check_load(docs: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Put what a full load would refuse in ``rejected_docs``, and return it. Nothing is loaded."""
     with scratch_scope(warehouse.spark):
         valid, rejected = enforce_constraints(docs)
-        refused = warehouse.rejected_docs.write(rejected)
+        refused = warehouse.rejected_docs.write(rejected, replace=True)
         _require_balance(docs.count(), valid.count(), refused.rows)
-        return warehouse.rejected_docs.commit(refused, replace=True).read()
+        return warehouse.rejected_docs.commit(refused).read()
 
 
 def _count_by(part: Part, label: str) -> Counter[str]:

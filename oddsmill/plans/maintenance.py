@@ -39,8 +39,8 @@ def merge_run_log(warehouse: Warehouse) -> DataFrame:
     runs = warehouse.stage_runs
     merged = upkeep.run_log(runs.read(), warehouse.run_ends.read())
     # Folder names are text, so the flag is stored as such and turned back on reading.
-    written = runs.write(merged.withColumn("applied", F.col("applied").cast("string")), ["applied"])
-    stored = runs.commit(written, replace=True).read()
+    flagged = merged.withColumn("applied", F.col("applied").cast("string"))
+    stored = runs.commit(runs.write(flagged, replace=True, folders_by=["applied"])).read()
     return stored.withColumn("applied", F.col("applied").cast("boolean"))
 
 
@@ -64,6 +64,17 @@ def collect_snapshots_until(
         collect_snapshots(warehouse, clock())
 
 
+def tidy(warehouse: Warehouse) -> list[str]:
+    """Compact the tables that gain small files on every run; list the folders now unused.
+
+    Removing those folders is left to the operator, who knows when their last reader is gone.
+    """
+    logs = (warehouse.page_log, warehouse.size_snapshots, *warehouse.log.tables)
+    for table in logs:
+        table.compact()
+    return warehouse.unused_folders()
+
+
 def log_unreadable_messages(messages: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Append one error record per unreadable message to ``error_log``, and return the records."""
     unreadable = decode_documents(messages, as_of).where(F.col("reason").isNotNull())

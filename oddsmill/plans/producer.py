@@ -41,8 +41,8 @@ def scan_feed(
     client: FeedClient | None = None,
     limit: int = PAGE_LIMIT,
     pages: int | None = None,
-) -> int:
-    """Land the first ``pages`` pages of the feed, or all of it; return how many were requested.
+) -> DataFrame:
+    """Land the first ``pages`` pages of the feed, or all of it, and return them as stored.
 
     The feed does not say how long it is. Without ``pages``, it is read in waves that fill all
     connections, until a wave has a page that is not full, or no usable page at all.
@@ -57,7 +57,8 @@ def scan_feed(
             landed = land_pages(requests, warehouse, client)
             run.records += landed.rows
             if pages or _reaches_the_end(landed.read(), limit):
-                return run.records
+                break
+    return warehouse.feed_pages.read().where(F.col("page_id") >= first_page_id)
 
 
 def _reaches_the_end(pages: DataFrame, limit: int) -> bool:

@@ -12,7 +12,7 @@ from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME, typed_table
 from oddsmill.reports import categories, quality
 from oddsmill.reports.views import create_view
-from oddsmill.sources.dataset import Dataset
+from oddsmill.sources.dataset import open_dataset
 
 
 def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of size, volume and range of end dates per category."""
-    return create_view("category_stats", Dataset(spark, data_dir).read, EXPORT_TIME)
+    return create_view("category_stats", open_dataset(spark, data_dir).read, EXPORT_TIME)
 
 
 CATEGORY_STATS_SQL = """
@@ -115,7 +115,7 @@ def quality_comparison(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """The typed table's quality figures beside the raw collection's recent size."""
-    snapshots = Dataset(spark, data_dir).read("size_snapshots")
+    snapshots = open_dataset(spark, data_dir).read("size_snapshots")
     return quality.quality_comparison(_profile(spark, data_dir), snapshots, as_of)
 
 

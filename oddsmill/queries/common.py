@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.operators.cleaning import DROPPED_KEYS
-from oddsmill.sources.dataset import Dataset
+from oddsmill.sources.dataset import open_dataset
 
 # The default for "now": the moment at which the example tables were exported.
 EXPORT_TIME = datetime(2026, 3, 15, 12, 30)
@@ -17,7 +17,7 @@ NOW = f"TIMESTAMP '{EXPORT_TIME}'"
 
 def typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's ``market_events``."""
-    return Dataset(spark, data_dir).read("market_events")
+    return open_dataset(spark, data_dir).read("market_events")
 
 
 def json_object(text: str) -> str:

@@ -12,14 +12,14 @@ from oddsmill.plans.dashboards import refresh_analysis, refresh_comparison
 from oddsmill.queries import categories, events, monitoring
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
-from oddsmill.sources.dataset import Dataset
+from oddsmill.sources.dataset import open_dataset
 
 
 def analysis_dashboard_refresh(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Refresh the six panels on size and volume, and list their entries."""
-    warehouse = Dataset(spark, data_dir).working_copy("market_events")
+    warehouse = open_dataset(spark, data_dir).working_copy("market_events")
     return refresh_analysis(warehouse, as_of).select("panel", "label", "rank", "value")
 
 
@@ -49,7 +49,7 @@ def comparison_dashboard_refresh(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Refresh the eight panels that compare raw and cleaned data, and list their entries."""
-    warehouse = Dataset(spark, data_dir).working_copy("market_events", "size_snapshots")
+    warehouse = open_dataset(spark, data_dir).working_copy("market_events", "size_snapshots")
     value = round_amount(F.col("value"), digits=30).alias("value")
     return refresh_comparison(warehouse, as_of).select("panel", "label", value)
 

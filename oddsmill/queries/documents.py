@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.functions.values import as_text
 from oddsmill.operators import cleaning, identity, loading
 from oddsmill.operators.parsing import field
 from oddsmill.plans.collections import clean_collection, store_current_documents
 from oddsmill.queries import common as sql
 from oddsmill.reports import quality
-from oddsmill.sources.dataset import Dataset
+from oddsmill.sources.dataset import open_dataset
 
 
 def _raw_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).read_for_parsing("raw_docs")
+    return open_dataset(spark, data_dir).read_for_parsing("raw_docs")
 
 
 def _cleaned(spark: SparkSession, data_dir: str, strict: bool) -> DataFrame:
-    warehouse = Dataset(spark, data_dir).working_copy("raw_docs")
+    warehouse = open_dataset(spark, data_dir).working_copy("raw_docs")
     clean_collection(warehouse, strict)
     kept_keys = F.sort_array(F.json_object_keys("doc")).alias("kept_keys")
     return warehouse.cleaned_docs.read().select("doc_id", "doc", kept_keys, "removed_count")
@@ -101,7 +100,7 @@ FROM {sql.checked(sql.DOCUMENTS)} WHERE j IS NOT NULL
 
 def raw_vs_cleaned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same quality figures for raw, strictly cleaned and typed data."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return quality.quality_by_stage(data.read_for_parsing("raw_docs"), data.read("market_events"))
 
 
@@ -115,14 +114,14 @@ UNION ALL {sql.quality_figures("typed", "market_events")}
 
 def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest document of every event, and list it with its number of versions."""
-    current = store_current_documents(Dataset(spark, data_dir).working_copy("raw_docs"))
-    return loading.flatten_events(current, "category", "volume_num", also_parse=("title",)).select(
+    current = store_current_documents(open_dataset(spark, data_dir).working_copy("raw_docs"))
+    return loading.flatten_events(current, "category", "volume_num", texts=["title"]).select(
         "event_id",
         "versions",
         "first_landed_at",
         "doc_id",
         "landed_at",
-        as_text(field("title")).alias("title"),
+        field("title").alias("title"),
         "category",
         "volume_num",
     )

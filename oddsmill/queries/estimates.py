@@ -13,7 +13,7 @@ from oddsmill.queries import common as sql
 from oddsmill.queries.common import typed_table
 from oddsmill.queries.history import PRICE_OBSERVATIONS
 from oddsmill.reports import estimates
-from oddsmill.sources.dataset import Dataset
+from oddsmill.sources.dataset import open_dataset
 
 # The models learn from what came before these times.
 CATEGORY_CUTOFF = datetime(2026, 3, 8)
@@ -44,7 +44,7 @@ FROM market_events WHERE volume_num IS NOT NULL GROUP BY category
 
 def approx_most_refetched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that make up half a percent or more of the topic's deliveries."""
-    return estimates.most_refetched(Dataset(spark, data_dir).read_for_parsing("topic_messages"))
+    return estimates.most_refetched(open_dataset(spark, data_dir).read_for_parsing("topic_messages"))
 
 
 def category_prediction(

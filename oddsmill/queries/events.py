@@ -10,14 +10,14 @@ from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME, typed_table
 from oddsmill.reports import events
 from oddsmill.reports.views import create_view
-from oddsmill.sources.dataset import Dataset
+from oddsmill.sources.dataset import open_dataset
 
 SEARCH_TERM = "quorvane"
 
 
 def active_events(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """The view of the rows that have not ended yet, soonest end first."""
-    return create_view("active_events", Dataset(spark, data_dir).read, as_of)
+    return create_view("active_events", open_dataset(spark, data_dir).read, as_of)
 
 
 ACTIVE_EVENTS_SQL = f"""
@@ -63,7 +63,7 @@ FROM market_events ORDER BY row_id LIMIT 10
 
 def top_volume_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of the 100 highest volumes, which puts unknown volumes first."""
-    return create_view("top_volume_events", Dataset(spark, data_dir).read, EXPORT_TIME)
+    return create_view("top_volume_events", open_dataset(spark, data_dir).read, EXPORT_TIME)
 
 
 TOP_VOLUME_EVENTS_SQL = """

@@ -17,14 +17,14 @@ from oddsmill.plans import producer, routes
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
 from oddsmill.reports.categories import category_completeness, category_profile
-from oddsmill.sources.dataset import Dataset
+from oddsmill.sources.dataset import open_dataset
 
 SECOND_CYCLE_FROM = datetime(2026, 3, 1)
 
 
 def hourly_refresh(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Publish, land, clean and load the feed's pages; list the typed rows by page and index."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     routes.refresh_from_feed(data.read_for_parsing("feed_pages"), warehouse.topic(), warehouse, as_of)
     columns = ("condition_id", "slug", "title", "category", "series_slug", "volume", "volume_num")
@@ -44,7 +44,7 @@ def feed_ingest_cycle(
     spark: SparkSession, data_dir: str, second_cycle_from: datetime = SECOND_CYCLE_FROM
 ) -> DataFrame:
     """Ingest the pages fetched before a time, then catch up; account for every page."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     pages = data.read_for_parsing("feed_pages")
     for fetched_so_far in (pages.where(F.col("fetched_at") < moment(second_cycle_from)), pages):
@@ -63,7 +63,7 @@ GROUP BY page_id, fetched_at, outcome
 
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every element of the good pages, and read the messages back from the topic."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     topic = warehouse.topic()
     producer.publish_pages(data.read_for_parsing("feed_pages"), topic, warehouse)
@@ -87,7 +87,7 @@ FROM {sql.ELEMENTS}
 
 def feed_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the feed's events to the topic and in place of the raw collection; count per event."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy("raw_docs")
     topic = warehouse.topic()
     producer.fan_out(data.read_for_parsing("feed_pages"), topic, warehouse, "both", replace=True)
@@ -113,7 +113,7 @@ def topic_to_completeness_report(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Land the topic, clean strictly and load; report completeness from the stored table."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     routes.rebuild_from_topic(data.topic(), warehouse, as_of)
     return category_completeness(category_profile(warehouse.market_events.read()))

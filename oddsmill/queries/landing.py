@@ -13,7 +13,7 @@ from oddsmill.plans.maintenance import log_unreadable_messages
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
 from oddsmill.schemas import POSITION
-from oddsmill.sources.dataset import Dataset
+from oddsmill.sources.dataset import open_dataset
 from oddsmill.sources.topic import PARTITION
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming import consumer
@@ -28,7 +28,7 @@ def _consumed(warehouse: Warehouse) -> DataFrame:
 
 def topic_land_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in an empty raw collection, and list the documents as stored."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     consumer.land_topic(data.topic(), warehouse)
     key_count = F.array_size(F.array_distinct(F.json_object_keys("doc"))).alias("key_count")
@@ -45,7 +45,7 @@ FROM {sql.MESSAGES} WHERE j IS NOT NULL
 
 def topic_drain_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the whole topic to the existing raw collection; count each event's documents."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy("raw_docs")
     consumer.land_topic(data.topic(), warehouse)
     stored = with_event_id(warehouse.raw_docs.read(), F.col("doc"))
@@ -72,7 +72,7 @@ def topic_tail_new_messages(
     spark: SparkSession, data_dir: str, start: datetime = TAIL_FROM
 ) -> DataFrame:
     """Consume each partition from its first message sent at ``start``; list what was taken."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     consumer.land_tail(data.topic(), warehouse, start)
     size = F.coalesce(F.octet_length("doc"), F.octet_length("payload")).alias("payload_bytes")
@@ -92,7 +92,7 @@ def topic_resume_from_offsets(
     spark: SparkSession, data_dir: str, group: str = consumer.DEFAULT_GROUP
 ) -> DataFrame:
     """Resume ``group`` after the positions it logged last; list the messages that it took."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy("offset_log")
     consumer.land_after_logged_offsets(data.topic(), warehouse, group)
     taken = with_event_id(_consumed(warehouse), F.col("doc"))
@@ -119,7 +119,7 @@ def stream_offset_metrics(
     spark: SparkSession, data_dir: str, group: str = consumer.DEFAULT_GROUP
 ) -> DataFrame:
     """Log the positions of every batch that ``group`` reads; sum the log up per partition."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     consumer.log_offsets(data.topic(), warehouse, group)
     return warehouse.offset_log.read().groupBy(*PARTITION, "consumer_group").agg(
@@ -138,7 +138,7 @@ FROM topic_messages GROUP BY ALL
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic, and sum up the rows and write times that were logged for each target."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     consumer.land_topic(data.topic(), warehouse)
     return warehouse.batch_log.read().groupBy("collection_name").agg(
@@ -158,7 +158,7 @@ def rejected_messages_log(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Log an error for every unreadable message, and list the records with their positions."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     messages = data.read_for_parsing("topic_messages")
     records = log_unreadable_messages(messages, data.working_copy(), as_of)
     context = "topic string, partition_id bigint, msg_offset bigint, payload_bytes int"

@@ -13,14 +13,14 @@ from oddsmill.operators.sync import sync_plan
 from oddsmill.plans.loader import check_load, full_load, merge_load
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
-from oddsmill.sources.dataset import Dataset
+from oddsmill.sources.dataset import open_dataset
 
 
 def load_events_full(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Load every valid document into an empty typed table, and return that table."""
-    warehouse = Dataset(spark, data_dir).working_copy("raw_docs")
+    warehouse = open_dataset(spark, data_dir).working_copy("raw_docs")
     full_load(warehouse.raw_docs.read(), warehouse, as_of)
     return warehouse.market_events.read()
 
@@ -35,7 +35,7 @@ def load_events_upsert(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Merge the documents into the typed table; list every row with what was done to it."""
-    warehouse = Dataset(spark, data_dir).working_copy("raw_docs", "market_events")
+    warehouse = open_dataset(spark, data_dir).working_copy("raw_docs", "market_events")
     merged = merge_load(warehouse.raw_docs.read(), warehouse, as_of).rows
     columns = ("condition_id", "title", "description", "category", "volume", "volume_num")
     return merged.select("doc_id", "action", *columns, "outcome_prices", "inserted_at", "updated_at")
@@ -62,7 +62,7 @@ QUALIFY condition_id IS NULL OR doc_id = min(doc_id) OVER (PARTITION BY conditio
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the documents that a full load refuses, and list each with its reason."""
-    warehouse = Dataset(spark, data_dir).working_copy("raw_docs")
+    warehouse = open_dataset(spark, data_dir).working_copy("raw_docs")
     return check_load(warehouse.raw_docs.read(), warehouse).select("doc_id", "reason", "kept_doc_id")
 
 
@@ -81,7 +81,7 @@ def load_reconciliation(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Reload the typed table, and show that every document is loaded or accounted for."""
-    warehouse = Dataset(spark, data_dir).working_copy("raw_docs", "market_events")
+    warehouse = open_dataset(spark, data_dir).working_copy("raw_docs", "market_events")
     counts = full_load(warehouse.raw_docs.read(), warehouse, as_of)
     figures = (F.lit(value).cast("bigint").alias(name) for name, value in asdict(counts).items())
     return spark.range(1).select(*figures, F.lit(counts.balanced).alias("balanced"))
@@ -104,7 +104,7 @@ FROM (
 
 def incremental_sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document or stored row, what an incremental load would have to do."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return sync_plan(data.read_for_parsing("raw_docs"), data.read("market_events"))
 
 

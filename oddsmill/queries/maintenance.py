@@ -14,7 +14,7 @@ from oddsmill.plans import maintenance
 from oddsmill.plans.layout import DailyEvents, day_summary
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
-from oddsmill.sources.dataset import Dataset
+from oddsmill.sources.dataset import open_dataset
 
 RELOADED_DAY = date(2026, 3, 14)
 
@@ -23,7 +23,7 @@ def collect_size_snapshots(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Measure the raw collection and its cleaned form, and append both to the snapshot log."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     cleaned = clean_documents(data.read_for_parsing("raw_docs"), strict=False)
     warehouse = data.working_copy(
         "size_snapshots",
@@ -46,7 +46,7 @@ FROM {sql.DOCUMENTS}
 
 def run_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the end reports to the run log, and list every run with its duration."""
-    runs = maintenance.merge_run_log(Dataset(spark, data_dir).working_copy("stage_runs", "run_ends"))
+    runs = maintenance.merge_run_log(open_dataset(spark, data_dir).working_copy("stage_runs", "run_ends"))
     duration = elapsed(F.col("start_time"), F.col("end_time"))
     return runs.drop("metadata").withColumn("duration_seconds", duration)
 
@@ -70,7 +70,7 @@ def expire_ended_events(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME, days: int = RETENTION_DAYS
 ) -> DataFrame:
     """Delete the events that ended more than ``days`` ago, and list the survivors."""
-    warehouse = Dataset(spark, data_dir).working_copy("market_events")
+    warehouse = open_dataset(spark, data_dir).working_copy("market_events")
     maintenance.expire_events(warehouse, as_of, days)
     columns = ("doc_id", "row_id", "slug", "title", "category", "volume_num", "end_date")
     return warehouse.market_events.read().select(*columns, "inserted_at", "updated_at")
@@ -86,7 +86,7 @@ def expire_old_snapshots(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME, days: int = RETENTION_DAYS
 ) -> DataFrame:
     """Delete the size snapshots older than ``days``, and list the survivors."""
-    warehouse = Dataset(spark, data_dir).working_copy("size_snapshots")
+    warehouse = open_dataset(spark, data_dir).working_copy("size_snapshots")
     maintenance.expire_snapshots(warehouse, as_of, days)
     return warehouse.size_snapshots.read()
 
@@ -100,7 +100,7 @@ def events_by_date_layout(
     spark: SparkSession, data_dir: str, reloaded_day: date = RELOADED_DAY
 ) -> DataFrame:
     """Store the typed table by day of insertion, reload one day, and sum up every day."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     events = data.read("market_events")
     days = DailyEvents(data.working_copy().folder / "events_by_day")
     days.write(events)

@@ -11,14 +11,14 @@ from oddsmill.queries.common import EXPORT_TIME
 from oddsmill.reports import offsets, runs, snapshots
 from oddsmill.reports.views import create_view
 from oddsmill.schemas import DATASET_TABLES
-from oddsmill.sources.dataset import Dataset
+from oddsmill.sources.dataset import open_dataset
 
 _DURATION = sql.seconds_between("start_time", "end_time")
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in every store, to see where data stopped flowing."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return snapshots.table_counts({name: data.read(name) for name in DATASET_TABLES})
 
 
@@ -29,7 +29,7 @@ TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of totals and mean duration of finished runs, per stage and status."""
-    return create_view("run_summary", Dataset(spark, data_dir).read, EXPORT_TIME)
+    return create_view("run_summary", open_dataset(spark, data_dir).read, EXPORT_TIME)
 
 
 RUN_SUMMARY_SQL = f"""
@@ -43,7 +43,7 @@ def recent_run_summary(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """The runs started in the last 24 hours, unfinished ones included."""
-    return runs.recent_run_summary(Dataset(spark, data_dir).read("stage_runs"), as_of)
+    return runs.recent_run_summary(open_dataset(spark, data_dir).read("stage_runs"), as_of)
 
 
 RECENT_RUN_SUMMARY_SQL = f"""
@@ -56,7 +56,7 @@ FROM stage_runs WHERE start_time >= {sql.NOW} - INTERVAL 24 HOURS GROUP BY ALL
 
 def latest_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest runs, offset notes, errors and snapshots."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return runs.latest_log_rows({name: data.read(name) for name in runs.LOG_ENTRY_COLUMNS})
 
 
@@ -83,7 +83,7 @@ def daily_stage_health(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Runs, failures, stuck runs and logged errors per day and stage."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return runs.stage_health(data.read("stage_runs"), data.read("error_log"), as_of)
 
 
@@ -109,7 +109,7 @@ FROM started FULL JOIN logged USING (log_date, stage)
 
 def errors_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged error with the run of its stage that was under way."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return runs.errors_by_run(data.read("error_log"), data.read("stage_runs"))
 
 
@@ -129,7 +129,7 @@ FROM matched
 
 def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a stage failed three or more times in a row."""
-    return runs.failure_streaks(Dataset(spark, data_dir).read("stage_runs"))
+    return runs.failure_streaks(open_dataset(spark, data_dir).read("stage_runs"))
 
 
 RUN_FAILURE_STREAKS_SQL = """
@@ -150,7 +150,7 @@ FROM finished WHERE status = 'failed' GROUP BY run_type, island HAVING count(*)
 
 def run_duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful runs that took unusually long or short for their stage."""
-    return runs.duration_anomalies(Dataset(spark, data_dir).read("stage_runs"))
+    return runs.duration_anomalies(open_dataset(spark, data_dir).read("stage_runs"))
 
 
 RUN_DURATION_ANOMALIES_SQL = """
@@ -169,7 +169,7 @@ FROM spread WHERE abs(micros - centre) > 5 * mad
 
 def batch_write_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write speed and batch latency per day and collection."""
-    return runs.write_throughput(Dataset(spark, data_dir).read("batch_log"))
+    return runs.write_throughput(open_dataset(spark, data_dir).read("batch_log"))
 
 
 BATCH_WRITE_THROUGHPUT_SQL = """
@@ -188,7 +188,7 @@ GROUP BY log_date, collection_name
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind the topic, in offsets and in messages."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return offsets.consumer_lag(data.read("offset_log"), data.read("topic_messages"))
 
 
@@ -210,7 +210,7 @@ GROUP BY consumer_group, topic, partition_id, saved_offset, saved_at
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, redelivered and out-of-order messages in each partition."""
-    return offsets.offset_audit(Dataset(spark, data_dir).read("topic_messages"))
+    return offsets.offset_audit(open_dataset(spark, data_dir).read("topic_messages"))
 
 
 TOPIC_OFFSET_AUDIT_SQL = """
@@ -234,7 +234,7 @@ def recent_raw_count(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """The raw collection's largest document count in the past hour."""
-    return snapshots.recent_raw_count(Dataset(spark, data_dir).read("size_snapshots"), as_of)
+    return snapshots.recent_raw_count(open_dataset(spark, data_dir).read("size_snapshots"), as_of)
 
 
 RECENT_RAW_COUNT_SQL = f"""
@@ -245,7 +245,7 @@ FROM size_snapshots WHERE collection_name = 'raw' AND taken_at >= {sql.NOW} - IN
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and how often each collection has been measured, and its peak size."""
-    return snapshots.snapshot_history(Dataset(spark, data_dir).read("size_snapshots"))
+    return snapshots.snapshot_history(open_dataset(spark, data_dir).read("size_snapshots"))
 
 
 SNAPSHOT_HISTORY_SQL = """
@@ -259,7 +259,7 @@ def snapshot_freshness(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """The view of how recently each collection was measured today."""
-    return create_view("snapshot_freshness", Dataset(spark, data_dir).read, as_of)
+    return create_view("snapshot_freshness", open_dataset(spark, data_dir).read, as_of)
 
 
 SNAPSHOT_FRESHNESS_SQL = f"""
@@ -272,7 +272,7 @@ FROM size_snapshots WHERE taken_at >= {sql.NOW}::DATE GROUP BY collection_name
 
 def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest snapshots, with the byte size from their metadata."""
-    return snapshots.latest_snapshots(Dataset(spark, data_dir).read("size_snapshots"))
+    return snapshots.latest_snapshots(open_dataset(spark, data_dir).read("size_snapshots"))
 
 
 LATEST_SNAPSHOTS_SQL = f"""
@@ -286,7 +286,7 @@ ORDER BY rank LIMIT 10
 
 def cleaned_to_raw_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over time, the share of the raw collection that survives cleaning."""
-    return snapshots.cleaned_to_raw_ratio(Dataset(spark, data_dir).read("size_snapshots"))
+    return snapshots.cleaned_to_raw_ratio(open_dataset(spark, data_dir).read("size_snapshots"))
 
 
 CLEANED_TO_RAW_RATIO_SQL = """

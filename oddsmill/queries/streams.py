@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from oddsmill.functions.ids import message_id
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
-from oddsmill.schemas import POSITION, TYPED_STREAM
-from oddsmill.sources.dataset import Dataset
+from oddsmill.schemas import POSITION
+from oddsmill.sources.dataset import open_dataset
 from oddsmill.streaming import incidents, typed, watch
 from oddsmill.streaming.loader import load_topic
 
 
 def stream_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every delivery into seven typed columns; unreadable ones give a row of nulls."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
-    sink = warehouse.table("typed_events", TYPED_STREAM)
+    sink = typed.typed_events(warehouse)
     typed.emit_typed_events(data.topic().stream(), sink, warehouse.progress("typed_events"))
     return sink.read()
 
@@ -35,9 +35,9 @@ FROM {sql.DELIVERIES}
 
 def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running counts and volumes per category, and return the last totals of each."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
-    sink = warehouse.table("category_totals", typed.CATEGORY_TOTALS)
+    sink = typed.totals_history(warehouse)
     typed.emit_category_totals(data.topic().stream(), sink, warehouse.progress("category_totals"))
     return typed.current_totals(sink.read())
 
@@ -50,7 +50,7 @@ FROM ({STREAM_TYPED_EVENTS_SQL}) GROUP BY category
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and their quality per hour of sending, with an alert under 90%."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     watch.watch_quality(data.topic(), warehouse)
     return watch.hourly_quality(warehouse).read()
@@ -70,7 +70,7 @@ FROM (
 
 def stream_latest_event_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event on the topic, from its newest message."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     watch.watch_events(data.topic(), warehouse)
     states = watch.event_states(warehouse).read()
@@ -92,7 +92,7 @@ QUALIFY row_number() OVER (
 
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic into an empty typed table batch by batch; list the rows with their message."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     load_topic(data.topic(), warehouse)
     positions = data.topic().read().select(message_id().alias("doc_id"), *POSITION)
@@ -118,7 +118,7 @@ def stream_run_tracking(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Match running stages with their end reports, and flag those over the time limit."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     runs, reports = data.stream("stage_runs"), data.stream("run_ends")
     incidents.track_runs(runs, reports, warehouse, clock=lambda: as_of)
@@ -143,7 +143,7 @@ QUALIFY row_number() OVER (PARTITION BY s.run_id ORDER BY e.end_time DESC, end_i
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of at least three errors of one kind, with no pause over five minutes."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     incidents.track_errors(data.stream("error_log"), warehouse)
     return incidents.burst_alerts(incidents.error_bursts(warehouse).read())

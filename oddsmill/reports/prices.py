@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.metrics import presence_flag
-from oddsmill.functions.values import as_text, coerce_numeric
+from oddsmill.functions.values import coerce_numeric
 from oddsmill.operators.parsing import with_list
 from oddsmill.reports.history import FETCH_ORDER
 from oddsmill.schemas import DOUBLE
@@ -18,13 +18,11 @@ def _price(element: Column) -> Column:
 
 def outcome_prices(events: DataFrame) -> DataFrame:
     """One row per stored row and outcome, up to the end of the longer of its two lists."""
-    named = with_list(events, "names", F.col("outcomes"))
-    lists = with_list(named, "prices", F.col("outcome_prices")).select(
-        "doc_id",
-        F.transform("names", as_text).alias("outcome"),
-        F.transform("prices", _price).alias("price"),
+    named = with_list(events, "outcome", F.col("outcomes"))
+    priced = with_list(named, "price", F.col("outcome_prices")).withColumn(
+        "price", F.transform("price", _price)
     )
-    pairs = lists.withColumn("highest", F.array_max("price")).select(
+    pairs = priced.withColumn("highest", F.array_max("price")).select(
         "doc_id",
         "highest",
         F.posexplode(F.arrays_zip("outcome", "price")).alias("outcome_index", "pair"),

@@ -41,7 +41,7 @@ def quality_comparison(profile: DataFrame, snapshots: DataFrame, as_of: datetime
 
 def quality_by_stage(docs: DataFrame, events: DataFrame) -> DataFrame:
     """The same figures for raw documents, those that pass strict cleaning, and the typed table."""
-    flat = flatten_events(docs, "category", *COVERAGE.values(), also_parse=tuple(REQUIRED_KEYS))
+    flat = flatten_events(docs, "category", *COVERAGE.values(), variants=REQUIRED_KEYS)
     passes = ~lacks_any(map(field, REQUIRED_KEYS))
     counts = flat.where(is_object()).groupBy("category", passes.alias("passes"))
     documents = stage(counts.agg(*coverage_counts()))

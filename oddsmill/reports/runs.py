@@ -150,9 +150,10 @@ def failure_streaks(runs: DataFrame, at_least: int = ATTEMPTS) -> DataFrame:
         "run_type", *order, (F.col("status") == "failed").alias("failed")
     )
     success = (~failed).cast("bigint")
-    counted = with_running(in_blocks(finished, "run_type", *order), ["run_type"], order, success)
+    placed = in_blocks(finished, "run_type", *order)
+    counted = with_running(placed, ["run_type"], ["place"], success)
     streaks = counted.groupBy("run_type", (F.col("running") - success).alias("streak")).agg(
-        F.min_by("run_id", F.struct(*order)).alias("first_run_id"),
+        F.min_by("run_id", "place").alias("first_run_id"),
         F.count_if(failed).alias("failures"),
         F.min("start_time").alias("first_failed_at"),
         F.max(F.when(failed, F.col("start_time"))).alias("last_failed_at"),

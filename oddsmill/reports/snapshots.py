@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import elapsed, lookback, moment
-from oddsmill.functions.values import as_text
 from oddsmill.operators.ordered import asof_join
 from oddsmill.operators.parsing import field, with_fields
 from oddsmill.operators.ranking import top
@@ -87,8 +86,8 @@ def latest_snapshots(snapshots: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` newest snapshots, with ``size_bytes`` from their metadata as text."""
     columns = ("snapshot_id", "taken_at", "collection_name", "document_count")
     newest = top(snapshots, n, F.desc("taken_at"), F.desc("snapshot_id"))
-    parsed = with_fields(newest, F.col("metadata"), ["size_bytes"])
-    return parsed.select("rank", *columns, as_text(field("size_bytes")).alias("size_bytes"))
+    parsed = with_fields(newest, F.col("metadata"), texts=["size_bytes"])
+    return parsed.select("rank", *columns, field("size_bytes").alias("size_bytes"))
 
 
 def cleaned_to_raw_ratio(snapshots: DataFrame) -> DataFrame:

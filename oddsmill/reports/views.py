@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from oddsmill.reports import events, runs, snapshots
 from oddsmill.reports.categories import category_profile, category_stats
+from oddsmill.schemas import DATASET_TABLES
 
 # Each view's source table, and the report that defines it.
 VIEWS: dict[str, tuple[str, Callable[[DataFrame, datetime], DataFrame]]] = {
@@ -26,3 +27,12 @@ def create_view(name: str, read_table: Callable[[str], DataFrame], as_of: dateti
     rows = report(read_table(source), as_of)
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def create_all_views(read_table: Callable[[str], DataFrame], as_of: datetime) -> None:
+    """Register every table and every one of ``VIEWS`` under its name."""
+    tables = {name: read_table(name) for name in DATASET_TABLES}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    for name in VIEWS:
+        create_view(name, tables.__getitem__, as_of)

@@ -1,10 +1,13 @@
-"""An export of the pipeline's tables: one Parquet file or folder per table."""
+"""Read-only access to the pipeline's ten tables, as exported or in a live warehouse."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmill import schemas
+from oddsmill.operators.upkeep import run_log
+from oddsmill.schemas import DATASET_TABLES
 from oddsmill.session import configure
 from oddsmill.sources.files import Location
 from oddsmill.sources.scratch import new_folder
@@ -15,40 +18,37 @@ ROW_GROUP_BYTES = 128 << 20
 WORTH_SPREADING_BYTES = 512 << 10
 
 
-class Dataset:
-    """Read-only access to the tables of ``schemas.DATASET_TABLES`` under ``path``."""
+def open_dataset(spark: SparkSession, path: str) -> Dataset:
+    """The tables under ``path``. A warehouse is known by the run log that every job writes."""
+    folder = Location(configure(spark), path)
+    return LiveDataset(folder) if (folder / "stage_runs").exists() else ExportedDataset(folder)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = configure(spark)
-        self.folder = Location(spark, path)
 
-    def read(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(schemas.DATASET_TABLES[name])
-        return reader.parquet(self._location(name).pattern)
+class Dataset(ABC):
+    """The tables of ``schemas.DATASET_TABLES``, by name."""
 
-    def read_for_parsing(self, name: str) -> DataFrame:
-        """Like ``read``, but in enough tasks to keep the cores busy parsing JSON.
+    def __init__(self, folder: Location):
+        self.spark = folder.spark
+        self.folder = folder
 
-        A row group cannot be split, and holds about ten times its size in JSON. A table with
-        too few of them is shuffled once; any larger table is read as it lies.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        files, size = self._location(name).size()
-        row_groups = max(files, size // ROW_GROUP_BYTES)
-        if size >= WORTH_SPREADING_BYTES and row_groups <= cores // 2:
-            return self.read(name).repartition(cores)
-        return self.read(name)
+    @abstractmethod
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table."""
 
+    @abstractmethod
     def stream(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.DATASET_TABLES[name])
-        return reader.parquet(self._location(name).stream_pattern)
+        """The rows of a log table, as a stream."""
 
+    @abstractmethod
     def topic(self) -> FolderTopic:
-        """The exported messages, to be consumed like a live topic."""
-        return FolderTopic(self.spark, self._location("topic_messages").path)
+        """The messages, to be consumed like any topic."""
+
+    def read_for_parsing(self, name: str) -> DataFrame:
+        """Like ``read``, but in enough tasks to keep the cores busy parsing JSON."""
+        return self.read(name)
 
     def working_copy(self, *names: str, **initial: DataFrame) -> Warehouse:
-        """A new warehouse in the shared scratch folder, whose named tables start as exported.
+        """A new warehouse in the shared scratch folder, whose named tables start as they are here.
 
         Further tables can be given their starting rows by keyword. The others start empty.
         """
@@ -56,5 +56,58 @@ class Dataset:
             initial[name] = self.read_for_parsing(name) if name == "raw_docs" else self.read(name)
         return Warehouse(self.spark, new_folder(self.spark, "warehouse").path, initial)
 
+
+class ExportedDataset(Dataset):
+    """One Parquet file or folder per table, named ``<table>.parquet``."""
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(DATASET_TABLES[name]).parquet(self._location(name).pattern)
+
+    def stream(self, name: str) -> DataFrame:
+        reader = self.spark.readStream.schema(DATASET_TABLES[name])
+        return reader.parquet(self._location(name).stream_pattern)
+
+    def topic(self) -> FolderTopic:
+        return FolderTopic(self.spark, self._location("topic_messages").path)
+
+    def read_for_parsing(self, name: str) -> DataFrame:
+        """A row group cannot be split, and holds about ten times its size in JSON.
+
+        So a table with too few of them is shuffled once. Any larger table is read as it lies.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        files, size = self._location(name).size()
+        row_groups = max(files, size // ROW_GROUP_BYTES)
+        if size >= WORTH_SPREADING_BYTES and row_groups <= cores // 2:
+            return self.read(name).repartition(cores)
+        return self.read(name)
+
     def _location(self, name: str) -> Location:
-        return self.folder / f"{name}.parquet"
+        location = self.folder / f"{name}.parquet"
+        # A stream would take a missing table for one that is still empty.
+        if not location.exists():
+            raise FileNotFoundError(f"the dataset has no table at {location.path}")
+        return location
+
+
+class LiveDataset(Dataset):
+    """A warehouse as its jobs have left it, with the end reports applied to the run log."""
+
+    def __init__(self, folder: Location):
+        super().__init__(folder)
+        self._warehouse = Warehouse(folder.spark, folder.path)
+
+    def read(self, name: str) -> DataFrame:
+        schema = DATASET_TABLES[name]
+        if name == "topic_messages":
+            return self.topic().read().select(*schema.names)
+        rows = self._warehouse.table(name, schema).read()
+        if name == "stage_runs":
+            return run_log(rows, self.read("run_ends")).select(*schema.names)
+        return rows
+
+    def stream(self, name: str) -> DataFrame:
+        return self._warehouse.table(name, DATASET_TABLES[name]).stream()
+
+    def topic(self) -> FolderTopic:
+        return self._warehouse.topic()

@@ -82,7 +82,7 @@ class Location:
         store.delete(path, True)
 
     def _hadoop_path(self, path: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
     def _resolve(self):
         path = self._hadoop_path(self.path)

@@ -40,6 +40,10 @@ class PipelineLog:
     batch_log: Table
     error_log: Table
 
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        return self.stage_runs, self.run_ends, self.offset_log, self.batch_log, self.error_log
+
     @contextmanager
     def run(self, run_type: str, **metadata) -> Iterator[Run]:
         """Log the start of a stage, and then its success or the error that ended it."""

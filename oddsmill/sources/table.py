@@ -2,8 +2,8 @@
 
 Plain Parquet cannot be replaced while it is being read, and a failed append leaves half its
 files behind. So every write goes to a folder of its own under ``parts/``, and an empty marker
-file under ``commits/`` then makes it count. Nothing is overwritten or deleted: a failed job
-leaves the table as it was, and a DataFrame keeps seeing the state in which it was read.
+file under ``commits/`` then makes it count. Nothing is overwritten: a failed job leaves the table
+as it was, and a DataFrame keeps seeing the state in which it was read.
 
 Jobs may append to one table at the same time, but a job that replaces a table must be its only
 writer.
@@ -24,26 +24,28 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from oddsmill.sources.files import Location
 
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return conform(spark.range(1), schema).where(F.lit(False))
+# How the name of a part begins: it either adds to the table, or stands for all of it.
+APPENDING, REPLACING = "add-", "all-"
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, with NULL for those that ``rows`` lacks."""
     present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({f'`{field.name}`' if field.name in present else 'NULL'}"
-            f" AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in schema
-        )
-    )
+
+    def column(field: StructField) -> str:
+        value = f"`{field.name}`" if field.name in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    return rows.selectExpr(*map(column, schema))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return conform(spark.range(1), schema).where(F.lit(False))
 
 
 @dataclass(frozen=True)
@@ -64,21 +66,24 @@ class Part:
 
 
 class Commit(NamedTuple):
-    """One change of a table. The name of its marker file holds all four fields."""
+    """One change of a table. The name of its marker file holds all three fields."""
 
     sequence: int
-    action: str
     part: str
     key: str
 
     @classmethod
     def from_marker(cls, name: str) -> Commit:
-        sequence, action, part, key = name.split(".", 3)
-        return cls(int(sequence), action, part, unquote(key))
+        sequence, part, key = name.split(".", 2)
+        return cls(int(sequence), part, unquote(key.removeprefix("key=")))
 
     @property
     def marker(self) -> str:
-        return f"{self.sequence:012d}.{self.action}.{self.part}.{quote(self.key, safe='')}"
+        return f"{self.sequence:012d}.{self.part}.key={quote(self.key, safe='')}"
+
+    @property
+    def replaces(self) -> bool:
+        return self.part.startswith(REPLACING)
 
 
 class Table:
@@ -88,13 +93,12 @@ class Table:
     """
 
     def __init__(self, folder: Location, schema: StructType, initial: DataFrame | None = None):
+        self.spark = folder.spark
         self.folder = folder
         self.schema = schema
         self._initial = initial
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.folder.spark
+        self._parts = folder / "parts"
+        self._markers = folder / "commits"
 
     @property
     def version(self) -> int:
@@ -108,22 +112,21 @@ class Table:
 
     def find(self, key: str) -> Commit | None:
         """The change that was committed under ``key``, even if it has since been replaced."""
-        candidates = self._commits(f"*.{quote(key, safe='')}")
-        return next((commit for commit in candidates if commit.key == key), None)
+        return next(self._commits(f"*.key={quote(key, safe='')}"), None)
 
     def live_commits(self) -> list[Commit]:
         """The changes that make up the current state: the last replacement and what followed."""
         live = []
         for commit in self._commits():
             live.append(commit)
-            if commit.action == "replace":
+            if commit.replaces:
                 break
         return live[::-1]
 
     def read(self) -> DataFrame:
         """The current rows."""
         live = self.live_commits()
-        if self._initial is None or (live and live[0].action == "replace"):
+        if self._initial is None or (live and live[0].replaces):
             return self.read_commits(live)
         initial = conform(self._initial, self.schema)
         return initial.unionByName(self.read_commits(live)) if live else initial
@@ -135,49 +138,56 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*((self._parts / commit.part).pattern for commit in commits))
 
-    def write(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> Part:
+    def stream(self) -> DataFrame:
+        """Appended rows as soon as they are written, commit or not. Meant for following a log."""
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(f"{self._parts.pattern}/{APPENDING}*")
+
+    def write(self, rows: DataFrame, replace: bool = False, folders_by: Sequence[str] = ()) -> Part:
         """Store ``rows`` without showing them yet, so that they can be checked first.
 
         The columns in ``folders_by`` become subfolders. The part keeps them, the table does not.
         """
         schema = StructType([*self.schema, *(rows.schema[name] for name in folders_by)])
-        folder = self._parts / uuid4().hex
+        folder = self.new_part_folder(replace)
         started = time.monotonic()
         conform(rows, schema).write.partitionBy(*folders_by).parquet(folder.path)
         return Part(folder, schema, _milliseconds_since(started))
 
-    def commit(self, part: Part, *, replace: bool = False, key: str = "") -> Part:
-        """Show a written part, after or instead of the current rows.
+    def commit(self, part: Part, key: str = "") -> Part:
+        """Show a part that was just written.
 
-        A ``key`` that was committed before marks a replay: the table stays as it is, and the
-        earlier part is returned.
+        A ``key`` that was committed before marks a replay: the new files are dropped, the table
+        stays as it is, and the earlier part is returned.
         """
         if key and (earlier := self.find(key)):
             part.folder.discard()
             return Part(self._parts / earlier.part, self.schema, part.duration_ms)
-        commit = Commit(self.version + 1, "replace" if replace else "append", part.folder.name, key)
-        (self.folder / "commits" / commit.marker).write_bytes(b"")
+        (self._markers / Commit(self.version + 1, part.folder.name, key).marker).write_bytes(b"")
         return part
 
     def append(self, rows: DataFrame, key: str = "") -> Part:
         """Add ``rows``, at most once per ``key``."""
-        return self.commit(self.write(rows), key=key)
+        return self.commit(self.write(rows), key)
 
     def replace(self, rows: DataFrame) -> Part:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self.commit(self.write(rows), replace=True)
+        return self.commit(self.write(rows, replace=True))
 
     def append_records(self, records: Iterable[Mapping], key: str = "") -> None:
         """Add a few log records that the job already holds, without running a Spark job."""
         content = pa.BufferOutputStream()
         pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(self.schema)), content)
-        folder = self._parts / uuid4().hex
-        (folder / "records.parquet").write_bytes(content.getvalue().to_pybytes())
-        self.commit(Part(folder, self.schema), key=key)
+        folder = self.new_part_folder()
+        # Spark overlooks names with a leading underscore, so no stream meets a half-written file.
+        (folder / "_records").write_bytes(content.getvalue().to_pybytes())
+        (folder / "_records").move_to(folder / "records.parquet")
+        self.commit(Part(folder, self.schema), key)
 
     def compact(self) -> None:
         """Rewrite many small appends as one part."""
-        self.replace(self.read().hint("rebalance"))
+        if len(self.live_commits()) > 1:
+            self.replace(self.read().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Parts that were replaced or never committed, for housekeeping to remove.
@@ -187,41 +197,35 @@ class Table:
         live = {commit.part for commit in self.live_commits()}
         return [(self._parts / name).path for name in self._parts.child_names() if name not in live]
 
-    def adopt(self, files: Location, duration_ms: int) -> Part:
-        """Move freshly written files, if there are any, into an uncommitted part."""
-        folder = self._parts / uuid4().hex
-        if files.exists():
-            files.move_to(folder)
-        else:
-            folder.create_folder()
-        return Part(folder, self.schema, duration_ms)
+    def new_part_folder(self, replace: bool = False) -> Location:
+        return self._parts / f"{REPLACING if replace else APPENDING}{uuid4().hex}"
 
     def _commits(self, pattern: str = "*") -> Iterator[Commit]:
         """Changes from the newest backwards."""
-        return map(Commit.from_marker, (self.folder / "commits").child_names(pattern))
-
-    @property
-    def _parts(self) -> Location:
-        return self.folder / "parts"
+        return map(Commit.from_marker, self._markers.child_names(pattern))
 
 
 def write_split(
-    rows: DataFrame, accepted: Column, main: Table, quarantine: Table
+    rows: DataFrame, accepted: Column, main: Table, quarantine: Table, replace: bool = False
 ) -> tuple[Part, Part]:
     """Write the accepted rows for ``main`` and the others for ``quarantine``, in one pass.
 
     Two separate writes would parse every document twice, or cache all of them. Both parts are
     returned uncommitted.
     """
-    folder = main.folder / f"split-{uuid4().hex}"
+    both = main.folder / f"split-{uuid4().hex}"
     started = time.monotonic()
-    rows.withColumn("accepted", accepted).write.partitionBy("accepted").parquet(folder.path)
+    rows.withColumn("accepted", accepted).write.partitionBy("accepted").parquet(both.path)
     duration_ms = _milliseconds_since(started)
-    parts = (
-        main.adopt(folder / "accepted=true", duration_ms),
-        quarantine.adopt(folder / "accepted=false", duration_ms),
-    )
-    folder.discard()
+
+    def hand_over(side: Location, table: Table) -> Part:
+        folder = table.new_part_folder(replace)
+        side.create_folder()
+        side.move_to(folder)
+        return Part(folder, table.schema, duration_ms)
+
+    parts = hand_over(both / "accepted=true", main), hand_over(both / "accepted=false", quarantine)
+    both.discard()
     return parts
 
 

@@ -50,6 +50,11 @@ class Warehouse:
         """The table called ``name``. It is empty until something is committed to it."""
         return Table(self.folder / name, schema, self._initial.get(name))
 
+    def unused_folders(self) -> list[str]:
+        """The ``unused_folders`` of all tables."""
+        tables = (self.table(name, StructType()) for name in self.folder.child_names())
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def topic(self, files_per_batch: int | None = None) -> FolderTopic:
         """The warehouse's own topic, for a pipeline that runs without a broker."""
         path = (self.folder / "topic").path

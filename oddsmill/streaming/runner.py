@@ -19,13 +19,19 @@ POLL_SECONDS = 0.5
 class Pace:
     """When a stream runs.
 
-    Without ``interval`` it handles what has arrived and ends. With one, such as ``"30 seconds"``,
-    it looks for more at that rate. Setting ``stop`` ends it after the batch under way.
+    Without ``interval_seconds`` it handles what has arrived and ends. With it, it looks for more
+    at that rate. Setting ``stop`` ends it after the batch under way.
     """
 
-    interval: str | None = None
+    interval_seconds: float | None = None
     stop: threading.Event = field(default_factory=threading.Event)
 
+    @property
+    def trigger(self) -> dict:
+        if self.interval_seconds is None:
+            return {"availableNow": True}
+        return {"processingTime": f"{round(self.interval_seconds * 1000)} milliseconds"}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -56,12 +62,11 @@ def run_batches(
         with scratch_scope(rows.sparkSession):
             handle(Batch(rows, number, f"{query_id}-{number}"))
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", (progress / "checkpoint").path)
-        .trigger(**trigger)
+        .trigger(**pace.trigger)
         .start()
     )
     try:

@@ -59,8 +59,8 @@ class SeenMessages:
     """
 
     def __init__(self, warehouse: Warehouse, target: str):
-        self._ids = warehouse.table(f"seen/{target}/ids", _SEEN_IDS)
-        spans = warehouse.table(f"seen/{target}/spans", _SEEN_SPANS)
+        self._ids = warehouse.table(f"seen_ids_{target}", _SEEN_IDS)
+        spans = warehouse.table(f"seen_spans_{target}", _SEEN_SPANS)
         self._spans = FoldedTable(spans, DataFrame.distinct)
 
     @contextmanager

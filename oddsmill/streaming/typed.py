@@ -10,6 +10,8 @@ from oddsmill.operators.messages import decode_typed
 from oddsmill.operators.ranking import latest_per_key
 from oddsmill.sources.files import Location
 from oddsmill.sources.sinks import Sink
+from oddsmill.sources.table import Table
+from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming.runner import Batch, Pace, run_batches
 
 CATEGORY_TOTALS = schemas.schema(
@@ -21,6 +23,16 @@ CATEGORY_TOTALS = schemas.schema(
 )
 
 
+def typed_events(warehouse: Warehouse) -> Table:
+    """The warehouse's sink for typed events."""
+    return warehouse.table("typed_events", schemas.TYPED_STREAM)
+
+
+def totals_history(warehouse: Warehouse) -> Table:
+    """The warehouse's sink for category totals."""
+    return warehouse.table("category_totals", CATEGORY_TOTALS)
+
+
 def emit_typed_events(
     messages: DataFrame, sink: Sink, progress: Location, pace: Pace | None = None
 ) -> None:

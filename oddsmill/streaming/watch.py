@@ -9,9 +9,8 @@ from pyspark.sql.types import DecimalType
 from oddsmill import schemas
 from oddsmill.functions.metrics import presence_flag, quality_alert, safe_percent
 from oddsmill.functions.times import time_bucket
-from oddsmill.functions.values import as_text
-from oddsmill.operators.messages import decode_typed, with_payload_fields
-from oddsmill.operators.parsing import field, is_object
+from oddsmill.operators.messages import decode_typed, payload_text
+from oddsmill.operators.parsing import field, is_object, with_fields
 from oddsmill.operators.ranking import latest_per_key
 from oddsmill.sources.scratch import stage
 from oddsmill.sources.topic import Topic
@@ -55,8 +54,8 @@ def watch_quality(topic: Topic, warehouse: Warehouse, pace: Pace | None = None)
     """Keep ``hourly_quality`` current. A message counts once, in its own hour, however late."""
     figures = hourly_quality(warehouse)
     seen = SeenMessages(warehouse, "hourly_quality")
-    is_complete = presence_flag(as_text(field("image"))) & presence_flag(as_text(field("icon")))
-    counts = with_payload_fields(topic.stream(), ["image", "icon"]).select(
+    is_complete = presence_flag(field("image")) & presence_flag(field("icon"))
+    counts = with_fields(topic.stream(), payload_text(), texts=["image", "icon"]).select(
         *schemas.POSITION,
         *schemas.ORIGIN,
         time_bucket("sent_at", "hour").alias("hour_start"),
