@@ -1,4 +1,8 @@
-"""An event's category from its text, by naive Bayes."""
+"""An event's category from its text, by complement naive Bayes.
+
+A few categories hold most events. The complement form weighs a word by how rare it is outside
+a category, so that small categories are not drowned by large ones.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import moment
-from oddsmill.models.features import tagged, with_features, words
+from oddsmill.models.features import with_features, words
 from oddsmill.operators.ranking import top
 from oddsmill.reports.history import latest_rows
 from oddsmill.sources.scratch import stage
 
 FEATURES = 1 << 14
-SMOOTHING = 0.3
 
 # The model has a weight per label and feature, and goes to every task. Choosing among the most
 # common labels bounds it at 64 MB.
@@ -27,11 +30,12 @@ def predict_categories(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from labelled events inserted before ``cutoff``; predict a label for all others.
 
     A label is the category in lower case without surrounding spaces, which folds the feed's
-    stray spellings into one. ``confidence`` is the model's probability for its choice.
+    stray spellings into one. ``confidence`` is the chosen label's share of the scores.
     """
     label = F.nullif(F.lower(F.trim("category")), F.lit(""))
     is_early = F.col("inserted_at").isNull() | (F.col("inserted_at") < moment(cutoff))
-    tokens = F.concat(tagged(words("title"), "title"), words("description"))
+    # Descriptions are mostly settlement rules, which add more noise than they tell.
+    tokens = F.when(F.size(words("title")) > 0, words("title")).otherwise(words("description"))
     latest = latest_rows(events, ["title", "description", "category", "inserted_at"])
     examples = stage(
         latest.select(
@@ -53,7 +57,8 @@ def predict_categories(events: DataFrame, cutoff: datetime) -> DataFrame:
     numbered = training.where(F.col("label").isin(labels)).withColumn(
         "class", F.array_position(names, F.col("label")) - 1
     )
-    model = NaiveBayes(labelCol="class", smoothing=SMOOTHING).fit(with_features(numbered, FEATURES))
+    bayes = NaiveBayes(labelCol="class", modelType="complement")
+    model = bayes.fit(with_features(numbered, FEATURES))
     return model.transform(with_features(unknown, FEATURES)).select(
         "slug",
         "label",

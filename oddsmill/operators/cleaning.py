@@ -67,14 +67,22 @@ def require_fields(parsed: DataFrame, keys: Iterable[str] = REQUIRED_KEYS) -> Da
     return parsed.where(entries.isNull() | ~lacks_any(entries[key] for key in keys))
 
 
+def kept_entries(keys: Sequence[str] = DROPPED_KEYS) -> Column:
+    """The ``entries`` of a document without ``keys``."""
+    return F.map_filter("entries", lambda key, _: ~key.isin(*keys))
+
+
 def drop_fields(parsed: DataFrame, keys: Sequence[str] = DROPPED_KEYS) -> DataFrame:
-    """Rewrite ``doc`` from its ``entries`` without ``keys``, and add ``removed_count``."""
-    kept = F.map_filter("entries", lambda key, _: ~key.isin(*keys))
+    """Rewrite ``doc`` from its ``entries`` without ``keys``, and add ``removed_count``.
+
+    A document that has none of them keeps its text, so cleaning twice changes nothing.
+    """
+    removed = F.when(F.col("entries").isNotNull(), F.size("entries") - F.size("kept"))
     rewritten = {
-        "doc": F.coalesce(F.to_json("kept"), F.col("doc")),
-        "removed_count": F.when(F.col("entries").isNotNull(), F.size("entries") - F.size("kept")),
+        "doc": F.when(removed > 0, F.to_json("kept")).otherwise(F.col("doc")),
+        "removed_count": removed,
     }
-    return parsed.withColumn("kept", kept).withColumns(rewritten).drop("kept")
+    return parsed.withColumn("kept", kept_entries(keys)).withColumns(rewritten).drop("kept")
 
 
 def clean_documents(docs: DataFrame, strict: bool) -> DataFrame:

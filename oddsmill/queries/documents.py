@@ -20,7 +20,7 @@ def _raw_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cleaned(spark: SparkSession, data_dir: str, strict: bool) -> DataFrame:
     warehouse = open_dataset(spark, data_dir).working_copy("raw_docs")
     clean_collection(warehouse, strict)
-    kept_keys = F.sort_array(F.json_object_keys("doc")).alias("kept_keys")
+    kept_keys = F.sort_array(F.array_distinct(F.json_object_keys("doc"))).alias("kept_keys")
     return warehouse.cleaned_docs.read().select("doc_id", "doc", kept_keys, "removed_count")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import elapsed
-from oddsmill.operators.cleaning import clean_documents
+from oddsmill.operators.cleaning import kept_entries
+from oddsmill.operators.parsing import with_entries
 from oddsmill.operators.upkeep import RETENTION_DAYS
 from oddsmill.plans import maintenance
 from oddsmill.plans.layout import DailyEvents, day_summary
@@ -22,18 +23,21 @@ RELOADED_DAY = date(2026, 3, 14)
 def collect_size_snapshots(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Measure the raw collection and its cleaned form, and append both to the snapshot log."""
+    """Measure the raw collection and its cleaned form, and append both to the snapshot log.
+
+    A dataset has no cleaned collection, so its size is that of the stripped documents as
+    compact JSON.
+    """
     data = open_dataset(spark, data_dir)
-    cleaned = clean_documents(data.read_for_parsing("raw_docs"), strict=False)
+    objects = with_entries(data.read_for_parsing("raw_docs"), F.col("doc"))
+    cleaned = objects.where(F.col("entries").isNotNull()).select(F.to_json(kept_entries()).alias("doc"))
     warehouse = data.working_copy(
-        "size_snapshots",
-        raw_docs=data.read("raw_docs"),
-        cleaned_docs=cleaned.where(F.col("reason").isNull()),
+        "size_snapshots", raw_docs=data.read("raw_docs"), cleaned_docs=cleaned
     )
     sizes = F.from_json("metadata", "size_bytes bigint, avg_doc_size bigint")
-    return maintenance.collect_snapshots(warehouse, as_of).withColumn("sizes", sizes).select(
-        "collection_name", "taken_at", "document_count", "sizes.*", "insert_count", "insert_duration_ms"
-    )
+    taken = maintenance.collect_snapshots(warehouse, as_of).withColumn("sizes", sizes)
+    measured = ("collection_name", "taken_at", "document_count", "sizes.*")
+    return taken.select(*measured, "insert_count", "insert_duration_ms")
 
 
 COLLECT_SIZE_SNAPSHOTS_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill import schemas
@@ -41,15 +41,21 @@ ERROR_BURSTS = schemas.schema(
 )
 
 
+def _is_overdue(as_of: datetime) -> Column:
+    return F.col("start_time") < moment(as_of - RUN_TIME_LIMIT)
+
+
 def with_outcome(states: DataFrame, as_of: datetime) -> DataFrame:
     """Set ``outcome``: the status of a run's report, or else ``timed_out`` or ``running``."""
-    is_overdue = F.col("start_time") < moment(as_of - RUN_TIME_LIMIT)
-    unreported = F.when(is_overdue, "timed_out").otherwise("running")
+    unreported = F.when(_is_overdue(as_of), "timed_out").otherwise("running")
     return states.withColumn("outcome", F.coalesce("status", unreported))
 
 
 def run_states(warehouse: Warehouse, clock: Callable[[], datetime] = utc_now) -> FoldedTable:
-    """Per started run, its latest timely report, and its outcome when the row was written."""
+    """Per started run, its latest timely report, and its outcome when the row was written.
+
+    While the tracker is running, pass the rows through ``with_outcome`` for the present state.
+    """
 
     def fold(states: DataFrame) -> DataFrame:
         columns = (*START_COLUMNS, *REPORT_COLUMNS)
@@ -85,7 +91,12 @@ def track_runs(
             states.add(_started_between(journal.read(), first, last), batch.key)
 
     run_batches(signals, match, warehouse.progress("run_states"), pace)
-    states.compact()
+    # A run times out without any signal, so the stored outcome can be behind the clock.
+    is_stale = (F.col("outcome") == "running") & _is_overdue(clock()) & F.col("status").isNull()
+    if states.table.read().where(is_stale).isEmpty():
+        states.compact()
+    else:
+        states.refold()
 
 
 def _started_between(journal: DataFrame, first: datetime, last: datetime) -> DataFrame:

@@ -46,8 +46,12 @@ class FoldedTable:
         return self.fold(rows) if len(commits) > 1 else rows
 
     def compact(self) -> None:
+        """Store the table folded, unless it already is."""
         if len(self.table.live_commits()) > 1:
-            self.table.replace(self.read())
+            self.refold()
+
+    def refold(self) -> None:
+        self.table.replace(self.fold(self.table.read()))
 
 
 class SeenMessages:

@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from oddsmill import Warehouse, get_session
-from oddsmill.operators import ordered, skew
 from tests import awkward
-from tests.helpers import settings, write_dataset
+from tests.helpers import paths_for_large_data, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -56,16 +55,6 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the paths of huge ones: no broadcasts, many blocks, many tasks."""
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(ordered, "BLOCK_BITS", 2)
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-        },
-    ):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with paths_for_large_data(spark):
         yield

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddsmill import schemas
+from oddsmill.operators import ordered, skew
 from oddsmill.sources.table import Table
 
 NOW = datetime(2026, 3, 15, 12, 30)
@@ -95,6 +96,20 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def paths_for_large_data(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of huge ones: no broadcasts, many blocks, many tasks."""
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with settings(spark, changes), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "BROADCAST_BYTES", 0)
+        patch.setattr(ordered, "BLOCK_BITS", 2)
+        yield
+
+
 @contextmanager
 def crash_on_commit(table: str, after: bool = False) -> Iterator[None]:
     """The job in the block must die just before, or just after, it commits to ``table``."""

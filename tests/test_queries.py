@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from oddsmill.queries import catalogue
 from tests.comparison import assert_matches_sql
+from tests.helpers import paths_for_large_data
 
 QUERIES = catalogue()
 STATED = [name for name, query in QUERIES.items() if query.sql]
 
 
-def check(name, spark, folder):
-    query = QUERIES[name]
-    assert_matches_sql(query.run(spark, str(folder)), query.sql, folder)
-
+@pytest.fixture(scope="module", params=["example", "awkward", "empty"])
+def comparisons(request, spark, data_root, awkward_dir, empty_dir) -> dict[str, Future]:
+    """The outcome of every selected comparison on one dataset.
 
-@pytest.mark.parametrize("name", STATED)
-def test_example_tables(name, spark, data_root):
-    check(name, spark, data_root / "sf0.01")
+    On small tables a query mostly waits for its plans, so several are run at a time.
+    """
+    folder = {"example": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
+    selected = {item.name for item in request.session.items}
+    names = [name for name in STATED if f"test_query[{request.param}-{name}]" in selected]
 
+    def compare(name: str) -> None:
+        query, path = QUERIES[name], folder[request.param]
+        assert_matches_sql(query.run(spark, str(path)), query.sql, path)
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_on_the_paths_for_large_data(name, spark, awkward_dir, as_if_large):
-    check(name, spark, awkward_dir)
+    paths = paths_for_large_data(spark) if request.param == "awkward" else nullcontext()
+    with paths, ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(name, spark, empty_dir):
-    check(name, spark, empty_dir)
+def test_query(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_the_heavy_hitters_have_no_sql():
