@@ -12,6 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+import oddsmill
 from oddsmill.functions.times import as_utc, utc_now
 from oddsmill.operators.upkeep import RETENTION_DAYS
 from oddsmill.plans import collections, dashboards, loader, maintenance, producer, routes
@@ -308,7 +309,7 @@ def tidy(call: Call) -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="oddsmill", description="Prediction-market events on Spark.")
+    parser = argparse.ArgumentParser(prog="oddsmill", description=oddsmill.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in COMMANDS.items():
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -50,8 +50,9 @@ def predict_categories(events: DataFrame, cutoff: datetime) -> DataFrame:
     common = top(training.groupBy("label").count(), CANDIDATE_LABELS, F.desc("count"), "label")
     labels = [row.label for row in common.collect()]
     if not labels:
-        nothing = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return unknown.select("slug", "label").withColumns(nothing)
+        return unknown.selectExpr(
+            "slug", "label", "string(NULL) AS predicted", "double(NULL) AS confidence"
+        )
 
     names = F.lit(labels)
     numbered = training.where(F.col("label").isin(labels)).withColumn(

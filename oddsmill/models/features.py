@@ -22,4 +22,5 @@ def with_features(rows: DataFrame, size: int) -> DataFrame:
 
     Hashing needs no vocabulary, so the size of a model does not depend on the data.
     """
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=size, binary=True).transform(rows)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=size, binary=True)
+    return hashing.transform(rows)

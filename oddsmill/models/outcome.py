@@ -47,7 +47,8 @@ def predict_outcomes(events: DataFrame, cutoff: datetime) -> DataFrame:
     estimates = examples.withColumn("probability", F.col("first_price"))
     estimates = _corrected(estimates, "band", PRIOR_FOR_BANDS)
     estimates = _corrected(estimates, "category", PRIOR_FOR_CATEGORIES)
-    return estimates.where(~F.col("is_training")).select("slug", "first_price", "won", "probability")
+    unseen = estimates.where(~F.col("is_training"))
+    return unseen.select("slug", "first_price", "won", "probability")
 
 
 def _corrected(estimates: DataFrame, group: str, prior: int) -> DataFrame:

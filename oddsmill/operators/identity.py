@@ -60,7 +60,7 @@ def identity_groups(docs: DataFrame) -> DataFrame:
 def _identifiers(docs: DataFrame) -> DataFrame:
     """Each document's identifiers, tagged with their kind. The first of them is its ``node``."""
     kinds = {"id": field("id"), "slug": F.col("slug"), "condition": F.col("condition_id")}
-    tagged = [F.concat(F.lit(f"{kind}:"), F.nullif(text, F.lit(""))) for kind, text in kinds.items()]
+    tagged = [F.concat(F.lit(f"{k}:"), F.nullif(text, F.lit(""))) for k, text in kinds.items()]
     flat = flatten_events(docs, "slug", "condition_id", texts=["id"]).where(is_object())
     return flat.select(
         "doc_id",

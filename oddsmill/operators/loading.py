@@ -200,7 +200,8 @@ def upsert(stored: DataFrame, docs: DataFrame, as_of: datetime) -> tuple[DataFra
     """
     stored_ids = stored.select("doc_id", F.lit(True).alias("is_stored"))
     valid, invalid = split_verdicts(stage(check_documents(docs).join(stored_ids, "doc_id", "left")))
-    updates = valid.where("is_stored").select("doc_id", F.struct(*REFRESHED_COLUMNS).alias("update"))
+    update = F.struct(*REFRESHED_COLUMNS).alias("update")
+    updates = valid.where("is_stored").select("doc_id", update)
     matched = F.col("update").isNotNull()
     changes = {name: F.col("update")[name] for name in REFRESHED_COLUMNS}
     changes["updated_at"] = moment(as_of)

@@ -22,7 +22,9 @@ def expire_events(events: DataFrame, as_of: datetime, days: int = RETENTION_DAYS
     return events.where(F.col("end_date").isNull() | is_recent)
 
 
-def expire_snapshots(snapshots: DataFrame, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
+def expire_snapshots(
+    snapshots: DataFrame, as_of: datetime, days: int = RETENTION_DAYS
+) -> DataFrame:
     """The snapshots to keep: those taken within the last ``days``, or later."""
     return snapshots.where(lookback("taken_at", as_of, timedelta(days=days)))
 

@@ -36,9 +36,8 @@ class DailyEvents:
     def reload_day(self, events: DataFrame, day: date) -> None:
         """Replace one day by its rows among ``events``. Only that day's stretch is scanned."""
         midnight = datetime.combine(day, time.min)
-        inserted_at = F.col("inserted_at")
-        next_midnight = midnight + timedelta(days=1)
-        self.write(events.where((inserted_at >= moment(midnight)) & (inserted_at < moment(next_midnight))))
+        start, end = moment(midnight), moment(midnight + timedelta(days=1))
+        self.write(events.where((F.col("inserted_at") >= start) & (F.col("inserted_at") < end)))
 
     def read(self) -> DataFrame:
         """All rows, with their ``insert_date``."""

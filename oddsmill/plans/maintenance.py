@@ -49,7 +49,8 @@ def collect_snapshots(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     log = warehouse.size_snapshots
     collections = {"raw": warehouse.raw_docs.read(), "cleaned": warehouse.cleaned_docs.read()}
     snapshot_id = fresh_row_id(highest_id(log.read(), "snapshot_id"))
-    return log.append(table_snapshot(collections, as_of).withColumn("snapshot_id", snapshot_id)).read()
+    snapshots = table_snapshot(collections, as_of).withColumn("snapshot_id", snapshot_id)
+    return log.append(snapshots).read()
 
 
 def collect_snapshots_until(
@@ -75,7 +76,9 @@ def tidy(warehouse: Warehouse) -> list[str]:
     return warehouse.unused_folders()
 
 
-def log_unreadable_messages(messages: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def log_unreadable_messages(
+    messages: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> DataFrame:
     """Append one error record per unreadable message to ``error_log``, and return the records."""
     unreadable = decode_documents(messages, as_of).where(F.col("reason").isNotNull())
     # Repeats are removed last, when only a few small records are left to shuffle.

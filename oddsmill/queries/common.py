@@ -101,7 +101,8 @@ def seconds_between(start: str, end: str) -> str:
 
 HAS_ARTWORK = f"{present('image')} AND {present('icon')}"
 
-STATUS = f"CASE WHEN end_date > {NOW} THEN 'Active' WHEN end_date IS NULL THEN 'Unknown' ELSE 'Ended' END"
+STATUS = f"""CASE
+    WHEN end_date > {NOW} THEN 'Active' WHEN end_date IS NULL THEN 'Unknown' ELSE 'Ended' END"""
 
 PASSES_STRICT_CLEANING = " AND ".join(
     f"NOT {lacks(key)}" for key in ("image", "icon", "seriesSlug", "resolutionSource")
@@ -143,7 +144,9 @@ LATEST_ROWS = """(
     SELECT *, count(*) OVER (PARTITION BY slug) AS all_rows,
            sum(volume_num) OVER (PARTITION BY slug) AS all_volume
     FROM market_events WHERE slug <> ''
-    QUALIFY row_number() OVER (PARTITION BY slug ORDER BY inserted_at DESC NULLS LAST, doc_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY slug ORDER BY inserted_at DESC NULLS LAST, doc_id DESC
+    ) = 1
 )"""
 
 
@@ -204,10 +207,17 @@ def loaded(documents: str, order: str) -> str:
     """SQL: the valid documents, keeping the first in ``order`` of each condition id."""
     return f"""(
     SELECT * FROM {checked(documents)} WHERE fault IS NULL
-    QUALIFY condition_id IS NULL OR row_number() OVER (PARTITION BY condition_id ORDER BY {order}) = 1
+    QUALIFY condition_id IS NULL
+        OR row_number() OVER (PARTITION BY condition_id ORDER BY {order}) = 1
 )"""
 
 
+def loaded_messages(condition: str) -> str:
+    """SQL: ``loaded`` for the distinct messages that meet a condition, by their position."""
+    messages = f"(SELECT *, '' AS doc_id FROM {MESSAGES} WHERE {condition})"
+    return loaded(messages, "topic, partition_id, msg_offset")
+
+
 def quality_figures(source: str, rows: str) -> str:
     """SQL: one labelled row of quality figures for typed rows."""
     return f"""

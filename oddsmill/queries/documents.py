@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,7 @@ def clean_documents_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEAN_DOCUMENTS_ALL_SQL = f"""
-SELECT doc_id,
-       json_merge_patch(j, '{{{", ".join(f'"{key}": null' for key in cleaning.DROPPED_KEYS)}}}') AS doc,
+SELECT doc_id, json_merge_patch(j, '{json.dumps(dict.fromkeys(cleaning.DROPPED_KEYS))}') AS doc,
        {sql.KEPT_KEYS} AS kept_keys, (len(json_keys(j)) - len(kept_keys))::INT AS removed_count
 FROM {sql.DOCUMENTS} WHERE j IS NOT NULL
 """

@@ -44,7 +44,8 @@ FROM market_events WHERE volume_num IS NOT NULL GROUP BY category
 
 def approx_most_refetched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that make up half a percent or more of the topic's deliveries."""
-    return estimates.most_refetched(open_dataset(spark, data_dir).read_for_parsing("topic_messages"))
+    messages = open_dataset(spark, data_dir).read_for_parsing("topic_messages")
+    return estimates.most_refetched(messages)
 
 
 def category_prediction(
@@ -84,7 +85,8 @@ OUTCOME_PREDICTION_SQL = f"""
 SELECT slug, first_price, won
 FROM (
     SELECT slug, max(inserted_at) AS last_seen,
-           first(price ORDER BY inserted_at, doc_id) FILTER (price > 0 AND price < 1) AS first_price,
+           first(price ORDER BY inserted_at, doc_id) FILTER (price > 0 AND price < 1)
+               AS first_price,
            last(price ORDER BY inserted_at, doc_id) AS last_price,
            CASE last_price WHEN 0 THEN 0 WHEN 1 THEN 1 END AS won
     FROM {PRICE_OBSERVATIONS} GROUP BY slug

@@ -17,7 +17,10 @@ FORECAST_DAY = date(2026, 3, 16)
 PRICE_OBSERVATIONS = f"""(
     SELECT * FROM (
         SELECT *, {sql.numeric("first_element", "DOUBLE")} AS price
-        FROM (SELECT *, {sql.json_list("outcome_prices")}[1] ->> '$' AS first_element FROM market_events)
+        FROM (
+            SELECT *, {sql.json_list("outcome_prices")}[1] ->> '$' AS first_element
+            FROM market_events
+        )
     )
     WHERE price IS NOT NULL AND inserted_at IS NOT NULL AND slug <> ''
 )"""

@@ -26,12 +26,16 @@ def hourly_refresh(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_
     """Publish, land, clean and load the feed's pages; list the typed rows by page and index."""
     data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
-    routes.refresh_from_feed(data.read_for_parsing("feed_pages"), warehouse.topic(), warehouse, as_of)
+    pages = data.read_for_parsing("feed_pages")
+    routes.refresh_from_feed(pages, warehouse.topic(), warehouse, as_of)
     columns = ("condition_id", "slug", "title", "category", "series_slug", "volume", "volume_num")
-    return warehouse.market_events.read().select(*origin_of("doc_id"), "doc_id", *columns, "end_date")
+    events = warehouse.market_events.read()
+    return events.select(*origin_of("doc_id"), "doc_id", *columns, "end_date")
 
 
-_FEED_DOCUMENTS = f"(SELECT *, concat('page:', page_id, ':', item_index) AS doc_id FROM {sql.ELEMENTS})"
+_FEED_DOCUMENTS = f"""(
+    SELECT *, concat('page:', page_id, ':', item_index) AS doc_id FROM {sql.ELEMENTS}
+)"""
 
 HOURLY_REFRESH_SQL = f"""
 SELECT page_id, item_index, doc_id, condition_id, slug, title, category, series_slug, volume,
@@ -119,8 +123,4 @@ def topic_to_completeness_report(
     return category_completeness(category_profile(warehouse.market_events.read()))
 
 
-_STRICT_MESSAGES = f"(SELECT *, '' AS doc_id FROM {sql.MESSAGES} WHERE {sql.PASSES_STRICT_CLEANING})"
-
-TOPIC_TO_COMPLETENESS_REPORT_SQL = sql.completeness(
-    sql.loaded(_STRICT_MESSAGES, "topic, partition_id, msg_offset")
-)
+TOPIC_TO_COMPLETENESS_REPORT_SQL = sql.completeness(sql.loaded_messages(sql.PASSES_STRICT_CLEANING))

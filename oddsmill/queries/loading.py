@@ -38,7 +38,8 @@ def load_events_upsert(
     warehouse = open_dataset(spark, data_dir).working_copy("raw_docs", "market_events")
     merged = merge_load(warehouse.raw_docs.read(), warehouse, as_of).rows
     columns = ("condition_id", "title", "description", "category", "volume", "volume_num")
-    return merged.select("doc_id", "action", *columns, "outcome_prices", "inserted_at", "updated_at")
+    audit = ("inserted_at", "updated_at")
+    return merged.select("doc_id", "action", *columns, "outcome_prices", *audit)
 
 
 LOAD_EVENTS_UPSERT_SQL = f"""
@@ -63,7 +64,8 @@ QUALIFY condition_id IS NULL OR doc_id = min(doc_id) OVER (PARTITION BY conditio
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the documents that a full load refuses, and list each with its reason."""
     warehouse = open_dataset(spark, data_dir).working_copy("raw_docs")
-    return check_load(warehouse.raw_docs.read(), warehouse).select("doc_id", "reason", "kept_doc_id")
+    rejected = check_load(warehouse.raw_docs.read(), warehouse)
+    return rejected.select("doc_id", "reason", "kept_doc_id")
 
 
 LOAD_REJECTS_SQL = f"""
@@ -111,7 +113,8 @@ def incremental_sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def _parsed_prices(text: str) -> str:
     """SQL: JSON text without its spacing, and without fractions of zero in bare numbers."""
     minified = f"CASE WHEN json_valid({text}) THEN nullif(json({text})::VARCHAR, 'null') END"
-    return rf"if({minified} LIKE '[%', regexp_replace({minified}, '\.0([],])', '\1', 'g'), {minified})"
+    whole_numbers = rf"regexp_replace({minified}, '\.0([],])', '\1', 'g')"
+    return f"if({minified} LIKE '[%', {whole_numbers}, {minified})"
 
 
 INCREMENTAL_SYNC_PLAN_SQL = f"""

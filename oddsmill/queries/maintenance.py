@@ -29,8 +29,9 @@ def collect_size_snapshots(
     compact JSON.
     """
     data = open_dataset(spark, data_dir)
-    objects = with_entries(data.read_for_parsing("raw_docs"), F.col("doc"))
-    cleaned = objects.where(F.col("entries").isNotNull()).select(F.to_json(kept_entries()).alias("doc"))
+    parsed = with_entries(data.read_for_parsing("raw_docs"), F.col("doc"))
+    objects = parsed.where(F.col("entries").isNotNull())
+    cleaned = objects.select(F.to_json(kept_entries()).alias("doc"))
     warehouse = data.working_copy(
         "size_snapshots", raw_docs=data.read("raw_docs"), cleaned_docs=cleaned
     )
@@ -50,7 +51,8 @@ FROM {sql.DOCUMENTS}
 
 def run_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the end reports to the run log, and list every run with its duration."""
-    runs = maintenance.merge_run_log(open_dataset(spark, data_dir).working_copy("stage_runs", "run_ends"))
+    warehouse = open_dataset(spark, data_dir).working_copy("stage_runs", "run_ends")
+    runs = maintenance.merge_run_log(warehouse)
     duration = elapsed(F.col("start_time"), F.col("end_time"))
     return runs.drop("metadata").withColumn("duration_seconds", duration)
 

@@ -62,7 +62,8 @@ def latest_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATEST_LOG_ENTRIES_SQL = """
 SELECT log_name,
-       row_number() OVER (PARTITION BY log_name ORDER BY entry_time DESC, entry_id DESC)::INT AS rank,
+       row_number() OVER (PARTITION BY log_name ORDER BY entry_time DESC, entry_id DESC)::INT
+           AS rank,
        entry_id, entry_time, subject, amount, message
 FROM (
     SELECT 'stage_runs', run_id, start_time, run_type, records_processed, error_message

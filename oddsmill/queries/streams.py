@@ -110,7 +110,7 @@ STREAM_INCREMENTAL_LOAD_SQL = f"""
 SELECT coalesce('c:' || condition_id, concat_ws(':', 'm', topic, partition_id, msg_offset))
            AS load_key,
        condition_id, topic, partition_id, msg_offset, title, category, volume_num
-FROM {sql.loaded(f"(SELECT *, '' AS doc_id FROM {sql.MESSAGES})", "topic, partition_id, msg_offset")}
+FROM {sql.loaded_messages("true")}
 """
 
 

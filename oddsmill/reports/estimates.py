@@ -75,10 +75,14 @@ def volume_quantiles(events: DataFrame) -> DataFrame:
         .agg(F.min(volume).alias("exact"))
     )
     value = F.coalesce("exact", F.col("nearest").try_cast("decimal(20,4)"))
+    picked = (
+        F.max(F.when(F.col("position") == position, value)).alias(name)
+        for position, name in enumerate(QUANTILES)
+    )
     return (
         estimates.join(long_volumes, identity == F.col("identity"), "left")
         .groupBy("category", "n", "min_volume", "max_volume")
-        .agg(*(F.max(F.when(F.col("position") == i, value)).alias(q) for i, q in enumerate(QUANTILES)))
+        .agg(*picked)
         .select("category", "n", "min_volume", *QUANTILES, "max_volume")
     )
 

@@ -78,7 +78,7 @@ def series_leaders(events: DataFrame, n: int = 3) -> DataFrame:
         F.sum("volume_num").alias("total_volume"),
         F.min_by("slug", F.struct(-F.col("volume_num"), "slug")).alias("top_slug"),
     )
-    # Spark applies the limit on the rank before the shuffle as well, so no category is sorted whole.
+    # Spark also applies the rank limit before the shuffle, so no task sorts a whole category.
     by_volume = Window.partitionBy("category").orderBy(F.desc("total_volume"), "series_slug")
     ranked = totals.withColumn("rank", F.row_number().over(by_volume)).where(F.col("rank") <= n)
     return ranked.select("category", "series_slug", "rank", "events", "total_volume", "top_slug")

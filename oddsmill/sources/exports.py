@@ -19,11 +19,9 @@ def read_json_lines(spark: SparkSession, path: str, as_of: datetime) -> DataFram
     an unreadable line, gets a new id.
     """
     lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
-    given_id = F.coalesce(F.try_variant_get(field("_id"), "$['$oid']", "string"), as_text(field("_id")))
+    object_id = F.try_variant_get(field("_id"), "$['$oid']", "string")
+    doc_id = F.coalesce(object_id, as_text(field("_id")), F.expr("uuid()"))
     docs = with_fields(lines, F.col("value"), variants=["_id"]).select(
-        given_id.alias("given_id"), moment(as_of).alias("landed_at"), F.col("value").alias("doc")
+        doc_id.alias("doc_id"), moment(as_of).alias("landed_at"), F.col("value").alias("doc")
     )
-    named = docs.where(F.col("given_id").isNotNull()).dropDuplicates(["given_id"])
-    # New ids are drawn after the shuffle and apart from it, where a retried task cannot mix them up.
-    unnamed = docs.where(F.col("given_id").isNull()).withColumn("given_id", F.expr("uuid()"))
-    return named.unionByName(unnamed).withColumnRenamed("given_id", "doc_id")
+    return docs.dropDuplicates(["doc_id"])

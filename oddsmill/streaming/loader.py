@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import moment, utc_now
@@ -27,10 +30,7 @@ def load_topic(topic: Topic, warehouse: Warehouse, pace: Pace | None = None) ->
             now = utc_now()
             stored = warehouse.market_events.read() if warehouse.market_events.exists() else None
             with seen.first_deliveries(batch.rows, batch.key) as messages:
-                docs = messages.withColumns({"doc": payload_text(), "landed_at": moment(now)})
-                # Bytes that are not text would otherwise be lost to the quarantine.
-                undecodable = F.when(F.col("doc").isNull(), F.col("payload"))
-                valid, rejected = enforce_constraints(docs.withColumn("payload", undecodable), stored)
+                valid, rejected = enforce_constraints(_as_documents(messages, now), stored)
                 after = highest_id(stored, "row_id") if stored else 0
                 warehouse.rejected_docs.append(rejected, batch.key)
                 added = warehouse.market_events.append(stamp_rows(valid, now, after), batch.key)
@@ -39,3 +39,9 @@ def load_topic(topic: Topic, warehouse: Warehouse, pace: Pace | None = None) ->
 
         run_batches(topic.stream(), load, warehouse.progress("loader"), pace)
     return run.records
+
+
+def _as_documents(messages: DataFrame, as_of: datetime) -> DataFrame:
+    """Payloads as text. Bytes that are not text stay as they are, for the quarantine."""
+    docs = messages.withColumns({"doc": payload_text(), "landed_at": moment(as_of)})
+    return docs.withColumn("payload", F.when(F.col("doc").isNull(), F.col("payload")))

@@ -68,7 +68,7 @@ KEYS = {
     "liquidity": [None, "2.5", '"12.5"', "3"],
     "closed": [None, "true", '"no"', "null"],
     "tags": [None, '[{"label":"x","tags":null}]'],
-    **dict.fromkeys(["Tags", "Image", "LiquidityAmm", "a.b", "note \\u00e9", ""], [None, None, "1"]),
+    **dict.fromkeys(["Tags", "Image", "LiquidityAmm", "a.b", "\\u00e9", ""], [None, None, "1"]),
 }
 NOT_OBJECTS = ["", " ", "null", "42", '"text"', "[]", '[{"id":"1"}]', '{"id":"1"', "{'id':1}"]
 NOT_OBJECTS += ['{"id":"1"} junk', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', '{"id":01}']
@@ -143,7 +143,7 @@ class Draw(random.Random):
             "row_id": n * 3 - 20,
             "doc_id": f"doc{n + 200}",
             "condition_id": {0: "c1", 1: "", 2: "c2", 3: "c2"}.get(n),
-            "slug": self.of(None, "", *["hot"] * 6, *(f"slug-{self.randrange(50)}" for _ in range(9))),
+            "slug": self.of(None, "", *["hot"] * 6, *[f"slug-{self.randrange(50)}"] * 9),
             "title": self.of("", " A title ", "Café"),
             "description": self.of(None, "", "text"),
             "category": self.of("Chess", self.choice(CATEGORIES), self.choice(CATEGORIES)),
@@ -168,7 +168,7 @@ class Draw(random.Random):
             "run_type": self.choice(STAGES),
             "start_time": start,
             "end_time": self.of(None, *[start + duration] * 4),
-            "status": self.of("running", "success", "success", "failed", "failed", "failed", "Failed"),
+            "status": self.of("running", "Failed", *["success"] * 2, *["failed"] * 3),
             "records_processed": self.of(None, 0, 5),
             "error_message": self.of(None, "broke"),
         }

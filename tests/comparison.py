@@ -33,12 +33,18 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The result has the SQL's columns, types and rows; in its order too, if it ends in one."""
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str | Path, whole: bool = False
+) -> None:
+    """The result has the SQL's columns, types and rows; in its order too, if it ends in one.
+
+    With ``whole``, it may have no further columns.
+    """
     with connect(data_dir) as connection:
         relation = connection.sql(sql)
         names, expected = relation.columns, relation.fetchall()
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+    assert not whole or sorted(result.columns) == sorted(names)
     stated = result.select(*names)
     assert stated.dtypes == list(zip(names, types))
     actual = [_comparable(names, row) for row in stated.collect()]

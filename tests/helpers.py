@@ -55,10 +55,8 @@ def deliver(folder: str | Path, schema: StructType, rows: Iterable[Mapping]) ->
 
 def documents(spark: SparkSession, **docs: dict | str) -> DataFrame:
     """Raw documents by id, each given as an object or as its exact text."""
-    rows = (
-        {"doc_id": doc_id, "landed_at": NOW, "doc": doc if isinstance(doc, str) else json.dumps(doc)}
-        for doc_id, doc in docs.items()
-    )
+    texts = {key: doc if isinstance(doc, str) else json.dumps(doc) for key, doc in docs.items()}
+    rows = ({"doc_id": doc_id, "landed_at": NOW, "doc": text} for doc_id, text in texts.items())
     return frame(spark, schemas.RAW_DOCS, rows)
 
 

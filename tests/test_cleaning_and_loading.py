@@ -140,12 +140,11 @@ def test_a_failed_merge_leaves_the_previous_table(spark, warehouse):
 
 
 def test_prices_are_compared_as_parsed_json(spark):
-    stored = {"spelled": "[ 1.0, 2e3 ]", "quoted": '"[1,2000]"', "texts": '["1","2000"]', "cut": "[1"}
-    events = frame(
-        spark,
-        schemas.MARKET_EVENTS,
-        [{"doc_id": k, "title": "", "description": "", "outcome_prices": v} for k, v in stored.items()],
-    )
+    stored = {"spelled": "[ 1.0, 2e3 ]", "quoted": '"[1,2000]"', "texts": '["1","2000"]'}
+    stored["cut"] = "[1"
+    blank = {"title": "", "description": ""}
+    rows = [{"doc_id": key, "outcome_prices": text, **blank} for key, text in stored.items()]
+    events = frame(spark, schemas.MARKET_EVENTS, rows)
     docs = documents(spark, **dict.fromkeys(stored, {"outcomePrices": [1, 2000]}) | {"cut": {}})
     assert values(sync_plan(docs, events), "doc_id", "changed_columns") == [
         ("cut", []),

@@ -41,14 +41,15 @@ def test_a_query_takes_parameters_and_writes_its_result(run, data_root, tmp_path
 
 def test_jobs_and_reports_share_a_live_warehouse(spark, run, warehouse):
     folder = warehouse.folder.path
-    events = [{"id": 1, "category": "Chess", "volumeNum": 5, **ARTWORK}, {"id": 2, "category": "Film"}]
+    events = [{"category": "Chess", "volumeNum": 5, **ARTWORK}, {"category": "Film"}]
     warehouse.feed_pages.append(frame(spark, schemas.FEED_PAGES, [page(1, events), page(2, "")]))
 
     assert "loaded=2" in run("refresh", folder)
     assert "Film" in run("sql", "SELECT category FROM category_stats", folder)
     assert "kept=1" in run("clean", folder, "--strict")
     assert "updated=1" in run("load", folder, "--merge")
-    for command in ("snapshot", "dashboards", "expire", "stream-totals", "watch-runs", "watch-errors"):
+    upkeep = ("snapshot", "dashboards", "expire")
+    for command in (*upkeep, "stream-totals", "watch-runs", "watch-errors"):
         run(command, folder)
     assert "|2        |" in run("query", "recent_raw_count", folder)
     assert "|postgres_load|success|2" in run("query", "run_summary", folder)

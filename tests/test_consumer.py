@@ -57,7 +57,8 @@ def test_a_batch_replayed_after_a_crash_is_stored_and_logged_once(topic, warehou
 
     assert values(warehouse.raw_docs, "msg_offset") == [1]
     assert values(warehouse.bad_messages, "msg_offset") == [2]
-    assert values(warehouse.batch_log, "collection_name", "row_count") == [("quarantine", 1), ("raw", 1)]
+    writes = values(warehouse.batch_log, "collection_name", "row_count")
+    assert writes == [("quarantine", 1), ("raw", 1)]
     assert values(warehouse.offset_log, "msg_offset", "messages_count") == [(2, 2)]
     assert values(warehouse.run_ends, "status") == ["failed", "success"]
 
@@ -152,7 +153,8 @@ def test_a_streamed_load_keeps_its_constraints_across_batches_and_a_crash(topic,
     send(topic, first, message(8, {}), message(9, b"\xff"), message(10, {"conditionId": "c"}))
     with crash_on_commit("market_events", after=True):
         load_topic(topic, warehouse)
-    send(topic, first, message(1, {"conditionId": "c"}), message(2, {"title": None}), message(3, {}))
+    lower_claim = message(1, {"conditionId": "c"})
+    send(topic, first, lower_claim, message(2, {"title": None}), message(3, {}))
     load_topic(topic, warehouse)
 
     assert values(warehouse.market_events, "condition_id") == [None, None, "c"]

@@ -94,7 +94,8 @@ def test_categories_beat_the_commonest_guess_without_seeing_the_answers(events):
     assert all(0 <= confidence <= 1 for confidence in values(predictions, "confidence"))
 
     is_late = F.col("inserted_at") >= F.lit(CATEGORY_CUTOFF.isoformat()).cast("timestamp_ntz")
-    relabelled = events.withColumn("category", F.when(is_late, "secret").otherwise(F.col("category")))
+    decoy = F.when(is_late, "decoy").otherwise(F.col("category"))
+    relabelled = events.withColumn("category", decoy)
     again = predict_categories(relabelled.repartition(5), CATEGORY_CUTOFF)
     scored = ("slug", "predicted", "confidence")
     assert values(again, *scored) == values(predictions, *scored)
@@ -151,5 +152,6 @@ def test_models_with_a_single_training_event(spark):
         {"slug": "late", "title": "12", "end_date": NOW, "inserted_at": NOW},
     ]
     events = frame(spark, schemas.MARKET_EVENTS, rows)
-    assert values(predict_categories(events, CATEGORY_CUTOFF), "predicted", "confidence") == [("chess", 1.0)]
+    categories = predict_categories(events, CATEGORY_CUTOFF)
+    assert values(categories, "predicted", "confidence") == [("chess", 1.0)]
     assert values(predict_volumes(events, SETTLEMENT_CUTOFF), "predicted") == [0.0]

@@ -65,9 +65,11 @@ def test_requests_page_through_the_feed(spark):
 
 def test_passing_failures_are_retried_and_lasting_ones_landed(spark, warehouse):
     scripts = {1: [None, 503, 200], 2: [404, 200], 3: [500, 500, 500, 200]}
-    client = feed.FeedClient(
-        tasks=2, backoff_seconds=0, transport=lambda request: (scripts[request["page_id"]].pop(0), "[]")
-    )
+
+    def scripted(request):
+        return scripts[request["page_id"]].pop(0), "[]"
+
+    client = feed.FeedClient(tasks=2, backoff_seconds=0, transport=scripted)
     producer.land_pages(feed.page_requests(spark, URL, range(3)), warehouse, client)
     assert values(warehouse.feed_pages, "page_id", "http_status") == [(1, 200), (2, 404), (3, 500)]
 
@@ -108,7 +110,8 @@ def test_the_producer_logs_and_quarantines(pages, warehouse):
     ]
     assert values(warehouse.error_log, "error_type") == ["http_error", "no_response", "not_array"]
     assert values(warehouse.offset_log, "topic", "messages_count") == [("market-events", 4)]
-    assert values(warehouse.run_ends, "status", "records_processed") == [("success", 0), ("success", 4)]
+    ends = values(warehouse.run_ends, "status", "records_processed")
+    assert ends == [("success", 0), ("success", 4)]
 
 
 @pytest.mark.parametrize("table", ["page_log", "bad_messages", "cleaned_docs", "market_events"])
@@ -152,7 +155,11 @@ def test_messages_survive_the_trip_through_kafka_columns(spark):
     assert records.columns == ["value", "headers"]
     foreign = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
     on_broker = records.union(foreign).selectExpr(
-        "*", "'t' AS topic", "1 AS partition", "9L AS offset", "timestamp'2026-03-15 12:30:00Z' AS timestamp"
+        "*",
+        "'t' AS topic",
+        "1 AS partition",
+        "9L AS offset",
+        "timestamp'2026-03-15 12:30:00Z' AS timestamp",
     )
     received = from_kafka_records(on_broker)
     assert received.dtypes == sent.dtypes

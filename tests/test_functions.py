@@ -16,6 +16,7 @@ from oddsmill.functions import ids, metrics, times, values
 from tests.helpers import frame
 
 MISSING = None
+TOTALS = st.decimals(-(10**9), 10**9, places=4)
 
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
@@ -64,7 +65,8 @@ def test_the_fallback_is_taken_even_if_it_is_empty(spark):
 
 
 def test_numbers_round_away_from_zero_and_must_fit(spark):
-    unfit = ['"abc"', '""', '"NaN"', '"1d"', '"1,5"', '"1e-999999999"', "true", "[1]", "1e19", "1e400"]
+    unfit = ['"abc"', '""', '"NaN"', '"1d"', '"1,5"', "true", "[1]"]
+    unfit += ['"1e-999999999"', "1e19", "1e400"]
     cases = {"1.005": Decimal("1.01"), '"-1.005"': Decimal("-1.01"), "1.5e3": Decimal(1500)}
     cases |= {"999999999999999999.994": Decimal("999999999999999999.99")}
     cases |= dict.fromkeys([*unfit, "999999999999999999.995"])
@@ -126,7 +128,7 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.decimals(-(10**9), 10**9, places=4), st.integers(1, 10**9)), min_size=30))
+@given(st.lists(st.tuples(TOTALS, st.integers(1, 10**9)), min_size=30))
 def test_ratios_round_once(spark, pairs):
     pairs = [*pairs, (Decimal("4999.996"), 10**6), (Decimal("-0.01"), 2)]
     rows = frame(spark, "t decimal(30,4), n long", [{"t": t, "n": n} for t, n in pairs])
@@ -143,7 +145,8 @@ def test_quality_bands(spark):
     cases[1_190, 1_250] = (Decimal("95.2"), "green", False)
     percent = metrics.safe_percent(F.col("part"), F.col("whole"))
     rows = frame(spark, "part long, whole long", [{"part": p, "whole": w} for p, w in cases])
-    graded = rows.select("*", percent, metrics.quality_band(percent), metrics.quality_alert(percent))
+    grades = metrics.quality_band(percent), metrics.quality_alert(percent)
+    graded = rows.select("*", percent, *grades)
     assert {row[:2]: row[2:] for row in graded.collect()} == cases
 
 

@@ -1,4 +1,4 @@
-"""The operators that split large groups, against plain Python, with tiny blocks and no broadcast."""
+"""The operators that split large groups, on their paths for large data, against plain Python."""
 
 from __future__ import annotations
 
@@ -19,10 +19,11 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def readings(count: int, seed: int) -> list[dict]:
     """A third of the rows share one key and one time."""
     rng = random.Random(seed)
+    keys = [None, "hot", "a", f"only {seed}"]
     return [
         {"id": n, "key": "hot", "time": 10}
         if n % 3 == 0
-        else {"id": n, "key": rng.choice([None, "hot", "a", f"only {seed}"]), "time": rng.randint(-30, 30)}
+        else {"id": n, "key": rng.choice(keys), "time": rng.randint(-30, 30)}
         for n in range(count)
     ]
 
@@ -62,7 +63,7 @@ def test_order_statistics(spark):
     groups = defaultdict(list)
     for row in rows:
         groups[row["key"]].append(row["time"])
-    ranks = {"first": lambda size: F.lit(1), "p90": lambda size: size * 9 / 10, "last": lambda size: size}
+    ranks = {"first": lambda n: F.lit(1), "p90": lambda n: n * 9 / 10, "last": lambda n: n}
     found = ordered.order_statistics(as_frame(spark, rows), ["key"], "time", ranks).collect()
     assert {row.key: row[1:] for row in found} == {
         key: (min(times), sorted(times)[math.ceil(len(times) * 9 / 10) - 1], max(times))
@@ -72,10 +73,11 @@ def test_order_statistics(spark):
 
 def test_a_large_lookup_spreads_a_hot_key_over_all_tasks(spark):
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2900, 0).otherwise(F.col("id")))
-    lookup = skew.Lookup(spark.range(2950).select(F.col("id").alias("key"), "id").toDF("key", "fact"), "key")
+    lookup = skew.Lookup(spark.range(2950).selectExpr("id AS key", "id AS fact"), "key")
     assert not lookup.is_small
     with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
-        joined = lookup.attach(rows, spread_by="id").withColumn("task", F.spark_partition_id()).collect()
+        attached = lookup.attach(rows, spread_by="id")
+        joined = attached.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.id for row in joined) == list(range(3000))
     assert all(row.fact == (row.key if row.key < 2950 else None) for row in joined)
     assert max(sum(row.task == task for row in joined) for task in range(8)) < 500
@@ -85,7 +87,8 @@ def test_components_of_a_long_chain_a_star_and_strays(spark):
     chain = [(n, n + 1) for n in range(100)]
     star = [(200, n) for n in range(201, 300)]
     strays = [(300, 300), (301, 302), (302, 301), (301, 302), (303, None)]
-    links = frame(spark, "node long, other long", [{"node": a, "other": b} for a, b in chain + star + strays])
+    pairs = [{"node": node, "other": other} for node, other in chain + star + strays]
+    links = frame(spark, "node long, other long", pairs)
     expected = [range(101), range(200, 300), [300], [301, 302], [303], [304]]
     nodes = frame(spark, "node long", [{"node": n} for group in expected for n in group])
     groups = with_components(nodes, links).groupBy("component").agg(

@@ -24,7 +24,10 @@ def awkward_data(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     ("name", "expire"),
-    [("market_events", maintenance.expire_events), ("size_snapshots", maintenance.expire_snapshots)],
+    [
+        ("market_events", maintenance.expire_events),
+        ("size_snapshots", maintenance.expire_snapshots),
+    ],
 )
 def test_retention_is_all_or_nothing_and_settles(awkward_data, name, expire):
     warehouse = awkward_data.working_copy(name)
@@ -71,7 +74,8 @@ def test_snapshot_sizes_are_utf8_bytes(spark, data_root):
         except (ValueError, AttributeError):
             continue
         cleaned_bytes += len(json.dumps(kept, separators=(",", ":"), ensure_ascii=False).encode())
-    found = {row.collection_name: row for row in collect_size_snapshots(spark, str(folder)).collect()}
+    snapshots = collect_size_snapshots(spark, str(folder)).collect()
+    found = {row.collection_name: row for row in snapshots}
     assert found["raw"].size_bytes == sum(len(text.encode()) for text in texts)
     assert found["cleaned"].size_bytes == pytest.approx(cleaned_bytes, rel=0.01)
     assert all(row.avg_doc_size == row.size_bytes // row.document_count for row in found.values())

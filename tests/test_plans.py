@@ -21,7 +21,8 @@ REPORTS = [
 @pytest.fixture
 def plan(spark, data_root, capsys):
     def explain(query) -> str:
-        rows = QUERIES[query].run(spark, str(data_root / "sf0.001")) if isinstance(query, str) else query
+        tables = str(data_root / "sf0.001")
+        rows = QUERIES[query].run(spark, tables) if isinstance(query, str) else query
         with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
             rows.explain()
         return capsys.readouterr().out

@@ -166,4 +166,5 @@ def test_a_replay_completes_a_half_written_batch_in_the_database(spark, database
     rows = [{"category": None, "n": 1}, {"category": "a", "n": 2}]
     for key, batch in [("first", rows[:1]), ("first", rows), ("first", rows), ("next", rows[1:])]:
         database_table.append(frame(spark, "category string, n int", batch), key)
-    assert values(database_table.read(), "batch_key", "n") == [("first", 1), ("first", 2), ("next", 2)]
+    stored = values(database_table.read(), "batch_key", "n")
+    assert stored == [("first", 1), ("first", 2), ("next", 2)]
