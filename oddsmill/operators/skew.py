@@ -14,10 +14,10 @@ SLICES = 16_384
 
 
 class Lookup:
-    """A table with one row per ``key``. Creating it computes, stages and measures it."""
+    """A table with one row per value of ``keys``. Creating it computes, stages and measures it."""
 
-    def __init__(self, rows: DataFrame, key: str):
-        self.key = key
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.keys = list(keys)
         self.rows, size = stage_measured(rows)
         self.is_small = size <= BROADCAST_BYTES
 
@@ -26,10 +26,10 @@ class Lookup:
 
         A small lookup is broadcast. Otherwise each key's rows are salted by ``spread_by``, which
         should differ between them, and a lookup row is copied only for the salts that occur, so
-        rare keys cost nothing extra. ``rows`` is then read twice, once for two columns only.
+        rare keys cost nothing extra. ``rows`` is then read twice, once for its keys only.
         """
         if self.is_small:
-            return rows.join(F.broadcast(self.rows), self.key, how)
+            return rows.join(F.broadcast(self.rows), self.keys, how)
         salted = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(SLICES)))
-        copies = salted.select(self.key, "_slice").distinct().join(self.rows, self.key)
-        return salted.join(copies, [self.key, "_slice"], how).drop("_slice")
+        copies = salted.select(*self.keys, "_slice").distinct().join(self.rows, self.keys)
+        return salted.join(copies, [*self.keys, "_slice"], how).drop("_slice")

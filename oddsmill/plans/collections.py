@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,13 +57,15 @@ def clean_collection(warehouse: Warehouse, strict: bool, replace: bool = True) -
         cleaned.commit(kept)
         warehouse.log.batch("cleaned", kept)
         run.records = kept.rows
-        return CleaningCounts(
+        counts = CleaningCounts(
             source=source,
             kept=kept.rows,
             excluded=source - kept.rows - set_aside.rows,
             unreadable=set_aside.rows,
             stored=kept.rows if replace else cleaned.read().count(),
         )
+        warehouse.log.counts(run, **asdict(counts))
+    return counts
 
 
 def store_current_documents(warehouse: Warehouse) -> DataFrame:

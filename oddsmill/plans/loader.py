@@ -7,7 +7,7 @@ for, and only then commits. Whatever goes wrong, readers keep seeing the previou
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -47,7 +47,7 @@ class MergeResult:
     updated: int
     rejected: int
     stored: int
-    rows: DataFrame
+    rows: DataFrame = field(repr=False)
 
 
 def full_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> LoadCounts:
@@ -71,7 +71,7 @@ def full_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> LoadCou
         warehouse.log.batch("market_events", loaded)
         run.records = loaded.rows
         unreadable, repeated = reasons["not_an_object"], reasons["repeated_condition_id"]
-        return LoadCounts(
+        counts = LoadCounts(
             source_docs=source_docs,
             unreadable=unreadable,
             invalid=reasons.total() - unreadable - repeated,
@@ -80,6 +80,8 @@ def full_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> LoadCou
             rows_before=rows_before,
             rows_after=events.read().count(),
         )
+        warehouse.log.counts(run, **asdict(counts))
+    return counts
 
 
 def merge_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> MergeResult:
@@ -95,13 +97,14 @@ def merge_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> MergeR
         warehouse.rejected_docs.commit(refused)
         events.commit(written)
         run.records = changed
-        return MergeResult(
-            inserted=actions["inserted"],
-            updated=actions["updated"],
-            rejected=refused.rows,
-            stored=actions.total(),
-            rows=written.read(),
-        )
+        counts = {
+            "inserted": actions["inserted"],
+            "updated": actions["updated"],
+            "rejected": refused.rows,
+            "stored": actions.total(),
+        }
+        warehouse.log.counts(run, **counts)
+    return MergeResult(**counts, rows=written.read())
 
 
 def check_load(docs: DataFrame, warehouse: Warehouse) -> DataFrame:

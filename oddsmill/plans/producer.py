@@ -21,7 +21,7 @@ from oddsmill.operators.pages import (
 from oddsmill.plans.collections import store_documents
 from oddsmill.sources.feed import PAGE_LIMIT, FeedClient, page_requests
 from oddsmill.sources.scratch import scratch_scope, stage
-from oddsmill.sources.table import Part
+from oddsmill.sources.table import Part, Table
 from oddsmill.sources.topic import Topic
 from oddsmill.sources.warehouse import Warehouse
 
@@ -74,8 +74,7 @@ def publish_pages(pages: DataFrame, topic: Topic, warehouse: Warehouse) -> int:
     """
     cycle = warehouse.page_log.version + 1
     with warehouse.log.run("producer", topic=topic.name) as run, scratch_scope(warehouse.spark):
-        new_pages = pages.join(warehouse.page_log.read(), "page_id", "left_anti")
-        judged = stage(judge_pages(new_pages))
+        judged = stage(judge_pages(_unlisted(pages, warehouse.page_log)))
         sent = judged.agg(F.sum("published")).first()[0] or 0
         if sent:
             topic.publish(as_messages(page_elements(judged)))
@@ -86,6 +85,16 @@ def publish_pages(pages: DataFrame, topic: Topic, warehouse: Warehouse) -> int:
     return sent
 
 
+def _unlisted(pages: DataFrame, page_log: Table) -> DataFrame:
+    """The pages that the log lacks. Ids are compared first, so that old bodies are not read."""
+    if not page_log.exists():
+        return pages
+    listed = page_log.read().select("page_id")
+    first_new = pages.join(listed, "page_id", "left_anti").agg(F.min("page_id")).first()[0]
+    may_be_new = F.col("page_id") >= F.lit(first_new)
+    return pages.where(may_be_new).join(listed.where(may_be_new), "page_id", "left_anti")
+
+
 def fan_out(
     pages: DataFrame,
     topic: Topic,

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmill.operators.ranking import share_of_total
-from oddsmill.plans.dashboards import PIE_CATEGORIES
+from oddsmill.plans.dashboards import BAR_CATEGORIES, PIE_CATEGORIES
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME, typed_table
 from oddsmill.reports import categories, quality
@@ -33,19 +34,34 @@ GROUP BY category ORDER BY total_events DESC, category
 """
 
 
+def event_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in the typed table, the first figure on both dashboards."""
+    return typed_table(spark, data_dir).agg(F.count("*").alias("event_count"))
+
+
+EVENT_COUNT_SQL = "SELECT count(*) AS event_count FROM market_events"
+
+
+def top_categories(spark: SparkSession, data_dir: str, n: int = BAR_CATEGORIES) -> DataFrame:
+    """The ``n`` categories with the most rows, for the bar charts."""
+    return categories.top_categories(_profile(spark, data_dir), n)
+
+
+TOP_CATEGORIES_SQL = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, category)::INT AS rank, category,
+       count(*) AS event_count
+FROM market_events WHERE category IS NOT NULL GROUP BY category ORDER BY rank LIMIT 10
+"""
+
+
 def top_categories_share(spark: SparkSession, data_dir: str, n: int = PIE_CATEGORIES) -> DataFrame:
     """The ``n`` largest categories, and their shares of the rows shown."""
     return share_of_total(categories.top_categories(_profile(spark, data_dir), n), "event_count")
 
 
-TOP_CATEGORIES_SHARE_SQL = """
+TOP_CATEGORIES_SHARE_SQL = f"""
 SELECT *, event_count * 100 / sum(event_count) OVER () AS share_pct
-FROM (
-    SELECT row_number() OVER (ORDER BY count(*) DESC, category)::INT AS rank, category,
-           count(*) AS event_count
-    FROM market_events WHERE category IS NOT NULL GROUP BY category
-)
-WHERE rank <= 8 ORDER BY rank
+FROM ({TOP_CATEGORIES_SQL}) WHERE rank <= 8 ORDER BY rank
 """
 
 

@@ -28,8 +28,7 @@ SELECT panel, label, rank::INT AS rank, value::DECIMAL(30, 4) AS value
 FROM (
     SELECT 'total' AS panel, '' AS label, 1 AS rank, count(*) AS value FROM market_events
     UNION ALL
-    SELECT 'top_categories', category, rank, total_events
-    FROM ({categories.CATEGORY_COMPLETENESS_SQL}) WHERE rank <= 10
+    SELECT 'top_categories', category, rank, event_count FROM ({categories.TOP_CATEGORIES_SQL})
     UNION ALL
     SELECT 'category_pie', category, rank, event_count FROM ({categories.TOP_CATEGORIES_SHARE_SQL})
     UNION ALL

@@ -26,11 +26,14 @@ def _consumed(warehouse: Warehouse) -> DataFrame:
     return warehouse.raw_docs.read().unionByName(warehouse.bad_messages.read(), True)
 
 
-def topic_land_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topic in an empty raw collection, and list the documents as stored."""
+def topic_land_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 0) -> DataFrame:
+    """Land the topic in an empty raw collection, and list the documents as stored.
+
+    With ``files_per_batch`` at 0, one batch takes the whole backlog.
+    """
     data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
-    consumer.land_topic(data.topic(), warehouse)
+    consumer.land_topic(data.topic(files_per_batch), warehouse)
     key_count = F.array_size(F.array_distinct(F.json_object_keys("doc"))).alias("key_count")
     landed = with_event_id(warehouse.raw_docs.read(), F.col("doc"))
     return landed.select(*POSITION, "doc_id", "sent_at", "doc", "event_id", key_count)

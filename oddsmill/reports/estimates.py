@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.metrics import presence_flag
 from oddsmill.operators.identity import with_event_id
 from oddsmill.operators.messages import payload_text
 
+# Every task builds a sketch per group, and one task merges them. Larger tables are therefore read
+# by this many tasks, each taking several files.
+SKETCHING_TASKS = 16_384
+
 # 2**14 retained hashes count exactly up to 16,384 events, and within about 0.8% beyond.
 SKETCH_BITS = 14
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # The rank of an estimated quantile is off by at most one in this many rows.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 
 # Below this, a volume with four decimal places survives the trip through a double.
 EXACT_AS_DOUBLE = 10**11
@@ -32,13 +36,14 @@ def distinct_events(events: DataFrame, days: int = 7) -> DataFrame:
     """
     daily = (
         events.where(presence_flag("slug") & F.col("inserted_at").isNotNull())
+        .coalesce(SKETCHING_TASKS)
         .groupBy(F.to_date("inserted_at").alias("day"))
         .agg(F.count("*").alias("rows"), F.theta_sketch_agg("slug", SKETCH_BITS).alias("sketch"))
     )
     counts_towards = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("age")
     is_own_day = F.col("age") == 0
 
-    def estimate(sketch):
+    def estimate(sketch: Column) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_BITS))
 
     return (
@@ -61,7 +66,7 @@ def volume_quantiles(events: DataFrame) -> DataFrame:
     """
     volume = F.col("volume_num")
     traded = events.where(volume.isNotNull()).withColumn("nearest", volume.cast("double"))
-    sketched = traded.groupBy("category").agg(
+    sketched = traded.coalesce(SKETCHING_TASKS).groupBy("category").agg(
         F.count("*").alias("n"),
         F.min(volume).alias("min_volume"),
         F.max(volume).alias("max_volume"),
@@ -94,8 +99,10 @@ def most_refetched(messages: DataFrame, share: float = 0.005) -> DataFrame:
     frequent = F.call_function(
         "approx_top_k", F.col("event_id"), F.lit(wanted), F.lit(max(TRACKED_IDS, 25 * wanted))
     )
-    sketched = ids.agg(frequent.alias("frequent"), F.count("*").alias("total_deliveries"))
-    return (
-        sketched.select(F.inline("frequent").alias("event_id", "deliveries"), "total_deliveries")
-        .where(F.col("deliveries") >= F.col("total_deliveries") * share * 0.75)
+    sketched = ids.coalesce(SKETCHING_TASKS).agg(
+        frequent.alias("frequent"), F.count("*").alias("total_deliveries")
     )
+    entries = F.inline("frequent").alias("event_id", "deliveries")
+    counts = sketched.select(entries, "total_deliveries")
+    # Halfway between the two shares, so that an estimate may err either way.
+    return counts.where(F.col("deliveries") >= F.col("total_deliveries") * share * 0.75)

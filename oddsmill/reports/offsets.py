@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators.ordered import block_of, with_running
 from oddsmill.operators.ranking import latest_per_key
+from oddsmill.operators.skew import Lookup
+from oddsmill.sources.scratch import stage
 from oddsmill.sources.topic import PARTITION
 
 # Offsets are packed 64 to a word, one bit each.
@@ -26,52 +28,59 @@ def consumer_lag(offset_log: DataFrame, messages: DataFrame) -> DataFrame:
     """How many offsets and how many actual messages lie beyond each group's saved position.
 
     Joining every group to its pending messages would multiply the topic by the number of groups.
-    Instead the offsets are packed into bit sets, which removes repeats and shrinks the shuffle
-    64-fold, and one running count from the head backwards serves all groups.
+    Instead the offsets are packed into words of bits, which removes repeats and shrinks the
+    shuffle 64-fold. One running count over the words then serves all groups.
     """
-    words = _offset_words(messages)
-    notes = saved_positions(offset_log).withColumn("word", F.shiftright("saved_offset", WORD_BITS))
-    merged = notes.unionByName(words, allowMissingColumns=True).withColumns(
-        {"block": -block_of("word"), "is_note": F.col("saved_offset").isNotNull()}
-    )
-    order = [F.desc("word"), "is_note"]
-    counted = with_running(merged, PARTITION, order, F.bit_count("bits").cast("bigint"))
-
-    so_far = (
-        Window.partitionBy(*PARTITION, "block")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    nearest = F.last(F.when(~F.col("is_note"), F.struct("word", "bits")), ignorenulls=True)
-    own_bits = F.when(F.col("nearest.word") == F.col("word"), F.col("nearest.bits")).otherwise(0)
-    read_bits = own_bits.bitwiseAND(F.bitwise_not(_shifted(-2, "saved_offset")))
-    pending = F.coalesce("running", F.lit(0)) - F.bit_count(read_bits)
-    behind = counted.withColumn("nearest", nearest.over(so_far)).where("is_note")
-
-    heads = messages.groupBy(*PARTITION).agg(F.max("msg_offset").alias("head_offset"))
+    notes = stage(saved_positions(offset_log).withColumn("word", _word("saved_offset")))
+    words = Lookup(_noted_words(notes, messages), *PARTITION, "word")
+    bits_ahead = F.col("bits").bitwiseAND(_shifted(-2, "saved_offset"))
     lag = F.col("head_offset") - F.least("head_offset", "saved_offset")
-    return behind.join(heads, list(PARTITION), "left").select(
+    return words.attach(notes, spread_by="consumer_group").select(
         "consumer_group",
         *PARTITION,
         "saved_offset",
         "saved_at",
         "head_offset",
         lag.alias("offset_lag"),
-        pending.alias("pending_messages"),
+        (F.col("in_later_words") + F.bit_count(bits_ahead)).alias("pending_messages"),
+    )
+
+
+def _noted_words(notes: DataFrame, messages: DataFrame) -> DataFrame:
+    """The words in which some group stands, with the messages in and after them, and the head."""
+    filled = messages.select(
+        *PARTITION,
+        _word("msg_offset").alias("word"),
+        _shifted(1, "msg_offset").alias("bits"),
+        F.lit(False).alias("is_noted"),
+    )
+    noted = notes.select(*PARTITION, "word", F.lit(0).alias("bits"), F.lit(True).alias("is_noted"))
+    words = (
+        filled.unionByName(noted)
+        .groupBy(*PARTITION, "word")
+        .agg(F.bit_or("bits").alias("bits"), F.bool_or("is_noted").alias("is_noted"))
+        .withColumn("block", block_of("word"))
+    )
+    counted = with_running(words, PARTITION, ["word"], F.bit_count("bits").cast("bigint"))
+    later = (F.col("overall") - F.col("running")).alias("in_later_words")
+    heads = messages.groupBy(*PARTITION).agg(F.max("msg_offset").alias("head_offset"))
+    return (
+        counted.where("is_noted")
+        .select(*PARTITION, "word", "bits", later)
+        .join(heads, list(PARTITION), "left")
     )
 
 
+def _word(offset: str) -> Column:
+    return F.shiftright(offset, WORD_BITS)
+
+
 def _shifted(pattern: int, offset: str) -> Column:
     """A 64-bit pattern, moved to the place that an offset has in its word."""
     place = F.col(offset).bitwiseAND((1 << WORD_BITS) - 1).cast("int")
     return F.call_function("shiftleft", F.lit(pattern).cast("bigint"), place)
 
 
-def _offset_words(messages: DataFrame) -> DataFrame:
-    word = F.shiftright("msg_offset", WORD_BITS).alias("word")
-    return messages.groupBy(*PARTITION, word).agg(F.bit_or(_shifted(1, "msg_offset")).alias("bits"))
-
-
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Per partition: redeliveries, gaps between offsets, and messages sent out of order.
 

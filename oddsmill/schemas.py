@@ -98,6 +98,7 @@ STAGE_RUNS = schema(
 RUN_ENDS = schema(
     end_id=LONG, run_id=LONG, end_time=TIME, status=TEXT, records_processed=LONG, error_message=TEXT
 )
+RUN_COUNTS = schema(run_id=LONG, name=TEXT, value=LONG)
 OFFSET_LOG = schema(
     metric_id=LONG,
     logged_at=TIME,

@@ -10,12 +10,16 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A full feed page is over 100 KB, so the default of 4,096 rows would take 0.5 GB per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # One hourly run generates more classes than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+CONCURRENT_FILES = 4
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,10 +32,12 @@ def get_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the one setting that results depend on, to a session made here or elsewhere.
-
-    JSON allows a key to occur twice in an object. Spark refuses such a document by default;
-    with this setting the last value counts.
-    """
+    """Apply the two settings that the jobs count on, to a session made here or elsewhere."""
+    # JSON allows a key to occur twice in an object. With this, the last value counts, where Spark
+    # would refuse the document.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Jobs deal rows into two or three folders as they write. Without a file open for each, every
+    # task would first sort all of its documents.
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    spark.conf.set(writers, max(int(spark.conf.get(writers)), CONCURRENT_FILES))
     return spark

@@ -40,7 +40,7 @@ class Dataset(ABC):
         """The rows of a log table, as a stream."""
 
     @abstractmethod
-    def topic(self) -> FolderTopic:
+    def topic(self, files_per_batch: int | None = None) -> FolderTopic:
         """The messages, to be consumed like any topic."""
 
     def read_for_parsing(self, name: str) -> DataFrame:
@@ -67,8 +67,9 @@ class ExportedDataset(Dataset):
         reader = self.spark.readStream.schema(DATASET_TABLES[name])
         return reader.parquet(self._location(name).stream_pattern)
 
-    def topic(self) -> FolderTopic:
-        return FolderTopic(self.spark, self._location("topic_messages").path)
+    def topic(self, files_per_batch: int | None = None) -> FolderTopic:
+        path = self._location("topic_messages").path
+        return FolderTopic(self.spark, path, files_per_batch=files_per_batch)
 
     def read_for_parsing(self, name: str) -> DataFrame:
         """A row group cannot be split, and holds about ten times its size in JSON.
@@ -109,5 +110,5 @@ class LiveDataset(Dataset):
     def stream(self, name: str) -> DataFrame:
         return self._warehouse.table(name, DATASET_TABLES[name]).stream()
 
-    def topic(self) -> FolderTopic:
-        return self._warehouse.topic()
+    def topic(self, files_per_batch: int | None = None) -> FolderTopic:
+        return self._warehouse.topic(files_per_batch)

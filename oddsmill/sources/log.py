@@ -8,7 +8,7 @@ import time
 import traceback
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,17 +32,18 @@ class Run:
 
 @dataclass(frozen=True)
 class PipelineLog:
-    """Appends to the five log tables. A ``key`` keeps a replayed batch from being logged twice."""
+    """Appends to the log tables. A ``key`` keeps a replayed batch from being logged twice."""
 
     stage_runs: Table
     run_ends: Table
+    run_counts: Table
     offset_log: Table
     batch_log: Table
     error_log: Table
 
     @property
     def tables(self) -> tuple[Table, ...]:
-        return self.stage_runs, self.run_ends, self.offset_log, self.batch_log, self.error_log
+        return tuple(getattr(self, member.name) for member in fields(self))
 
     @contextmanager
     def run(self, run_type: str, **metadata) -> Iterator[Run]:
@@ -65,6 +66,12 @@ class PipelineLog:
             raise
         self._end(run, "success")
 
+    def counts(self, run: Run, **counts: int) -> None:
+        """Log what became of a run's input, one named figure per row."""
+        self.run_counts.append_records(
+            {"run_id": run.run_id, "name": name, "value": value} for name, value in counts.items()
+        )
+
     def batch(self, collection: str, part: Part, key: str = "") -> None:
         """Log the size and write time of a part, unless it is empty."""
         if part.rows:

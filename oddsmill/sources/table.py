@@ -155,13 +155,12 @@ class Table:
         return Part(folder, schema, _milliseconds_since(started))
 
     def commit(self, part: Part, key: str = "") -> Part:
-        """Show a part that was just written.
+        """Show a part that was written.
 
-        A ``key`` that was committed before marks a replay: the new files are dropped, the table
-        stays as it is, and the earlier part is returned.
+        A ``key`` that was committed before marks a replay: the table stays as it is, and the
+        earlier part is returned.
         """
         if key and (earlier := self.find(key)):
-            part.folder.discard()
             return Part(self._parts / earlier.part, self.schema, part.duration_ms)
         (self._markers / Commit(self.version + 1, part.folder.name, key).marker).write_bytes(b"")
         return part

@@ -38,12 +38,18 @@ class Warehouse:
 
         self.stage_runs = self.table("stage_runs", schemas.STAGE_RUNS)
         self.run_ends = self.table("run_ends", schemas.RUN_ENDS)
+        self.run_counts = self.table("run_counts", schemas.RUN_COUNTS)
         self.offset_log = self.table("offset_log", schemas.OFFSET_LOG)
         self.batch_log = self.table("batch_log", schemas.BATCH_LOG)
         self.error_log = self.table("error_log", schemas.ERROR_LOG)
         self.size_snapshots = self.table("size_snapshots", schemas.SIZE_SNAPSHOTS)
         self.log = PipelineLog(
-            self.stage_runs, self.run_ends, self.offset_log, self.batch_log, self.error_log
+            stage_runs=self.stage_runs,
+            run_ends=self.run_ends,
+            run_counts=self.run_counts,
+            offset_log=self.offset_log,
+            batch_log=self.batch_log,
+            error_log=self.error_log,
         )
 
     def table(self, name: str, schema: StructType) -> Table:

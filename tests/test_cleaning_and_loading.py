@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 from datetime import timedelta
 from decimal import Decimal
 
@@ -38,6 +39,7 @@ def test_cleaning_counts_quarantines_and_logs(spark, warehouse):
     warehouse.raw_docs.append(documents(spark, kept=COMPLETE, bare={}, broken="{"))
     counts = clean_collection(warehouse, strict=True)
     assert counts == CleaningCounts(source=3, kept=1, excluded=1, unreadable=1, stored=1)
+    assert dict(values(warehouse.run_counts, "name", "value")) == asdict(counts)
     assert values(warehouse.unreadable_docs, "doc", "reason") == [("{", "not_an_object")]
     assert values(warehouse.batch_log, "collection_name", "row_count") == [("cleaned", 1)]
     assert values(warehouse.run_ends, "status", "records_processed") == [("success", 1)]

@@ -45,7 +45,14 @@ def test_a_key_counts_once_even_after_compaction(spark, table):
     assert values(table, "id") == [0, 1, 2]
     assert replayed.rows == 2
     assert len(table.live_commits()) == 1
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_folders()) == 3
+
+
+def test_committing_a_part_twice_under_one_key_keeps_it(spark, table):
+    part = table.write(spark.range(2))
+    table.commit(part, key="a")
+    table.commit(part, key="a")
+    assert values(table, "id") == [0, 1]
 
 
 def test_a_failed_or_uncommitted_write_is_not_seen(spark, table):
