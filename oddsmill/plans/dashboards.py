@@ -1,17 +1,18 @@
 """Refreshing the two dashboards.
 
-A refresh reads each table once, which fixes its state for all panels, and replaces the stored
-panels in one commit. Every entry has a label and a value to plot, and its whole report row as
-JSON for the panels that are tables.
+A refresh opens each table once, which fixes its state for all panels. The panels then run side
+by side and replace the stored ones in one commit. Every entry has a label and a value to plot,
+and its whole report row as JSON for the panels that are tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType
 
 from oddsmill import schemas
@@ -36,24 +37,52 @@ PIE_CATEGORIES = 8
 COMPARED_CATEGORIES = 15
 
 
+@dataclass(frozen=True)
+class Panel:
+    """A report, and SQL expressions over its columns for what is plotted.
+
+    The defaults suit a single figure. A report without ranks is numbered by its labels.
+    """
+
+    report: Callable[[], DataFrame]
+    value: str
+    label: str = "''"
+
+    def entries(self, name: str, as_of: datetime) -> DataFrame:
+        report = self.report()
+        rank = "rank" if "rank" in report.columns else f"row_number() OVER (ORDER BY {self.label})"
+        entries = report.selectExpr(
+            f"'{name}' AS panel",
+            f"{self.label} AS label",
+            f"{rank} AS rank",
+            f"{self.value} AS value",
+            "to_json(struct(*), map('ignoreNullFields', 'false')) AS details",
+        )
+        return entries.withColumn("refreshed_at", moment(as_of))
+
+
 def refresh_analysis(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Store and return the six panels on the size and volume of the typed table."""
     rows = warehouse.market_events.read()
     with scratch_scope(warehouse.spark):
         needed = ("category", "rows", "with_volume", "volume")
         profile = stage(categories.category_profile(rows).select(*needed))
-        bars = categories.top_categories(profile, BAR_CATEGORIES)
-        pie = share_of_total(categories.top_categories(profile, PIE_CATEGORIES), "event_count")
-        days = _numbered(events.daily_timeline(rows, as_of), "day_start")
+        largest = partial(categories.top_categories, profile)
         panels = {
-            "total": _figure(categories.event_count(profile), "event_count"),
-            "top_categories": _entries(bars, "category", "event_count"),
-            "category_pie": _entries(pie, "category", "event_count"),
-            "top_events": _entries(events.top_events(rows), "doc_id", "volume_num"),
-            "category_volume": _entries(
-                categories.category_volume(profile), "category", "total_volume"
+            "total": Panel(partial(categories.event_count, profile), "event_count"),
+            "top_categories": Panel(partial(largest, BAR_CATEGORIES), "event_count", "category"),
+            "category_pie": Panel(
+                lambda: share_of_total(largest(PIE_CATEGORIES), "event_count"),
+                "event_count",
+                "category",
+            ),
+            "top_events": Panel(partial(events.top_events, rows), "volume_num", "doc_id"),
+            "category_volume": Panel(
+                partial(categories.category_volume, profile), "total_volume", "category"
+            ),
+            "timeline": Panel(
+                partial(events.daily_timeline, rows, as_of), "records_inserted", "date(day_start)"
             ),
-            "timeline": _entries(days, F.to_date("day_start"), "records_inserted"),
         }
         return _store(warehouse, "analysis_dashboard", panels, as_of)
 
@@ -63,44 +92,30 @@ def refresh_comparison(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     rows, sizes = warehouse.market_events.read(), warehouse.size_snapshots.read()
     with scratch_scope(warehouse.spark):
         profile = stage(categories.category_profile(rows))
-        largest = categories.top_categories(profile, COMPARED_CATEGORIES)
-        completeness = categories.category_completeness(profile, COMPARED_CATEGORIES)
-        statuses = _numbered(events.status_distribution(rows, as_of), "status")
-        hours = _numbered(events.hourly_timeline(rows, as_of), "hour_start")
-        hour_label = F.substring(F.col("hour_start").cast("string"), 1, len("yyyy-MM-dd HH"))
+        largest = partial(categories.top_categories, profile, COMPARED_CATEGORIES)
+        completeness = partial(categories.category_completeness, profile, COMPARED_CATEGORIES)
         panels = {
-            "cleaned_count": _figure(categories.event_count(profile), "event_count"),
-            "raw_count": _figure(snapshots.recent_raw_count(sizes, as_of), "raw_count"),
-            "quality": _figure(quality.quality_profile(profile, "cleaned"), "quality_pct"),
-            "categories": _entries(largest, "category", "event_count"),
-            "completeness": _entries(completeness, "category", "completeness_pct"),
-            "status": _entries(statuses, "status", "event_count"),
-            "top_events": _entries(events.top_events_detail(rows, as_of), "doc_id", "volume_num"),
-            "timeline": _entries(hours, hour_label, "records_inserted"),
+            "cleaned_count": Panel(partial(categories.event_count, profile), "event_count"),
+            "raw_count": Panel(partial(snapshots.recent_raw_count, sizes, as_of), "raw_count"),
+            "quality": Panel(partial(quality.quality_profile, profile, "cleaned"), "quality_pct"),
+            "categories": Panel(largest, "event_count", "category"),
+            "completeness": Panel(completeness, "completeness_pct", "category"),
+            "status": Panel(
+                partial(events.status_distribution, rows, as_of), "event_count", "status"
+            ),
+            "top_events": Panel(
+                partial(events.top_events_detail, rows, as_of), "volume_num", "doc_id"
+            ),
+            "timeline": Panel(
+                partial(events.hourly_timeline, rows, as_of),
+                "records_inserted",
+                "substring_index(string(hour_start), ':', 1)",
+            ),
         }
         return _store(warehouse, "comparison_dashboard", panels, as_of)
 
 
-def _numbered(report: DataFrame, order: str) -> DataFrame:
-    return report.withColumn("rank", F.row_number().over(Window.orderBy(order)))
-
-
-def _figure(report: DataFrame, value: str) -> DataFrame:
-    return _entries(report.withColumn("rank", F.lit(1)), F.lit(""), value)
-
-
-def _entries(report: DataFrame, label: str | Column, value: str) -> DataFrame:
-    return report.select(
-        (F.col(label) if isinstance(label, str) else label).cast("string").alias("label"),
-        "rank",
-        F.col(value).cast(PANEL_ENTRIES["value"].dataType).alias("value"),
-        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("details"),
-    )
-
-
-def _store(
-    warehouse: Warehouse, name: str, panels: dict[str, DataFrame], as_of: datetime
-) -> DataFrame:
-    named = (entries.withColumn("panel", F.lit(panel)) for panel, entries in panels.items())
-    refreshed = reduce(DataFrame.unionByName, named).withColumn("refreshed_at", moment(as_of))
-    return warehouse.table(name, PANEL_ENTRIES).replace(refreshed).read()
+def _store(warehouse: Warehouse, name: str, panels: dict[str, Panel], as_of: datetime) -> DataFrame:
+    table = warehouse.table(name, PANEL_ENTRIES)
+    table.replace_in_pieces([partial(panel.entries, key, as_of) for key, panel in panels.items()])
+    return table.read()

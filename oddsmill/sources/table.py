@@ -12,7 +12,8 @@ writer.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -21,6 +22,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -173,6 +175,18 @@ class Table:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         return self.commit(self.write(rows, replace=True))
 
+    def replace_in_pieces(self, pieces: Sequence[Callable[[], DataFrame]]) -> None:
+        """Make the rows of several independent queries the whole table, running them at once."""
+        folder = self.new_part_folder(replace=True)
+
+        @inheritable_thread_target(self.spark)
+        def write(number: int) -> None:
+            conform(pieces[number](), self.schema).write.parquet((folder / str(number)).path)
+
+        with ThreadPoolExecutor(len(pieces)) as pool:
+            list(pool.map(write, range(len(pieces))))
+        self.commit(Part(folder, self.schema))
+
     def append_records(self, records: Iterable[Mapping], key: str = "") -> None:
         """Add a few log records that the job already holds, without running a Spark job."""
         content = pa.BufferOutputStream()

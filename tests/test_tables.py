@@ -64,6 +64,14 @@ def test_a_failed_or_uncommitted_write_is_not_seen(spark, table):
     assert values(table, "id") == [0]
 
 
+def test_pieces_replace_the_table_together_or_not_at_all(spark, table):
+    table.replace_in_pieces([lambda: spark.range(2), lambda: spark.range(5, 6)])
+    failing = spark.range(1).where(F.assert_true(F.col("id") < 0).isNull())
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        table.replace_in_pieces([lambda: spark.range(9), lambda: failing])
+    assert values(table, "id") == [0, 1, 5]
+
+
 def test_initial_rows_last_until_the_first_replacement(spark, table):
     seeded = Table(table.folder, NUMBERS, initial=spark.range(2))
     seeded.append(spark.range(2, 3))
