@@ -78,7 +78,8 @@ def _number(text: str) -> float:
 
 
 def _sort_key(row: list) -> tuple[str, str]:
-    exact = [value for value in row if not isinstance(value, float)]
+    """Floats only break ties, since their last digits may differ between the two engines."""
+    exact = [... if isinstance(value, float) else value for value in row]
     rounded = [f"{value:.6g}" for value in row if isinstance(value, float)]
     return repr([float(v) if isinstance(v, Decimal) else v for v in exact]), repr(rounded)
 
