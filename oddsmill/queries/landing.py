@@ -23,7 +23,8 @@ TAIL_FROM = datetime(2026, 3, 14)
 
 def _consumed(warehouse: Warehouse) -> DataFrame:
     """Every message that was taken, whether it landed or was set aside."""
-    return warehouse.raw_docs.read().unionByName(warehouse.bad_messages.read(), True)
+    landed, set_aside = warehouse.raw_docs.read(), warehouse.bad_messages.read()
+    return landed.unionByName(set_aside, allowMissingColumns=True)
 
 
 def topic_land_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 0) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions.times import elapsed, lookback, moment
+from oddsmill.functions.times import as_utc, elapsed, lookback, moment
 from oddsmill.operators.ordered import asof_join
 from oddsmill.operators.parsing import field, with_fields
 from oddsmill.operators.ranking import top
@@ -69,7 +69,7 @@ def snapshot_history(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_freshness(snapshots: DataFrame, as_of: datetime) -> DataFrame:
     """How long ago each collection was last measured, for those measured since midnight."""
-    midnight = datetime.combine(as_of.date(), time.min)
+    midnight = datetime.combine(as_utc(as_of).date(), time.min)
     last_update = F.max("taken_at")
     return (
         snapshots.where(F.col("taken_at") >= moment(midnight))

@@ -37,7 +37,8 @@ class Location:
     def stream_pattern(self) -> str:
         """The path for file streams, which accept a single file only as a wildcard's match."""
         parent, _, name = self.pattern.rstrip("/").rpartition("/")
-        return f"{parent or '.'}/{{{name}}}"
+        only_choice = name.replace(",", r"\,")
+        return f"{parent or '.'}/{{{only_choice}}}"
 
     def exists(self) -> bool:
         store, path = self._resolve()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill import schemas
-from oddsmill.functions.times import EPOCH, moment
+from oddsmill.functions.times import EPOCH, as_utc, moment
 from oddsmill.sources.files import Location
 from oddsmill.sources.table import Table, conform, no_rows
 
@@ -145,7 +145,7 @@ class KafkaTopic(Topic):
             return self._stream({"startingOffsets": "latest"})
         return self._stream(
             {
-                "startingTimestamp": str((start - EPOCH) // timedelta(milliseconds=1)),
+                "startingTimestamp": str((as_utc(start) - EPOCH) // timedelta(milliseconds=1)),
                 "startingOffsetsByTimestampStrategy": "latest",
             }
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import utc_now
 from oddsmill.operators.messages import decode_documents
 from oddsmill.reports.offsets import saved_positions
+from oddsmill.schemas import POSITION
 from oddsmill.sources.table import Table, write_split
 from oddsmill.sources.topic import PARTITION, START_POSITIONS, Topic, skip_through
 from oddsmill.sources.warehouse import Warehouse
@@ -73,8 +74,8 @@ def land_stream(messages: DataFrame, warehouse: Warehouse, group: str, pace: Pac
                 for (name, table), part in zip(targets.items(), written):
                     stored[name] = table.commit(part, key=batch.key)
                     warehouse.log.batch(name, stored[name], batch.key)
-                read = stored["raw"].read().unionByName(stored["quarantine"].read(), True)
-                warehouse.log.offsets(read, group, batch.key)
+                landed, set_aside = (part.read().select(*POSITION) for part in stored.values())
+                warehouse.log.offsets(landed.union(set_aside), group, batch.key)
                 run.records += stored["raw"].rows
 
         run_batches(messages, land, warehouse.progress(group), pace)

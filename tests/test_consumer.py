@@ -7,7 +7,7 @@ from datetime import timedelta
 
 import pytest
 
-from oddsmill import schemas
+from oddsmill import FolderTopic, schemas
 from oddsmill.sources.table import Table
 from oddsmill.streaming import consumer
 from oddsmill.streaming.loader import load_topic
@@ -63,6 +63,12 @@ def test_a_batch_replayed_after_a_crash_is_stored_and_logged_once(topic, warehou
     assert values(warehouse.run_ends, "status") == ["failed", "success"]
 
 
+def test_a_topic_folder_may_have_wildcards_in_its_name(spark, warehouse, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "events, [all]"))
+    send(topic, message(1, {}))
+    assert consumer.land_topic(topic, warehouse) == 1
+
+
 def test_a_consumer_without_its_checkpoint_adds_only_what_is_new(topic, warehouse):
     send(topic, message(1, {}))
     consumer.land_topic(topic, warehouse, group="first")

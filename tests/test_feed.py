@@ -6,6 +6,7 @@ import http.client
 import io
 import json
 import socket
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -174,4 +175,5 @@ def test_kafka_streams_ask_for_the_right_start(spark, warehouse, monkeypatch):
     topic = KafkaTopic(spark, "broker.example:9092", messages_per_batch=100)
     assert topic.stream() == {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "100"}
     assert topic.tail(None, warehouse.progress("a"))["startingOffsets"] == "latest"
-    assert topic.tail(NOW, warehouse.progress("a"))["startingTimestamp"] == "1773577800000"
+    for start in (NOW, datetime.fromisoformat("2026-03-15T13:30+01:00")):
+        assert topic.tail(start, warehouse.progress("a"))["startingTimestamp"] == "1773577800000"
