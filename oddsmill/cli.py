@@ -234,7 +234,8 @@ def stream_events(call: Call) -> None:
     """Decode the topic into seven typed columns."""
     name = "console" if call.args.console else "typed_events"
     sink = ConsoleSink() if call.args.console else typed.typed_events(call.warehouse)
-    typed.emit_typed_events(call.topic.stream(), sink, call.warehouse.progress(name), call.pace)
+    messages = call.topic.stream_for_parsing()
+    typed.emit_typed_events(messages, sink, call.warehouse.progress(name), call.pace)
 
 
 @command("stream-totals", "warehouse", "--jdbc-url", "--every", *TOPIC)
@@ -244,7 +245,8 @@ def stream_totals(call: Call) -> None:
     if call.args.jdbc_url:
         sink = JdbcTable(call.spark, call.args.jdbc_url, name, identified_by=["category"])
         name += "_jdbc"
-    typed.emit_category_totals(call.topic.stream(), sink, call.warehouse.progress(name), call.pace)
+    messages = call.topic.stream_for_parsing()
+    typed.emit_category_totals(messages, sink, call.warehouse.progress(name), call.pace)
 
 
 @command("stream-load", "warehouse", "--every", *TOPIC)

@@ -21,7 +21,8 @@ def stream_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     sink = typed.typed_events(warehouse)
-    typed.emit_typed_events(data.topic().stream(), sink, warehouse.progress("typed_events"))
+    messages = data.topic().stream_for_parsing()
+    typed.emit_typed_events(messages, sink, warehouse.progress("typed_events"))
     return sink.read()
 
 
@@ -38,7 +39,8 @@ def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     sink = typed.totals_history(warehouse)
-    typed.emit_category_totals(data.topic().stream(), sink, warehouse.progress("category_totals"))
+    messages = data.topic().stream_for_parsing()
+    typed.emit_category_totals(messages, sink, warehouse.progress("category_totals"))
     return typed.current_totals(sink.read())
 
 

@@ -11,12 +11,10 @@ from oddsmill.schemas import DATASET_TABLES
 from oddsmill.session import configure
 from oddsmill.sources.files import Location
 from oddsmill.sources.scratch import new_folder
+from oddsmill.sources.spread import spread_for_parsing
 from oddsmill.sources.topic import FolderTopic
 from oddsmill.sources.warehouse import Warehouse
 
-ROW_GROUP_BYTES = 128 << 20
-WORTH_SPREADING_BYTES = 512 << 10
-
 
 def open_dataset(spark: SparkSession, path: str) -> Dataset:
     """The tables under ``path``. A warehouse is known by the run log that every job writes."""
@@ -72,16 +70,7 @@ class ExportedDataset(Dataset):
         return FolderTopic(self.spark, path, files_per_batch=files_per_batch)
 
     def read_for_parsing(self, name: str) -> DataFrame:
-        """A row group cannot be split, and holds about ten times its size in JSON.
-
-        So a table with too few of them is shuffled once. Any larger table is read as it lies.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        files, size = self._location(name).size()
-        row_groups = max(files, size // ROW_GROUP_BYTES)
-        if size >= WORTH_SPREADING_BYTES and row_groups <= cores // 2:
-            return self.read(name).repartition(cores)
-        return self.read(name)
+        return spread_for_parsing(self.read(name), self._location(name))
 
     def _location(self, name: str) -> Location:
         location = self.folder / f"{name}.parquet"

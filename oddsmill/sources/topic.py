@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from oddsmill import schemas
 from oddsmill.functions.times import EPOCH, as_utc, moment
 from oddsmill.sources.files import Location
+from oddsmill.sources.spread import spread_for_parsing
 from oddsmill.sources.table import Table, conform, no_rows
 
 DEFAULT_TOPIC = "market-events"
@@ -51,6 +52,10 @@ class Topic(ABC):
     def stream(self) -> DataFrame:
         """A stream from the earliest message."""
 
+    def stream_for_parsing(self) -> DataFrame:
+        """Like ``stream``, in enough tasks for a job that parses before it shuffles."""
+        return self.stream()
+
     @abstractmethod
     def tail(self, start: datetime | None, progress: Location) -> DataFrame:
         """A stream that begins, in each partition, at the first message sent from ``start`` on.
@@ -90,6 +95,9 @@ class FolderTopic(Topic):
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.location.stream_pattern)
 
+    def stream_for_parsing(self) -> DataFrame:
+        return spread_for_parsing(self.stream(), self.location)
+
     def tail(self, start: datetime | None, progress: Location) -> DataFrame:
         saved = Table(progress / "start_positions", START_POSITIONS)
         if not saved.exists():

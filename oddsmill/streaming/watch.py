@@ -55,7 +55,8 @@ def watch_quality(topic: Topic, warehouse: Warehouse, pace: Pace | None = None)
     figures = hourly_quality(warehouse)
     seen = SeenMessages(warehouse, "hourly_quality")
     is_complete = presence_flag(field("image")) & presence_flag(field("icon"))
-    counts = with_fields(topic.stream(), payload_text(), texts=["image", "icon"]).select(
+    parsed = with_fields(topic.stream_for_parsing(), payload_text(), texts=["image", "icon"])
+    counts = parsed.select(
         *schemas.POSITION,
         *schemas.ORIGIN,
         time_bucket("sent_at", "hour").alias("hour_start"),
@@ -88,7 +89,7 @@ def watch_events(topic: Topic, warehouse: Warehouse, pace: Pace | None = None) -
     """Keep ``event_states`` current. Repeats and late messages cannot displace a newer one."""
     states = event_states(warehouse)
     sightings = (
-        decode_typed(topic.stream(), keep=SENDING_ORDER)
+        decode_typed(topic.stream_for_parsing(), keep=SENDING_ORDER)
         .where(presence_flag("id"))
         .withColumns({"event_id": F.col("id"), "first_sent_at": F.col("sent_at")})
         .select(*EVENT_STATES.names)

@@ -10,6 +10,7 @@ import pytest
 
 from oddsmill import schemas
 from oddsmill.queries import streams
+from oddsmill.sources import spread
 from oddsmill.sources.sinks import ConsoleSink, JdbcTable
 from oddsmill.streaming import incidents, state, typed, watch
 from tests import awkward
@@ -85,6 +86,15 @@ def test_category_totals(warehouse, arrivals, awkward_dir):
     assert_matches_sql(totals, streams.STREAM_CATEGORY_TOTALS_SQL, awkward_dir)
 
 
+def test_totals_survive_a_restart_that_begins_to_spread_its_input(warehouse, monkeypatch):
+    topic, sink = warehouse.topic(), typed.totals_history(warehouse)
+    for offset in range(2):
+        deliver(topic.location.path, schemas.MESSAGES, [message(offset, {"category": "a"})])
+        typed.emit_category_totals(topic.stream_for_parsing(), sink, warehouse.progress("totals"))
+        monkeypatch.setattr(spread, "WORTH_SPREADING_BYTES", 0)
+    assert values(sink, "batch_id", "event_count") == [(0, 1), (1, 2)]
+
+
 def test_run_tracking(warehouse, arrivals, awkward_dir):
     for share in range(DELIVERIES):
         arrivals(share, "stage_runs", "run_ends")
