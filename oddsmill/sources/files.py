@@ -40,6 +40,12 @@ class Location:
         only_choice = name.replace(",", r"\,")
         return f"{parent or '.'}/{{{only_choice}}}"
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, for code that does not know Spark's default store."""
+        store, path = self._resolve()
+        return store.makeQualified(path).toString()
+
     def exists(self) -> bool:
         store, path = self._resolve()
         return store.exists(path)
