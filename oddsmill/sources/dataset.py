@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,12 +39,16 @@ class Dataset(ABC):
         """The rows of a log table, as a stream."""
 
     @abstractmethod
-    def topic(self, files_per_batch: int | None = None) -> FolderTopic:
+    def topic(self, messages_per_batch: int | None = None) -> FolderTopic:
         """The messages, to be consumed like any topic."""
 
+    def read_since(self, name: str, day: date) -> DataFrame:
+        """At least the rows from ``day`` on. Where the table is stored by day, no older ones."""
+        return self.read(name)
+
     def read_for_parsing(self, name: str) -> DataFrame:
         """Like ``read``, but in enough tasks to keep the cores busy parsing JSON."""
-        return self.read(name)
+        return spread_for_parsing(self.read(name))
 
     def working_copy(self, *names: str, **initial: DataFrame) -> Warehouse:
         """A new warehouse in the shared scratch folder, whose named tables start as they are here.
@@ -65,12 +70,9 @@ class ExportedDataset(Dataset):
         reader = self.spark.readStream.schema(DATASET_TABLES[name])
         return reader.parquet(self._location(name).stream_pattern)
 
-    def topic(self, files_per_batch: int | None = None) -> FolderTopic:
+    def topic(self, messages_per_batch: int | None = None) -> FolderTopic:
         path = self._location("topic_messages").path
-        return FolderTopic(self.spark, path, files_per_batch=files_per_batch)
-
-    def read_for_parsing(self, name: str) -> DataFrame:
-        return spread_for_parsing(self.read(name), self._location(name))
+        return FolderTopic(self.spark, path, messages_per_batch=messages_per_batch)
 
     def _location(self, name: str) -> Location:
         location = self.folder / f"{name}.parquet"
@@ -99,5 +101,8 @@ class LiveDataset(Dataset):
     def stream(self, name: str) -> DataFrame:
         return self._warehouse.table(name, DATASET_TABLES[name]).stream()
 
-    def topic(self, files_per_batch: int | None = None) -> FolderTopic:
-        return self._warehouse.topic(files_per_batch)
+    def read_since(self, name: str, day: date) -> DataFrame:
+        return self._warehouse.table(name, DATASET_TABLES[name]).read_since(day)
+
+    def topic(self, messages_per_batch: int | None = None) -> FolderTopic:
+        return self._warehouse.topic(messages_per_batch=messages_per_batch)

@@ -76,6 +76,14 @@ class Location:
         finally:
             stream.close()
 
+    def read_bytes(self) -> bytes:
+        store, path = self._resolve()
+        stream = store.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         store, path = self._resolve()
         destination = target._resolve()[1]
@@ -88,6 +96,11 @@ class Location:
         store, path = self._resolve()
         store.delete(path, True)
 
+    def discard_on_exit(self) -> None:
+        """Like ``discard``, but when this application ends."""
+        store, path = self._resolve()
+        store.deleteOnExit(path)
+
     def _hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

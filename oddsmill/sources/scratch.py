@@ -2,6 +2,8 @@
 
 A written table cuts lineage and survives the loss of any executor. Unlike ``checkpoint()``, it
 can be read back column by column, and the planner knows its real size.
+
+Everything lies in one folder per application, which is removed when the application ends.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +35,18 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
-    """An unused path under the shared folder."""
-    return shared_folder(spark) / f"oddsmill-{purpose}-{uuid4().hex}"
+    """An unused path under the shared folder, for files that last until the application ends."""
+    owner = _own_folder(shared_folder(spark).path, spark.sparkContext.applicationId)
+    folder = Location(spark, owner)
+    if not folder.exists():
+        folder.create_folder()
+        folder.discard_on_exit()
+    return folder / f"{purpose}-{uuid4().hex}"
+
+
+@cache
+def _own_folder(shared: str, application_id: str) -> str:
+    return f"{shared.rstrip('/')}/oddsmill-{application_id}-{uuid4().hex}"
 
 
 @contextmanager
@@ -51,7 +64,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as stored.
 
-    Outside a ``scratch_scope`` the files stay, since the result may be read at any later time.
+    Outside a ``scratch_scope`` the files stay until the application ends, since the result may
+    be read at any later time.
     """
     return _write(rows, {})[0]
 

@@ -4,21 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from oddsmill.sources.files import Location
+PARSING_TASKS = "spark.oddsmill.parsingTasks"
 
-ROW_GROUP_BYTES = 128 << 20
-WORTH_SPREADING_BYTES = 512 << 10
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Shuffle ``rows`` into as many tasks as the setting ``PARSING_TASKS`` names, if it is set.
 
-def spread_for_parsing(rows: DataFrame, files: Location) -> DataFrame:
-    """Shuffle ``rows`` over the cores if the ``files`` they come from have too few row groups.
-
-    A row group cannot be split between tasks, and holds about ten times its size in JSON. Any
-    table with enough of them is read as it lies.
+    A row group cannot be split between tasks, and holds about ten times its size in JSON. So set
+    it for an export with fewer row groups than there are cores, and leave it unset otherwise.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    count, size = files.size() if files.exists() else (0, 0)
-    row_groups = max(count, size // ROW_GROUP_BYTES)
-    if size >= WORTH_SPREADING_BYTES and row_groups <= cores // 2:
-        return rows.repartition(cores)
-    return rows
+    tasks = int(rows.sparkSession.conf.get(PARSING_TASKS, "0"))
+    return rows.repartition(tasks) if tasks else rows

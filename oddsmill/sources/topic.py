@@ -43,6 +43,7 @@ class Topic(ABC):
 
     spark: SparkSession
     name: str
+    messages_per_batch: int | None
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -54,7 +55,7 @@ class Topic(ABC):
 
     def stream_for_parsing(self) -> DataFrame:
         """Like ``stream``, in enough tasks for a job that parses before it shuffles."""
-        return self.stream()
+        return spread_for_parsing(self.stream())
 
     @abstractmethod
     def tail(self, start: datetime | None, progress: Location) -> DataFrame:
@@ -70,7 +71,11 @@ class Topic(ABC):
 
 
 class FolderTopic(Topic):
-    """A topic kept as Parquet files. ``files_per_batch`` bounds the batches of its streams."""
+    """A topic kept as Parquet files.
+
+    ``files_per_batch`` bounds the micro-batches of its streams. A file cannot be read in part, so
+    it is the consumer that cuts them into writes of ``messages_per_batch``.
+    """
 
     def __init__(
         self,
@@ -78,11 +83,13 @@ class FolderTopic(Topic):
         path: str,
         name: str = DEFAULT_TOPIC,
         files_per_batch: int | None = None,
+        messages_per_batch: int | None = None,
     ):
         self.spark = spark
         self.name = name
         self.location = Location(spark, path.rstrip("/"))
         self.files_per_batch = files_per_batch
+        self.messages_per_batch = messages_per_batch
 
     def read(self) -> DataFrame:
         if not self.location.exists():
@@ -95,9 +102,6 @@ class FolderTopic(Topic):
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.location.stream_pattern)
 
-    def stream_for_parsing(self) -> DataFrame:
-        return spread_for_parsing(self.stream(), self.location)
-
     def tail(self, start: datetime | None, progress: Location) -> DataFrame:
         saved = Table(progress / "start_positions", START_POSITIONS)
         if not saved.exists():
