@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import lookback
@@ -16,17 +16,14 @@ RETENTION_DAYS = 30
 REPORTED_COLUMNS = ("end_time", "status", "records_processed", "error_message")
 
 
-def expire_events(events: DataFrame, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
-    """The events to keep: those without an end date, or that ended within the last ``days``."""
-    is_recent = lookback("end_date", as_of, timedelta(days=days))
-    return events.where(F.col("end_date").isNull() | is_recent)
+def has_ended(as_of: datetime, days: int = RETENTION_DAYS) -> Column:
+    """True for events that ended more than ``days`` ago. Those without an end date never do."""
+    return ~lookback("end_date", as_of, timedelta(days=days))
 
 
-def expire_snapshots(
-    snapshots: DataFrame, as_of: datetime, days: int = RETENTION_DAYS
-) -> DataFrame:
-    """The snapshots to keep: those taken within the last ``days``, or later."""
-    return snapshots.where(lookback("taken_at", as_of, timedelta(days=days)))
+def is_outdated(as_of: datetime, days: int = RETENTION_DAYS) -> Column:
+    """True for snapshots that were not taken within the last ``days``, or later."""
+    return F.col("taken_at").isNull() | ~lookback("taken_at", as_of, timedelta(days=days))
 
 
 def run_log(runs: DataFrame, ends: DataFrame) -> DataFrame:

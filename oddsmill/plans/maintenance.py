@@ -21,26 +21,32 @@ SNAPSHOT_INTERVAL_SECONDS = 300
 
 
 def expire_events(warehouse: Warehouse, as_of: datetime, days: int = upkeep.RETENTION_DAYS) -> None:
-    """Delete the events that ended more than ``days`` before ``as_of``."""
-    events = warehouse.market_events
-    events.replace(upkeep.expire_events(events.read(), as_of, days))
+    """Delete the events that ended more than ``days`` before ``as_of``.
+
+    Only the days of insertion that hold such an event are written again.
+    """
+    warehouse.market_events.delete(upkeep.has_ended(as_of, days))
 
 
 def expire_snapshots(
     warehouse: Warehouse, as_of: datetime, days: int = upkeep.RETENTION_DAYS
 ) -> None:
-    """Delete the size snapshots taken more than ``days`` before ``as_of``."""
-    snapshots = warehouse.size_snapshots
-    snapshots.replace(upkeep.expire_snapshots(snapshots.read(), as_of, days))
+    """Delete the size snapshots taken more than ``days`` before ``as_of``.
+
+    Whole days are dropped, and only the day of the cutoff is written again.
+    """
+    warehouse.size_snapshots.delete(upkeep.is_outdated(as_of, days))
 
 
 def merge_run_log(warehouse: Warehouse) -> DataFrame:
     """Store ``stage_runs`` with the end reports applied; return it with the flag ``applied``."""
     runs = warehouse.stage_runs
-    merged = upkeep.run_log(runs.read(), warehouse.run_ends.read())
+    state = runs.snapshot()
+    merged = upkeep.run_log(state.read(), warehouse.run_ends.read())
     # Folder names are text, so the flag is stored as such and turned back on reading.
     flagged = merged.withColumn("applied", F.col("applied").cast("string"))
-    stored = runs.commit(runs.write(flagged, replace=True, folders_by=["applied"])).read()
+    written = runs.write(flagged, replace=True, folders_by=["applied"])
+    stored = runs.commit(written, keeping=state.emptied()).read()
     return stored.withColumn("applied", F.col("applied").cast("boolean"))
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmill.functions.times import as_utc
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME, typed_table
 from oddsmill.reports import events
@@ -126,11 +127,16 @@ FROM market_events GROUP BY status
 """
 
 
+def _last_days(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:
+    first_day = (as_utc(as_of) - timedelta(days=days)).date()
+    return open_dataset(spark, data_dir).read_since("market_events", first_day)
+
+
 def daily_insert_timeline(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Rows inserted per day over the last seven days."""
-    return events.daily_timeline(typed_table(spark, data_dir), as_of)
+    return events.daily_timeline(_last_days(spark, data_dir, as_of, 7), as_of, days=7)
 
 
 DAILY_INSERT_TIMELINE_SQL = f"""
@@ -144,7 +150,7 @@ def hourly_insert_timeline(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Rows inserted per hour over the last 24 hours, with the legend's sum, mean and last value."""
-    return events.hourly_timeline(typed_table(spark, data_dir), as_of)
+    return events.hourly_timeline(_last_days(spark, data_dir, as_of, 1), as_of, hours=24)
 
 
 HOURLY_INSERT_TIMELINE_SQL = f"""

@@ -5,16 +5,22 @@ files behind. So every write goes to a folder of its own under ``parts/``, and a
 file under ``commits/`` then makes it count. Nothing is overwritten: a failed job leaves the table
 as it was, and a DataFrame keeps seeing the state in which it was read.
 
-Jobs may append to one table at the same time, but a job that replaces a table must be its only
-writer.
+A table with a ``layout`` is cut into sections, such as days. A change can then rewrite some
+sections and keep the files of the others, and a reader can open only those it needs.
+
+Jobs may append to a table at any time. A job that rewrites rows names the snapshot that it read:
+what was appended since then is kept, and another rewrite since then makes the job fail.
 """
 
 from __future__ import annotations
 
+import json
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -33,6 +39,23 @@ from oddsmill.sources.files import Location
 # How the name of a part begins: it either adds to the table, or stands for all of it.
 APPENDING, REPLACING = "add-", "all-"
 
+# Markers lie in folders of this many, so that finding the newest lists one folder only.
+COMMITS_PER_FOLDER = 256
+
+SECTION = "section"
+UNDATED = "undated"
+
+_KEPT = "_kept.json"
+
+
+class ConcurrentRewrite(RuntimeError):
+    """The table was rewritten after this job read it. Nothing was changed; run the job again."""
+
+
+def by_day(column: str) -> str:
+    """A layout with one section per calendar day of a time column, and one for NULL."""
+    return f"coalesce(CAST(to_date({column}) AS STRING), '{UNDATED}')"
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, with NULL for those that ``rows`` lacks."""
@@ -59,7 +82,12 @@ class Part:
     duration_ms: int = 0
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.pattern)
+        stored = self.folder.spark.read.schema(self.schema).parquet(self.folder.pattern)
+        return stored.drop(SECTION)
+
+    @property
+    def sections(self) -> set[str]:
+        return {_section_of(name) for name in self.folder.child_names(f"{SECTION}=*")}
 
     @cached_property
     def rows(self) -> int:
@@ -88,18 +116,79 @@ class Commit(NamedTuple):
         return self.part.startswith(REPLACING)
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The folders that held a table's rows at one time, or a choice of them.
+
+    ``commits`` are those that were in force, the latest replacement first if there is one.
+    """
+
+    table: Table
+    commits: tuple[Commit, ...]
+    folders: tuple[str, ...]
+    initial: DataFrame | None = None
+
+    @property
+    def version(self) -> int:
+        return max((commit.sequence for commit in self.commits), default=0)
+
+    def read(self) -> DataFrame:
+        spark, schema = self.table.spark, self.table.schema
+        initial = None if self.initial is None else conform(self.initial, schema)
+        if not self.folders:
+            return no_rows(spark, schema) if initial is None else initial
+        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        stored = reader.parquet(*((self.table.parts / name).pattern for name in self.folders))
+        return stored if initial is None else initial.unionByName(stored)
+
+    @cached_property
+    def sections(self) -> dict[str, str | None]:
+        """The section of each folder, or None for one whose rows are not laid out."""
+        found = {}
+        for folder in self.folders:
+            if "/" in folder:
+                found[folder] = _section_of(folder)
+                continue
+            names = list((self.table.parts / folder).child_names("[^_.]*"))
+            if all(name.startswith(f"{SECTION}=") for name in names):
+                found |= {f"{folder}/{name}": _section_of(name) for name in names}
+            else:
+                found[folder] = None
+        return found
+
+    def split(self, sections: Collection[str]) -> tuple[Snapshot, Snapshot]:
+        """All that may hold rows of the given sections, and the rest."""
+        sides = {True: [], False: []}
+        for folder, section in self.sections.items():
+            sides[section is None or section in sections].append(folder)
+        chosen = Snapshot(self.table, self.commits, tuple(sides[True]), self.initial)
+        return chosen, Snapshot(self.table, self.commits, tuple(sides[False]))
+
+    def emptied(self) -> Snapshot:
+        """What a job keeps if it rewrites every row that it read."""
+        return Snapshot(self.table, self.commits, ())
+
+
 class Table:
     """A table in ``folder``. It holds the rows of ``initial``, if given, until it is replaced.
 
     The files behind ``initial`` are only ever read, so starting from an export copies nothing.
+    ``layout`` is a SQL expression that gives each row's section as a plain word or number.
     """
 
-    def __init__(self, folder: Location, schema: StructType, initial: DataFrame | None = None):
+    def __init__(
+        self,
+        folder: Location,
+        schema: StructType,
+        initial: DataFrame | None = None,
+        layout: str | None = None,
+    ):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
+        self.parts = folder / "parts"
         self._initial = initial
-        self._parts = folder / "parts"
+        self._layout = layout
         self._markers = folder / "commits"
 
     @property
@@ -114,36 +203,48 @@ class Table:
 
     def find(self, key: str) -> Commit | None:
         """The change that was committed under ``key``, even if it has since been replaced."""
-        return next(self._commits(f"*.key={quote(key, safe='')}"), None)
+        shelves = self._shelves_of(key).child_names()
+        return next(self._commits(shelves, f"*.key={quote(key, safe='')}"), None)
 
-    def live_commits(self) -> list[Commit]:
-        """The changes that make up the current state: the last replacement and what followed."""
-        live = []
+    def snapshot(self) -> Snapshot:
+        """The current state: the last replacement with what it kept, and the later appends."""
+        replacement, appends, read, kept = [], [], 0, []
         for commit in self._commits():
-            live.append(commit)
-            if commit.replaces:
+            if commit.sequence <= read:
                 break
-        return live[::-1]
+            if not commit.replaces:
+                appends.append(commit)
+            elif not replacement:
+                replacement = [commit]
+                read, kept = json.loads((self.parts / commit.part / _KEPT).read_bytes())
+        commits = (*replacement, *reversed(appends))
+        folders = (*kept, *(commit.part for commit in commits))
+        return Snapshot(self, commits, folders, None if replacement else self._initial)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self.live_commits()
-        if self._initial is None or (live and live[0].replaces):
-            return self.read_commits(live)
-        initial = conform(self._initial, self.schema)
-        return initial.unionByName(self.read_commits(live)) if live else initial
-
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that the given changes wrote."""
-        if not commits:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*((self._parts / commit.part).pattern for commit in commits))
+        return self.snapshot().read()
+
+    def read_since(self, day: date) -> DataFrame:
+        """For a table laid out by day: at least its rows from ``day`` on, and no earlier folder."""
+        state = self.snapshot()
+        days = set(state.sections.values()) - {None, UNDATED}
+        return state.split({name for name in days if name >= day.isoformat()})[0].read()
+
+    def sections_of(self, rows: DataFrame) -> set[str]:
+        """The sections in which ``rows`` belong."""
+        return {row[0] for row in rows.select(self._section()).distinct().collect()}
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` so that writing them gives each section few, full files."""
+        if not self._layout:
+            return rows.hint("rebalance")
+        return rows.withColumn(SECTION, self._section()).hint("rebalance", SECTION).drop(SECTION)
 
     def stream(self) -> DataFrame:
         """Appended rows as soon as they are written, commit or not. Meant for following a log."""
         reader = self.spark.readStream.schema(self.schema)
-        return reader.parquet(f"{self._parts.pattern}/{APPENDING}*")
+        return reader.parquet(f"{self.parts.pattern}/{APPENDING}*")
 
     def write(self, rows: DataFrame, replace: bool = False, folders_by: Sequence[str] = ()) -> Part:
         """Store ``rows`` without showing them yet, so that they can be checked first.
@@ -153,27 +254,48 @@ class Table:
         schema = StructType([*self.schema, *(rows.schema[name] for name in folders_by)])
         folder = self.new_part_folder(replace)
         started = time.monotonic()
-        conform(rows, schema).write.partitionBy(*folders_by).parquet(folder.path)
+        rows = conform(rows, schema)
+        if self._layout:
+            rows, folders_by = rows.withColumn(SECTION, self._section()), [SECTION, *folders_by]
+        rows.write.partitionBy(*folders_by).parquet(folder.path)
         return Part(folder, schema, _milliseconds_since(started))
 
-    def commit(self, part: Part, key: str = "") -> Part:
+    def commit(self, part: Part, key: str = "", keeping: Snapshot | None = None) -> Part:
         """Show a part that was written.
 
         A ``key`` that was committed before marks a replay: the table stays as it is, and the
-        earlier part is returned.
+        earlier part is returned. A replacement that was computed from the table must name, in
+        ``keeping``, what it leaves in place of the snapshot that it read.
         """
         if key and (earlier := self.find(key)):
-            return Part(self._parts / earlier.part, self.schema, part.duration_ms)
-        (self._markers / Commit(self.version + 1, part.folder.name, key).marker).write_bytes(b"")
+            return Part(self.parts / earlier.part, part.schema, part.duration_ms)
+        if keeping:
+            self._require_only_appends_since(keeping)
+        commit = Commit(self.version + 1, part.folder.name, key)
+        if commit.replaces:
+            kept = [keeping.version, keeping.folders] if keeping else [commit.sequence - 1, []]
+            (part.folder / _KEPT).write_bytes(json.dumps(kept).encode())
+        shelf = f"{commit.sequence // COMMITS_PER_FOLDER:010d}"
+        if key:
+            (self._shelves_of(key) / shelf).create_folder()
+        (self._markers / shelf / commit.marker).write_bytes(b"")
         return part
 
     def append(self, rows: DataFrame, key: str = "") -> Part:
         """Add ``rows``, at most once per ``key``."""
         return self.commit(self.write(rows), key)
 
-    def replace(self, rows: DataFrame) -> Part:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self.commit(self.write(rows, replace=True))
+    def replace(self, rows: DataFrame, keeping: Snapshot | None = None) -> Part:
+        """Make ``rows`` the whole table, or all of it but ``keeping``; see ``commit``."""
+        return self.commit(self.write(rows, replace=True), keeping=keeping)
+
+    def delete(self, condition: Column) -> None:
+        """Remove the rows that meet ``condition``, rewriting only the sections that have some."""
+        state = self.snapshot()
+        if sections := self.sections_of(state.read().where(condition)):
+            touched, untouched = state.split(sections)
+            survivors = touched.read().where(~F.coalesce(condition, F.lit(False)))
+            self.replace(self.clustered(survivors), untouched)
 
     def replace_in_pieces(self, pieces: Sequence[Callable[[], DataFrame]]) -> None:
         """Make the rows of several independent queries the whole table, running them at once."""
@@ -187,60 +309,95 @@ class Table:
             list(pool.map(write, range(len(pieces))))
         self.commit(Part(folder, self.schema))
 
-    def append_records(self, records: Iterable[Mapping], key: str = "") -> None:
+    def append_records(
+        self, records: Iterable[Mapping], key: str = "", replace: bool = False
+    ) -> None:
         """Add a few log records that the job already holds, without running a Spark job."""
         content = pa.BufferOutputStream()
         pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(self.schema)), content)
-        folder = self.new_part_folder()
+        folder = self.new_part_folder(replace)
         # Spark overlooks names with a leading underscore, so no stream meets a half-written file.
         (folder / "_records").write_bytes(content.getvalue().to_pybytes())
         (folder / "_records").move_to(folder / "records.parquet")
         self.commit(Part(folder, self.schema), key)
 
-    def compact(self) -> None:
-        """Rewrite many small appends as one part."""
-        if len(self.live_commits()) > 1:
-            self.replace(self.read().hint("rebalance"))
+    def compact(self, most_pieces: int = 1) -> None:
+        """Rewrite the sections that lie in over ``most_pieces`` folders, and rows in no section."""
+        state = self.snapshot()
+        if len(state.commits) > 1 or state.initial is not None:
+            pieces = Counter(state.sections.values())
+            crowded, rest = state.split({name for name, n in pieces.items() if n > most_pieces})
+            self.replace(self.clustered(crowded.read()), rest)
 
     def unused_folders(self) -> list[str]:
-        """Parts that were replaced or never committed, for housekeeping to remove.
+        """Folders that were replaced or never committed, for housekeeping to remove.
 
         The list includes writes in progress, so use it only while no job writes this table.
         """
-        live = {commit.part for commit in self.live_commits()}
-        return [(self._parts / name).path for name in self._parts.child_names() if name not in live]
+        live = set(self.snapshot().folders)
+        partly_live = {folder.partition("/")[0] for folder in live if "/" in folder}
+        names = [name for name in self.parts.child_names() if name not in partly_live]
+        for part in partly_live:
+            names += [f"{part}/{name}" for name in (self.parts / part).child_names(f"{SECTION}=*")]
+        return [(self.parts / name).path for name in names if name not in live]
 
     def new_part_folder(self, replace: bool = False) -> Location:
-        return self._parts / f"{REPLACING if replace else APPENDING}{uuid4().hex}"
+        return self.parts / f"{REPLACING if replace else APPENDING}{uuid4().hex}"
+
+    def _section(self) -> Column:
+        return F.expr(self._layout or "''").cast("string")
 
-    def _commits(self, pattern: str = "*") -> Iterator[Commit]:
-        """Changes from the newest backwards."""
-        return map(Commit.from_marker, self._markers.child_names(pattern))
+    def _shelves_of(self, key: str) -> Location:
+        """Names the folders of markers in which a commit under ``key`` was attempted."""
+        return self.folder / "keys" / f"key={quote(key, safe='')}"
+
+    def _commits(
+        self, shelves: Iterable[str] | None = None, pattern: str = "*"
+    ) -> Iterator[Commit]:
+        """Changes from the newest backwards. Older folders are listed only when reached."""
+        for shelf in self._markers.child_names() if shelves is None else shelves:
+            yield from map(Commit.from_marker, (self._markers / shelf).child_names(pattern))
+
+    def _require_only_appends_since(self, read: Snapshot) -> None:
+        now = self.snapshot().commits
+        if {c for c in now if c.replaces or c.sequence <= read.version} != set(read.commits):
+            raise ConcurrentRewrite(f"{self.folder.path} changed after it was read")
 
 
 def write_split(
-    rows: DataFrame, accepted: Column, main: Table, quarantine: Table, replace: bool = False
+    rows: DataFrame,
+    accepted: Column,
+    main: Table,
+    quarantine: Table,
+    replace: bool = False,
+    folders_by: Sequence[str] = (),
 ) -> tuple[Part, Part]:
     """Write the accepted rows for ``main`` and the others for ``quarantine``, in one pass.
 
     Two separate writes would parse every document twice, or cache all of them. Both parts are
-    returned uncommitted.
+    returned uncommitted. ``folders_by`` is as for ``Table.write``.
     """
     both = main.folder / f"split-{uuid4().hex}"
     started = time.monotonic()
-    rows.withColumn("accepted", accepted).write.partitionBy("accepted").parquet(both.path)
+    writer = rows.withColumn("accepted", accepted).write.partitionBy("accepted", *folders_by)
+    writer.parquet(both.path)
     duration_ms = _milliseconds_since(started)
 
     def hand_over(side: Location, table: Table) -> Part:
         folder = table.new_part_folder(replace)
         side.create_folder()
         side.move_to(folder)
-        return Part(folder, table.schema, duration_ms)
+        schema = StructType([*table.schema, *(rows.schema[name] for name in folders_by)])
+        return Part(folder, schema, duration_ms)
 
     parts = hand_over(both / "accepted=true", main), hand_over(both / "accepted=false", quarantine)
     both.discard()
     return parts
 
 
+def _section_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _milliseconds_since(started: float) -> int:
     return round((time.monotonic() - started) * 1000)

@@ -11,8 +11,8 @@ from oddsmill import schemas
 from oddsmill.session import configure
 from oddsmill.sources.files import Location
 from oddsmill.sources.log import PipelineLog
-from oddsmill.sources.table import Table
-from oddsmill.sources.topic import FolderTopic
+from oddsmill.sources.table import Table, by_day
+from oddsmill.sources.topic import DEFAULT_TOPIC, FolderTopic
 
 
 class Warehouse:
@@ -28,7 +28,9 @@ class Warehouse:
         self.feed_pages = self.table("feed_pages", schemas.FEED_PAGES)
         self.raw_docs = self.table("raw_docs", schemas.DOCUMENTS)
         self.cleaned_docs = self.table("cleaned_docs", schemas.CLEANED_DOCS)
-        self.market_events = self.table("market_events", schemas.MARKET_EVENTS)
+        self.market_events = self.table(
+            "market_events", schemas.MARKET_EVENTS, by_day("inserted_at")
+        )
 
         # What each stage set aside. The page log lists every page, and keeps the bad ones whole.
         self.page_log = self.table("page_log", schemas.PAGE_LOG)
@@ -42,7 +44,9 @@ class Warehouse:
         self.offset_log = self.table("offset_log", schemas.OFFSET_LOG)
         self.batch_log = self.table("batch_log", schemas.BATCH_LOG)
         self.error_log = self.table("error_log", schemas.ERROR_LOG)
-        self.size_snapshots = self.table("size_snapshots", schemas.SIZE_SNAPSHOTS)
+        self.size_snapshots = self.table(
+            "size_snapshots", schemas.SIZE_SNAPSHOTS, by_day("taken_at")
+        )
         self.log = PipelineLog(
             stage_runs=self.stage_runs,
             run_ends=self.run_ends,
@@ -52,19 +56,21 @@ class Warehouse:
             error_log=self.error_log,
         )
 
-    def table(self, name: str, schema: StructType) -> Table:
+    def table(self, name: str, schema: StructType, layout: str | None = None) -> Table:
         """The table called ``name``. It is empty until something is committed to it."""
-        return Table(self.folder / name, schema, self._initial.get(name))
+        return Table(self.folder / name, schema, self._initial.get(name), layout)
 
     def unused_folders(self) -> list[str]:
         """The ``unused_folders`` of all tables."""
         tables = (self.table(name, StructType()) for name in self.folder.child_names())
         return [folder for table in tables for folder in table.unused_folders()]
 
-    def topic(self, files_per_batch: int | None = None) -> FolderTopic:
+    def topic(
+        self, files_per_batch: int | None = None, messages_per_batch: int | None = None
+    ) -> FolderTopic:
         """The warehouse's own topic, for a pipeline that runs without a broker."""
         path = (self.folder / "topic").path
-        return FolderTopic(self.spark, path, files_per_batch=files_per_batch)
+        return FolderTopic(self.spark, path, DEFAULT_TOPIC, files_per_batch, messages_per_batch)
 
     def progress(self, consumer: str) -> Location:
         """Where the stream called ``consumer`` remembers what it has read."""

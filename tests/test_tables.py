@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.sources import scratch
+from oddsmill.sources import table as tables
 from oddsmill.sources.files import Location
-from oddsmill.sources.table import Table, write_split
+from oddsmill.sources.table import ConcurrentRewrite, Table, write_split
 from tests.helpers import values
 
 NUMBERS = schemas.schema(id=schemas.LONG, note=schemas.TEXT)
@@ -44,7 +45,7 @@ def test_a_key_counts_once_even_after_compaction(spark, table):
     replayed = table.append(spark.range(7), key="batch 1/a.b")
     assert values(table, "id") == [0, 1, 2]
     assert replayed.rows == 2
-    assert len(table.live_commits()) == 1
+    assert len(table.snapshot().folders) == 1
     assert len(table.unused_folders()) == 3
 
 
@@ -72,6 +73,55 @@ def test_pieces_replace_the_table_together_or_not_at_all(spark, table):
     assert values(table, "id") == [0, 1, 5]
 
 
+def test_a_rewrite_keeps_what_was_appended_after_it_read(spark, table):
+    table.append(spark.range(2))
+    read = table.snapshot()
+    table.append(spark.range(7, 8))
+    table.replace(read.read().where("id > 0"), read.emptied())
+    assert values(table, "id") == [1, 7]
+    table.compact()
+    assert values(table, "id") == [1, 7]
+
+
+def test_the_second_of_two_rewrites_fails(spark, table):
+    table.append(spark.range(3))
+    read = table.snapshot()
+    table.delete(F.col("id") == 0)
+    with pytest.raises(ConcurrentRewrite):
+        table.replace(read.read().where("id < 2"), read.emptied())
+    assert values(table, "id") == [1, 2]
+
+
+def test_sections_are_rewritten_and_compacted_one_by_one(spark, table):
+    tens = Table(table.folder, NUMBERS, initial=spark.range(30), layout="id DIV 10")
+    tens.compact()
+    before = tens.snapshot().sections
+    tens.delete((F.col("id") < 10) | (F.col("id") == 15))
+    tens.append(spark.range(19, 20))
+    tens.compact()
+    after = tens.snapshot().sections
+    assert sorted(after.values()) == ["1", "2"]
+    assert [after[folder] for folder in before.keys() & after.keys()] == ["2"]
+    assert values(tens, "id") == sorted([*range(10, 15), *range(16, 30), 19])
+    assert len(tens.unused_folders()) == 4
+
+
+def test_a_long_history_is_not_listed(table, monkeypatch):
+    monkeypatch.setattr(tables, "COMMITS_PER_FOLDER", 4)
+    for number in range(21):
+        table.append_records([{"id": number}], key=f"batch {number}", replace=number == 18)
+    listed, child_names = [], Location.child_names
+
+    def spy(folder, *pattern):
+        listed.append(folder.name)
+        return child_names(folder, *pattern)
+
+    monkeypatch.setattr(Location, "child_names", spy)
+    assert values(table, "id") == [18, 19, 20]
+    assert table.find("batch 1") and not table.find("batch 99")
+    assert [int(name) for name in listed if name.isdigit()] == [5, 4, 0]
+
+
 def test_initial_rows_last_until_the_first_replacement(spark, table):
     seeded = Table(table.folder, NUMBERS, initial=spark.range(2))
     seeded.append(spark.range(2, 3))
@@ -82,10 +132,10 @@ def test_initial_rows_last_until_the_first_replacement(spark, table):
 
 @pytest.mark.parametrize("limit", [0, 2, 4])
 def test_a_split_write_serves_both_tables_even_if_one_gets_nothing(spark, warehouse, limit):
-    tables = warehouse.table("low", NUMBERS), warehouse.table("high", NUMBERS)
-    for table, part in zip(tables, write_split(spark.range(4), F.col("id") < limit, *tables)):
+    both = warehouse.table("low", NUMBERS), warehouse.table("high", NUMBERS)
+    for table, part in zip(both, write_split(spark.range(4), F.col("id") < limit, *both)):
         table.commit(part)
-    assert [values(table, "id") for table in tables] == [[*range(limit)], [*range(limit, 4)]]
+    assert [values(table, "id") for table in both] == [[*range(limit)], [*range(limit, 4)]]
     assert warehouse.unused_folders() == []
 
 
