@@ -14,8 +14,9 @@ EPOCH = datetime(1970, 1, 1)
 # Epoch seconds of the first and the last microsecond of the years 1 to 9999.
 EPOCH_SECONDS_RANGE = ("-62135596800", "253402300799.999999")
 
-# A date, optionally with a UTC time and up to six fraction digits. Zero padding is optional.
-DATE_PATTERN = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}(T\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?Z)?\z"
+# A date, optionally with a UTC time and up to six fraction digits. Zero padding is optional,
+# and the letters may be in lower case.
+DATE_PATTERN = r"(?i)^(?!0000)\d{4}-\d{1,2}-\d{1,2}(T\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?Z)?\z"
 
 SECONDS = "decimal(18,6)"
 MICROSECONDS_PER = {"millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000}
@@ -70,6 +71,6 @@ def normalize_timestamp(value: Column) -> Column:
     seconds = text.try_cast(SECONDS)
     in_range = seconds.between(*(F.lit(bound).cast(SECONDS) for bound in EPOCH_SECONDS_RANGE))
     is_epoch = (json_type(value) == "number") & (text.try_cast("double") != 0) & in_range
-    return F.when(text.rlike(DATE_PATTERN), text.try_cast("timestamp_ntz")).when(
+    return F.when(text.rlike(DATE_PATTERN), F.upper(text).try_cast("timestamp_ntz")).when(
         is_epoch, moment(EPOCH) + F.make_dt_interval(secs=seconds)
     )

@@ -2,7 +2,8 @@
 
 Spark's parsers stop after the first value, so they accept ``{"a": 1} and then junk``. Here the
 text is parsed as the first element of an array that ends in a marker, and it is well formed only
-if the marker arrives as the second element.
+if the marker arrives as the second and last element. The marker is drawn at random, so no text
+can bring its own.
 
 Values come in two forms. A variant keeps a value's type and digits, and tells null from missing.
 Text is a string as it is, or the JSON of anything else, and is several times cheaper to use.
@@ -11,11 +12,12 @@ Text is a string as it is, or the JSON of anything else, and is several times ch
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MARKER = "oddsmill end of text"
+_MARKER = f"end_{token_hex(8)}"
 
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -111,7 +113,8 @@ def _parse(
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{marker}]}}"))
     parsed = F.from_json(wrapped, f"items array<{kind}>, damaged string", _STRICT_OPTIONS)
     items = F.col(f"{name}.items")
-    is_whole = F.col(f"{name}.damaged").isNull() & is_marker(F.get(items, 1))
+    ends_in_marker = (F.array_size(items) == 2) & is_marker(F.get(items, 1))
+    is_whole = F.col(f"{name}.damaged").isNull() & ends_in_marker
     value = F.when(is_whole, convert(F.get(items, 0)))
     # No filter can be pushed below a generator. Without this one, Catalyst would copy the parse
     # into every later predicate that mentions the column.

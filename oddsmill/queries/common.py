@@ -62,14 +62,14 @@ def unquoted(key: str) -> str:
 
 def timestamp(key: str) -> str:
     """SQL: the time that a key of ``j`` stands for."""
-    shape = r"\d{4}-\d\d?-\d\d?(T([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d(\.\d{1,6})?Z)?"
+    shape = r"(?i)\d{4}-\d\d?-\d\d?(T([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d(\.\d{1,6})?Z)?"
     formats = "['%Y-%m-%d', '%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%M:%S.%fZ']"
     return f"""CASE
         WHEN {unquoted(key)} <> 0 AND {unquoted(key)} >= -62135596800
             AND {unquoted(key)} < 253402300800
         THEN make_timestamp(({text(key)}::DECIMAL(24, 6) * 1000000)::BIGINT)
         WHEN regexp_full_match({text(key)}, '{shape}') AND {text(key)} NOT LIKE '0000%'
-        THEN try_strptime({text(key)}, {formats}) END"""
+        THEN try_strptime(upper({text(key)}), {formats}) END"""
 
 
 def present(column: str) -> str:

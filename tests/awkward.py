@@ -35,7 +35,7 @@ NOTHING = [None, "null", '""', "false", "0", "[]", "{}"]
 ARTWORK = ['"a.png"'] * 12 + [*NOTHING, '" "', '["a.png",""]', '["a.png"]', '[[""]]']
 DATES = [
     *NOTHING,
-    *map(json.dumps, ["2026-03-08T02:30:00Z", "2026-3-1", "2026-3-1T4:5:6.7Z", "0001-01-01"]),
+    *map(json.dumps, ["2026-03-08T02:30:00Z", "2026-3-1", "2026-3-1t4:5:6.7z", "0001-01-01"]),
     *map(json.dumps, ["9999-12-31T23:59:59.999999Z", "0000-01-01", "2026-02-30", "1770000000"]),
     *map(json.dumps, ["2026-03-01T24:00:00Z", "2026-03-01T00:00:00.1234567Z", " 2026-03-01"]),
     *map(json.dumps, ["2026-03-01 00:00:00", "2026-03-01T00:00:00+00:00", "2026-03-01\n"]),

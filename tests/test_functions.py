@@ -87,6 +87,7 @@ def test_numbers_round_like_decimals(spark, numbers, quoted):
 def test_dates(spark):
     cases = {
         '"2024-01-02T03:04:05.1Z"': datetime(2024, 1, 2, 3, 4, 5, 100_000),
+        '"2024-1-2t3:4:5z"': datetime(2024, 1, 2, 3, 4, 5),
         '"2024-1-2T3:4:5Z"': datetime(2024, 1, 2, 3, 4, 5),
         '"2024-1-2"': datetime(2024, 1, 2),
         "1700000000.5": datetime(2023, 11, 14, 22, 13, 20, 500_000),

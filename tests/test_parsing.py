@@ -74,6 +74,13 @@ def test_texts_exist_exactly_for_well_formed_arrays(texts):
         assert (None if elements is None else len(elements)) == size, text
 
 
+def test_a_text_cannot_bring_its_own_end_marker(spark):
+    texts = [f'{{"id":1}},{{"{marker}":""}}' for marker in ("end of text", parsing._MARKER)]
+    rows = spark.createDataFrame([(text,) for text in texts], "doc string")
+    parsed = parsing.with_fields(rows, F.col("doc"), texts=["id"])
+    assert parsed.where(parsing.is_object()).isEmpty()
+
+
 def test_keys_match_by_case_and_the_last_repeat_counts(spark):
     rows = frame(spark, "text string", [{"text": '{"a":1,"A":3,"\\u0061":2,"b":1,"b":null}'}])
     fields = parsing.with_fields(rows, F.col("text"), variants=["a"], texts=["b"])
