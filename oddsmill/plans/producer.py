@@ -28,6 +28,10 @@ from oddsmill.sources.warehouse import Warehouse
 FAN_OUT_MODES = ("topic", "collection", "both")
 
 
+class FeedOutage(RuntimeError):
+    """Pages before the end of the feed stayed unusable, so the scan is incomplete."""
+
+
 def land_pages(requests: DataFrame, warehouse: Warehouse, client: FeedClient) -> Part:
     """Send the requests, and append every response to ``feed_pages`` as it came."""
     landed = warehouse.feed_pages.append(client.fetch(requests))
@@ -45,32 +49,42 @@ def scan_feed(
     """Land the first ``pages`` pages of the feed, or all of it, and return them as stored.
 
     The feed does not say how long it is. Without ``pages``, it is read in waves that fill all
-    connections, until a wave has a page that is not full, or no usable page at all.
+    connections. Only a usable page that is not full marks the end. If a page before it is still
+    unusable after its retries, the run fails with ``FeedOutage``, at once if that holds for a
+    whole wave. Whatever was landed until then stays.
     """
     client = client or FeedClient()
     wave = pages or client.tasks * client.connections
     first_page_id = highest_id(warehouse.feed_pages.read(), "page_id") + 1
     with warehouse.log.run("fetch", limit=limit) as run:
+        missing = 0
         for first in count(0, wave):
             numbers = range(first, first + wave)
             requests = page_requests(warehouse.spark, url, numbers, limit, first_page_id)
             landed = land_pages(requests, warehouse, client)
             run.records += landed.rows
-            if pages or _reaches_the_end(landed.read(), limit):
+            has_end, gaps = _end_and_gaps(landed.read(), limit)
+            missing += gaps
+            if pages or has_end or gaps == wave:
                 break
+        if missing:
+            raise FeedOutage(f"{missing} pages of {url} could not be read")
     return warehouse.feed_pages.read().where(F.col("page_id") >= first_page_id)
 
 
-def _reaches_the_end(pages: DataFrame, limit: int) -> bool:
-    shortest = judge_pages(pages).where(F.col("outcome") == "ok").agg(F.min("published"))
-    return (shortest.first()[0] or 0) < limit
+def _end_and_gaps(wave: DataFrame, limit: int) -> tuple[bool, int]:
+    """Whether the feed ends within one wave of pages, and the unusable pages before that end."""
+    is_ok, offset = F.col("outcome") == "ok", F.col("page_offset")
+    end = F.min(F.when(is_ok & (F.col("published") < limit), offset))
+    end, unusable = judge_pages(wave).agg(end, F.collect_list(F.when(~is_ok, offset))).first()
+    return end is not None, sum(end is None or failed < end for failed in unusable)
 
 
 def publish_pages(pages: DataFrame, topic: Topic, warehouse: Warehouse) -> int:
     """Publish the elements of the pages that ``page_log`` does not list yet; count the messages.
 
-    Pages enter the log only after their messages are out. A run that fails in between sends
-    them again, and the consumer knows them by their page and index.
+    Pages enter the log only after their messages are out and their errors are logged. A run that
+    fails in between sends them again, and the consumer knows them by their page and index.
     """
     cycle = warehouse.page_log.version + 1
     with warehouse.log.run("producer", topic=topic.name) as run, scratch_scope(warehouse.spark):
@@ -79,12 +93,20 @@ def publish_pages(pages: DataFrame, topic: Topic, warehouse: Warehouse) -> int:
         if sent:
             topic.publish(as_messages(page_elements(judged)))
             warehouse.log.sent(topic.name, sent)
+        _log_once(page_errors(judged, utc_now()), warehouse, key=f"publish-{cycle}")
         warehouse.page_log.append(judged.withColumn("cycle", F.lit(cycle)))
-        warehouse.log.errors(page_errors(judged, utc_now()))
         run.records = sent
     return sent
 
 
+def _log_once(errors: DataFrame, warehouse: Warehouse, key: str) -> None:
+    """Log the errors of a cycle. Its retry may have further pages, and adds only theirs."""
+    if warehouse.error_log.find(key):
+        same_page = ["source_stage", "context_json"]
+        errors, key = errors.join(warehouse.error_log.read(), same_page, "left_anti"), ""
+    warehouse.log.errors(errors, key)
+
+
 def _unlisted(pages: DataFrame, page_log: Table) -> DataFrame:
     """The pages that the log lacks. Ids are compared first, so that old bodies are not read."""
     if not page_log.exists():

@@ -48,6 +48,14 @@ def http_get(request: Mapping) -> Response:
         return None, None
 
 
+def _is_worth_retrying(status: int | None, body: str | None) -> bool:
+    """No answer, a passing error, or a success whose body is cut off or is no array at all."""
+    if status is None or status in RETRIED_STATUSES:
+        return True
+    text = (body or "").strip()
+    return status == http.HTTPStatus.OK and not (text.startswith("[") and text.endswith("]"))
+
+
 @dataclass(frozen=True)
 class FeedClient:
     """How hard to press the feed: at most ``tasks * connections`` requests are open at a time."""
@@ -79,7 +87,7 @@ class FeedClient:
             if attempt:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
             status, body = self.transport(request)
-            if status is not None and status not in RETRIED_STATUSES:
+            if not _is_worth_retrying(status, body):
                 break
         fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
         return {**request, "fetched_at": fetched_at, "http_status": status, "body": body}

@@ -88,6 +88,24 @@ def test_a_scan_reads_in_waves_to_the_end_of_the_feed(warehouse):
     assert values(first, "page_id", "page_offset") == [(9, 0)]
 
 
+@pytest.mark.parametrize(("down", "landed"), [({2, 3}, 4), ({2}, 10), ({0, 1}, 2)])
+def test_an_outage_fails_the_scan_and_never_ends_it(warehouse, down, landed):
+    def eight_pages(request):
+        number = request["page_offset"] // 2
+        return (503, "[]") if number in down else (200, "[1, 2]" if number < 8 else "[]")
+
+    client = feed.FeedClient(tasks=2, connections=1, backoff_seconds=0, transport=eight_pages)
+    with pytest.raises(producer.FeedOutage):
+        producer.scan_feed(URL, warehouse, client, limit=2)
+    assert values(warehouse.run_ends, "status", "records_processed") == [("failed", landed)]
+
+
+def test_a_cut_off_page_is_asked_for_again_and_failures_after_the_end_do_not_matter(warehouse):
+    answers = {0: [(200, "[1, "), (200, "[1]")], 2: [(500, "")] * 3}
+    client = feed.FeedClient(1, 2, 3, 0, lambda request: answers[request["page_offset"]].pop(0))
+    assert values(producer.scan_feed(URL, warehouse, client, limit=2), "body") == ["", "[1]"]
+
+
 @pytest.fixture
 def pages(spark):
     rows = [
@@ -115,6 +133,15 @@ def test_the_producer_logs_and_quarantines(pages, warehouse):
     assert ends == [("success", 0), ("success", 4)]
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_every_failed_page_is_logged_once_despite_a_crash(pages, warehouse, after):
+    with crash_on_commit("page_log", after):
+        producer.publish_pages(pages.where("page_id < 4"), warehouse.topic(), warehouse)
+    producer.publish_pages(pages, warehouse.topic(), warehouse)
+    errors = values(warehouse.error_log, "error_type")
+    assert errors == ["Crash", "http_error", "no_response", "not_array"]
+
+
 @pytest.mark.parametrize("table", ["page_log", "bad_messages", "cleaned_docs", "market_events"])
 def test_retrying_the_hourly_job_adds_no_duplicates(pages, warehouse, table):
     with crash_on_commit(table):
