@@ -1,68 +1,98 @@
 """An event's category from its text, by complement naive Bayes.
 
 A few categories hold most events. The complement form weighs a word by how rare it is outside
-a category, so that small categories are not drowned by large ones.
+a category, so that small categories are not drowned by large ones. The model is a table with a
+row for each word and label that occur together, and scoring is a join with it, so any number of
+labels and words can be learned.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import moment
-from oddsmill.models.features import with_features, words
-from oddsmill.operators.ranking import top
+from oddsmill.models.features import tagged, words
+from oddsmill.operators.skew import Lookup
 from oddsmill.reports.history import latest_rows
 from oddsmill.sources.scratch import stage
 
-FEATURES = 1 << 14
+# How much a word counts, by where it stands. Descriptions are long and mostly settlement rules.
+FIELD_WEIGHTS = {"title": 1.0, "description": 0.1}
 
-# The model has a weight per label and feature, and goes to every task. Choosing among the most
-# common labels bounds it at 64 MB.
-CANDIDATE_LABELS = 512
+# Evidence is added up in whole millionths, so that the order of the rows cannot change a sum.
+_UNITS = 1_000_000
 
 
 def predict_categories(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from labelled events inserted before ``cutoff``; predict a label for all others.
 
     A label is the category in lower case without surrounding spaces, which folds the feed's
-    stray spellings into one. ``confidence`` is the chosen label's share of the scores.
+    stray spellings into one. ``confidence`` is the chosen label's share of the evidence. An event
+    without any telling word gets the commonest label, with that label's share of the events.
     """
     label = F.nullif(F.lower(F.trim("category")), F.lit(""))
     is_early = F.col("inserted_at").isNull() | (F.col("inserted_at") < moment(cutoff))
-    # Descriptions are mostly settlement rules, which add more noise than they tell.
-    tokens = F.when(F.size(words("title")) > 0, words("title")).otherwise(words("description"))
-    latest = latest_rows(events, ["title", "description", "category", "inserted_at"])
+    tokens = F.concat(*(tagged(F.array_distinct(words(name)), name) for name in FIELD_WEIGHTS))
+    latest = latest_rows(events, [*FIELD_WEIGHTS, "category", "inserted_at"])
     examples = stage(
         latest.select(
             "slug",
             label.alias("label"),
             (label.isNotNull() & is_early).alias("is_training"),
-            F.array_distinct(tokens).alias("tokens"),
+            tokens.alias("tokens"),
         )
     )
     training, unknown = examples.where("is_training"), examples.where(~F.col("is_training"))
 
-    common = top(training.groupBy("label").count(), CANDIDATE_LABELS, F.desc("count"), "label")
-    labels = [row.label for row in common.collect()]
-    if not labels:
-        return unknown.selectExpr(
-            "slug", "label", "string(NULL) AS predicted", "double(NULL) AS confidence"
-        )
-
-    names = F.lit(labels)
-    numbered = training.where(F.col("label").isin(labels)).withColumn(
-        "class", F.array_position(names, F.col("label")) - 1
+    occurrences = unknown.select("slug", F.explode("tokens").alias("token"))
+    scores = (
+        Lookup(_evidence(training), "token")
+        .attach(occurrences, spread_by="slug", how="inner")
+        .groupBy("slug", "candidate")
+        .agg(F.sum("evidence").alias("score"))
+    )
+    best = scores.groupBy("slug").agg(
+        F.min_by("candidate", F.struct(-F.col("score"), "candidate")).alias("best"),
+        (F.max("score") / F.sum("score")).alias("share"),
     )
-    bayes = NaiveBayes(labelCol="class", modelType="complement")
-    model = bayes.fit(with_features(numbered, FEATURES))
-    return model.transform(with_features(unknown, FEATURES)).select(
+    commonest, its_share = _commonest(training)
+    return unknown.join(best, "slug", "left").select(
         "slug",
         "label",
-        F.get(names, F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.coalesce("best", F.lit(commonest).cast("string")).alias("predicted"),
+        F.coalesce("share", F.lit(its_share).cast("double")).alias("confidence"),
+    )
+
+
+def _evidence(training: DataFrame) -> DataFrame:
+    """How much rarer each ``token`` is outside a ``candidate`` label than overall, where it is."""
+    pairs = stage(
+        training.select("label", F.explode("tokens").alias("token"))
+        .groupBy("token", "label")
+        .agg(F.count("*").alias("together"))
     )
+    total, vocabulary = pairs.agg(F.sum("together"), F.count_distinct("token")).first()
+    for key, other in (("token", "label"), ("label", "token")):
+        sums = pairs.groupBy(key).agg(F.sum("together").alias(f"with_{key}"))
+        pairs = Lookup(sums, key).attach(pairs, spread_by=other)
+
+    def frequency(times: Column, out_of: Column) -> Column:
+        return (times + 1) / (out_of + vocabulary)
+
+    everything = F.lit(total or 0)
+    overall = frequency(F.col("with_token"), everything)
+    outside = frequency(F.col("with_token") - F.col("together"), everything - F.col("with_label"))
+    weights = F.create_map(*(F.lit(x) for pair in FIELD_WEIGHTS.items() for x in pair))
+    weight = weights[F.substring_index("token", ":", 1)]
+    evidence = F.round(_UNITS * weight * F.log(overall / outside)).cast("long")
+    rows = pairs.select("token", F.col("label").alias("candidate"), evidence.alias("evidence"))
+    return rows.where("evidence > 0")
+
+
+def _commonest(training: DataFrame) -> tuple[str | None, float | None]:
+    counts = training.groupBy("label").count()
+    first = F.min_by("label", F.struct(-F.col("count"), "label"))
+    return counts.agg(first, F.max("count") / F.sum("count")).first()

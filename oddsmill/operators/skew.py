@@ -14,7 +14,7 @@ SLICES = 16_384
 
 
 class Lookup:
-    """A table with one row per value of ``keys``. Creating it computes, stages and measures it."""
+    """A table with few rows per value of ``keys``. Creating it computes, stages and measures it."""
 
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = list(keys)

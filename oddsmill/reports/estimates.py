@@ -9,17 +9,17 @@ from oddsmill.functions.metrics import presence_flag
 from oddsmill.operators.identity import with_event_id
 from oddsmill.operators.messages import payload_text
 
-# Every task builds a sketch per group, and one task merges them. Larger tables are therefore read
-# by this many tasks, each taking several files.
-SKETCHING_TASKS = 16_384
+# Every task builds a sketch per group. They are merged in two levels, first by squads of this many
+# tasks, so that no task has to merge those of a whole large table.
+TASKS_PER_SQUAD = 256
 
 # 2**14 retained hashes count exactly up to 16,384 events, and within about 0.8% beyond.
 SKETCH_BITS = 14
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# The rank of an estimated quantile is off by at most one in this many rows.
-QUANTILE_ACCURACY = 1_000
+# The size of a KLL sketch that keeps the rank of a quantile within about 0.1% of the rows.
+QUANTILE_SKETCH_SIZE = 4_000
 
 # Below this, a volume with four decimal places survives the trip through a double.
 EXACT_AS_DOUBLE = 10**11
@@ -28,16 +28,21 @@ EXACT_AS_DOUBLE = 10**11
 TRACKED_IDS = 10_000
 
 
+def _with_squad(rows: DataFrame, *columns: str) -> DataFrame:
+    squad = F.floor(F.spark_partition_id() / TASKS_PER_SQUAD)
+    return rows.select(*columns, squad.alias("squad"))
+
+
 def distinct_events(events: DataFrame, days: int = 7) -> DataFrame:
     """Per insertion day: its rows, and the distinct slugs of that day and of the trailing days.
 
     A theta sketch depends only on the set of slugs, so refetches and row order change nothing.
     The trailing figure merges the daily sketches instead of reading the rows again.
     """
+    dated = events.where(presence_flag("slug") & F.col("inserted_at").isNotNull())
     daily = (
-        events.where(presence_flag("slug") & F.col("inserted_at").isNotNull())
-        .coalesce(SKETCHING_TASKS)
-        .groupBy(F.to_date("inserted_at").alias("day"))
+        _with_squad(dated, "slug", "inserted_at")
+        .groupBy(F.to_date("inserted_at").alias("day"), "squad")
         .agg(F.count("*").alias("rows"), F.theta_sketch_agg("slug", SKETCH_BITS).alias("sketch"))
     )
     counts_towards = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("age")
@@ -66,11 +71,19 @@ def volume_quantiles(events: DataFrame) -> DataFrame:
     """
     volume = F.col("volume_num")
     traded = events.where(volume.isNotNull()).withColumn("nearest", volume.cast("double"))
-    sketched = traded.coalesce(SKETCHING_TASKS).groupBy("category").agg(
+    by_squad = _with_squad(traded, "category", "volume_num", "nearest").groupBy("category", "squad")
+    partial = by_squad.agg(
         F.count("*").alias("n"),
         F.min(volume).alias("min_volume"),
         F.max(volume).alias("max_volume"),
-        F.percentile_approx("nearest", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("all"),
+        F.kll_sketch_agg_double("nearest", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    sketched = partial.groupBy("category").agg(
+        F.sum("n").alias("n"),
+        F.min("min_volume").alias("min_volume"),
+        F.max("max_volume").alias("max_volume"),
+        F.kll_sketch_get_quantile_double(merged, F.lit(list(QUANTILES.values()))).alias("all"),
     )
     estimates = sketched.select("*", F.posexplode("all").alias("position", "nearest"))
     identity = F.struct("category", "nearest")
@@ -96,12 +109,17 @@ def most_refetched(messages: DataFrame, share: float = 0.005) -> DataFrame:
     """The events with at least ``share`` of all deliveries, and none with under half of that."""
     ids = with_event_id(messages, payload_text()).where(presence_flag("event_id"))
     wanted = round(2 / share)
-    frequent = F.call_function(
-        "approx_top_k", F.col("event_id"), F.lit(wanted), F.lit(max(TRACKED_IDS, 25 * wanted))
-    )
-    sketched = ids.coalesce(SKETCHING_TASKS).agg(
-        frequent.alias("frequent"), F.count("*").alias("total_deliveries")
+    tracked = F.lit(max(TRACKED_IDS, 25 * wanted))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("event_id"), tracked)
+    by_squad = _with_squad(ids, "event_id").groupBy("squad")
+    partial = by_squad.agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+    # Grouped by a constant, so that no messages give no row, and not an empty sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        F.sum("rows").alias("total_deliveries"),
     )
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(wanted))
+    sketched = merged.select(frequent.alias("frequent"), "total_deliveries")
     entries = F.inline("frequent").alias("event_id", "deliveries")
     counts = sketched.select(entries, "total_deliveries")
     # Halfway between the two shares, so that an estimate may err either way.

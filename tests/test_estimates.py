@@ -23,6 +23,12 @@ from tests.helpers import NOW, frame, message, values
 BEFORE_EVERYTHING = datetime(1900, 1, 1)
 
 
+@pytest.fixture(autouse=True)
+def small_squads(monkeypatch):
+    """Even a few tasks then need both levels of merging."""
+    monkeypatch.setattr(estimates, "TASKS_PER_SQUAD", 2)
+
+
 @pytest.fixture(scope="module")
 def events(spark, data_root):
     return open_dataset(spark, str(data_root / "sf0.1")).read("market_events")
@@ -101,6 +107,20 @@ def test_categories_beat_the_commonest_guess_without_seeing_the_answers(events):
     assert values(again, *scored) == values(predictions, *scored)
 
 
+def test_every_label_can_be_predicted_from_title_or_description(spark):
+    def word(number: int) -> str:
+        return "".join(chr(ord("a") + int(digit)) for digit in f"{number:03d}")
+
+    def event(slug: str, title: str, description: str, category: str | None = None) -> dict:
+        return {"slug": slug, "title": title, "description": description, "category": category}
+
+    common = [event(f"{n}-{copy}", word(n), "rules", f"c{n}") for n in range(600) for copy in "ab"]
+    unknown = [event("by title", "quoits", "rules"), event("by description", "who wins", "pegs")]
+    rows = [*common, event("rare", "quoits", "pegs", "rare"), *unknown]
+    predictions = predict_categories(frame(spark, schemas.MARKET_EVENTS, rows), CATEGORY_CUTOFF)
+    assert values(predictions, "predicted") == ["rare", "rare"]
+
+
 def test_volumes_beat_the_mean_without_seeing_the_answers(events):
     predictions = predict_volumes(events, SETTLEMENT_CUTOFF)
     tests = predictions.dropna(subset="actual").collect()
