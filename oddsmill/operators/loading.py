@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import cache, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,9 @@ REFRESHED_COLUMNS = ("title", "description", "volume", "volume_num", "outcome_pr
 # documents have only a doc_id, and come before those from the topic.
 ARRIVAL_ORDER = (*schemas.ORIGIN, *schemas.POSITION, "doc_id")
 
+# Of the valid documents that share a doc_id, the last in this order is loaded.
+LANDING_ORDER = ("landed_at", "source_id", "seat")
+
 
 @cache
 def typed_column(name: str) -> Column:
@@ -105,6 +109,7 @@ def _violation() -> Column:
     )
     return (
         F.when(~is_object(), "not_an_object")
+        .when(F.col("doc_id").isNull(), "null_doc_id")
         .when(F.col("title").isNull(), "null_title")
         .when(reduce(or_, too_long), "too_long")
         .when(reduce(or_, lost_number), "bad_number")
@@ -118,9 +123,40 @@ def check_documents(docs: DataFrame) -> DataFrame:
     """
     checked = flatten_events(docs).withColumn("reason", _violation())
     at_risk = F.col("reason").isNotNull() | F.col("condition_id").isNotNull()
+    if "shares_id" in docs.columns:
+        at_risk |= F.col("shares_id").isNotNull()
     return checked.withColumn("doc", F.when(at_risk, F.col("doc"))).drop("fields")
 
 
+def stage_checked(docs: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """``check_documents``, and then only one valid row per ``doc_id``, whatever ids come in.
+
+    The others get the reason ``repeated_doc_id``. Shared ids are found from the ids alone, and
+    only their rows are compared. ``facts`` are joined on by ``doc_id``. The result is staged, so
+    that the later steps read columns instead of parsing again.
+    """
+
+    def staged(rows: DataFrame) -> DataFrame:
+        return stage(rows if facts is None else rows.join(facts, "doc_id", "left"))
+
+    counts = docs.groupBy("doc_id").count().where(F.col("doc_id").isNotNull() & F.expr("count > 1"))
+    if counts.isEmpty():
+        return staged(check_documents(docs))
+    shared = Lookup(counts.select("doc_id", F.lit(True).alias("shares_id")), "doc_id")
+    marked = shared.attach(docs, spread_by="doc")
+    seated = stage(check_documents(marked).withColumn("seat", F.monotonically_increasing_id()))
+    competes = F.col("reason").isNull() & F.col("shares_id").isNotNull()
+    landing = F.struct(*(name for name in LANDING_ORDER if name in seated.columns))
+    last = seated.where(competes).groupBy("doc_id").agg(F.max_by("seat", landing).alias("winner"))
+    lost = competes & (F.col("seat") != F.col("winner"))
+    verdicts = {
+        "reason": F.when(lost, "repeated_doc_id").otherwise(F.col("reason")),
+        "kept_doc_id": F.when(lost, F.col("doc_id")),
+    }
+    judged = Lookup(last, "doc_id").attach(seated, spread_by="seat").withColumns(verdicts)
+    return staged(judged.drop("winner", "seat", "shares_id"))
+
+
 def reject_repeats(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Reject valid rows whose condition id belongs to another document, ``kept_doc_id``.
 
@@ -166,14 +202,9 @@ def split_verdicts(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where(F.col("reason").isNull()), judged.where(F.col("reason").isNotNull())
 
 
-def enforce_constraints(
-    docs: DataFrame, stored: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Split new documents into typed rows that may join ``stored``, and rejects with a reason.
-
-    The checked rows are staged, so that the later steps read columns instead of parsing again.
-    """
-    return split_verdicts(reject_repeats(stage(check_documents(docs)), stored))
+def enforce_constraints(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split documents into the typed rows of a new table, and rejects with a reason."""
+    return split_verdicts(reject_repeats(stage_checked(docs)))
 
 
 def stamp_rows(rows: DataFrame, as_of: datetime, after_row_id: int = 0) -> DataFrame:
@@ -191,31 +222,45 @@ def highest_id(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(column)).first()[0] or 0
 
 
-def upsert(stored: DataFrame, docs: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    """Merge documents into the typed table on ``doc_id``; return the merged rows and the rejects.
+class Merge(NamedTuple):
+    """What a delivery does to the typed table.
 
-    Each merged row has an ``action``: ``updated``, ``inserted`` or ``kept``. An update changes
-    ``REFRESHED_COLUMNS`` only, and a null overwrites. Two left joins stand in for a full outer
-    one, so that Spark can broadcast a small delivery and shuffle nothing of the table but its ids.
+    ``updates`` has the ``doc_id`` and ``inserted_at`` of each known row, and its ``update``.
     """
-    stored_ids = stored.select("doc_id", F.lit(True).alias("is_stored"))
-    valid, invalid = split_verdicts(stage(check_documents(docs).join(stored_ids, "doc_id", "left")))
+
+    updates: DataFrame
+    inserted: DataFrame
+    rejected: DataFrame
+
+
+def plan_merge(stored: DataFrame, docs: DataFrame, as_of: datetime) -> Merge:
+    """Match documents with the typed table on ``doc_id``, reading four narrow columns of it."""
+    stored_ids = stored.select("doc_id", "inserted_at", F.lit(True).alias("is_stored"))
+    valid, invalid = split_verdicts(stage_checked(docs, stored_ids))
     update = F.struct(*REFRESHED_COLUMNS).alias("update")
-    updates = valid.where("is_stored").select("doc_id", update)
+    unknown = valid.where(F.col("is_stored").isNull())
+    admitted, repeated = split_verdicts(reject_repeats(unknown, stored))
+    return Merge(
+        updates=valid.where("is_stored").select("doc_id", "inserted_at", update),
+        inserted=stamp_rows(admitted, as_of, highest_id(stored, "row_id")),
+        rejected=invalid.unionByName(repeated, allowMissingColumns=True),
+    )
+
+
+def apply_updates(stored: DataFrame, updates: DataFrame, as_of: datetime) -> DataFrame:
+    """The stored rows, each with the ``action`` ``updated`` or ``kept``.
+
+    An update changes ``REFRESHED_COLUMNS`` only, and a null overwrites.
+    """
     matched = F.col("update").isNotNull()
     changes = {name: F.col("update")[name] for name in REFRESHED_COLUMNS}
     changes["updated_at"] = moment(as_of)
-    known = (
-        stored.join(updates, "doc_id", "left")
+    return (
+        stored.join(updates.select("doc_id", "update"), "doc_id", "left")
         .withColumns({n: F.when(matched, new).otherwise(F.col(n)) for n, new in changes.items()})
         .withColumn("action", F.when(matched, "updated").otherwise("kept"))
         .drop("update")
     )
-    unknown = valid.where(F.col("is_stored").isNull())
-    admitted, repeated = split_verdicts(reject_repeats(unknown, stored))
-    inserted = stamp_rows(admitted, as_of, highest_id(stored, "row_id"))
-    merged = inserted.withColumn("action", F.lit("inserted")).unionByName(known)
-    return merged, invalid.unionByName(repeated, allowMissingColumns=True)
 
 
 def normalize_timestamps(docs: DataFrame) -> DataFrame:

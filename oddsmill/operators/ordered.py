@@ -75,6 +75,24 @@ def with_running(
     )
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Add ``previous``: ``value`` in the row before, within a group of ``keys``; NULL in its first.
+
+    ``rows`` come from ``in_blocks``, ordered by the keys first.
+    """
+    valued = rows.withColumn("_value", value)
+    lasts = valued.groupBy(*keys, "block").agg(F.max_by("_value", "place").alias("_last"))
+    handed_over = F.lag("_last").over(Window.partitionBy(*keys).orderBy("block"))
+    openings = lasts.select(*keys, "block", handed_over.alias("_value"))
+    in_block = Window.partitionBy(*keys, "block").orderBy(F.asc_nulls_first("place"))
+    return (
+        valued.unionByName(openings.where(F.col("_value").isNotNull()), allowMissingColumns=True)
+        .withColumn("previous", F.lag("_value").over(in_block))
+        .where(F.col("place").isNotNull())
+        .drop("_value")
+    )
+
+
 def number_rows(rows: DataFrame, *order: str) -> DataFrame:
     """Put a ``rank`` from 1 in front of every row, and sort by it."""
     counted = with_running(in_blocks(rows, *order), [], ["place"], F.lit(1))

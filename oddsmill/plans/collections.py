@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators.cleaning import clean_documents
 from oddsmill.operators.identity import CURRENT_DOCS, latest_versions
+from oddsmill.operators.versions import EVENT_VERSIONS, event_versions
+from oddsmill.sources.scratch import scratch_scope
 from oddsmill.sources.table import Part, Table, write_split
 from oddsmill.sources.warehouse import Warehouse
 
@@ -68,6 +70,27 @@ def clean_collection(warehouse: Warehouse, strict: bool, replace: bool = True) -
     return counts
 
 
+def clean_delivery(docs: DataFrame, warehouse: Warehouse, key: str) -> Part:
+    """Add the cleaned form of some documents to ``cleaned_docs``, at most once per ``key``."""
+    cleaned, unreadable = warehouse.cleaned_docs, warehouse.unreadable_docs
+    with warehouse.log.run("cleaning", strict=False, replace=False) as run:
+        kept, set_aside = write_split(
+            clean_documents(docs, strict=False), F.col("reason").isNull(), cleaned, unreadable
+        )
+        unreadable.commit(set_aside, key)
+        stored = cleaned.commit(kept, key)
+        warehouse.log.batch("cleaned", stored, key)
+        run.records = stored.rows
+    return stored
+
+
+def store_change_history(warehouse: Warehouse) -> DataFrame:
+    """Replace ``event_history`` by the versions that the raw documents show, and return it."""
+    history = warehouse.table("event_history", EVENT_VERSIONS)
+    with scratch_scope(warehouse.spark):
+        return history.replace(event_versions(warehouse.raw_docs.read())).read()
+
+
 def store_current_documents(warehouse: Warehouse) -> DataFrame:
     """Replace ``current_docs`` by the newest raw document of every event, and return it."""
     current = warehouse.table("current_docs", CURRENT_DOCS)

@@ -11,12 +11,30 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-
-from oddsmill.operators.loading import enforce_constraints, stamp_rows, upsert
-from oddsmill.sources.scratch import scratch_scope
+from pyspark.sql import functions as F
+
+from oddsmill import schemas
+from oddsmill.operators.identity import with_event_id
+from oddsmill.operators.loading import (
+    apply_updates,
+    enforce_constraints,
+    plan_merge,
+    reject_repeats,
+    split_verdicts,
+    stage_checked,
+    stamp_rows,
+)
+from oddsmill.operators.skew import Lookup
+from oddsmill.sources.scratch import scratch_scope, stage
 from oddsmill.sources.table import Part
 from oddsmill.sources.warehouse import Warehouse
 
+REPEATS = ("repeated_doc_id", "repeated_condition_id")
+
+LOAD_OUTCOMES = schemas.schema(
+    source_id=schemas.TEXT, event_id=schemas.TEXT, outcome=schemas.TEXT, beaten_by=schemas.TEXT
+)
+
 
 class UnbalancedLoad(RuntimeError):
     """The rows written do not add up to the documents read."""
@@ -70,7 +88,7 @@ def full_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> LoadCou
         events.commit(loaded)
         warehouse.log.batch("market_events", loaded)
         run.records = loaded.rows
-        unreadable, repeated = reasons["not_an_object"], reasons["repeated_condition_id"]
+        unreadable, repeated = reasons["not_an_object"], sum(reasons[name] for name in REPEATS)
         counts = LoadCounts(
             source_docs=source_docs,
             unreadable=unreadable,
@@ -84,27 +102,82 @@ def full_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> LoadCou
     return counts
 
 
-def merge_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> MergeResult:
-    """Insert new documents into ``market_events`` and refresh known ones; see ``upsert``."""
-    events = warehouse.market_events
+def merge_load(
+    docs: DataFrame, warehouse: Warehouse, as_of: datetime, key: str = ""
+) -> MergeResult:
+    """Insert new documents into ``market_events`` and refresh known ones.
+
+    Only the days that hold an updated row are written again. The rejects replace
+    ``rejected_docs``, unless a ``key`` names this delivery: then they are added to it, and a
+    second merge under that key changes nothing.
+    """
+    events, quarantine = warehouse.market_events, warehouse.rejected_docs
     with warehouse.log.run("postgres_load", mode="merge") as run, scratch_scope(warehouse.spark):
-        merged, rejected = upsert(events.read(), docs, as_of)
+        state = events.snapshot()
+        merge = plan_merge(state.read(), docs, as_of)
+        touched, untouched = state.split(events.sections_of(merge.updates))
+        known = events.clustered(apply_updates(touched.read(), merge.updates, as_of))
+        merged = merge.inserted.withColumn("action", F.lit("inserted")).unionByName(known)
         written = events.write(merged, replace=True, folders_by=["action"])
-        refused = warehouse.rejected_docs.write(rejected, replace=True)
+        refused = quarantine.write(merge.rejected, replace=not key)
         actions = _count_by(written, "action")
         changed = actions["inserted"] + actions["updated"]
         _require_balance(docs.count(), changed, refused.rows)
-        warehouse.rejected_docs.commit(refused)
-        events.commit(written)
+        quarantine.commit(refused, key)
+        events.commit(written, key, keeping=untouched)
         run.records = changed
+        kept = untouched.read().withColumn("action", F.lit("kept"))
         counts = {
             "inserted": actions["inserted"],
             "updated": actions["updated"],
             "rejected": refused.rows,
-            "stored": actions.total(),
+            "stored": actions.total() + kept.count(),
         }
         warehouse.log.counts(run, **counts)
-    return MergeResult(**counts, rows=written.read())
+    return MergeResult(**counts, rows=written.read().unionByName(kept))
+
+
+def load_current(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Replace ``current_events`` by one typed row per event, with the feed's id as its ``doc_id``.
+
+    An event's latest valid document is loaded, and all others go to ``superseded_docs``. The
+    result, stored as ``load_outcomes``, tells for each document what became of it and, for a
+    repeat, which document it lost to.
+    """
+    events = warehouse.table("current_events", schemas.MARKET_EVENTS)
+    quarantine = warehouse.table("superseded_docs", schemas.QUARANTINE)
+    with warehouse.log.run("postgres_load", mode="current") as run, scratch_scope(warehouse.spark):
+        named = with_event_id(docs, F.col("doc")).select(
+            F.nullif("event_id", F.lit("")).alias("doc_id"),
+            F.col("doc_id").alias("source_id"),
+            *("event_id", "landed_at", "doc"),
+        )
+        judged = reject_repeats(stage_checked(stage(named)))
+        valid, rejected = split_verdicts(judged)
+        loaded = events.write(stamp_rows(valid, as_of), replace=True)
+        refused = quarantine.write(rejected.withColumn("doc_id", F.col("source_id")), replace=True)
+        _require_balance(docs.count(), loaded.rows, refused.rows)
+        ledger = warehouse.table("load_outcomes", LOAD_OUTCOMES)
+        outcomes = ledger.write(_outcomes(judged), replace=True)
+        quarantine.commit(refused)
+        events.commit(loaded)
+        _require_balance(_count_by(outcomes, "outcome")["loaded"], events.read().count(), 0)
+        run.records = loaded.rows
+        return ledger.commit(outcomes).read()
+
+
+def _outcomes(judged: DataFrame) -> DataFrame:
+    reason = F.col("reason")
+    latest = judged.where(reason.isNull() | (reason == "repeated_condition_id")).select(
+        F.col("doc_id").alias("kept_doc_id"), F.col("source_id").alias("beaten_by")
+    )
+    outcome = (
+        F.when(reason.isNull(), "loaded")
+        .when(reason.isin("not_an_object", *REPEATS), reason)
+        .otherwise("invalid")
+    )
+    verdicts = judged.select("source_id", "event_id", outcome.alias("outcome"), "kept_doc_id")
+    return Lookup(latest, "kept_doc_id").attach(verdicts, spread_by="source_id")
 
 
 def check_load(docs: DataFrame, warehouse: Warehouse) -> DataFrame:

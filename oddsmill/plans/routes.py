@@ -6,18 +6,24 @@ a failure, call the same function again.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.plans.collections import clean_collection
-from oddsmill.plans.loader import LoadCounts, full_load
+from oddsmill import schemas
+from oddsmill.functions.times import as_utc, moment
+from oddsmill.plans.collections import clean_collection, clean_delivery
+from oddsmill.plans.loader import LoadCounts, MergeResult, full_load, merge_load
 from oddsmill.plans.producer import publish_pages
 from oddsmill.sources.topic import Topic
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming.consumer import land_topic
 
+# An incremental refresh takes the documents that landed from its start up to, not at, its end.
+_REFRESH_WINDOW = schemas.schema(number=schemas.LONG, start=schemas.TIME, end=schemas.TIME)
+_LONG_AGO = datetime(1900, 1, 2)
+
 
 def ingest_cycle(pages: DataFrame, topic: Topic, warehouse: Warehouse) -> int:
     """The five-minute job: publish the new pages, land the new messages; count those landed."""
@@ -34,6 +40,37 @@ def refresh_from_feed(
     return full_load(warehouse.cleaned_docs.read(), warehouse, as_of)
 
 
+def refresh_incrementally(
+    warehouse: Warehouse, as_of: datetime, landed_before: datetime | None = None
+) -> MergeResult:
+    """Clean and merge only the raw documents that landed since the last call.
+
+    Without ``landed_before`` it takes all of them. While a consumer is running, pass a time that
+    its batch under way cannot lie before. After a failure, the next call repeats the same window.
+    """
+    number, start, end = _next_window(warehouse, landed_before)
+    key = f"refresh-{number}"
+    landed = F.col("landed_at")
+    window = (landed >= moment(start)) & (landed < moment(end))
+    cleaned = clean_delivery(warehouse.raw_docs.read().where(window), warehouse, key)
+    return merge_load(cleaned.read(), warehouse, as_of, key)
+
+
+def _next_window(warehouse: Warehouse, end: datetime | None) -> tuple[int, datetime, datetime]:
+    """The window is saved before its work starts, and is done once the merge has its key."""
+    progress = warehouse.table("refresh_progress", _REFRESH_WINDOW)
+    number, start, reached = progress.read().first() or (0, _LONG_AGO, _LONG_AGO)
+    if number and not warehouse.market_events.find(f"refresh-{number}"):
+        return number, start, reached
+    if end is None:
+        unread = warehouse.raw_docs.read().where(F.col("landed_at") >= moment(reached))
+        latest = unread.agg(F.max("landed_at")).first()[0]
+        end = latest + timedelta(microseconds=1) if latest else reached
+    window = number + 1, reached, max(reached, as_utc(end))
+    progress.append_records([dict(zip(_REFRESH_WINDOW.names, window))], replace=True)
+    return window
+
+
 def rebuild_from_topic(topic: Topic, warehouse: Warehouse, as_of: datetime) -> LoadCounts:
     """The manual route: land the topic, clean strictly, and reload the typed table."""
     land_topic(topic, warehouse)

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators import cleaning, identity, loading
 from oddsmill.operators.parsing import field
-from oddsmill.plans.collections import clean_collection, store_current_documents
+from oddsmill.plans.collections import (
+    clean_collection,
+    store_change_history,
+    store_current_documents,
+)
 from oddsmill.queries import common as sql
 from oddsmill.reports import quality
 from oddsmill.sources.dataset import open_dataset
@@ -46,6 +50,37 @@ def clean_documents_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_DOCUMENTS_STRICT_SQL = f"{CLEAN_DOCUMENTS_ALL_SQL} AND {sql.PASSES_STRICT_CLEANING}"
 
 
+def event_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each event was renamed, moved to another category or closed, as dated versions."""
+    return store_change_history(open_dataset(spark, data_dir).working_copy("raw_docs"))
+
+
+EVENT_CHANGE_HISTORY_SQL = f"""
+WITH sightings AS (
+    SELECT {sql.text("id")} AS event_id, landed_at, doc_id,
+           [{sql.text("category")}, {sql.text("closed")}, {sql.text("slug")}, {sql.text("title")}]
+               AS now
+    FROM {sql.DOCUMENTS} WHERE event_id <> ''
+), compared AS (
+    SELECT *, lag(now) OVER (PARTITION BY event_id ORDER BY landed_at, doc_id) AS previous
+    FROM sightings
+), numbered AS (
+    SELECT *, count(*) FILTER (now IS DISTINCT FROM previous)
+        OVER (PARTITION BY event_id ORDER BY landed_at, doc_id) AS version
+    FROM compared
+), versions AS (
+    SELECT *, count(*) OVER (PARTITION BY event_id, version) AS documents
+    FROM numbered QUALIFY now IS DISTINCT FROM previous
+)
+SELECT event_id, version, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY event_id ORDER BY version) AS valid_to,
+       now[3] AS slug, now[4] AS title, now[1] AS category, now[2] AS closed, documents,
+       [['category', 'closed', 'slug', 'title'][i] FOR i IN [1, 2, 3, 4]
+        IF version > 1 AND now[i] IS DISTINCT FROM previous[i]] AS changed_fields
+FROM versions
+"""
+
+
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What strict cleaning keeps and excludes, and which required keys cause the losses."""
     return cleaning.cleaning_summary(_raw_docs(spark, data_dir))

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.operators.loading import SOURCE_KEYS
 from oddsmill.operators.sync import sync_plan
-from oddsmill.plans.loader import check_load, full_load, merge_load
+from oddsmill.plans.loader import check_load, full_load, load_current, merge_load
+from oddsmill.plans.routes import refresh_incrementally
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
 from oddsmill.sources.dataset import open_dataset
 
+# How long before "now" each of three incremental refreshes runs.
+REFRESH_AGES = (timedelta(days=1), timedelta(hours=1), timedelta(0))
+
 
 def load_events_full(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
@@ -61,6 +66,93 @@ QUALIFY condition_id IS NULL OR doc_id = min(doc_id) OVER (PARTITION BY conditio
 """
 
 
+def load_current_events(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Load one typed row per event, and tell for every document what became of it."""
+    warehouse = open_dataset(spark, data_dir).working_copy("raw_docs")
+    return load_current(warehouse.raw_docs.read(), warehouse, as_of)
+
+
+_BY_EVENT = f"""(
+    SELECT doc_id AS source_id, {sql.text("id")} AS event_id, {sql.text("id")} AS doc_id,
+           landed_at, j
+    FROM {sql.DOCUMENTS}
+)"""
+
+LOAD_CURRENT_EVENTS_SQL = f"""
+WITH checked AS (
+    SELECT *, fault IS NULL AND {sql.present("event_id")} AS is_valid FROM {sql.checked(_BY_EVENT)}
+), latest AS (
+    SELECT *, first_value(source_id) OVER (
+        PARTITION BY event_id, is_valid ORDER BY landed_at DESC, source_id DESC
+    ) AS latest_id
+    FROM checked
+), claims AS (
+    SELECT *, if(condition_id IS NULL, source_id, first_value(source_id) OVER (
+        PARTITION BY condition_id, is_valid AND source_id = latest_id ORDER BY event_id
+    )) AS holder_id
+    FROM latest
+)
+SELECT source_id, event_id,
+       CASE WHEN j IS NULL THEN 'not_an_object' WHEN NOT is_valid THEN 'invalid'
+            WHEN source_id <> latest_id THEN 'repeated_doc_id'
+            WHEN source_id <> holder_id THEN 'repeated_condition_id' ELSE 'loaded' END AS outcome,
+       CASE outcome WHEN 'repeated_doc_id' THEN latest_id
+                    WHEN 'repeated_condition_id' THEN holder_id END AS beaten_by
+FROM claims
+"""
+
+
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Merge newly landed documents in three runs; sum up every stored day after each of them."""
+    warehouse = open_dataset(spark, data_dir).working_copy("raw_docs", "market_events")
+    warehouse.market_events.compact()
+    summaries = []
+    for number, age in enumerate(REFRESH_AGES, 1):
+        merged = refresh_incrementally(warehouse, as_of - age, as_of - age if age else None).rows
+        days = merged.groupBy(F.to_date("inserted_at").alias("insert_date")).agg(
+            F.count_if(F.col("action") == "inserted").alias("inserted"),
+            F.count_if(F.col("action") == "updated").alias("updated"),
+            F.count("*").alias("stored_rows"),
+            F.sum("volume_num").alias("total_volume"),
+        )
+        summaries.append(days.select(F.lit(number).alias("run_number"), "*"))
+    return reduce(DataFrame.unionByName, summaries)
+
+
+INCREMENTAL_REFRESH_SQL = f"""
+WITH runs(run_number, run_at) AS (
+    VALUES (1, {sql.NOW} - INTERVAL 1 DAY), (2, {sql.NOW} - INTERVAL 1 HOUR), (3, {sql.NOW})
+), valid AS (
+    SELECT doc_id, condition_id, volume_num,
+           coalesce((SELECT min(run_number) FROM runs WHERE landed_at < run_at), 3) AS taken_in
+    FROM {sql.checked(sql.DOCUMENTS)} WHERE fault IS NULL
+), admitted AS (
+    SELECT * FROM valid
+    ANTI JOIN market_events known USING (doc_id)
+    ANTI JOIN market_events taken USING (condition_id)
+    QUALIFY condition_id IS NULL
+        OR row_number() OVER (PARTITION BY condition_id ORDER BY taken_in, doc_id) = 1
+), stored AS (
+    SELECT run_number, inserted_at, false AS is_new, taken_in,
+           if(taken_in <= run_number, new.volume_num, old.volume_num) AS volume_num
+    FROM market_events old LEFT JOIN valid new USING (doc_id), runs
+    UNION ALL
+    SELECT runs.run_number, own.run_at, true, taken_in, volume_num
+    FROM admitted JOIN runs own ON own.run_number = taken_in
+    JOIN runs ON runs.run_number >= taken_in
+)
+SELECT run_number, inserted_at::DATE AS insert_date,
+       {sql.count_where("is_new AND taken_in = run_number")} AS inserted,
+       {sql.count_where("NOT is_new AND taken_in = run_number")} AS updated,
+       count(*) AS stored_rows, sum(volume_num)::DECIMAL(30, 4) AS total_volume
+FROM stored GROUP BY ALL
+"""
+
+
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the documents that a full load refuses, and list each with its reason."""
     warehouse = open_dataset(spark, data_dir).working_copy("raw_docs")
