@@ -51,7 +51,8 @@ OPTIONS: dict[str, dict] = {
     "--kafka": {"metavar": "SERVERS", "help": "use a broker instead of the warehouse's topic"},
     "--topic": {"default": DEFAULT_TOPIC, "help": "name of the topic on the broker"},
     "--topic-folder": {"help": "use this folder of messages instead of the warehouse's topic"},
-    "--batch-size": {"type": int, "help": "messages per batch, or files for a folder"},
+    "--batch-size": {"type": int, "help": "messages per batch"},
+    "--batch-files": {"type": int, "help": "files that a stream takes from a folder at a time"},
     "--every": {"type": float, "metavar": "SECONDS", "help": "keep running at this interval"},
     "--group": {"default": consumer.DEFAULT_GROUP, "help": "name of the consumer group"},
     "--start": {"default": "earliest", "help": "earliest, latest, logged, or a UTC time"},
@@ -64,7 +65,7 @@ OPTIONS: dict[str, dict] = {
     "--console": {"action": "store_true", "help": "print the rows instead of storing them"},
     "--jdbc-url": {"help": "append to the table category_totals of this database instead"},
 }
-TOPIC = ("--kafka", "--topic", "--topic-folder", "--batch-size")
+TOPIC = ("--kafka", "--topic", "--topic-folder", "--batch-size", "--batch-files")
 FEED = ("--pages", "--limit")
 RESULT = ("--as-of", "--output", "--rows")
 
@@ -93,9 +94,10 @@ class Call:
         args = self.args
         if args.kafka:
             return KafkaTopic(self.spark, args.kafka, args.topic, args.batch_size)
+        bounds = args.batch_files, args.batch_size
         if args.topic_folder:
-            return FolderTopic(self.spark, args.topic_folder, args.topic, args.batch_size)
-        return self.warehouse.topic(args.batch_size)
+            return FolderTopic(self.spark, args.topic_folder, args.topic, *bounds)
+        return self.warehouse.topic(*bounds)
 
     @property
     def pace(self) -> Pace:
@@ -210,6 +212,12 @@ def load(call: Call) -> object:
     return job(call.warehouse.cleaned_docs.read(), call.warehouse, call.now)
 
 
+@command("load-new", "warehouse", "--as-of")
+def load_new(call: Call) -> object:
+    """Clean and merge only the documents that landed since the last time."""
+    return routes.refresh_incrementally(call.warehouse, call.now)
+
+
 @command("ingest", "warehouse", *TOPIC)
 def ingest(call: Call) -> int:
     """Publish and land: the job for every five minutes, after fetch."""
@@ -306,7 +314,7 @@ def expire(call: Call) -> None:
 
 @command("tidy", "warehouse")
 def tidy(call: Call) -> str:
-    """Compact the logs, and list the folders that no table uses. Run it while no job runs."""
+    """Compact the logs, and list the folders that no table uses."""
     return "\n".join(maintenance.tidy(call.warehouse))
 
 

@@ -16,7 +16,7 @@ from oddsmill.schemas import POSITION
 from oddsmill.sources.dataset import open_dataset
 from oddsmill.sources.topic import PARTITION
 from oddsmill.sources.warehouse import Warehouse
-from oddsmill.streaming import consumer
+from oddsmill.streaming import batching, consumer
 
 TAIL_FROM = datetime(2026, 3, 14)
 
@@ -27,14 +27,14 @@ def _consumed(warehouse: Warehouse) -> DataFrame:
     return landed.unionByName(set_aside, allowMissingColumns=True)
 
 
-def topic_land_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 0) -> DataFrame:
+def topic_land_stream(spark: SparkSession, data_dir: str, batch_size: int = 100_000) -> DataFrame:
     """Land the topic in an empty raw collection, and list the documents as stored.
 
-    With ``files_per_batch`` at 0, one batch takes the whole backlog.
+    Each partition is written in batches of ``batch_size`` messages.
     """
     data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
-    consumer.land_topic(data.topic(files_per_batch), warehouse)
+    consumer.land_topic(data.topic(batch_size), warehouse)
     key_count = F.array_size(F.array_distinct(F.json_object_keys("doc"))).alias("key_count")
     landed = with_event_id(warehouse.raw_docs.read(), F.col("doc"))
     return landed.select(*POSITION, "doc_id", "sent_at", "doc", "event_id", key_count)
@@ -47,6 +47,28 @@ FROM {sql.MESSAGES} WHERE j IS NOT NULL
 """
 
 
+def topic_backlog_catch_up(spark: SparkSession, data_dir: str, batch_size: int = 100) -> DataFrame:
+    """Land the backlog in batches of a set size; list each with what was still waiting after it."""
+    data = open_dataset(spark, data_dir)
+    warehouse = data.working_copy()
+    consumer.land_topic(data.topic(batch_size), warehouse)
+    return batching.landed_batches(warehouse).read().drop("consumer_group")
+
+
+TOPIC_BACKLOG_CATCH_UP_SQL = f"""
+SELECT topic, partition_id, (place - 1) // 100 + 1 AS batch_number,
+       min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*)::INT AS messages,
+       count(j)::INT AS landed, (count(*) - count(j))::INT AS quarantined,
+       min(total - place) AS remaining
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) AS place,
+           count(*) OVER (PARTITION BY topic, partition_id) AS total
+    FROM {sql.MESSAGES}
+)
+GROUP BY topic, partition_id, batch_number
+"""
+
+
 def topic_drain_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the whole topic to the existing raw collection; count each event's documents."""
     data = open_dataset(spark, data_dir)

@@ -123,7 +123,7 @@ def stream_run_tracking(
     data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     runs, reports = data.stream("stage_runs"), data.stream("run_ends")
-    incidents.track_runs(runs, reports, warehouse, clock=lambda: as_of)
+    incidents.track_runs(runs, reports, warehouse)
     states = incidents.run_states(warehouse, clock=lambda: as_of).read()
     return states.select(
         "run_id", "run_type", "start_time", "outcome", "end_time", "records_processed"

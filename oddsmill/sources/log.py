@@ -84,6 +84,21 @@ class PipelineLog:
             }
             self.batch_log.append_records([record], key and f"{key}-{collection}")
 
+    def batches(self, batches: DataFrame, duration_ms: int, key: str) -> None:
+        """Log the writes and positions of a consumer's batches, which were written side by side."""
+        # Rises with the batch number, which orders the notes of one partition and one time.
+        lane = F.shiftleft(F.shiftright(F.xxhash64(F.lit(key), "topic", "partition_id"), 34), 32)
+        stamped = batches.withColumns(
+            {"metric_id": lane + F.col("batch_number"), "logged_at": moment(utc_now())}
+        )
+        targets = F.create_map(F.lit("raw"), "landed", F.lit("quarantine"), "quarantined")
+        writes = stamped.select("*", F.explode(targets).alias("collection_name", "row_count"))
+        batch_id = F.xxhash64("metric_id", "collection_name")
+        timed = writes.withColumns({"batch_id": batch_id, "duration_ms": F.lit(duration_ms)})
+        self.batch_log.append(timed.where("row_count > 0"), key)
+        position = {"last_offset": "msg_offset", "messages": "messages_count"}
+        self.offset_log.append(stamped.withColumnsRenamed(position), key)
+
     def sent(self, topic: str, messages: int) -> None:
         """Log how many messages a producer sent."""
         record = {

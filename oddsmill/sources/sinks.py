@@ -17,13 +17,22 @@ class Sink(Protocol):
         """Take the batch ``key``, which comes again if the stream crashes while sending it."""
 
 
+@dataclass(frozen=True)
 class ConsoleSink:
-    """Prints every row whole, as a line of JSON. For watching a stream by eye."""
+    """Prints the first ``most_rows`` of each batch whole, as lines of JSON, and counts the rest.
+
+    For watching a stream by eye. Only the printed rows leave the executors.
+    """
+
+    most_rows: int = 50
 
     def append(self, rows: DataFrame, key: str) -> None:
         line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        for (text,) in rows.select(line).toLocalIterator():
+        shown = rows.select(line).head(self.most_rows)
+        for (text,) in shown:
             print(text, flush=True)
+        if len(shown) == self.most_rows and (others := rows.count() - len(shown)):
+            print(f"... and {others} more", flush=True)
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,11 @@ from oddsmill.functions.times import utc_now
 from oddsmill.operators.messages import decode_documents
 from oddsmill.reports.offsets import saved_positions
 from oddsmill.schemas import POSITION
-from oddsmill.sources.table import Table, write_split
+from oddsmill.sources.spread import spread_for_parsing
+from oddsmill.sources.table import Part, Table, write_split
 from oddsmill.sources.topic import PARTITION, START_POSITIONS, Topic, skip_through
 from oddsmill.sources.warehouse import Warehouse
+from oddsmill.streaming.batching import BATCH, cut_into_batches, log_batches
 from oddsmill.streaming.runner import Batch, Pace, run_batches
 from oddsmill.streaming.state import SeenMessages
 
@@ -24,7 +26,7 @@ def land_topic(
     topic: Topic, warehouse: Warehouse, group: str = DEFAULT_GROUP, pace: Pace | None = None
 ) -> int:
     """Land the topic from its earliest message, or from where ``group`` stopped last time."""
-    return land_stream(topic.stream(), warehouse, group, pace)
+    return land_stream(topic.stream(), warehouse, group, pace, topic.messages_per_batch)
 
 
 def land_tail(
@@ -35,15 +37,16 @@ def land_tail(
     pace: Pace | None = None,
 ) -> int:
     """Skip the backlog: land from the first message sent at ``start``, or only future ones."""
-    return land_stream(topic.tail(start, warehouse.progress(group)), warehouse, group, pace)
+    messages = topic.tail(start, warehouse.progress(group))
+    return land_stream(messages, warehouse, group, pace, topic.messages_per_batch)
 
 
 def land_after_logged_offsets(
     topic: Topic, warehouse: Warehouse, group: str = DEFAULT_GROUP, pace: Pace | None = None
 ) -> int:
     """Take over from a consumer that left no checkpoint, at the positions it logged last."""
-    unread = skip_through(topic.stream(), takeover_positions(warehouse, group))
-    return land_stream(unread.drop("resumed_after"), warehouse, group, pace)
+    unread = skip_through(topic.stream(), takeover_positions(warehouse, group)).drop("resumed_after")
+    return land_stream(unread, warehouse, group, pace, topic.messages_per_batch)
 
 
 def takeover_positions(warehouse: Warehouse, group: str) -> DataFrame:
@@ -56,32 +59,48 @@ def takeover_positions(warehouse: Warehouse, group: str) -> DataFrame:
     return saved.read()
 
 
-def land_stream(messages: DataFrame, warehouse: Warehouse, group: str, pace: Pace | None) -> int:
+def land_stream(
+    messages: DataFrame,
+    warehouse: Warehouse,
+    group: str,
+    pace: Pace | None,
+    batch_size: int | None = None,
+) -> int:
     """Append JSON objects to ``raw_docs`` and the rest to ``bad_messages``; count the former.
 
-    Every batch logs its two writes and the positions that it reached.
+    Every batch logs its two writes and the positions that it reached. With ``batch_size``, each
+    partition is cut into batches of that many messages; without, a micro-batch is one batch.
     """
     seen = SeenMessages(warehouse, "raw_docs")
-    targets = {"raw": warehouse.raw_docs, "quarantine": warehouse.bad_messages}
+    targets = warehouse.raw_docs, warehouse.bad_messages
+    log = log_batches if batch_size else _log_micro_batch
 
     with warehouse.log.run("consumer", consumer_group=group) as run:
 
         def land(batch: Batch) -> None:
             with seen.first_deliveries(batch.rows, batch.key) as new:
-                decoded = decode_documents(new, utc_now())
-                written = write_split(decoded, F.col("reason").isNull(), *targets.values())
-                stored = {}
-                for (name, table), part in zip(targets.items(), written):
-                    stored[name] = table.commit(part, key=batch.key)
-                    warehouse.log.batch(name, stored[name], batch.key)
-                landed, set_aside = (part.read().select(*POSITION) for part in stored.values())
-                warehouse.log.offsets(landed.union(set_aside), group, batch.key)
-                run.records += stored["raw"].rows
+                ready = cut_into_batches(new, batch_size) if batch_size else spread_for_parsing(new)
+                written = write_split(
+                    decode_documents(ready, utc_now()),
+                    F.col("reason").isNull(),
+                    *targets,
+                    folders_by=[BATCH] if batch_size else [],
+                )
+                raw, bad = (table.commit(part, batch.key) for table, part in zip(targets, written))
+                log(raw, bad, warehouse, group, batch.key)
+                run.records += raw.rows
 
         run_batches(messages, land, warehouse.progress(group), pace)
     return run.records
 
 
+def _log_micro_batch(raw: Part, bad: Part, warehouse: Warehouse, group: str, key: str) -> None:
+    warehouse.log.batch("raw", raw, key)
+    warehouse.log.batch("quarantine", bad, key)
+    landed, set_aside = (part.read().select(*POSITION) for part in (raw, bad))
+    warehouse.log.offsets(landed.union(set_aside), group, key)
+
+
 def log_offsets(
     topic: Topic, warehouse: Warehouse, group: str = DEFAULT_GROUP, pace: Pace | None = None
 ) -> None:

@@ -26,7 +26,6 @@ RUN_SIGNALS = schemas.schema(
     *(schemas.STAGE_RUNS[name] for name in ("run_id", *START_COLUMNS)),
     *(schemas.RUN_ENDS[name] for name in REPORT_COLUMNS),
 )
-RUN_STATES = schemas.schema(*RUN_SIGNALS, outcome=schemas.TEXT)
 
 # Errors of one kind belong to the same burst unless more than this lies between them.
 BURST_GAP = timedelta(seconds=300)
@@ -52,25 +51,23 @@ def with_outcome(states: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def run_states(warehouse: Warehouse, clock: Callable[[], datetime] = utc_now) -> FoldedTable:
-    """Per started run, its latest timely report, and its outcome when the row was written.
+    """Per started run, its latest timely report, and its outcome at the time of reading.
 
-    While the tracker is running, pass the rows through ``with_outcome`` for the present state.
+    A run times out without any signal, so no batch could be relied on to store that outcome.
     """
 
     def fold(states: DataFrame) -> DataFrame:
         columns = (*START_COLUMNS, *REPORT_COLUMNS)
-        latest = latest_per_key(states, ["run_id"], ["end_time", "end_id"], columns)
-        return with_outcome(latest, clock())
+        return latest_per_key(states, ["run_id"], ["end_time", "end_id"], columns)
 
-    return FoldedTable(warehouse.table("run_states", RUN_STATES), fold)
+    def finish(states: DataFrame) -> DataFrame:
+        return with_outcome(states, clock())
+
+    return FoldedTable(warehouse, "run_states", RUN_SIGNALS, fold, finish)
 
 
 def track_runs(
-    runs: DataFrame,
-    reports: DataFrame,
-    warehouse: Warehouse,
-    pace: Pace | None = None,
-    clock: Callable[[], datetime] = utc_now,
+    runs: DataFrame, reports: DataFrame, warehouse: Warehouse, pace: Pace | None = None
 ) -> None:
     """Keep ``run_states`` current from a stream of run records and one of end reports.
 
@@ -79,7 +76,7 @@ def track_runs(
     around its own times, and the scan skips the rest.
     """
     journal = warehouse.table("run_signals", RUN_SIGNALS)
-    states = run_states(warehouse, clock)
+    states = run_states(warehouse)
     starts = runs.where(F.col("status") == "running").select("run_id", *START_COLUMNS)
     signals = conform(starts, RUN_SIGNALS).unionByName(conform(reports, RUN_SIGNALS))
 
@@ -91,12 +88,7 @@ def track_runs(
             states.add(_started_between(journal.read(), first, last), batch.key)
 
     run_batches(signals, match, warehouse.progress("run_states"), pace)
-    # A run times out without any signal, so the stored outcome can be behind the clock.
-    is_stale = (F.col("outcome") == "running") & _is_overdue(clock()) & F.col("status").isNull()
-    if states.table.read().where(is_stale).isEmpty():
-        states.compact()
-    else:
-        states.refold()
+    states.compact()
 
 
 def _started_between(journal: DataFrame, first: datetime, last: datetime) -> DataFrame:
@@ -136,7 +128,7 @@ def merge_bursts(bursts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
 
 def error_bursts(warehouse: Warehouse) -> FoldedTable:
     """Every burst so far, short and still open ones included."""
-    return FoldedTable(warehouse.table("error_bursts", ERROR_BURSTS), merge_bursts)
+    return FoldedTable(warehouse, "error_bursts", ERROR_BURSTS, merge_bursts)
 
 
 def track_errors(errors: DataFrame, warehouse: Warehouse, pace: Pace | None = None) -> None:

@@ -8,32 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import moment, utc_now
-from oddsmill.operators.loading import enforce_constraints, highest_id, stamp_rows
+from oddsmill.operators.loading import reject_repeats, split_verdicts, stage_checked, stamp_rows
 from oddsmill.operators.messages import payload_text
+from oddsmill.sources.spread import spread_for_parsing
 from oddsmill.sources.topic import Topic
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming.runner import Batch, Pace, run_batches
-from oddsmill.streaming.state import SeenMessages
+from oddsmill.streaming.state import LoadedKeys, SeenMessages
 
 
 def load_topic(topic: Topic, warehouse: Warehouse, pace: Pace | None = None) -> int:
     """Append each new, valid message to ``market_events``, and the rest to ``rejected_docs``.
 
     A condition id stays with the message that was loaded first. Flattening reads none of the
-    keys that cleaning strips, so it cleans and loads in one parse. Returns the rows added.
+    keys that cleaning strips, so it cleans and loads in one parse. A batch does not read the
+    table. Returns the rows added.
     """
-    seen = SeenMessages(warehouse, "market_events")
+    seen, keys = SeenMessages(warehouse, "market_events"), LoadedKeys(warehouse)
 
     with warehouse.log.run("postgres_load", mode="stream") as run:
 
         def load(batch: Batch) -> None:
             now = utc_now()
-            stored = warehouse.market_events.read() if warehouse.market_events.exists() else None
             with seen.first_deliveries(batch.rows, batch.key) as messages:
-                valid, rejected = enforce_constraints(_as_documents(messages, now), stored)
-                after = highest_id(stored, "row_id") if stored else 0
+                checked = stage_checked(_as_documents(spread_for_parsing(messages), now))
+                judged = reject_repeats(checked, keys.holders_near(checked))
+                valid, rejected = split_verdicts(judged)
                 warehouse.rejected_docs.append(rejected, batch.key)
-                added = warehouse.market_events.append(stamp_rows(valid, now, after), batch.key)
+                rows = stamp_rows(valid, now, keys.highest_row_id)
+                added = warehouse.market_events.append(rows, batch.key)
+                keys.add(added)
                 warehouse.log.batch("market_events", added, batch.key)
                 run.records += added.rows
 

@@ -4,105 +4,155 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oddsmill import schemas
 from oddsmill.functions.ids import message_id
-from oddsmill.sources.table import Table
+from oddsmill.operators.loading import highest_id
+from oddsmill.operators.skew import Lookup
+from oddsmill.sources.table import Part, Table
 from oddsmill.sources.warehouse import Warehouse
 
-# A folded table is rewritten once this many batches have been appended to it.
+# A table of state is compacted once this many batches have been appended to it.
 COMPACT_AFTER = 32
 
-_SEEN_IDS = schemas.schema(doc_id=schemas.TEXT, lane=schemas.TEXT, serial=schemas.LONG)
-_SEEN_SPANS = schemas.schema(
-    batch_key=schemas.TEXT, lane=schemas.TEXT, lowest=schemas.LONG, highest=schemas.LONG
-)
+# Seen ids are stored in stretches of 2**16 offsets or pages, and condition ids in hash buckets.
+STRETCH_BITS = 16
+CONDITION_BUCKETS = 64
+
+_SEEN_IDS = schemas.schema(doc_id=schemas.TEXT, serial=schemas.LONG, batch_key=schemas.TEXT)
+_HOLDERS = schemas.schema(condition_id=schemas.TEXT, doc_id=schemas.TEXT)
+_MARK = schemas.schema(version=schemas.LONG, highest_row_id=schemas.LONG)
 
 
-@dataclass(frozen=True)
 class FoldedTable:
-    """A table of aggregates that every batch adds to, at the cost of that batch alone.
+    """A table with one row per key, that every batch adds to at the cost of that batch alone.
 
     ``fold`` reduces rows to one per key, and must give the same result whether it sees them at
-    once or folds its own earlier output. Batches are appended folded, readers fold what has
-    piled up, and now and then the whole is stored folded again.
+    once or folds its own earlier output. Batches are appended folded to a private journal, and
+    ``read`` folds what has piled up, so readers see one row per key at every moment. ``finish``
+    then adds the columns that hold only for a key's whole history, or only at this time.
     """
 
-    table: Table
-    fold: Callable[[DataFrame], DataFrame]
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        fold: Callable[[DataFrame], DataFrame],
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._journal = warehouse.table(f"{name}_journal", schema)
+        self._fold, self._finish = fold, finish
 
     def add(self, rows: DataFrame, key: str) -> None:
-        self.table.append(self.fold(rows), key)
-        if len(self.table.live_commits()) > COMPACT_AFTER:
+        self._journal.append(self._fold(rows), key)
+        if _is_due(self._journal):
             self.compact()
 
     def read(self) -> DataFrame:
-        commits = self.table.live_commits()
-        rows = self.table.read_commits(commits)
-        return self.fold(rows) if len(commits) > 1 else rows
+        state = self._journal.snapshot()
+        return self._finish(self._fold(state.read()) if len(state.folders) > 1 else state.read())
 
     def compact(self) -> None:
-        """Store the table folded, unless it already is."""
-        if len(self.table.live_commits()) > 1:
-            self.refold()
-
-    def refold(self) -> None:
-        self.table.replace(self.fold(self.table.read()))
+        """Store the journal folded, unless it already is."""
+        state = self._journal.snapshot()
+        if len(state.folders) > 1:
+            self._journal.replace(self._fold(state.read()), state.emptied())
 
 
 class SeenMessages:
     """The ids of all messages that were handled for one ``target``, however long ago.
 
-    Ids are stored per batch, with the span of offsets that the batch covered in each partition.
-    A new batch is compared only with those whose spans overlap its own: none, while messages
-    arrive in order, so the work does not grow with the history.
+    Ids are stored by stretch of offsets. A batch is compared only with the stretches that its own
+    messages lie in, so the work does not grow with the history, however late a message comes.
     """
 
     def __init__(self, warehouse: Warehouse, target: str):
-        self._ids = warehouse.table(f"seen_ids_{target}", _SEEN_IDS)
-        spans = warehouse.table(f"seen_spans_{target}", _SEEN_SPANS)
-        self._spans = FoldedTable(spans, DataFrame.distinct)
+        layout = f"shiftright(serial, {STRETCH_BITS})"
+        self._ids = warehouse.table(f"seen_ids_{target}", _SEEN_IDS, layout)
 
     @contextmanager
     def first_deliveries(self, messages: DataFrame, key: str) -> Iterator[DataFrame]:
         """The messages of batch ``key`` that are new, once each and with their ``doc_id``.
 
-        They count as seen when the block ends without an error.
+        Repeats are found among the ids, and only their payloads are shuffled. The messages count
+        as seen when the block ends without an error.
         """
         named = messages.withColumn("doc_id", message_id())
-        arrived = self._ids.write(_with_lane(named))
-        new = named.dropDuplicates(["doc_id"])
-        if overlapping := self._overlapping_batches(arrived.read(), key):
-            earlier = self._ids.read_commits([self._ids.find(other) for other in overlapping])
-            new = new.join(earlier.select("doc_id").distinct(), "doc_id", "left_anti")
-        yield new
-        self._spans.add(_spans(self._ids.commit(arrived, key=key).read(), key), key)
-
-    def _overlapping_batches(self, ids: DataFrame, key: str) -> set[str]:
-        if not self._ids.exists():
-            return set()
-        old, new = self._spans.read().alias("old"), _spans(ids, key).alias("new")
-        overlaps = "old.lane = new.lane AND old.lowest <= new.highest AND new.lowest <= old.highest"
-        keys = old.join(new, F.expr(overlaps), "left_semi").select("batch_key").distinct()
-        return {row.batch_key for row in keys.collect()} - {key}
-
-
-def _spans(ids: DataFrame, key: str) -> DataFrame:
-    return ids.groupBy(F.lit(key).alias("batch_key"), "lane").agg(
-        F.min("serial").alias("lowest"), F.max("serial").alias("highest")
-    )
-
-
-def _with_lane(messages: DataFrame) -> DataFrame:
-    """Add the sequence that a message's id counts along: the feed's pages, or its partition."""
-    from_feed = F.col("page_id").isNotNull() & F.col("item_index").isNotNull()
-    return messages.withColumns(
-        {
-            "lane": F.when(from_feed, "feed").otherwise(F.concat_ws("/", "topic", "partition_id")),
-            "serial": F.when(from_feed, F.col("page_id")).otherwise(F.col("msg_offset")),
-        }
-    )
+        from_feed = F.col("page_id").isNotNull() & F.col("item_index").isNotNull()
+        serial = F.when(from_feed, F.col("page_id")).otherwise(F.col("msg_offset"))
+        arrived = self._ids.write(named.withColumns({"serial": serial, "batch_key": F.lit(key)}))
+        repeats = self._repeats(arrived, key)
+        if repeats.rows.isEmpty():
+            yield named
+        else:
+            marked = repeats.attach(named, spread_by="msg_offset")
+            once = marked.where(F.col("is_old").isNull())
+            yield once.union(marked.where("NOT is_old").dropDuplicates(["doc_id"])).drop("is_old")
+        self._ids.commit(arrived, key)
+        _tidy(self._ids)
+
+    def _repeats(self, arrived: Part, key: str) -> Lookup:
+        """The ids that came more than once, and whether an earlier batch had them."""
+        nearby = self._ids.snapshot().split(arrived.sections)[0].read()
+        ids = arrived.read().unionByName(nearby.where(F.col("batch_key") != key))
+        is_new = F.col("batch_key") == key
+        counts = ids.groupBy("doc_id").agg(
+            F.count_if(is_new).alias("deliveries"), F.bool_or(~is_new).alias("is_old")
+        )
+        repeated = counts.where("deliveries > 1 OR (deliveries = 1 AND is_old)")
+        return Lookup(repeated.drop("deliveries"), "doc_id")
+
+
+class LoadedKeys:
+    """The condition ids and the highest row id of the typed table, without scanning that table.
+
+    They are saved with the table's version. Only after a crash, or after another job has changed
+    the table, are they read from it again.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._events = warehouse.market_events
+        layout = f"pmod(xxhash64(condition_id), {CONDITION_BUCKETS})"
+        self._holders = warehouse.table("condition_ids", _HOLDERS, layout)
+        self._mark = warehouse.table("loaded_keys_mark", _MARK)
+        self._version, self.highest_row_id = self._mark.read().first() or (None, 0)
+
+    def holders_near(self, rows: DataFrame) -> DataFrame:
+        """The stored ``condition_id`` and ``doc_id`` pairs in the buckets that ``rows`` fall in."""
+        if self._version != self._events.version:
+            state = self._events.snapshot()
+            self._holders.replace(self._claims(state.read()))
+            self._save(state.version, highest_id(state.read(), "row_id"))
+        buckets = self._holders.sections_of(rows.where(F.col("condition_id").isNotNull()))
+        return self._holders.snapshot().split(buckets)[0].read()
+
+    def add(self, added: Part) -> None:
+        """Note the rows of the commit that followed ``holders_near``."""
+        self._holders.append(self._claims(added.read()))
+        highest = max(self.highest_row_id, highest_id(added.read(), "row_id"))
+        self._save(min(self._version + 1, self._events.version), highest)
+        _tidy(self._holders)
+
+    def _claims(self, events: DataFrame) -> DataFrame:
+        claims = events.where(F.col("condition_id").isNotNull()).select(*_HOLDERS.names)
+        return self._holders.clustered(claims)
+
+    def _save(self, version: int, highest_row_id: int) -> None:
+        self._version, self.highest_row_id = version, highest_row_id
+        mark = {"version": version, "highest_row_id": highest_row_id}
+        self._mark.append_records([mark], replace=True)
+
+
+def _is_due(table: Table) -> bool:
+    return len(table.snapshot().commits) > COMPACT_AFTER
+
+
+def _tidy(table: Table) -> None:
+    """Now and then, unite the pieces of the sections that recent batches have added to."""
+    if _is_due(table):
+        table.compact(most_pieces=COMPACT_AFTER // 4)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from oddsmill import schemas
 from oddsmill.functions.metrics import presence_flag, quality_alert, safe_percent
@@ -18,13 +17,8 @@ from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming.runner import Batch, Pace, run_batches
 from oddsmill.streaming.state import FoldedTable, SeenMessages
 
-HOURLY_QUALITY = schemas.schema(
-    hour_start=schemas.TIME,
-    messages=schemas.LONG,
-    documents=schemas.LONG,
-    complete=schemas.LONG,
-    quality_pct=DecimalType(5, 2),
-    alert=schemas.FLAG,
+HOURLY_COUNTS = schemas.schema(
+    hour_start=schemas.TIME, messages=schemas.LONG, documents=schemas.LONG, complete=schemas.LONG
 )
 
 STATE_COLUMNS = ("title", "category", "closed", "volume", "liquidity")
@@ -41,13 +35,15 @@ def hourly_quality(warehouse: Warehouse) -> FoldedTable:
     """Per hour of sending: messages, readable documents, and those with image and icon."""
 
     def fold(counts: DataFrame) -> DataFrame:
-        sums = counts.groupBy("hour_start").agg(
+        return counts.groupBy("hour_start").agg(
             *(F.sum(name).alias(name) for name in ("messages", "documents", "complete"))
         )
+
+    def grade(sums: DataFrame) -> DataFrame:
         graded = sums.withColumn("quality_pct", safe_percent(F.col("complete"), F.col("documents")))
         return graded.withColumn("alert", quality_alert(F.col("quality_pct")))
 
-    return FoldedTable(warehouse.table("hourly_quality", HOURLY_QUALITY), fold)
+    return FoldedTable(warehouse, "hourly_quality", HOURLY_COUNTS, fold, grade)
 
 
 def watch_quality(topic: Topic, warehouse: Warehouse, pace: Pace | None = None) -> None:
@@ -82,7 +78,7 @@ def event_states(warehouse: Warehouse) -> FoldedTable:
         columns = (*SENDING_ORDER, *STATE_COLUMNS)
         return latest_per_key(states, ["event_id"], SENDING_ORDER, columns, first_sent_at)
 
-    return FoldedTable(warehouse.table("event_states", EVENT_STATES), fold)
+    return FoldedTable(warehouse, "event_states", EVENT_STATES, fold)
 
 
 def watch_events(topic: Topic, warehouse: Warehouse, pace: Pace | None = None) -> None:

@@ -8,11 +8,13 @@ from datetime import timedelta
 import pytest
 
 from oddsmill import FolderTopic, schemas
-from oddsmill.sources.table import Table
-from oddsmill.streaming import consumer
+from oddsmill.plans.loader import full_load
+from oddsmill.reports.offsets import saved_positions
+from oddsmill.sources.table import Snapshot
+from oddsmill.streaming import batching, consumer, state
 from oddsmill.streaming.loader import load_topic
 from oddsmill.streaming.runner import Pace
-from tests.helpers import NOW, crash_on_commit, deliver, message, values
+from tests.helpers import NOW, crash_on_commit, deliver, documents, message, values
 
 EARLIER = NOW - timedelta(days=9)
 
@@ -45,9 +47,7 @@ def test_a_restart_takes_late_messages_and_ignores_repeats(topic, warehouse):
     ]
 
 
-@pytest.mark.parametrize(
-    "table", ["raw_docs", "batch_log", "offset_log", "seen_ids_raw_docs", "seen_spans_raw_docs"]
-)
+@pytest.mark.parametrize("table", ["raw_docs", "batch_log", "offset_log", "seen_ids_raw_docs"])
 def test_a_batch_replayed_after_a_crash_is_stored_and_logged_once(topic, warehouse, table):
     send(topic, message(1, {}), message(2, None))
     with crash_on_commit(table, after=True):
@@ -83,20 +83,55 @@ def test_an_element_sent_again_at_another_position_lands_once(topic, warehouse):
     assert consumer.land_topic(topic, warehouse) == 1
 
 
-def test_messages_in_order_are_not_compared_with_earlier_batches(topic, warehouse, monkeypatch):
-    send(topic, message(1, {}), message(900, {}, partition=1))
-    consumer.land_topic(topic, warehouse)
-    tables_read = []
-    read_commits = Table.read_commits
+def test_a_batch_reads_no_more_as_the_history_grows(topic, warehouse, monkeypatch):
+    monkeypatch.setattr(state, "COMPACT_AFTER", 4)
+    folders_read, read = {}, Snapshot.read
 
-    def spy(table, commits):
-        tables_read.append(table.folder.name)
-        return read_commits(table, commits)
+    def spy(snapshot):
+        folders_read.setdefault(snapshot.table.folder.name, []).append(len(snapshot.folders))
+        return read(snapshot)
 
-    monkeypatch.setattr(Table, "read_commits", spy)
-    send(topic, message(2, {}), message(901, {}, partition=1))
-    assert consumer.land_topic(topic, warehouse) == 2
-    assert tables_read == ["seen_spans_raw_docs"]
+    monkeypatch.setattr(Snapshot, "read", spy)
+    for number in range(7):
+        send(topic, message(number << state.STRETCH_BITS, {"conditionId": f"c{number}"}))
+    send(topic, message(0, {}), message(1, {"conditionId": "c0"}))
+    assert load_topic(topic, warehouse) == 7
+    assert set(folders_read["market_events"]) == {0}
+    assert max(folders_read["seen_ids_market_events"]) == 1
+    assert max(folders_read["condition_ids"]) <= 2
+    assert len(set(values(warehouse.market_events, "row_id"))) == 7
+
+
+def test_a_streamed_load_notices_that_another_job_changed_the_table(spark, topic, warehouse):
+    send(topic, message(1, {"conditionId": "old"}))
+    load_topic(topic, warehouse)
+    full_load(documents(spark, a={"conditionId": "new"}), warehouse, NOW)
+    send(topic, message(2, {"conditionId": "old"}), message(3, {"conditionId": "new"}))
+    assert load_topic(topic, warehouse) == 1
+    assert values(warehouse.market_events, "condition_id") == ["new", "old"]
+
+
+@pytest.mark.parametrize("table", ["raw_docs", "offset_log", "seen_ids_raw_docs"])
+def test_one_file_is_cut_into_batches_that_are_logged_once(warehouse, table):
+    topic = warehouse.topic(messages_per_batch=100)
+    send(topic, *(message(2 * n, {}) for n in range(250)), message(0, {}), message(5, b"", 1))
+    with crash_on_commit(table, after=True):
+        consumer.land_topic(topic, warehouse)
+    send(topic, message(900, {}))
+    consumer.land_topic(topic, warehouse)
+
+    figures = ("partition_id", "batch_number", "last_offset", "landed", "quarantined", "remaining")
+    assert values(batching.landed_batches(warehouse), *figures) == [
+        (0, 1, 198, 100, 0, 150),
+        (0, 2, 398, 100, 0, 50),
+        (0, 3, 498, 50, 0, 0),
+        (0, 4, 900, 1, 0, 0),
+        (1, 1, 5, 0, 1, 0),
+    ]
+    writes = values(warehouse.batch_log, "collection_name", "row_count")
+    assert writes == [("quarantine", 1), *(("raw", rows) for rows in (1, 50, 100, 100))]
+    assert values(saved_positions(warehouse.offset_log.read()), "saved_offset") == [5, 900]
+    assert warehouse.raw_docs.read().count() == 251
 
 
 def test_a_tail_keeps_its_starting_points_across_restarts(topic, warehouse):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from uuid import uuid4
 
@@ -13,9 +15,10 @@ from oddsmill.queries import streams
 from oddsmill.sources import spread
 from oddsmill.sources.sinks import ConsoleSink, JdbcTable
 from oddsmill.streaming import incidents, state, typed, watch
+from oddsmill.streaming.runner import Pace
 from tests import awkward
 from tests.comparison import assert_matches_sql
-from tests.helpers import NOW, crash_on_commit, deliver, frame, message, values
+from tests.helpers import NOW, crash_on_commit, deliver, frame, message, settings, values
 
 TABLES = awkward.tables()
 DELIVERIES = 3
@@ -43,12 +46,12 @@ def arrivals(warehouse, monkeypatch):
 
 def test_hourly_quality(warehouse, arrivals, awkward_dir):
     arrivals(0, "topic_messages")
-    with crash_on_commit("hourly_quality", after=True):
+    with crash_on_commit("hourly_quality_journal", after=True):
         watch.watch_quality(warehouse.topic(), warehouse)
     for share in range(1, DELIVERIES):
         arrivals(share, "topic_messages")
         watch.watch_quality(warehouse.topic(), warehouse)
-    stored = watch.hourly_quality(warehouse).table.read()
+    stored = watch.hourly_quality(warehouse).read()
     assert_matches_sql(stored, streams.STREAM_HOURLY_QUALITY_SQL, awkward_dir)
 
 
@@ -56,7 +59,7 @@ def test_latest_event_state(warehouse, arrivals, awkward_dir):
     for share in range(DELIVERIES):
         arrivals(share, "topic_messages")
         watch.watch_events(warehouse.topic(), warehouse)
-    stored = watch.event_states(warehouse).table.read()
+    stored = watch.event_states(warehouse).read()
     assert_matches_sql(stored, streams.STREAM_LATEST_EVENT_STATE_SQL, awkward_dir)
 
 
@@ -86,12 +89,13 @@ def test_category_totals(warehouse, arrivals, awkward_dir):
     assert_matches_sql(totals, streams.STREAM_CATEGORY_TOTALS_SQL, awkward_dir)
 
 
-def test_totals_survive_a_restart_that_begins_to_spread_its_input(warehouse, monkeypatch):
+def test_totals_survive_a_restart_that_begins_to_spread_its_input(warehouse):
     topic, sink = warehouse.topic(), typed.totals_history(warehouse)
     for offset in range(2):
         deliver(topic.location.path, schemas.MESSAGES, [message(offset, {"category": "a"})])
-        typed.emit_category_totals(topic.stream_for_parsing(), sink, warehouse.progress("totals"))
-        monkeypatch.setattr(spread, "WORTH_SPREADING_BYTES", 0)
+        with settings(warehouse.spark, {spread.PARSING_TASKS: str(3 * offset)}):
+            messages = topic.stream_for_parsing()
+            typed.emit_category_totals(messages, sink, warehouse.progress("totals"))
     assert values(sink, "batch_id", "event_count") == [(0, 1), (1, 2)]
 
 
@@ -99,8 +103,8 @@ def test_run_tracking(warehouse, arrivals, awkward_dir):
     for share in range(DELIVERIES):
         arrivals(share, "stage_runs", "run_ends")
         runs, reports = arrivals.stream("stage_runs"), arrivals.stream("run_ends")
-        incidents.track_runs(runs, reports, warehouse, clock=lambda: NOW)
-    stored = incidents.run_states(warehouse).table.read()
+        incidents.track_runs(runs, reports, warehouse)
+    stored = incidents.run_states(warehouse, clock=lambda: NOW).read()
     assert_matches_sql(stored, streams.STREAM_RUN_TRACKING_SQL, awkward_dir)
 
 
@@ -108,7 +112,7 @@ def test_error_bursts(warehouse, arrivals, awkward_dir):
     for share in range(DELIVERIES):
         arrivals(share, "error_log")
         incidents.track_errors(arrivals.stream("error_log"), warehouse)
-    alerts = incidents.burst_alerts(incidents.error_bursts(warehouse).table.read())
+    alerts = incidents.burst_alerts(incidents.error_bursts(warehouse).read())
     assert_matches_sql(alerts, streams.STREAM_ERROR_BURSTS_SQL, awkward_dir)
 
 
@@ -117,8 +121,8 @@ def test_a_report_may_come_before_its_start_and_a_run_times_out_in_silence(wareh
 
     def track(now):
         starts, reports = warehouse.stage_runs.stream(), warehouse.run_ends.stream()
-        incidents.track_runs(starts, reports, warehouse, clock=lambda: now)
-        return values(incidents.run_states(warehouse).table, "run_id", "outcome")
+        incidents.track_runs(starts, reports, warehouse)
+        return values(incidents.run_states(warehouse, lambda: now).read(), "run_id", "outcome")
 
     report = {"end_id": 1, "run_id": 1, "end_time": NOW + limit, "status": "failed"}
     warehouse.run_ends.append_records([report])
@@ -129,6 +133,42 @@ def test_a_report_may_come_before_its_start_and_a_run_times_out_in_silence(wareh
     assert track(NOW + limit * 2) == [(1, "failed"), (2, "timed_out")]
 
 
+def test_run_states_are_current_while_the_tracker_runs(warehouse, monkeypatch):
+    monkeypatch.setattr(state.FoldedTable, "compact", lambda table: None)
+    now, pace = [NOW], Pace(interval_seconds=0.2)
+    states = incidents.run_states(warehouse, clock=lambda: now[0])
+
+    def await_states(expected):
+        deadline = time.monotonic() + 90
+        while values(states.read(), "run_id", "outcome") != expected:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    start = {"run_type": "consumer", "start_time": NOW, "status": "running"}
+    warehouse.stage_runs.append_records([{**start, "run_id": 1}, {**start, "run_id": 2}])
+    logs = warehouse.stage_runs.stream(), warehouse.run_ends.stream()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(incidents.track_runs, *logs, warehouse, pace)
+        try:
+            await_states([(1, "running"), (2, "running")])
+            report = {"end_id": 1, "run_id": 1, "end_time": NOW, "status": "success"}
+            warehouse.run_ends.append_records([report])
+            await_states([(1, "success"), (2, "running")])
+            now[0] += 2 * incidents.RUN_TIME_LIMIT
+            await_states([(1, "success"), (2, "timed_out")])
+            assert not running.done()
+        finally:
+            pace.stop.set()
+
+
+def test_an_hour_is_graded_as_a_whole_between_compactions(warehouse):
+    figures = watch.hourly_quality(warehouse)
+    for key, complete, documents in (("first", 0, 1), ("second", 19, 19)):
+        counts = {"hour_start": NOW, "documents": documents, "complete": complete}
+        figures.add(frame(warehouse.spark, watch.HOURLY_COUNTS, [counts]), key)
+    assert values(figures.read(), "quality_pct", "alert") == [(95, False)]
+
+
 def test_a_late_error_unites_two_bursts_and_compacting_the_log_repeats_none(warehouse):
     def log(*seconds):
         errors = [{"source_stage": "a", "logged_at": NOW + timedelta(seconds=s)} for s in seconds]
@@ -150,6 +190,11 @@ def test_the_console_shows_every_row_whole(warehouse, capsys):
     assert list(map(json.loads, capsys.readouterr().out.splitlines())) == [row] * 30
 
 
+def test_the_console_counts_the_rows_that_it_does_not_fetch(spark, capsys):
+    ConsoleSink(most_rows=2).append(spark.range(5), "key")
+    assert capsys.readouterr().out.splitlines() == ['{"id":0}', '{"id":1}', "... and 3 more"]
+
+
 @pytest.fixture
 def database_table(spark) -> JdbcTable:
     """A table in a database that lives inside this process."""
