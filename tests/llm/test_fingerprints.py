@@ -13,8 +13,9 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
 def roots(texts: list[bytes]) -> list[int]:
-    levels = parse(Ragged.of_bytes(pa.array(texts, pa.binary())))
-    found = [pair for x in levels for pair in zip(x.starts[x.is_whole_text], x.names[x.is_whole_text])]
+    found = []
+    for level in parse(Ragged.of_bytes(pa.array(texts, pa.binary()))):
+        found += zip(level.starts[level.is_whole_text], level.names[level.is_whole_text])
     return [name for _, name in sorted(found)]
 
 
@@ -57,7 +58,8 @@ def test_equal_texts_and_only_those_have_equal_fingerprints(spark):
 def test_likeness_follows_the_shared_part(spark):
     a, b, c = (prose(seed, 2000) for seed in range(3))
     pairs = [(a, a), (None, ""), (a, "x" + a), (a + b, c + a), (a, b), (a, ""), (a * 2, a)]
-    texts = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "n int, a string, b string")
+    rows = [(i, *pair) for i, pair in enumerate(pairs)]
+    texts = spark.createDataFrame(rows, "n int, a string, b string")
     printed = texts.select("n", fingerprint("a").alias("a"), fingerprint("b").alias("b"))
     alike = by_id(printed.withColumn("alike", likeness(F.col("a"), F.col("b"))), "alike", "n")
     assert alike[0] == alike[1] == 1 and alike[2] > 0.9 and alike[5] == 0

@@ -14,7 +14,7 @@ from oddsmill.llm import queries
 from oddsmill.llm.html_text import main_text, with_main_text
 from tests.helpers import values
 
-LONG = ("This is the part of the story that goes on for a while, and it has all the words. " * 3).strip()
+LONG = " ".join(["This is the part of the story that goes on, and it has all the words."] * 3)
 OTHER = LONG.replace("story", "notice")
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All the news</a></ul>'
 
@@ -27,8 +27,9 @@ PAGES = {
     "short between menus": (f"{MENU}<p>Log in</p>{MENU}<p>{LONG}</p>", [LONG]),
     "heading of a link list": (f"<p>{LONG}</p><h2>More</h2>{MENU}", [LONG]),
     "furniture in an article": (
-        f'<article><h1>T</h1><p>One.</p><div class="ad-slot">{OTHER}</div><p>Two<button>Like</button>'
-        f".</p><aside>{OTHER}</aside><form><p>{OTHER}</form><footer>Tags</footer></article>",
+        f'<article><h1>T</h1><p>One.</p><div class="ad-slot">{OTHER}</div>'
+        f"<p>Two<button>Like</button>.</p><aside>{OTHER}</aside>"
+        f"<form><p>{OTHER}</form><footer>Tags</footer></article>",
         ["T", "One.", "Two."],
     ),
     "comments and notices": (
@@ -76,7 +77,8 @@ def test_very_long_repetitions_end(piece):
 
 def test_nulls_repeats_and_a_clashing_column(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>Hi",), ("<p>Hi",)], "html string")
-    assert values(with_main_text(pages.withColumn("text", F.lit(1))), "text") == ["", "", "Hi", "Hi"]
+    clashing = pages.withColumn("text", F.lit(1))
+    assert values(with_main_text(clashing), "text") == ["", "", "Hi", "Hi"]
     assert with_main_text(pages.limit(0)).isEmpty()
 
 

@@ -30,7 +30,10 @@ CASES = {
     "ipv6": ("2001:db8::8a2e:370", r"\d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{3}"),
     "token": ('token = "04dbebab91ab85687d33"', r'token = "[0-9a-f]{20}"'),
     "neighbours": ("+1 (017) 555-0000 97.51.17.173", r"\+1 \(\d{3}\) \d{3}-\d{4} [\d.]{12}"),
-    "woman": ("Anna Quill wrote. Later QUILL and Anna left.", r"(\w+) \w+ wrote\. Later [A-Z]+ and \1 left\."),
+    "woman": (
+        "Anna Quill wrote. Later QUILL and Anna left.",
+        r"(\w+) \w+ wrote\. Later [A-Z]+ and \1 left\.",
+    ),
     "man": ("Mr. Zoltan Quill", r"Mr\. [A-Z]\w+ [A-Z]\w+"),
     "russian woman": ("Ольга Петрова", r"[А-Я][а-я]+ [А-Я][а-я]+[вн]а"),
     "greek man": ("κύριος Νίκος Ζέρβας", r"κύριος [Α-Ω]\w+ς [Α-Ω]\w+ς"),
@@ -108,7 +111,8 @@ def test_the_key_decides_and_other_columns_are_kept(spark, as_if_large, replaced
     clashing = docs.withColumns({"surrogates": F.lit(1), "row": F.lit(2), "salt": F.lit(3)})
     result = replace_personal_data(clashing, "other key", count_as="n")
     assert result.columns == [*clashing.columns, "n"]
-    assert values(result, "doc_id", "n", "surrogates") == [(None, 1, 1), (1, 1, 1), (1, 1, 1), (2, 0, 1)]
+    expected = [(None, 1, 1), (1, 1, 1), (1, 1, 1), (2, 0, 1)]
+    assert values(result, "doc_id", "n", "surrogates") == expected
     (surrogate,) = set(values(result, "text")) - {None}
     assert surrogate not in (text, replaced["same card"])
 
@@ -117,10 +121,11 @@ def test_no_documents(spark):
     assert replace_personal_data(documents(spark, []), "test key").isEmpty()
 
 
-def test_the_query_runs_no_python_and_leaves_no_value(spark, data_root):
+def test_the_query_runs_no_python_and_leaves_no_value(spark, data_root, capsys):
     folder = str(data_root / "sf0.01")
     result = queries.surrogate_texts(spark, folder)
-    assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+    result.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
     after = by_id(result, "text")
     for doc_id, text in by_id(queries.read_table(spark, folder, "documents"), "text").items():
         private = re.findall(r"\S+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\w*\d\w{15,}|(?:\d+\.){3}\d+", text)

@@ -70,7 +70,8 @@ def test_odd_texts_copies_and_near_copies(spark, as_if_large):
     expected = components(prints, close_pairs(prints, 3))
     groups = near_duplicate_groups(documents(spark, texts).withColumn("fingerprint", F.lit("x")))
     rows = values(groups, "doc_id", "fingerprint", "component_id")
-    assert [(i, bits % 2**64, c) for i, bits, c in rows] == [(i, prints[i], expected[i]) for i in prints]
+    unsigned = [(i, bits % 2**64, component) for i, bits, component in rows]
+    assert unsigned == [(i, prints[i], expected[i]) for i in prints]
     assert expected[12] == 10 and expected[13] == 13
 
 

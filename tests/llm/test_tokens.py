@@ -46,7 +46,7 @@ def vocabularies():
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(TRICKY_TEXTS, min_size=1, max_size=5))
 def test_counts_of_tricky_texts(vocabularies, texts):
-    by_pieces, by_bytes = (vocabulary.count(pa.array(texts)).tolist() for vocabulary in vocabularies)
+    by_pieces, by_bytes = (each.count(pa.array(texts)).tolist() for each in vocabularies)
     assert by_pieces == [len(PIECE_LIBRARY.encode(text)) for text in texts]
     assert by_bytes == [len(library_ids(text)) for text in texts]
 

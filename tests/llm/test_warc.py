@@ -56,7 +56,8 @@ def test_every_page_comes_back_through_the_index(archive):
     records = warc.fetch_records(index.look_up(pages), folder)
     assert len(rows := records.collect()) == len(PAGES)
     assert {r.page_id: r.payload.decode() for r in rows} == {i: html or "" for i, _, html in PAGES}
-    assert {r.page_id: r.refers_to for r in rows if r.record_type == "revisit"} == {None: 2, 1: 2, 3: 4}
+    revisits = {r.page_id: r.refers_to for r in rows if r.record_type == "revisit"}
+    assert revisits == {None: 2, 1: 2, 3: 4}
 
 
 def test_lookups_find_only_their_captures(spark, archive):
@@ -80,11 +81,13 @@ def test_the_files_are_ordinary_archives(archive):
 
 
 def test_small_payloads_and_repeated_rows(spark, tmp_path, as_if_large):
-    rows = [(i, "http://a.example/", html, None) for i, html in enumerate(["ab", "ab", "abc", "abc"])]
+    payloads = ["ab", "ab", "abc", "abc"]
+    rows = [(i, "http://a.example/", html, None) for i, html in enumerate(payloads)]
     pages, folder = spark.createDataFrame(rows + rows[3:], COLUMNS), Location(spark, str(tmp_path))
     warc.write_archives(pages, folder, NOW, smallest_revisit=3)
     records = warc.fetch_records(CaptureIndex.build(folder).look_up(pages), folder)
-    assert values(records, "page_id", "refers_to") == [(0, None), (1, None), (2, 3), *[(3, None)] * 2]
+    expected = [(0, None), (1, None), (2, 3), (3, None), (3, None)]
+    assert values(records, "page_id", "refers_to") == expected
 
 
 def test_no_pages(spark, tmp_path, archive):
