@@ -45,7 +45,8 @@ def land_after_logged_offsets(
     topic: Topic, warehouse: Warehouse, group: str = DEFAULT_GROUP, pace: Pace | None = None
 ) -> int:
     """Take over from a consumer that left no checkpoint, at the positions it logged last."""
-    unread = skip_through(topic.stream(), takeover_positions(warehouse, group)).drop("resumed_after")
+    positions = takeover_positions(warehouse, group)
+    unread = skip_through(topic.stream(), positions).drop("resumed_after")
     return land_stream(unread, warehouse, group, pace, topic.messages_per_batch)
 
 
