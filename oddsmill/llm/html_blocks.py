@@ -179,10 +179,12 @@ def _enter(outer: Context, tag: str, attribute_text: str, position: int) -> Cont
         or "hidden" in attributes
         or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
     )
+    # A class such as "story-text" is often on each piece of an article, so all count as one.
+    region = Region(certainty, position if certainty > NAMED else 0)
     return Context(
         tag,
         tag if tag in BLOCK_TAGS else outer.block_tag,
         is_furniture and certainty != MAIN,
         outer.is_link or (tag == "a" and "href" in attributes),
-        Region(certainty, position) if certainty > outer_certainty else outer.region,
+        region if certainty > outer_certainty else outer.region,
     )

@@ -43,6 +43,10 @@ PAGES = {
         f'<header>Site</header><h1>T</h1><div class="post has-sidebar"><p>{LONG}</div>',
         ["T", LONG],
     ),
+    "pieces with one class": (
+        f'{MENU}<p class="story-text">{LONG}</p><div class="story-text">The end.</div>',
+        [LONG, "The end."],
+    ),
     "references and spaces": (
         "<main>a&amp;b&#8364;&#x21;\n &lt;p&gt;&nbsp;c<b>d</b><br>e<br> <br>f < g</main>",
         ["a&b€! <p> cd e", "f < g"],
