@@ -72,16 +72,14 @@ def drop_near_duplicates(
     Of rows that repeat an id and a text, one stays. See ``near_duplicate_groups`` for the rest.
     """
     members = _with_keepers(docs, shingle_words, max_distance, BUCKET_SIZE)
-    keepers = members.where(F.col("identity") == F.col("keeper")).select("identity")
-    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
+    # With one plain key, the window and the join share a single shuffle of the texts.
+    kept = members.where(F.col("identity") == F.col("keeper"))
+    keepers = kept.select(F.to_json("identity").alias("key")).distinct()
+    rows = docs.select(F.to_json(_identity()).alias("key"), F.struct("*").alias("row"))
     other_columns = F.to_json(F.col("row").withField("text", F.lit("")))
-    first = Window.partitionBy("identity").orderBy(other_columns)
-    return (
-        rows.withColumn("repeat", F.row_number().over(first))
-        .where("repeat = 1")
-        .join(keepers, "identity", "left_semi")
-        .select("row.*")
-    )
+    place = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
+    firsts = rows.withColumn("place", place).where("place = 1")
+    return firsts.join(keepers, "key").select("row.*")
 
 
 def _identity() -> Column:

@@ -93,5 +93,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert kept.count() == 3
 
 
+def test_the_texts_are_shuffled_once(spark, data_root, as_if_large, capsys):
+    docs = queries.read_table(spark, str(data_root / "sf0.001"), "documents")
+    drop_near_duplicates(docs).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("text#" in columns or "row#" in columns for columns in shuffled) == 1
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
