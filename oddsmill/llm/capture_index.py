@@ -116,7 +116,9 @@ class CaptureIndex:
         distinct = prefixes.toDF("prefix").distinct()
         routed = distinct.withColumn("shards", per_text(route, "array<string>", F.col("prefix")))
         probes = routed.select(F.explode("shards").alias("shard"), "prefix")
-        ordered = probes.repartition("shard").sortWithinPartitions("shard", "prefix")
+        # A single probe may match a whole shard, so few probes must not mean few tasks.
+        dealt = probes.repartition(max(1, len(shards)), "shard")
+        ordered = dealt.sortWithinPartitions("shard", "prefix")
         found = map_rows(ordered, partial(_search, folder=self._folder.qualified), "entry string")
         return found.select(F.from_json("entry", _ENTRY).alias("entry")).select("entry.*")
 

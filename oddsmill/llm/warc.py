@@ -106,10 +106,11 @@ def fetch_records(captures: DataFrame, folder: Location) -> DataFrame:
     """Range-read captures as ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload``.
 
     A revisit gets the payload of the record at its ``original`` place, and that record's page id.
+    The archives are dealt out by the megabyte, over as many tasks as there are shuffle partitions.
     """
-    megabyte = F.shiftright("offset", 20)
     places = captures.select("file", "offset", "length", "original")
-    ordered = places.repartition("file", megabyte).sortWithinPartitions("file", "offset")
+    dealt = _deal(places, "file", F.shiftright("offset", 20))
+    ordered = dealt.sortWithinPartitions("file", "offset")
     return map_rows(ordered, partial(_fetch, folder=folder.qualified), _RECORDS)
 
 
@@ -119,8 +120,7 @@ def scan_archives(files: DataFrame, folder: Location) -> DataFrame:
     It reads the archives of other tools too, if each record is a gzip member. Revisits have an
     empty payload here, and records other than responses and revisits are passed over.
     """
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = files.select("file").distinct().repartition(tasks, "file")
+    names = _deal(files.select("file").distinct(), "file")
     return map_rows(names, partial(_scan, folder=folder.qualified), _RECORDS)
 
 
@@ -135,6 +135,12 @@ def parse_record(content: bytes) -> Record:
     return Record(fields, block.partition(b"\r\n\r\n")[2] if is_http else block)
 
 
+def _deal(places: DataFrame, *keys: str | Column) -> DataFrame:
+    """Left to itself, Spark would size tasks by these short rows and not by what they point at."""
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartition(tasks, *keys)
+
+
 def _format_record(fields: dict[str, object], block: bytes) -> bytes:
     lines = (f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     head = f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}\r\n\r\n"

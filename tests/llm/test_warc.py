@@ -8,6 +8,7 @@ from hashlib import sha1
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from oddsmill.llm import queries, warc
 from oddsmill.llm.capture_index import CaptureIndex, url_key
@@ -71,6 +72,14 @@ def test_lookups_find_only_their_captures(spark, archive):
     assert ids(index.look_up_domain("example.org")) == [None, 1, 2]
 
 
+def test_one_large_host_is_searched_and_fetched_by_several_tasks(archive):
+    folder, index, _ = archive
+    captures = index.look_up_domain("hot.example")
+    for rows in (captures, warc.fetch_records(captures, folder)):
+        tasks = values(rows.select(F.spark_partition_id().alias("task")), "task")
+        assert len(tasks) == 50 and len(set(tasks)) > 1
+
+
 def test_the_files_are_ordinary_archives(archive):
     folder, *_ = archive
     contents = [gzip.decompress(file.read_bytes()) for file in Path(folder.path).glob("*.warc.gz")]
