@@ -225,11 +225,11 @@ class Table:
         """The current rows."""
         return self.snapshot().read()
 
-    def read_since(self, day: date) -> DataFrame:
-        """For a table laid out by day: at least its rows from ``day`` on, and no earlier folder."""
-        state = self.snapshot()
+    def read_since(self, day: date, through: date = date.max) -> DataFrame:
+        """For a table laid out by day: at least the rows of those days, and no other day."""
+        state, first, last = self.snapshot(), day.isoformat(), through.isoformat()
         days = set(state.sections.values()) - {None, UNDATED}
-        return state.split({name for name in days if name >= day.isoformat()})[0].read()
+        return state.split({name for name in days if first <= name <= last})[0].read()
 
     def sections_of(self, rows: DataFrame) -> set[str]:
         """The sections in which ``rows`` belong."""

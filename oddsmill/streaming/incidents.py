@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,10 @@ from oddsmill.functions.times import EPOCH, elapsed_micros, moment, utc_now
 from oddsmill.operators.ranking import latest_per_key
 from oddsmill.operators.skew import Lookup
 from oddsmill.reports.runs import RUN_TIME_LIMIT
-from oddsmill.sources.table import conform
+from oddsmill.sources.table import by_day, conform
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming.runner import Batch, Pace, run_batches
-from oddsmill.streaming.state import FoldedTable
+from oddsmill.streaming.state import FoldedTable, tidy_sections
 
 START_COLUMNS = ("run_type", "start_time")
 REPORT_COLUMNS = ("end_id", "end_time", "status", "records_processed")
@@ -26,6 +26,7 @@ RUN_SIGNALS = schemas.schema(
     *(schemas.STAGE_RUNS[name] for name in ("run_id", *START_COLUMNS)),
     *(schemas.RUN_ENDS[name] for name in REPORT_COLUMNS),
 )
+_SIGNAL_TIME = "coalesce(start_time, end_time)"
 
 # Errors of one kind belong to the same burst unless more than this lies between them.
 BURST_GAP = timedelta(seconds=300)
@@ -71,26 +72,34 @@ def track_runs(
 ) -> None:
     """Keep ``run_states`` current from a stream of run records and one of end reports.
 
-    Either side may come first, by any margin, so both are journalled. A report only counts
-    within ``RUN_TIME_LIMIT`` of its start, so each batch matches just the stretch of the journal
-    around its own times, and the scan skips the rest.
+    Either side may come first, by any margin, so both are journalled, by day. A report only counts
+    within ``RUN_TIME_LIMIT`` of its start, so each batch opens just the days around its own times.
     """
-    journal = warehouse.table("run_signals", RUN_SIGNALS)
+    journal = warehouse.table("run_signals", RUN_SIGNALS, by_day(_SIGNAL_TIME))
     states = run_states(warehouse)
     starts = runs.where(F.col("status") == "running").select("run_id", *START_COLUMNS)
     signals = conform(starts, RUN_SIGNALS).unionByName(conform(reports, RUN_SIGNALS))
 
     def match(batch: Batch) -> None:
-        arrived = journal.append(batch.rows, batch.key).read()
-        time = F.coalesce("start_time", "end_time")
+        arrived = journal.append(journal.clustered(batch.rows), batch.key).read()
+        time = F.expr(_SIGNAL_TIME)
         first, last = arrived.agg(F.min(time), F.max(time)).first()
         if first is not None:
-            states.add(_started_between(journal.read(), first, last), batch.key)
+            nearby = journal.read_since(*_days_around(first, last))
+            states.add(_started_between(nearby, first, last), batch.key)
+        tidy_sections(journal)
 
     run_batches(signals, match, warehouse.progress("run_states"), pace)
     states.compact()
 
 
+def _days_around(first: datetime, last: datetime) -> tuple[date, date]:
+    """The outermost days within ``RUN_TIME_LIMIT`` of a stretch, as far as the calendar goes."""
+    earliest = first - min(RUN_TIME_LIMIT, first - datetime.min)
+    latest = last + min(RUN_TIME_LIMIT, datetime.max - last)
+    return earliest.date(), latest.date()
+
+
 def _started_between(journal: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """The starts that signals from ``first`` to ``last`` can affect, bare and once per report."""
     limit = F.lit(RUN_TIME_LIMIT)

@@ -94,7 +94,7 @@ class SeenMessages:
             once = marked.where(F.col("is_old").isNull())
             yield once.union(marked.where("NOT is_old").dropDuplicates(["doc_id"])).drop("is_old")
         self._ids.commit(arrived, key)
-        _tidy(self._ids)
+        tidy_sections(self._ids)
 
     def _repeats(self, arrived: Part, key: str) -> Lookup:
         """The ids that came more than once, and whether an earlier batch had them."""
@@ -136,7 +136,7 @@ class LoadedKeys:
         self._holders.append(self._claims(added.read()))
         highest = max(self.highest_row_id, highest_id(added.read(), "row_id"))
         self._save(min(self._version + 1, self._events.version), highest)
-        _tidy(self._holders)
+        tidy_sections(self._holders)
 
     def _claims(self, events: DataFrame) -> DataFrame:
         claims = events.where(F.col("condition_id").isNotNull()).select(*_HOLDERS.names)
@@ -152,7 +152,7 @@ def _is_due(table: Table) -> bool:
     return len(table.snapshot().commits) > COMPACT_AFTER
 
 
-def _tidy(table: Table) -> None:
+def tidy_sections(table: Table) -> None:
     """Now and then, unite the pieces of the sections that recent batches have added to."""
     if _is_due(table):
         table.compact(most_pieces=COMPACT_AFTER // 4)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -133,6 +134,27 @@ def test_a_report_may_come_before_its_start_and_a_run_times_out_in_silence(wareh
     assert track(NOW + limit * 2) == [(1, "failed"), (2, "timed_out")]
 
 
+def test_a_batch_of_signals_looks_across_midnight_but_opens_no_other_day(warehouse):
+    midnight, minute = datetime(2026, 3, 10), timedelta(minutes=1)
+
+    def track():
+        incidents.track_runs(warehouse.stage_runs.stream(), warehouse.run_ends.stream(), warehouse)
+        return values(incidents.run_states(warehouse, lambda: NOW).read(), "run_id", "outcome")
+
+    times = {1: datetime(2026, 3, 1), 2: midnight - minute}
+    starts = ({"run_id": i, "start_time": time, "status": "running"} for i, time in times.items())
+    warehouse.stage_runs.append_records(starts)
+    warehouse.run_ends.append_records([{"end_id": 1, "run_id": 1, "end_time": datetime.max}])
+    assert track() == [(1, "timed_out"), (2, "timed_out")]
+
+    # The old day's file is corrupted on purpose, so that opening it would fail the batch.
+    (old_file,) = Path(warehouse.folder.path).glob("run_signals/parts/*/*=2026-03-01/*.parquet")
+    old_file.write_bytes(b"not parquet")
+    report = {"end_id": 2, "run_id": 2, "end_time": midnight + minute, "status": "success"}
+    warehouse.run_ends.append_records([report])
+    assert track() == [(1, "timed_out"), (2, "success")]
+
+
 def test_run_states_are_current_while_the_tracker_runs(warehouse, monkeypatch):
     monkeypatch.setattr(state.FoldedTable, "compact", lambda table: None)
     now, pace = [NOW], Pace(interval_seconds=0.2)
