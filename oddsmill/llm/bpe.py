@@ -7,6 +7,7 @@ never the ids. Ids are packed as little-endian unsigned 32-bit integers, as trai
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.llm.lexicon import Lexicon, compile_lexicon
 from oddsmill.llm.ragged import Ragged
-from oddsmill.llm.texts import per_text, text_or_empty
+from oddsmill.llm.texts import Kernel, per_text, text_or_empty
 from oddsmill.llm.vocabularies import ByteVocabulary, split_words
 from oddsmill.sources.scratch import new_folder, scratch_scope, stage
 
@@ -50,7 +51,44 @@ def encode(
     No special tokens are added, and nothing is truncated. Empty and NULL texts have no ids.
     Every row is kept, repeated ones too, and an existing ``token_ids`` is replaced.
     """
+    encoder = _encoder(docs, ByteVocabulary(vocabulary_path), text, lexicon_words)
+    return docs.withColumn("token_ids", per_text(encoder, "binary", text_or_empty(text)))
+
+
+def decode(docs: DataFrame, vocabulary_path: str, token_ids: str = "token_ids") -> DataFrame:
+    """Add ``decoded``: the text that packed ids spell, special tokens included.
+
+    NULL gives the empty text. Unknown ids and a last incomplete id are skipped, and bytes that
+    are not UTF-8 become replacement characters. An existing ``decoded`` is replaced.
+    """
+    decoder = partial(_decode_slice, vocabulary=ByteVocabulary(vocabulary_path))
+    packed = F.coalesce(token_ids, F.lit(b""))
+    whole_ids = packed.substr(F.lit(1), F.length(packed) - F.length(packed) % ID_BYTES)
+    return docs.withColumn("decoded", per_text(decoder, "string", whole_ids))
+
+
+def round_trip(
+    docs: DataFrame, vocabulary_path: str, text: str = "text", lexicon_words: int = LEXICON_WORDS
+) -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, exactly as ``encode`` and then ``decode`` would.
+
+    Calling those two gives every task two Python workers, with the memory of both. This needs one.
+    """
     vocabulary = ByteVocabulary(vocabulary_path)
+    encoder = _encoder(docs, vocabulary, text, lexicon_words)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        packed = encoder(texts)
+        decoded = _decode_slice(packed, vocabulary)
+        return pa.StructArray.from_arrays([packed, decoded], ["ids", "text"])
+
+    both = per_text(there_and_back, "struct<ids binary, text string>", text_or_empty(text))
+    parts = {"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.text")}
+    return docs.withColumn("decoded", both).withColumns(parts)
+
+
+def _encoder(docs: DataFrame, vocabulary: ByteVocabulary, text: str, lexicon_words: int) -> Kernel:
+    """The kernel that packs the ids of texts, with a lexicon of the frequent words of ``docs``."""
     words = [f" {word}" for word in frequent_words(docs, lexicon_words, text)]
     lexicon_name = _publish_lexicon(docs.sparkSession, vocabulary, words)
 
@@ -61,26 +99,14 @@ def encode(
         ids = known_ids.mingled(unseen_ids, known).take(numbers.values).joined(numbers.bounds)
         return Ragged(ids.values.astype("<u4"), ids.bounds).to_arrow()
 
-    return docs.withColumn("token_ids", per_text(encode_slice, "binary", text_or_empty(text)))
+    return encode_slice
 
 
-def decode(docs: DataFrame, vocabulary_path: str, token_ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``: the text that packed ids spell, special tokens included.
-
-    NULL gives the empty text. Unknown ids and a last incomplete id are skipped, and bytes that
-    are not UTF-8 become replacement characters. An existing ``decoded`` is replaced.
-    """
-    vocabulary = ByteVocabulary(vocabulary_path)
-
-    def decode_slice(packed: pa.Array) -> pa.Array:
-        content = Ragged.of_bytes(packed)
-        spelled = vocabulary.spell(Ragged(content.values.view("<u4"), content.bounds // ID_BYTES))
-        texts = (text.decode(errors="replace") for text in spelled.to_arrow().to_pylist())
-        return pa.array(texts, pa.string())
-
-    packed = F.coalesce(token_ids, F.lit(b""))
-    whole_ids = packed.substr(F.lit(1), F.length(packed) - F.length(packed) % ID_BYTES)
-    return docs.withColumn("decoded", per_text(decode_slice, "string", whole_ids))
+def _decode_slice(packed: pa.Array, vocabulary: ByteVocabulary) -> pa.Array:
+    content = Ragged.of_bytes(packed)
+    spelled = vocabulary.spell(Ragged(content.values.view("<u4"), content.bounds // ID_BYTES))
+    texts = (text.decode(errors="replace") for text in spelled.to_arrow().to_pylist())
+    return pa.array(texts, pa.string())
 
 
 def _publish_lexicon(spark: SparkSession, vocabulary: ByteVocabulary, words: list[str]) -> str:

@@ -125,8 +125,7 @@ def quality_model(docs: DataFrame, folder: str) -> quality.QualityModel:
 def round_trip_digests(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, and the SHA-256 of the packed ids and of the decoded text."""
     path = tokenizer_file(ENCODING_VOCABULARY)
-    encoded = bpe.encode(docs.select("doc_id", "text"), path).drop("text")
-    return bpe.decode(encoded, path).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), path).select(
         "doc_id",
         (_byte_count(F.col("token_ids")) / bpe.ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -82,6 +82,16 @@ def test_ids_and_round_trip_with_any_lexicon(spark, lexicon_words):
     assert rows == [(i, packed(library_ids(text)), text or "") for i, text in enumerate(TEXTS)]
 
 
+def test_the_round_trip_needs_one_python_step_per_task(spark):
+    docs = documents(spark, TEXTS).withColumns(dict.fromkeys(["token_ids", "decoded"], F.lit("x")))
+    result = bpe.round_trip(docs, BYTES)
+    assert result.columns == docs.columns
+    rows = values(result, "doc_id", "token_ids", "decoded")
+    assert rows == [(i, packed(library_ids(text)), text or "") for i, text in enumerate(TEXTS)]
+    assert result._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert bpe.round_trip(docs.limit(0), BYTES).isEmpty()
+
+
 def test_frequent_words_are_the_commonest(spark):
     docs = documents(spark, ["a a a a b b b", "c c d d e", None])
     assert [sorted(bpe.frequent_words(docs, most)) for most in (3, 9)] == [[*"ab"], [*"abcd"]]
