@@ -19,10 +19,13 @@ from oddsmill.llm.names import SCRIPTS, TITLES
 
 
 class Form(NamedTuple):
+    """A written form. ``guard`` must hold where the body starts, and may look past the mention."""
+
     kind: str
     before: str
     body: str
     after: str = ""
+    guard: str = ""
 
 
 SIGN = r"[\p{L}\p{N}]"
@@ -34,8 +37,13 @@ _SETTING = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)[\"']?
 
 # The written forms of each kind. Where several fit at one place, the first wins.
 FORMS = (
-    Form("secret", _SETTING + r"(?:[\"']|(?=\S{0,64}\d))", r"[\w/+=-][\w/+=.!@#$%-]{6,}[\w/+=]"),
-    Form("secret", "AKIA|gh[oprsu]_|sk-|xox[abprs]-", r"(?=[\w-]{0,64}\d)[\w-]{15,}\w"),
+    Form(
+        "secret",
+        _SETTING + r"[\"']?",
+        r"[\w/+=-][\w/+=.!@#$%-]{6,}[\w/+=]",
+        guard=r"(?:(?<=[\"'])|(?=\S{0,64}\d))",
+    ),
+    Form("secret", "AKIA|gh[oprsu]_|sk-|xox[abprs]-", r"[\w-]{15,}\w", guard=r"(?=[\w-]{0,64}\d)"),
     Form(
         "email",
         "",
@@ -60,7 +68,9 @@ FORMS = (
     Form("phone", "0", r"\d(?:[ .]\d\d){4}|\d{2,4}[ /]\d{3,4} ?\d{3,4}"),
 )
 
-_ANY_FORM = "|".join(f"(?:{form.before})(?:{form.body})(?:{form.after})" for form in FORMS)
+_ANY_FORM = "|".join(
+    f"(?:{form.before}){form.guard}(?:{form.body})(?:{form.after})" for form in FORMS
+)
 
 
 def _any_of(*lists: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.llm import queries
 from oddsmill.llm.names import SCRIPTS
-from oddsmill.llm.pii import assign_surrogates, replace_personal_data
+from oddsmill.llm.pii import assign_surrogates, find_mentions, replace_personal_data
 from tests.helpers import values
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -131,3 +131,15 @@ def test_the_query_runs_no_python_and_leaves_no_value(spark, data_root, capsys):
         private = re.findall(r"\S+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\w*\d\w{15,}|(?:\d+\.){3}\d+", text)
         assert not any(value in after[doc_id] for value in private)
         assert private or after[doc_id] == text
+
+
+def test_a_secret_is_known_by_a_digit_that_lies_beyond_it(spark):
+    # These credentials are made up for the test.
+    texts = ["?token=abcdefghij&page=2", "password=klmnopqrst,7", "sk-abcdefghijklmnopq-1é"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [row.kind for row in find_mentions(docs).collect()] == ["secret"] * 3
+    query, setting, key = (row.text for row in sorted(replace_personal_data(docs, "k").collect()))
+    assert re.fullmatch(r"\?token=[a-z]{10}&page=2", query)
+    assert re.fullmatch(r"password=[a-z]{10},7", setting)
+    assert re.fullmatch(r"sk-[a-z]{17}-1é", key)
+    assert not {query, setting, key} & set(texts)
