@@ -5,19 +5,26 @@ The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<t
 
 from __future__ import annotations
 
+import zlib
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import utc_now
-from oddsmill.llm import bpe, quality, search, warc
+from oddsmill.llm import bpe, quality, search, vector_codes, warc
 from oddsmill.llm.capture_index import CaptureIndex
+from oddsmill.llm.collocations import PhraseGraph
 from oddsmill.llm.html_text import with_main_text
 from oddsmill.llm.mixing import Mix, cycling_weights
 from oddsmill.llm.pii import replace_personal_data
 from oddsmill.llm.simhash import near_duplicate_groups
 from oddsmill.llm.texts import bytes_or_empty
 from oddsmill.llm.token_counts import with_token_counts
+from oddsmill.llm.token_store import TokenStore
 from oddsmill.llm.vocabularies import tokenizer_file
+from oddsmill.operators.skew import Lookup
 from oddsmill.sources.files import Location
 from oddsmill.sources.scratch import new_folder
 
@@ -116,6 +123,41 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as eight codebook indexes, with its error and that of all with its label."""
+    compressed = vector_codes.compress(read_table(spark, folder, "embeddings"), keep=["label"])
+    # In a struct, a NULL label joins like any other.
+    codes = compressed.codes.withColumn("label", F.struct("label"))
+    per_label = Lookup(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label")
+    return per_label.attach(codes, spread_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compressed.digest).alias("codebooks_sha256"),
+    )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place, length and checksum, as read back from ORC files of token ids."""
+
+    @F.arrow_udf("long")
+    def checksum(lists: pa.Array) -> pa.Array:
+        ids, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
+        return pa.array([zlib.crc32(ids[a:b]) for a, b in pairwise(bounds)], pa.int64())
+
+    store = TokenStore(new_folder(spark, "tokens"))
+    store.write(read_table(spark, folder, "documents"), tokenizer_file(ENCODING_VOCABULARY))
+    stored = store.read().withColumn("ids_crc32", checksum("token_ids"))
+    return stored.drop("token_ids")
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words that occur 30 times or more."""
+    graph = PhraseGraph.build(read_table(spark, folder, "documents"), longest=4, min_count=30)
+    return graph.collocations(most=2000, covered_percent=80)
+
+
 def quality_model(docs: DataFrame, folder: str) -> quality.QualityModel:
     """The network fitted on those of ``docs`` whose labels are not held out."""
     labels = read_table(docs.sparkSession, folder, "labels")

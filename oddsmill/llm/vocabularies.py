@@ -123,7 +123,7 @@ class ByteVocabulary:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        _check_byte_level(spec)
+        check_byte_level(spec)
         ids = spec["model"]["vocab"]
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
@@ -131,7 +131,7 @@ class ByteVocabulary:
             (ids[left], ids[right], rank, ids[left + right])
             for (left, right), rank in ranks.items()
         )
-        alphabet = _byte_alphabet()
+        alphabet = byte_alphabet()
         self._byte_ids = np.array([ids[letter] for letter in alphabet], np.int32)
 
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -192,14 +192,15 @@ def load_vocabulary(path: str) -> PieceVocabulary | ByteVocabulary:
     return PieceVocabulary(path) if path.endswith(".model") else ByteVocabulary(path)
 
 
-def _byte_alphabet() -> list[str]:
+def byte_alphabet() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if visible, else a spare."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     spares = iter(range(0x100, 0x200))
     return [chr(byte if byte in visible else next(spares)) for byte in range(256)]
 
 
-def _check_byte_level(spec: dict) -> None:
+def check_byte_level(spec: dict) -> None:
+    """Refuse a tokenizer file whose tokens might reach across the cuts of ``split_words``."""
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     _require(model["type"] == "BPE" and not any(map(model.get, extras)), "plain BPE")
