@@ -15,20 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 import oddsmill
 from oddsmill.functions.times import as_utc, utc_now
 from oddsmill.operators.upkeep import RETENTION_DAYS
-from oddsmill.plans import collections, dashboards, loader, maintenance, producer, routes
+from oddsmill.plans import collections, dashboards, loader, maintenance, producer, routes, scanner
 from oddsmill.queries import catalogue
 from oddsmill.reports.views import create_all_views
 from oddsmill.session import get_session
 from oddsmill.sources.dataset import LiveDataset, open_dataset
 from oddsmill.sources.exports import read_json_lines
-from oddsmill.sources.feed import PAGE_LIMIT
-from oddsmill.sources.sinks import ConsoleSink, JdbcTable
+from oddsmill.sources.feed import PAGE_LIMIT, TIMEOUT_SECONDS, FeedClient
+from oddsmill.sources.sinks import CONSOLE_BYTES, ConsoleSink, JdbcTable
 from oddsmill.sources.topic import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming import consumer, incidents, typed, watch
 from oddsmill.streaming.loader import load_topic
 from oddsmill.streaming.runner import Pace
 
+STANDING_BATCH_SIZE = 100
+
 
 def _time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
@@ -48,11 +50,15 @@ OPTIONS: dict[str, dict] = {
     "--rows": {"type": int, "default": 50, "help": "rows to print"},
     "--pages": {"type": int, "help": "pages to fetch; all of the feed by default"},
     "--limit": {"type": int, "default": PAGE_LIMIT, "help": "events per page"},
+    "--attempts": {"type": int, "default": FeedClient.attempts, "help": "most requests per page"},
+    "--timeout": {"type": float, "default": TIMEOUT_SECONDS, "help": "seconds to wait for a page"},
     "--kafka": {"metavar": "SERVERS", "help": "use a broker instead of the warehouse's topic"},
     "--topic": {"default": DEFAULT_TOPIC, "help": "name of the topic on the broker"},
     "--topic-folder": {"help": "use this folder of messages instead of the warehouse's topic"},
     "--batch-size": {"type": int, "help": "messages per batch"},
     "--batch-files": {"type": int, "help": "files that a stream takes from a folder at a time"},
+    "--trigger-bytes": {"type": int, "help": "bytes that a stream reads at a time"},
+    "--flush": {"action": "store_true", "help": "also land the batches that are not full"},
     "--every": {"type": float, "metavar": "SECONDS", "help": "keep running at this interval"},
     "--group": {"default": consumer.DEFAULT_GROUP, "help": "name of the consumer group"},
     "--start": {"default": "earliest", "help": "earliest, latest, logged, or a UTC time"},
@@ -65,8 +71,8 @@ OPTIONS: dict[str, dict] = {
     "--console": {"action": "store_true", "help": "print the rows instead of storing them"},
     "--jdbc-url": {"help": "append to the table category_totals of this database instead"},
 }
-TOPIC = ("--kafka", "--topic", "--topic-folder", "--batch-size", "--batch-files")
-FEED = ("--pages", "--limit")
+TOPIC = ("--kafka", "--topic", "--topic-folder", "--batch-size", "--batch-files", "--trigger-bytes")
+FEED = ("--pages", "--limit", "--attempts", "--timeout")
 RESULT = ("--as-of", "--output", "--rows")
 
 
@@ -91,10 +97,16 @@ class Call:
 
     @property
     def topic(self) -> Topic:
+        return self.topic_with()
+
+    def topic_with(self, batch_size: int | None = None, trigger_bytes: int | None = None) -> Topic:
+        """The topic, with a command's own defaults for the bounds that were not given."""
         args = self.args
+        size = args.batch_size or batch_size
+        most_bytes = args.trigger_bytes or (None if args.batch_files else trigger_bytes)
         if args.kafka:
-            return KafkaTopic(self.spark, args.kafka, args.topic, args.batch_size)
-        bounds = args.batch_files, args.batch_size
+            return KafkaTopic(self.spark, args.kafka, args.topic, size, None, most_bytes)
+        bounds = args.batch_files, size, most_bytes
         if args.topic_folder:
             return FolderTopic(self.spark, args.topic_folder, args.topic, *bounds)
         return self.warehouse.topic(*bounds)
@@ -178,7 +190,8 @@ def fan_out(call: Call) -> int:
 
 def _fetch(call: Call) -> DataFrame:
     args = call.args
-    return producer.scan_feed(args.url, call.warehouse, limit=args.limit, pages=args.pages)
+    client = FeedClient(attempts=args.attempts, timeout_seconds=args.timeout)
+    return scanner.scan_feed(args.url, call.warehouse, client, args.limit, args.pages)
 
 
 @command("publish", "warehouse", *TOPIC)
@@ -218,6 +231,17 @@ def load_new(call: Call) -> object:
     return routes.refresh_incrementally(call.warehouse, call.now)
 
 
+@command("sync", "warehouse", "--flush", "--every", "--as-of", *TOPIC)
+def sync(call: Call) -> object:
+    """Land full batches, then clean, load and measure what is new; flush when stopped."""
+    topic = call.topic_with(batch_size=STANDING_BATCH_SIZE)
+    while call.args.every and not call.stop.is_set():
+        print(routes.sync_cycle(topic, call.warehouse, call.now), flush=True)
+        call.stop.wait(call.args.every)
+    flush = call.args.flush or call.stop.is_set()
+    return routes.sync_cycle(topic, call.warehouse, call.now, flush)
+
+
 @command("ingest", "warehouse", *TOPIC)
 def ingest(call: Call) -> int:
     """Publish and land: the job for every five minutes, after fetch."""
@@ -242,7 +266,8 @@ def stream_events(call: Call) -> None:
     """Decode the topic into seven typed columns."""
     name = "console" if call.args.console else "typed_events"
     sink = ConsoleSink() if call.args.console else typed.typed_events(call.warehouse)
-    messages = call.topic.stream_for_parsing()
+    topic = call.topic_with(trigger_bytes=CONSOLE_BYTES if call.args.console else None)
+    messages = topic.stream_for_parsing()
     typed.emit_typed_events(messages, sink, call.warehouse.progress(name), call.pace)
 
 
@@ -299,10 +324,11 @@ def snapshot(call: Call) -> None:
 
 @command("dashboards", "warehouse", "--as-of")
 def refresh_dashboards(call: Call) -> None:
-    """Refresh the stored panels of both dashboards."""
+    """Refresh the stored panels of the three dashboards."""
     now = call.now
     dashboards.refresh_analysis(call.warehouse, now)
     dashboards.refresh_comparison(call.warehouse, now)
+    dashboards.refresh_operations(call.warehouse, now)
 
 
 @command("expire", "warehouse", "--days", "--as-of")
@@ -314,7 +340,7 @@ def expire(call: Call) -> None:
 
 @command("tidy", "warehouse")
 def tidy(call: Call) -> str:
-    """Compact the logs, and list the folders that no table uses."""
+    """Compact the logs and tables, and list the files and folders that nothing uses."""
     return "\n".join(maintenance.tidy(call.warehouse))
 
 

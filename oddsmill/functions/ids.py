@@ -38,6 +38,11 @@ def message_id() -> Column:
     return F.coalesce(origin_id(), F.lower(position))
 
 
+def split_seat(seat: Column) -> tuple[Column, Column]:
+    """The task, and the row's number within it, that make up a ``monotonically_increasing_id``."""
+    return F.shiftright(seat, _ROW_NUMBER_BITS), seat.bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
+
+
 def fresh_row_id(after: int = 0) -> Column:
     """A number above ``after`` that no other row gets, without a sort or a shuffle.
 
@@ -45,5 +50,5 @@ def fresh_row_id(after: int = 0) -> Column:
     load depends on its largest task and not on how many tasks it has. Use it in the last step
     before a write.
     """
-    number_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
+    _, number_in_task = split_seat(F.monotonically_increasing_id())
     return number_in_task * ROW_ID_STRIDE + F.spark_partition_id() + F.lit(after) + 1

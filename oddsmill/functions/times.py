@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def lookback(column: str, as_of: datetime, span: timedelta) -> Column:
     return F.col(column) >= moment(as_of - span)
 
 
+def first_day(as_of: datetime, span: timedelta) -> date:
+    """The earliest day that ``lookback`` reaches."""
+    return as_utc(as_of - span).date()
+
+
 def time_bucket(column: str, unit: str) -> Column:
     """The start of the ``day`` or ``hour`` in which a time falls."""
     midnight = F.to_date(column).cast("timestamp_ntz")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.functions import values
-from oddsmill.functions.ids import fresh_row_id
 from oddsmill.functions.times import moment, normalize_timestamp
 from oddsmill.operators.parsing import field, is_object, with_fields
 from oddsmill.operators.skew import Lookup
@@ -128,23 +127,23 @@ def check_documents(docs: DataFrame) -> DataFrame:
     return checked.withColumn("doc", F.when(at_risk, F.col("doc"))).drop("fields")
 
 
-def stage_checked(docs: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+def stage_checked(docs: DataFrame) -> DataFrame:
     """``check_documents``, and then only one valid row per ``doc_id``, whatever ids come in.
 
     The others get the reason ``repeated_doc_id``. Shared ids are found from the ids alone, and
-    only their rows are compared. ``facts`` are joined on by ``doc_id``. The result is staged, so
+    only their rows are compared. The result is staged, with a unique ``seat`` for each row, so
     that the later steps read columns instead of parsing again.
     """
 
     def staged(rows: DataFrame) -> DataFrame:
-        return stage(rows if facts is None else rows.join(facts, "doc_id", "left"))
+        return stage(rows.withColumn("seat", F.monotonically_increasing_id()))
 
     counts = docs.groupBy("doc_id").count().where(F.col("doc_id").isNotNull() & F.expr("count > 1"))
     if counts.isEmpty():
         return staged(check_documents(docs))
     shared = Lookup(counts.select("doc_id", F.lit(True).alias("shares_id")), "doc_id")
     marked = shared.attach(docs, spread_by="doc")
-    seated = stage(check_documents(marked).withColumn("seat", F.monotonically_increasing_id()))
+    seated = staged(check_documents(marked))
     competes = F.col("reason").isNull() & F.col("shares_id").isNotNull()
     landing = F.struct(*(name for name in LANDING_ORDER if name in seated.columns))
     last = seated.where(competes).groupBy("doc_id").agg(F.max_by("seat", landing).alias("winner"))
@@ -207,42 +206,54 @@ def enforce_constraints(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_verdicts(reject_repeats(stage_checked(docs)))
 
 
-def stamp_rows(rows: DataFrame, as_of: datetime, after_row_id: int = 0) -> DataFrame:
-    """Valid rows with all 26 columns: an unused ``row_id``, and ``as_of`` for both audit times."""
-    stamps = {
-        "row_id": fresh_row_id(after_row_id),
-        "inserted_at": moment(as_of),
-        "updated_at": moment(as_of),
-    }
+def stamp_rows(rows: DataFrame, as_of: datetime, row_id: Column) -> DataFrame:
+    """Valid rows with all 26 columns: their ``row_id``, and ``as_of`` for both audit times."""
+    stamps = {"row_id": row_id, "inserted_at": moment(as_of), "updated_at": moment(as_of)}
     return rows.withColumns(stamps).select(*schemas.MARKET_EVENTS.names)
 
 
-def highest_id(rows: DataFrame, column: str) -> int:
-    """The greatest value of an id column, or 0 for an empty table."""
-    return rows.agg(F.max(column)).first()[0] or 0
+def in_expiry_order(events: DataFrame) -> DataFrame:
+    """Deal typed rows out so that each file holds one stretch of the end dates of its day.
+
+    Retention then finds most files either without an expired row or without a survivor. The row
+    id lets a date that very many rows share, or NULL, spread over several tasks.
+    """
+    order = F.to_date("inserted_at"), "end_date", "row_id"
+    return events.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 class Merge(NamedTuple):
     """What a delivery does to the typed table.
 
-    ``updates`` has the ``doc_id`` and ``inserted_at`` of each known row, and its ``update``.
+    ``matches`` are the stored rows that it updates, and ``updates`` has the ``doc_id`` and the
+    ``update`` for each. Its other documents are either ``admitted`` as new, or ``rejected``.
     """
 
+    matches: DataFrame
     updates: DataFrame
-    inserted: DataFrame
+    admitted: DataFrame
     rejected: DataFrame
 
 
-def plan_merge(stored: DataFrame, docs: DataFrame, as_of: datetime) -> Merge:
-    """Match documents with the typed table on ``doc_id``, reading four narrow columns of it."""
-    stored_ids = stored.select("doc_id", "inserted_at", F.lit(True).alias("is_stored"))
-    valid, invalid = split_verdicts(stage_checked(docs, stored_ids))
+def plan_merge(stored: DataFrame, checked: DataFrame, facts: Iterable[str] = ()) -> Merge:
+    """Match the result of ``stage_checked`` with stored rows, of which only the keys are read.
+
+    ``stored`` must include all rows that share a key with a document. ``facts`` names further
+    columns of it for ``matches``.
+    """
+    valid, invalid = split_verdicts(checked)
+    matches = Lookup(stored.select("doc_id", *facts).join(valid, "doc_id", "left_semi"), "doc_id")
+    known = matches.rows.select("doc_id", F.lit(True).alias("is_stored"))
+    if matches.is_small:
+        valid = valid.join(F.broadcast(known), "doc_id", "left")
+    else:
+        valid = stage(valid.join(known, "doc_id", "left"))
+    admitted, repeated = split_verdicts(reject_repeats(valid.where("is_stored IS NULL"), stored))
     update = F.struct(*REFRESHED_COLUMNS).alias("update")
-    unknown = valid.where(F.col("is_stored").isNull())
-    admitted, repeated = split_verdicts(reject_repeats(unknown, stored))
     return Merge(
-        updates=valid.where("is_stored").select("doc_id", "inserted_at", update),
-        inserted=stamp_rows(admitted, as_of, highest_id(stored, "row_id")),
+        matches=matches.rows,
+        updates=valid.where("is_stored").select("doc_id", update),
+        admitted=admitted,
         rejected=invalid.unionByName(repeated, allowMissingColumns=True),
     )
 

@@ -1,4 +1,4 @@
-"""Refreshing the two dashboards.
+"""Refreshing the dashboards.
 
 A refresh opens each table once, which fixes its state for all panels. The panels then run side
 by side and replace the stored ones in one commit. Every entry has a label and a value to plot,
@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType
 
 from oddsmill import schemas
-from oddsmill.functions.times import moment
+from oddsmill.functions.times import first_day, moment
 from oddsmill.operators.ranking import share_of_total
-from oddsmill.reports import categories, events, quality, snapshots
+from oddsmill.reports import categories, events, operations, quality, snapshots
+from oddsmill.sources.dataset import runs_since
 from oddsmill.sources.scratch import scratch_scope, stage
 from oddsmill.sources.warehouse import Warehouse
 
@@ -30,6 +31,13 @@ PANEL_ENTRIES = schemas.schema(
     details=schemas.TEXT,
     refreshed_at=schemas.TIME,
 )
+HOURLY_ENTRIES = schemas.schema(
+    panel=schemas.TEXT,
+    label=schemas.TEXT,
+    hour_start=schemas.TIME,
+    value=schemas.LONG,
+    refreshed_at=schemas.TIME,
+)
 
 # How many categories the bar chart, the pie and the comparison show.
 BAR_CATEGORIES = 10
@@ -115,6 +123,24 @@ def refresh_comparison(warehouse: Warehouse, as_of: datetime) -> DataFrame:
         return _store(warehouse, "comparison_dashboard", panels, as_of)
 
 
+def refresh_operations(
+    warehouse: Warehouse, as_of: datetime, span: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """Store and return the hourly panels on runs, messages, writes and errors.
+
+    Only the days of the logs that ``span`` reaches are opened.
+    """
+    day = first_day(as_of, span)
+    logs = {
+        "stage_runs": runs_since(warehouse, day),
+        "offset_log": warehouse.offset_log.read_since(day),
+        "batch_log": warehouse.batch_log.read_since(day),
+        "error_log": warehouse.error_log.read_since(day),
+    }
+    entries = operations.hourly_panels(logs, as_of, span).withColumn("refreshed_at", moment(as_of))
+    return warehouse.table("operations_dashboard", HOURLY_ENTRIES).replace(entries).read()
+
+
 def _store(warehouse: Warehouse, name: str, panels: dict[str, Panel], as_of: datetime) -> DataFrame:
     table = warehouse.table(name, PANEL_ENTRIES)
     table.replace_in_pieces([partial(panel.entries, key, as_of) for key, panel in panels.items()])

@@ -6,27 +6,32 @@ for, and only then commits. Whatever goes wrong, readers keep seeing the previou
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill import schemas
+from oddsmill.functions.ids import fresh_row_id
 from oddsmill.operators.identity import with_event_id
 from oddsmill.operators.loading import (
-    apply_updates,
     enforce_constraints,
-    plan_merge,
+    in_expiry_order,
     reject_repeats,
     split_verdicts,
     stage_checked,
     stamp_rows,
 )
 from oddsmill.operators.skew import Lookup
+from oddsmill.plans.subtotals import measure
+from oddsmill.plans.upsert import Upsert, count_by, require_balance
+from oddsmill.session import side_by_side
+from oddsmill.sources.changes import has_input, part_of
+from oddsmill.sources.id_ranges import number_seats, reserve_ids
 from oddsmill.sources.scratch import scratch_scope, stage
-from oddsmill.sources.table import Part
 from oddsmill.sources.warehouse import Warehouse
 
 REPEATS = ("repeated_doc_id", "repeated_condition_id")
@@ -36,10 +41,6 @@ LOAD_OUTCOMES = schemas.schema(
 )
 
 
-class UnbalancedLoad(RuntimeError):
-    """The rows written do not add up to the documents read."""
-
-
 @dataclass(frozen=True)
 class LoadCounts:
     """What became of the documents of a full load, and the table's size before and after."""
@@ -75,15 +76,20 @@ def full_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> LoadCou
     """
     events = warehouse.market_events
     with warehouse.log.run("postgres_load", mode="full") as run, scratch_scope(warehouse.spark):
-        source_docs = docs.count()
+        checked = stage_checked(docs)
+        number, span, source_docs = number_seats(checked)
         rows_before = events.read().count() if events.exists() else 0
         if not source_docs:
             return LoadCounts(0, 0, 0, 0, 0, rows_before, rows_before)
-        valid, rejected = enforce_constraints(docs)
-        loaded = events.write(stamp_rows(valid, as_of), replace=True)
-        refused = warehouse.rejected_docs.write(rejected, replace=True)
-        reasons = _count_by(refused, "reason")
-        _require_balance(source_docs, loaded.rows, reasons.total())
+        valid, rejected = split_verdicts(reject_repeats(checked))
+        rows = stamp_rows(valid, as_of, number + reserve_ids(events, "row_id", span))
+        loaded, refused = side_by_side(
+            warehouse.spark,
+            lambda: events.write(in_expiry_order(rows), replace=True),
+            lambda: warehouse.rejected_docs.write(rejected, replace=True),
+        )
+        reasons = count_by(refused, "reason")
+        require_balance(source_docs, loaded.rows, reasons.total())
         warehouse.rejected_docs.commit(refused)
         events.commit(loaded)
         warehouse.log.batch("market_events", loaded)
@@ -107,34 +113,39 @@ def merge_load(
 ) -> MergeResult:
     """Insert new documents into ``market_events`` and refresh known ones.
 
-    Only the days that hold an updated row are written again. The rejects replace
-    ``rejected_docs``, unless a ``key`` names this delivery: then they are added to it, and a
-    second merge under that key changes nothing.
+    Only the files that hold a key of the documents are opened, and only those with an updated row
+    are written again. Other loads may run at the same time. See ``Upsert`` for ``key``.
     """
-    events, quarantine = warehouse.market_events, warehouse.rejected_docs
+    with prepared_merge(docs, warehouse, as_of, key) as commit:
+        return commit()
+
+
+@contextmanager
+def prepared_merge(
+    docs: DataFrame, warehouse: Warehouse, as_of: datetime, key: str = ""
+) -> Iterator[Callable[[], MergeResult]]:
+    """``merge_load`` in two steps: all its work now, and a function that makes it count."""
+    events = warehouse.market_events
     with warehouse.log.run("postgres_load", mode="merge") as run, scratch_scope(warehouse.spark):
-        state = events.snapshot()
-        merge = plan_merge(state.read(), docs, as_of)
-        touched, untouched = state.split(events.sections_of(merge.updates))
-        known = events.clustered(apply_updates(touched.read(), merge.updates, as_of))
-        merged = merge.inserted.withColumn("action", F.lit("inserted")).unionByName(known)
-        written = events.write(merged, replace=True, folders_by=["action"])
-        refused = quarantine.write(merge.rejected, replace=not key)
-        actions = _count_by(written, "action")
-        changed = actions["inserted"] + actions["updated"]
-        _require_balance(docs.count(), changed, refused.rows)
-        quarantine.commit(refused, key)
-        events.commit(written, key, keeping=untouched)
-        run.records = changed
-        kept = untouched.read().withColumn("action", F.lit("kept"))
-        counts = {
-            "inserted": actions["inserted"],
-            "updated": actions["updated"],
-            "rejected": refused.rows,
-            "stored": actions.total() + kept.count(),
-        }
-        warehouse.log.counts(run, **counts)
-    return MergeResult(**counts, rows=written.read().unionByName(kept))
+        upsert = Upsert(docs, warehouse, as_of, key)
+
+        def commit() -> MergeResult:
+            change, state = upsert.commit(), events.snapshot()
+            others = (name for name in state.folders if part_of(name) != change.rows.folder.name)
+            rest = replace(state, folders=tuple(others))
+            stored = measure(events).first().rows if has_input(rest) else change.actions.total()
+            run.records = change.accepted
+            counts = {
+                "inserted": change.actions["inserted"],
+                "updated": change.actions["updated"],
+                "rejected": change.refused.rows,
+                "stored": stored,
+            }
+            warehouse.log.counts(run, **counts, drafts=upsert.drafts)
+            kept = rest.read().withColumn("action", F.lit("kept"))
+            return MergeResult(**counts, rows=change.rows.read().unionByName(kept))
+
+        yield commit
 
 
 def load_current(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -154,14 +165,14 @@ def load_current(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> Data
         )
         judged = reject_repeats(stage_checked(stage(named)))
         valid, rejected = split_verdicts(judged)
-        loaded = events.write(stamp_rows(valid, as_of), replace=True)
+        loaded = events.write(stamp_rows(valid, as_of, fresh_row_id()), replace=True)
         refused = quarantine.write(rejected.withColumn("doc_id", F.col("source_id")), replace=True)
-        _require_balance(docs.count(), loaded.rows, refused.rows)
+        require_balance(docs.count(), loaded.rows, refused.rows)
         ledger = warehouse.table("load_outcomes", LOAD_OUTCOMES)
         outcomes = ledger.write(_outcomes(judged), replace=True)
         quarantine.commit(refused)
         events.commit(loaded)
-        _require_balance(_count_by(outcomes, "outcome")["loaded"], events.read().count(), 0)
+        require_balance(count_by(outcomes, "outcome")["loaded"], events.read().count(), 0)
         run.records = loaded.rows
         return ledger.commit(outcomes).read()
 
@@ -185,15 +196,5 @@ def check_load(docs: DataFrame, warehouse: Warehouse) -> DataFrame:
     with scratch_scope(warehouse.spark):
         valid, rejected = enforce_constraints(docs)
         refused = warehouse.rejected_docs.write(rejected, replace=True)
-        _require_balance(docs.count(), valid.count(), refused.rows)
+        require_balance(docs.count(), valid.count(), refused.rows)
         return warehouse.rejected_docs.commit(refused).read()
-
-
-def _count_by(part: Part, label: str) -> Counter[str]:
-    """Rows per value of a column that has a handful of fixed labels."""
-    return Counter(dict(part.read().groupBy(label).count().collect()))
-
-
-def _require_balance(source: int, accepted: int, rejected: int) -> None:
-    if accepted + rejected != source:
-        raise UnbalancedLoad(f"read {source} documents, accepted {accepted}, rejected {rejected}")

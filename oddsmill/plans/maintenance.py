@@ -3,29 +3,42 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions.ids import fresh_row_id
 from oddsmill.functions.times import utc_now
 from oddsmill.operators import upkeep
-from oddsmill.operators.loading import highest_id
+from oddsmill.operators.loading import in_expiry_order
 from oddsmill.operators.messages import decode_documents, message_errors
+from oddsmill.plans.subtotals import measure
 from oddsmill.reports.snapshots import table_snapshot
+from oddsmill.session import side_by_side
+from oddsmill.sources.changes import delete_rows, part_of
+from oddsmill.sources.id_ranges import reserve_ids
+from oddsmill.sources.table import REWRITE, Table
 from oddsmill.sources.warehouse import Warehouse
 
 SNAPSHOT_INTERVAL_SECONDS = 300
 
+# A day of the typed table is sorted anew once it has files of more loads than this.
+MOST_LOADS_PER_DAY = 8
+
+# Writes to a collection that are smaller than this are united.
+SMALL_PART_BYTES = 32 << 20
+
 
 def expire_events(warehouse: Warehouse, as_of: datetime, days: int = upkeep.RETENTION_DAYS) -> None:
     """Delete the events that ended more than ``days`` before ``as_of``.
 
-    Only the days of insertion that hold such an event are written again.
+    Loads sort each day by end date, and only the files with such an event are written again.
     """
-    warehouse.market_events.delete(upkeep.has_ended(as_of, days))
+    delete_rows(warehouse.market_events, upkeep.has_ended(as_of, days), in_expiry_order)
 
 
 def expire_snapshots(
@@ -35,7 +48,7 @@ def expire_snapshots(
 
     Whole days are dropped, and only the day of the cutoff is written again.
     """
-    warehouse.size_snapshots.delete(upkeep.is_outdated(as_of, days))
+    delete_rows(warehouse.size_snapshots, upkeep.is_outdated(as_of, days))
 
 
 def merge_run_log(warehouse: Warehouse) -> DataFrame:
@@ -45,18 +58,24 @@ def merge_run_log(warehouse: Warehouse) -> DataFrame:
     merged = upkeep.run_log(state.read(), warehouse.run_ends.read())
     # Folder names are text, so the flag is stored as such and turned back on reading.
     flagged = merged.withColumn("applied", F.col("applied").cast("string"))
-    written = runs.write(flagged, replace=True, folders_by=["applied"])
+    written = runs.write(runs.clustered(flagged), replace=True, folders_by=["applied"])
     stored = runs.commit(written, keeping=state.emptied()).read()
     return stored.withColumn("applied", F.col("applied").cast("boolean"))
 
 
 def collect_snapshots(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Measure the raw and cleaned collections, append both snapshots, and return them."""
+    """Measure the raw and cleaned collections, append both snapshots, and return them.
+
+    Documents that an earlier snapshot has measured are not read again.
+    """
     log = warehouse.size_snapshots
-    collections = {"raw": warehouse.raw_docs.read(), "cleaned": warehouse.cleaned_docs.read()}
-    snapshot_id = fresh_row_id(highest_id(log.read(), "snapshot_id"))
-    snapshots = table_snapshot(collections, as_of).withColumn("snapshot_id", snapshot_id)
-    return log.append(snapshots).read()
+    raw, cleaned, first_id = side_by_side(
+        warehouse.spark,
+        partial(measure, warehouse.raw_docs),
+        partial(measure, warehouse.cleaned_docs),
+        partial(reserve_ids, log, "snapshot_id", 2),
+    )
+    return log.append(table_snapshot({"raw": raw, "cleaned": cleaned}, as_of, first_id)).read()
 
 
 def collect_snapshots_until(
@@ -71,15 +90,40 @@ def collect_snapshots_until(
         collect_snapshots(warehouse, clock())
 
 
+def compact_logs(warehouse: Warehouse) -> None:
+    """Give each day of each log few files. Logs taken over from an export get their day folders."""
+    logs = warehouse.page_log, warehouse.trigger_log, warehouse.size_snapshots
+    side_by_side(warehouse.spark, *(log.compact for log in (*logs, *warehouse.log.tables)))
+
+
 def tidy(warehouse: Warehouse) -> list[str]:
     """Compact the tables that gain small files on every run; list the folders now unused.
 
     Removing those folders is left to the operator, who knows when their last reader is gone.
     """
-    logs = (warehouse.page_log, warehouse.size_snapshots, *warehouse.log.tables)
-    for table in logs:
-        table.compact()
-    return warehouse.unused_folders()
+    compact_logs(warehouse)
+    _unite_small_parts(warehouse.raw_docs)
+    _unite_small_parts(warehouse.cleaned_docs)
+    _sort_crowded_days(warehouse.market_events)
+    needed = tuple(warehouse.unrefreshed_docs.needed_folders())
+    return [folder for folder in warehouse.unused_folders() if not folder.startswith(needed)]
+
+
+def _unite_small_parts(collection: Table) -> None:
+    state = collection.snapshot()
+    small = {n for n in state.folders if (collection.parts / n).size()[1] < SMALL_PART_BYTES}
+    if len(small) > 1:
+        docs = collection.clustered(replace(state, folders=tuple(small)).read())
+        large = replace(state, folders=tuple(n for n in state.folders if n not in small))
+        collection.replace(docs, large, f"{REWRITE}{state.version}")
+
+
+def _sort_crowded_days(events: Table) -> None:
+    state = events.snapshot()
+    loads = Counter(day for day, _ in {(day, part_of(n)) for n, day in state.sections.items()})
+    if days := {day for day, count in loads.items() if count > MOST_LOADS_PER_DAY}:
+        crowded, rest = state.split(days)
+        events.replace(in_expiry_order(crowded.read()), rest, f"{REWRITE}{state.version}")
 
 
 def log_unreadable_messages(

@@ -1,15 +1,13 @@
-"""Jobs at the head of the pipeline: fetching the feed, and passing its events on."""
+"""Jobs that pass the events of fetched pages on, to the topic or the raw collection."""
 
 from __future__ import annotations
 
-from itertools import count
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import utc_now
-from oddsmill.operators.loading import highest_id
 from oddsmill.operators.pages import (
     as_documents,
     as_messages,
@@ -19,67 +17,14 @@ from oddsmill.operators.pages import (
     page_events,
 )
 from oddsmill.plans.collections import store_documents
-from oddsmill.sources.feed import PAGE_LIMIT, FeedClient, page_requests
 from oddsmill.sources.scratch import scratch_scope, stage
-from oddsmill.sources.table import Part, Table
+from oddsmill.sources.table import Table
 from oddsmill.sources.topic import Topic
 from oddsmill.sources.warehouse import Warehouse
 
 FAN_OUT_MODES = ("topic", "collection", "both")
 
 
-class FeedOutage(RuntimeError):
-    """Pages before the end of the feed stayed unusable, so the scan is incomplete."""
-
-
-def land_pages(requests: DataFrame, warehouse: Warehouse, client: FeedClient) -> Part:
-    """Send the requests, and append every response to ``feed_pages`` as it came."""
-    landed = warehouse.feed_pages.append(client.fetch(requests))
-    warehouse.log.batch("feed_pages", landed)
-    return landed
-
-
-def scan_feed(
-    url: str,
-    warehouse: Warehouse,
-    client: FeedClient | None = None,
-    limit: int = PAGE_LIMIT,
-    pages: int | None = None,
-) -> DataFrame:
-    """Land the first ``pages`` pages of the feed, or all of it, and return them as stored.
-
-    The feed does not say how long it is. Without ``pages``, it is read in waves that fill all
-    connections. Only a usable page that is not full marks the end. If a page before it is still
-    unusable after its retries, the run fails with ``FeedOutage``, at once if that holds for a
-    whole wave. Whatever was landed until then stays.
-    """
-    client = client or FeedClient()
-    wave = pages or client.tasks * client.connections
-    first_page_id = highest_id(warehouse.feed_pages.read(), "page_id") + 1
-    with warehouse.log.run("fetch", limit=limit) as run:
-        missing = 0
-        for first in count(0, wave):
-            numbers = range(first, first + wave)
-            requests = page_requests(warehouse.spark, url, numbers, limit, first_page_id)
-            landed = land_pages(requests, warehouse, client)
-            run.records += landed.rows
-            has_end, gaps = _end_and_gaps(landed.read(), limit)
-            missing += gaps
-            if pages or has_end or gaps == wave:
-                break
-        if missing:
-            raise FeedOutage(f"{missing} pages of {url} could not be read")
-    return warehouse.feed_pages.read().where(F.col("page_id") >= first_page_id)
-
-
-def _end_and_gaps(wave: DataFrame, limit: int) -> tuple[bool, int]:
-    """Whether the feed ends within one wave of pages, and the unusable pages before that end."""
-    is_ok, offset = F.col("outcome") == "ok", F.col("page_offset")
-    end = F.min(F.when(is_ok & (F.col("published") < limit), offset))
-    end, unusable = judge_pages(wave).agg(end, F.collect_list(F.when(~is_ok, offset))).first()
-    return end is not None, sum(end is None or failed < end for failed in unusable)
-
-
 def publish_pages(pages: DataFrame, topic: Topic, warehouse: Warehouse) -> int:
     """Publish the elements of the pages that ``page_log`` does not list yet; count the messages.
 

@@ -6,23 +6,35 @@ a failure, call the same function again.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill import schemas
-from oddsmill.functions.times import as_utc, moment
 from oddsmill.plans.collections import clean_collection, clean_delivery
 from oddsmill.plans.loader import LoadCounts, MergeResult, full_load, merge_load
+from oddsmill.plans.maintenance import collect_snapshots
 from oddsmill.plans.producer import publish_pages
+from oddsmill.sources.changes import written_since
 from oddsmill.sources.topic import Topic
 from oddsmill.sources.warehouse import Warehouse
+from oddsmill.streaming.batching import landed_batches, waiting_messages
 from oddsmill.streaming.consumer import land_topic
 
-# An incremental refresh takes the documents that landed from its start up to, not at, its end.
-_REFRESH_WINDOW = schemas.schema(number=schemas.LONG, start=schemas.TIME, end=schemas.TIME)
-_LONG_AGO = datetime(1900, 1, 2)
+
+@dataclass(frozen=True)
+class CycleCounts:
+    """The work of one ``sync_cycle``, and from ``waiting`` on, the state that it left."""
+
+    batches: int
+    landed: int
+    unreadable: int
+    loaded: int
+    rejected: int
+    waiting: int
+    stored_rows: int
+    raw_bytes: int
 
 
 def ingest_cycle(pages: DataFrame, topic: Topic, warehouse: Warehouse) -> int:
@@ -43,32 +55,47 @@ def refresh_from_feed(
 def refresh_incrementally(
     warehouse: Warehouse, as_of: datetime, landed_before: datetime | None = None
 ) -> MergeResult:
-    """Clean and merge only the raw documents that landed since the last call.
+    """Clean and merge only the raw documents that arrived since the last call, late ones too.
 
-    Without ``landed_before`` it takes all of them. While a consumer is running, pass a time that
-    its batch under way cannot lie before. After a failure, the next call repeats the same window.
+    Those that landed at ``landed_before`` or later are left for another call. A consumer may be
+    running meanwhile. After a failure, the next call finishes the same documents.
     """
-    number, start, end = _next_window(warehouse, landed_before)
-    key = f"refresh-{number}"
-    landed = F.col("landed_at")
-    window = (landed >= moment(start)) & (landed < moment(end))
-    cleaned = clean_delivery(warehouse.raw_docs.read().where(window), warehouse, key)
-    return merge_load(cleaned.read(), warehouse, as_of, key)
-
-
-def _next_window(warehouse: Warehouse, end: datetime | None) -> tuple[int, datetime, datetime]:
-    """The window is saved before its work starts, and is done once the merge has its key."""
-    progress = warehouse.table("refresh_progress", _REFRESH_WINDOW)
-    number, start, reached = progress.read().first() or (0, _LONG_AGO, _LONG_AGO)
-    if number and not warehouse.market_events.find(f"refresh-{number}"):
-        return number, start, reached
-    if end is None:
-        unread = warehouse.raw_docs.read().where(F.col("landed_at") >= moment(reached))
-        latest = unread.agg(F.max("landed_at")).first()[0]
-        end = latest + timedelta(microseconds=1) if latest else reached
-    window = number + 1, reached, max(reached, as_utc(end))
-    progress.append_records([dict(zip(_REFRESH_WINDOW.names, window))], replace=True)
-    return window
+    with warehouse.unrefreshed_docs.take(landed_before) as delivery:
+        cleaned = clean_delivery(delivery.docs, warehouse, delivery.key)
+        return merge_load(cleaned.read(), warehouse, as_of, delivery.key)
+
+
+def sync_cycle(
+    topic: Topic, warehouse: Warehouse, as_of: datetime, flush: bool = False
+) -> CycleCounts:
+    """One turn of the standing deployment: land, clean, load and measure only what is new.
+
+    Only full batches land, dated by their sending. Each partition's remainder waits for the next
+    cycle, unless this is the last one and says ``flush``.
+    """
+    if not topic.messages_per_batch:
+        raise ValueError("a standing consumer needs a topic with messages_per_batch")
+    log = landed_batches(warehouse)
+    logged_before = log.version
+    land_topic(topic, warehouse, flush=flush, dated_by_sender=True)
+    batches = written_since(log.snapshot(), logged_before).read()
+    count, landed, unreadable = batches.agg(
+        F.count("*"), F.sum("landed"), F.sum("quarantined")
+    ).first()
+    # What a failed cycle had begun to load is finished first, and then the new documents follow.
+    calls = 1 + warehouse.unrefreshed_docs.is_interrupted()
+    merges = [refresh_incrementally(warehouse, as_of) for _ in range(calls)]
+    raw = collect_snapshots(warehouse, as_of).where(F.col("collection_name") == "raw")
+    return CycleCounts(
+        batches=count,
+        landed=landed or 0,
+        unreadable=unreadable or 0,
+        loaded=sum(merge.inserted + merge.updated for merge in merges),
+        rejected=sum(merge.rejected for merge in merges),
+        waiting=waiting_messages(warehouse).count(),
+        stored_rows=merges[-1].stored,
+        raw_bytes=int(raw.select(F.get_json_object("metadata", "$.size_bytes")).first()[0]),
+    )
 
 
 def rebuild_from_topic(topic: Topic, warehouse: Warehouse, as_of: datetime) -> LoadCounts:

@@ -121,15 +121,13 @@ DELIVERIES = f"""(
 MESSAGES = f"(SELECT DISTINCT * FROM {DELIVERIES})"
 
 # The feed's pages with their outcome, and the elements of the good ones.
-PAGES = """(
-    SELECT *, CASE
-        WHEN http_status IS NULL THEN 'no_response'
-        WHEN http_status >= 400 THEN 'http_error'
-        WHEN NOT coalesce(json_valid(body), false) THEN 'not_array'
-        WHEN json_type(body) <> 'ARRAY' THEN 'not_array'
-        ELSE 'ok' END AS outcome
-    FROM feed_pages
-)"""
+PAGE_OUTCOME = """CASE
+    WHEN http_status IS NULL THEN 'no_response'
+    WHEN http_status >= 400 THEN 'http_error'
+    WHEN NOT coalesce(json_valid(body), false) THEN 'not_array'
+    WHEN json_type(body) <> 'ARRAY' THEN 'not_array'
+    ELSE 'ok' END"""
+PAGES = f"(SELECT *, {PAGE_OUTCOME} AS outcome FROM feed_pages)"
 ELEMENTS = f"""(
     SELECT page_id, (position - 1)::INT AS item_index, element::VARCHAR AS element,
            if(json_type(element) = 'OBJECT', element, NULL) AS j

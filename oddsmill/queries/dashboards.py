@@ -1,14 +1,15 @@
-"""The two dashboards, each refreshed as a whole."""
+"""The dashboards, each refreshed as a whole."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.metrics import round_amount
-from oddsmill.plans.dashboards import refresh_analysis, refresh_comparison
+from oddsmill.plans.dashboards import refresh_analysis, refresh_comparison, refresh_operations
+from oddsmill.plans.maintenance import compact_logs
 from oddsmill.queries import categories, events, monitoring
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
@@ -75,3 +76,35 @@ FROM (
     FROM ({events.HOURLY_INSERT_TIMELINE_SQL})
 )
 """
+
+
+def operations_dashboard_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME, hours: int = 24
+) -> DataFrame:
+    """Store the four logs by day, and refresh the hourly panels from their last ``hours``."""
+    logs = ("stage_runs", "offset_log", "batch_log", "error_log")
+    warehouse = open_dataset(spark, data_dir).working_copy(*logs)
+    compact_logs(warehouse)
+    return refresh_operations(warehouse, as_of, timedelta(hours=hours)).drop("refreshed_at")
+
+
+OPERATIONS_DASHBOARD_REFRESH_SQL = f"""
+SELECT panel, label, date_trunc('hour', happened_at) AS hour_start,
+       coalesce(sum(amount), 0)::BIGINT AS value
+FROM (
+    SELECT 'runs', run_type, start_time, 1 FROM stage_runs
+    UNION ALL
+    SELECT 'failed_runs', run_type, start_time, 1 FROM stage_runs WHERE status = 'failed'
+    UNION ALL
+    SELECT 'published', topic, logged_at, messages_count
+    FROM offset_log WHERE consumer_group IS NULL
+    UNION ALL
+    SELECT 'consumed', consumer_group, logged_at, messages_count
+    FROM offset_log WHERE consumer_group IS NOT NULL
+    UNION ALL
+    SELECT 'written', collection_name, logged_at, row_count FROM batch_log
+    UNION ALL
+    SELECT 'errors', source_stage, logged_at, 1 FROM error_log
+) AS entries (panel, label, happened_at, amount)
+WHERE happened_at >= {sql.NOW} - INTERVAL 24 HOURS GROUP BY ALL
+"""

@@ -14,10 +14,13 @@ from oddsmill.operators.identity import with_event_id
 from oddsmill.operators.messages import payload_text
 from oddsmill.operators.parsing import with_entries
 from oddsmill.plans import producer, routes
+from oddsmill.plans.scanner import scan_feeds, scan_report
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
 from oddsmill.reports.categories import category_completeness, category_profile
 from oddsmill.sources.dataset import open_dataset
+from oddsmill.sources.feed import PAGE_LIMIT
+from oddsmill.sources.recorded_feed import RecordedFeed
 
 SECOND_CYCLE_FROM = datetime(2026, 3, 1)
 
@@ -124,3 +127,43 @@ def topic_to_completeness_report(
 
 
 TOPIC_TO_COMPLETENESS_REPORT_SQL = sql.completeness(sql.loaded_messages(sql.PASSES_STRICT_CLEANING))
+
+
+def live_feed_scan(
+    spark: SparkSession, data_dir: str, limit: int = PAGE_LIMIT, attempts: int = 3
+) -> DataFrame:
+    """Page through every recorded scan of the feed, and list each request with its outcome."""
+    data = open_dataset(spark, data_dir)
+    answers = data.read("feed_answers")
+    scans, source = answers.select("scan_id").dropna().distinct(), RecordedFeed(answers, attempts)
+    return scan_report(scan_feeds(scans, data.working_copy(), source, limit))
+
+
+LIVE_FEED_SCAN_SQL = f"""
+WITH answers AS (
+    SELECT *, row_number() OVER (PARTITION BY scan_id, page_offset ORDER BY answer_id) AS turn,
+           count(*) OVER (PARTITION BY scan_id, page_offset) AS turns
+    FROM feed_answers
+), pages AS (
+    SELECT scan_id, 100 * unnest(range(count(*) + 1)) AS page_offset
+    FROM feed_answers GROUP BY scan_id
+), responses AS (
+    SELECT r.*, if(turn IS NULL, 200, http_status) AS http_status,
+           if(turn IS NULL, '[]', body) AS body
+    FROM (SELECT *, unnest([1, 2, 3]) AS attempt FROM pages) r
+    LEFT JOIN answers a
+        ON (a.scan_id, a.page_offset, turn) = (r.scan_id, r.page_offset, least(attempt, turns))
+), requests AS (
+    SELECT *, json_array_length(if(outcome = 'ok', body, '[]'))::INT AS items,
+           if(outcome = 'ok', items < 100, attempt = 3) AS is_end
+    FROM (SELECT *, {sql.PAGE_OUTCOME} AS outcome FROM responses)
+    QUALIFY attempt <= min(if(outcome = 'ok', attempt, 3)) OVER (PARTITION BY scan_id, page_offset)
+), ends AS (
+    SELECT scan_id, min(page_offset) AS last_offset,
+           if(arg_min(outcome, page_offset) = 'ok', 'success', 'failed') AS scan_status
+    FROM requests WHERE is_end GROUP BY scan_id
+)
+SELECT scan_id, page_offset, attempt, http_status, outcome, strlen(body) AS body_bytes, items,
+       scan_status
+FROM requests JOIN ends USING (scan_id) WHERE page_offset <= last_offset
+"""

@@ -52,7 +52,7 @@ def topic_backlog_catch_up(spark: SparkSession, data_dir: str, batch_size: int =
     data = open_dataset(spark, data_dir)
     warehouse = data.working_copy()
     consumer.land_topic(data.topic(batch_size), warehouse)
-    return batching.landed_batches(warehouse).read().drop("consumer_group")
+    return batching.landed_batches(warehouse).read().drop("consumer_group", "write_ms")
 
 
 TOPIC_BACKLOG_CATCH_UP_SQL = f"""

@@ -9,13 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.functions.ids import message_id
 from oddsmill.operators.loading import SOURCE_KEYS
 from oddsmill.operators.sync import sync_plan
-from oddsmill.plans.loader import check_load, full_load, load_current, merge_load
+from oddsmill.plans.loader import check_load, full_load, load_current, merge_load, prepared_merge
 from oddsmill.plans.routes import refresh_incrementally
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
+from oddsmill.schemas import POSITION
 from oddsmill.sources.dataset import open_dataset
+from oddsmill.streaming.loader import load_topic
 
 # How long before "now" each of three incremental refreshes runs.
 REFRESH_AGES = (timedelta(days=1), timedelta(hours=1), timedelta(0))
@@ -66,6 +69,43 @@ QUALIFY condition_id IS NULL OR doc_id = min(doc_id) OVER (PARTITION BY conditio
 """
 
 
+def overlapping_loads(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Stream the topic into the typed table during a merge; list every row with its origin."""
+    data = open_dataset(spark, data_dir)
+    warehouse = data.working_copy("raw_docs", "market_events")
+    with prepared_merge(warehouse.raw_docs.read(), warehouse, as_of, key="scheduled") as commit:
+        load_topic(data.topic(), warehouse)
+        merged = commit().rows
+    position = F.concat_ws(":", F.lit("m"), *POSITION)
+    sent = data.topic().read().groupBy(message_id().alias("doc_id"))
+    rows = merged.join(sent.agg(F.min(position).alias("position")), "doc_id", "left")
+    is_streamed = F.col("position").isNotNull() & (F.col("action") == "kept")
+    message_key = F.expr("coalesce('c:' || condition_id, position)")
+    return rows.select(
+        F.when(is_streamed, message_key).otherwise(F.expr("'d:' || doc_id")).alias("load_key"),
+        F.when(is_streamed, "streamed").otherwise(F.col("action")).alias("action"),
+        *("row_id", "doc_id", "condition_id", "volume_num"),
+    )
+
+
+# Which message holds a condition id depends on the batches; within one, it is the first.
+OVERLAPPING_LOADS_SQL = f"""
+WITH streamed AS (
+    SELECT * FROM {sql.loaded_messages("true")} ANTI JOIN market_events USING (condition_id)
+)
+SELECT coalesce('c:' || condition_id, concat_ws(':', 'm', topic, partition_id, msg_offset))
+           AS load_key,
+       'streamed' AS action, condition_id, volume_num
+FROM streamed
+UNION ALL
+SELECT 'd:' || doc_id, action, condition_id, volume_num FROM ({LOAD_EVENTS_UPSERT_SQL}) merged
+WHERE action <> 'inserted'
+   OR NOT EXISTS (FROM streamed WHERE streamed.condition_id = merged.condition_id)
+"""
+
+
 def load_current_events(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmill.functions.times import first_day
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
-from oddsmill.reports import offsets, runs, snapshots
+from oddsmill.reports import flow, offsets, runs, snapshots
 from oddsmill.reports.views import create_view
 from oddsmill.schemas import DATASET_TABLES
 from oddsmill.sources.dataset import open_dataset
@@ -43,7 +44,8 @@ def recent_run_summary(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """The runs started in the last 24 hours, unfinished ones included."""
-    return runs.recent_run_summary(open_dataset(spark, data_dir).read("stage_runs"), as_of)
+    data, day = open_dataset(spark, data_dir), first_day(as_of, timedelta(hours=24))
+    return runs.recent_run_summary(data.read_since("stage_runs", day), as_of)
 
 
 RECENT_RUN_SUMMARY_SQL = f"""
@@ -303,3 +305,27 @@ QUALIFY row_number() OVER (
     PARTITION BY c.snapshot_id ORDER BY r.taken_at DESC, r.snapshot_id DESC
 ) = 1
 """
+
+
+def event_flow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every event: its records in each store, how far it got, and how long that took."""
+    data = open_dataset(spark, data_dir)
+    documents = map(data.read_for_parsing, ("feed_pages", "topic_messages", "raw_docs"))
+    return flow.event_flow(*documents, data.read("market_events"))
+
+
+EVENT_FLOW_AUDIT_SQL = f"""
+SELECT slug, {sql.count_where("store = 1")} AS in_feed, {sql.count_where("store = 2")} AS in_topic,
+       {sql.count_where("store = 3")} AS in_raw, {sql.count_where("store = 4")} AS in_typed,
+       ['feed', 'topic', 'raw', 'typed'][max(store)] AS reached,
+       min(seen_at) FILTER (store < 4) AS first_seen_at,
+       min(seen_at) FILTER (store = 4) AS first_loaded_at,
+       {sql.seconds_between("first_seen_at", "first_loaded_at")} AS delay_seconds
+FROM (
+    SELECT 1, {sql.text("slug")}, fetched_at FROM {sql.ELEMENTS} JOIN feed_pages USING (page_id)
+    UNION ALL SELECT 2, {sql.text("slug")}, sent_at FROM {sql.MESSAGES}
+    UNION ALL SELECT 3, {sql.text("slug")}, landed_at FROM {sql.DOCUMENTS}
+    UNION ALL SELECT 4, slug, inserted_at FROM market_events
+) AS records (store, slug, seen_at)
+WHERE slug <> '' GROUP BY slug
+"""

@@ -27,20 +27,20 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def table_snapshot(collections: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
-    """One snapshot per document collection, with its sizes in UTF-8 bytes as JSON ``metadata``."""
-    count = F.count("*")
-    size = F.coalesce(F.sum(F.octet_length("doc")), F.lit(0))
-    mean = F.call_function("div", size, F.greatest(count, F.lit(1)))
+def table_snapshot(totals: Mapping[str, DataFrame], as_of: datetime, first_id: int) -> DataFrame:
+    """One snapshot per collection, from its ``rows`` and ``bytes``, with sizes as JSON metadata."""
+    size = F.col("bytes")
+    mean = F.call_function("div", size, F.greatest("rows", F.lit(1)))
     metadata = F.to_json(F.struct(size.alias("size_bytes"), mean.alias("avg_doc_size")))
     snapshots = (
-        docs.agg(
+        total.select(
+            F.lit(snapshot_id).alias("snapshot_id"),
             moment(as_of).alias("taken_at"),
             F.lit(name).alias("collection_name"),
-            count.alias("document_count"),
+            F.col("rows").alias("document_count"),
             metadata.alias("metadata"),
         )
-        for name, docs in collections.items()
+        for snapshot_id, (name, total) in enumerate(totals.items(), first_id)
     )
     return reduce(DataFrame.unionByName, snapshots)
 

@@ -21,6 +21,10 @@ def schema(*inherited: T.StructField, **columns: T.DataType) -> T.StructType:
 FEED_PAGES = schema(
     page_id=LONG, fetched_at=TIME, page_limit=INT, page_offset=INT, http_status=INT, body=TEXT
 )
+SCANNED_PAGES = schema(*FEED_PAGES, scan_id=LONG, attempt=INT)
+
+# What a feed had ready for the requests of earlier scans.
+FEED_ANSWERS = schema(answer_id=LONG, scan_id=LONG, page_offset=LONG, http_status=INT, body=TEXT)
 
 # Where a message lies in its topic, and which element of which feed page it carries.
 POSITION = ("topic", "partition_id", "msg_offset")
@@ -112,6 +116,16 @@ OFFSET_LOG = schema(
 BATCH_LOG = schema(
     batch_id=LONG, logged_at=TIME, collection_name=TEXT, row_count=LONG, duration_ms=LONG
 )
+TRIGGER_LOG = schema(
+    started_at=TIME,
+    consumer_group=TEXT,
+    trigger_number=LONG,
+    trigger_ms=LONG,
+    handling_ms=LONG,
+    first_sent_at=TIME,
+    last_sent_at=TIME,
+    largest_payload=INT,
+)
 ERROR_LOG = schema(
     error_id=LONG,
     logged_at=TIME,
@@ -131,6 +145,17 @@ SIZE_SNAPSHOTS = schema(
     metadata=TEXT,
 )
 
+# The tables that are stored by calendar day, and the time that decides.
+DATED_BY = {
+    "market_events": "inserted_at",
+    "stage_runs": "start_time",
+    "run_ends": "end_time",
+    "offset_log": "logged_at",
+    "batch_log": "logged_at",
+    "error_log": "logged_at",
+    "size_snapshots": "taken_at",
+}
+
 # The tables of an exported dataset, by the name of their Parquet file or folder.
 DATASET_TABLES = {
     "feed_pages": FEED_PAGES,
@@ -144,3 +169,6 @@ DATASET_TABLES = {
     "error_log": ERROR_LOG,
     "size_snapshots": SIZE_SNAPSHOTS,
 }
+
+# An export may also hold a recording of the feed.
+EXPORT_TABLES = {**DATASET_TABLES, "feed_answers": FEED_ANSWERS}

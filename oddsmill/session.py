@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -41,3 +44,11 @@ def configure(spark: SparkSession) -> SparkSession:
     writers = "spark.sql.maxConcurrentOutputFileWriters"
     spark.conf.set(writers, max(int(spark.conf.get(writers)), CONCURRENT_FILES))
     return spark
+
+
+def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """Run independent Spark jobs at once, in the caller's job group and scratch scope."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inherit(copy_context().run), job) for job in jobs]
+    return [job.result() for job in running]

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.operators.upkeep import run_log
-from oddsmill.schemas import DATASET_TABLES
+from oddsmill.schemas import DATASET_TABLES, EXPORT_TABLES
 from oddsmill.session import configure
 from oddsmill.sources.files import Location
 from oddsmill.sources.scratch import new_folder
@@ -23,6 +23,15 @@ def open_dataset(spark: SparkSession, path: str) -> Dataset:
     return LiveDataset(folder) if (folder / "stage_runs").exists() else ExportedDataset(folder)
 
 
+def runs_since(warehouse: Warehouse, day: date) -> DataFrame:
+    """At least the runs started from ``day`` on, with their end reports applied.
+
+    A report is dated after its run's start. The day before is read too, for clocks that disagree.
+    """
+    reports = warehouse.run_ends.read_since(day - timedelta(days=1))
+    return run_log(warehouse.stage_runs.read_since(day), reports).drop("applied")
+
+
 class Dataset(ABC):
     """The tables of ``schemas.DATASET_TABLES``, by name."""
 
@@ -64,7 +73,7 @@ class ExportedDataset(Dataset):
     """One Parquet file or folder per table, named ``<table>.parquet``."""
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(DATASET_TABLES[name]).parquet(self._location(name).pattern)
+        return self.spark.read.schema(EXPORT_TABLES[name]).parquet(self._location(name).pattern)
 
     def stream(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(DATASET_TABLES[name])
@@ -90,7 +99,7 @@ class LiveDataset(Dataset):
         self._warehouse = Warehouse(folder.spark, folder.path)
 
     def read(self, name: str) -> DataFrame:
-        schema = DATASET_TABLES[name]
+        schema = EXPORT_TABLES[name]
         if name == "topic_messages":
             return self.topic().read().select(*schema.names)
         rows = self._warehouse.table(name, schema).read()
@@ -102,6 +111,8 @@ class LiveDataset(Dataset):
         return self._warehouse.table(name, DATASET_TABLES[name]).stream()
 
     def read_since(self, name: str, day: date) -> DataFrame:
+        if name == "stage_runs":
+            return runs_since(self._warehouse, day)
         return self._warehouse.table(name, DATASET_TABLES[name]).read_since(day)
 
     def topic(self, messages_per_batch: int | None = None) -> FolderTopic:

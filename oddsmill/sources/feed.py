@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import http.client
+import json
 import sys
 import time
 import urllib.error
@@ -11,14 +12,17 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import chain
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from oddsmill.schemas import FEED_PAGES
+from oddsmill import schemas
+from oddsmill.operators.pages import FIRST_ERROR_STATUS
 
 # Executors run the fetching code below without having the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,20 +30,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAGE_LIMIT = 100
 TIMEOUT_SECONDS = 30
 
-# Too many requests, and the server errors that tend to pass.
-RETRIED_STATUSES = (429, 500, 502, 503, 504)
-
 # Responses that a task holds in memory at a time.
 PAGES_PER_CHUNK = 64
 
 Response = tuple[int | None, str | None]
 
+_RESPONSE = schemas.schema(
+    attempt=schemas.INT,
+    http_status=schemas.INT,
+    body=schemas.TEXT,
+    fetched_at=schemas.TIME,
+    is_final=schemas.FLAG,
+)
+
+
+class Feed(Protocol):
+    """Where a scan gets its answers from."""
+
+    attempts: int
+    pages_at_once: int
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """As ``FeedClient.fetch``."""
+
 
 def http_get(request: Mapping) -> Response:
     """The status and body for a request's ``url``, or two Nones if no whole answer came."""
     try:
         try:
-            response = urllib.request.urlopen(request["url"], timeout=TIMEOUT_SECONDS)
+            timeout = request.get("timeout", TIMEOUT_SECONDS)
+            response = urllib.request.urlopen(request["url"], timeout=timeout)
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
@@ -48,12 +68,13 @@ def http_get(request: Mapping) -> Response:
         return None, None
 
 
-def _is_worth_retrying(status: int | None, body: str | None) -> bool:
-    """No answer, a passing error, or a success whose body is cut off or is no array at all."""
-    if status is None or status in RETRIED_STATUSES:
-        return True
-    text = (body or "").strip()
-    return status == http.HTTPStatus.OK and not (text.startswith("[") and text.endswith("]"))
+def _is_usable(status: int | None, body: str | None) -> bool:
+    """Whether an answer is no error, and a well-formed JSON array. NaN is not JSON."""
+    try:
+        page = json.loads(body, parse_constant=int)
+        return status < FIRST_ERROR_STATUS and isinstance(page, list)
+    except (TypeError, ValueError, RecursionError):
+        return False
 
 
 @dataclass(frozen=True)
@@ -65,48 +86,55 @@ class FeedClient:
     attempts: int = 3
     backoff_seconds: float = 1.0
     transport: Callable[[Mapping], Response] = http_get
+    timeout_seconds: float = TIMEOUT_SECONDS
+
+    @property
+    def pages_at_once(self) -> int:
+        return self.tasks * self.connections
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """One ``FEED_PAGES`` row per request, failed ones included.
+        """Ask for each page until it is usable, at most ``attempts`` times, and keep every answer.
 
-        Every action on the result asks the feed again, so write it before using it.
+        A row has its request's columns, its ``attempt``, ``http_status``, ``body`` and
+        ``fetched_at``, and whether it ``is_final`` for its page. Every action on the result asks
+        the feed again, so write it before using it.
         """
-        columns = to_arrow_schema(FEED_PAGES)
+        schema = schemas.schema(*requests.schema, *_RESPONSE)
+        columns = to_arrow_schema(schema)
 
         def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(self.connections) as pool:
                 for batch in batches:
                     for first in range(0, batch.num_rows, PAGES_PER_CHUNK):
                         chunk = batch.slice(first, PAGES_PER_CHUNK).to_pylist()
-                        yield pa.RecordBatch.from_pylist(list(pool.map(self._page, chunk)), columns)
-
-        return requests.repartition(self.tasks, "page_id").mapInArrow(fetch_all, FEED_PAGES)
-
-    def _page(self, request: Mapping) -> dict:
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-            status, body = self.transport(request)
-            if not _is_worth_retrying(status, body):
+                        responses = list(chain(*pool.map(self._page, chunk)))
+                        yield pa.RecordBatch.from_pylist(responses, columns)
+
+        dealt = with_page_url(requests).repartition(self.tasks, "scan_id", "page_offset")
+        return dealt.mapInArrow(fetch_all, schema)
+
+    def _page(self, request: Mapping) -> list[dict]:
+        responses = []
+        for attempt in range(1, self.attempts + 1):
+            status, body = self.transport({**request, "timeout": self.timeout_seconds})
+            fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
+            is_final = attempt == self.attempts or _is_usable(status, body)
+            answer = attempt, status, body, fetched_at, is_final
+            responses.append({**request, **dict(zip(_RESPONSE.names, answer))})
+            if is_final:
                 break
-        fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        return {**request, "fetched_at": fetched_at, "http_status": status, "body": body}
+            time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+        return responses
 
 
-def with_page_url(requests: DataFrame, url: str) -> DataFrame:
-    """Add the ``url`` that asks the feed for each row's ``page_limit`` and ``page_offset``."""
-    base = F.lit(url + ("&" if "?" in url else "?"))
-    address = F.format_string("%slimit=%d&offset=%d", base, "page_limit", "page_offset")
+def with_page_url(requests: DataFrame) -> DataFrame:
+    """Add the ``url`` that asks each row's ``feed`` for its ``page_limit`` and ``page_offset``."""
+    joint = F.when(F.col("feed").contains("?"), "&").otherwise("?")
+    address = F.format_string("%s%slimit=%d&offset=%d", "feed", joint, "page_limit", "page_offset")
     return requests.withColumn("url", address)
 
 
-def page_requests(
-    spark: SparkSession, url: str, pages: range, limit: int = PAGE_LIMIT, first_page_id: int = 1
-) -> DataFrame:
-    """Requests for the given pages of the feed, counted from 0."""
-    requests = spark.range(pages.start, pages.stop).select(
-        (F.col("id") + first_page_id).alias("page_id"),
-        F.lit(limit).alias("page_limit"),
-        (F.col("id") * limit).cast("int").alias("page_offset"),
-    )
-    return with_page_url(requests, url)
+def page_requests(scans: DataFrame, pages: range, limit: int = PAGE_LIMIT) -> DataFrame:
+    """For each scan, requests for the given pages, counted from 0."""
+    offsets = F.sequence(F.lit(pages[0] * limit), F.lit(pages[-1] * limit), F.lit(limit))
+    return scans.withColumns({"page_limit": F.lit(limit), "page_offset": F.explode(offsets)})

@@ -6,9 +6,10 @@ import json
 import secrets
 import time
 import traceback
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,34 @@ def new_log_id() -> int:
     return (time.time_ns() // 1000) << 11 | secrets.randbits(11)
 
 
+def append_dated(
+    log: Table, column: str, records: Iterable[Mapping], key: str = "", at: datetime | None = None
+) -> None:
+    """Give ``records`` a time in ``column``, by default now, and file them under its day."""
+    at = at or utc_now()
+    log.append_records(({**r, column: at} for r in records), key, section=at.date().isoformat())
+
+
+def batch_positions(batches: DataFrame, key: str) -> DataFrame:
+    """Rows of ``offset_log`` for a consumer's batches, with the messages behind each as its lag."""
+    # Rises with the batch number, which orders the notes of one partition and one time.
+    lane = F.shiftleft(F.shiftright(F.xxhash64(F.lit(key), "topic", "partition_id"), 34), 32)
+    stamps = {"metric_id": lane + F.col("batch_number"), "logged_at": moment(utc_now())}
+    names = {"last_offset": "msg_offset", "messages": "messages_count", "remaining": "reported_lag"}
+    return batches.withColumns(stamps).withColumnsRenamed(names)
+
+
+def batch_writes(batches: DataFrame, key: str) -> DataFrame:
+    """Rows of ``batch_log`` for a consumer's batches: one per target, with its share of time."""
+    raw_ms = "write_ms * landed DIV (landed + quarantined)"
+    targets = f"stack(2, 'raw', landed, {raw_ms}, 'quarantine', quarantined, write_ms - {raw_ms})"
+    writes = batch_positions(batches, key).selectExpr(
+        "metric_id", "logged_at", f"{targets} AS (collection_name, row_count, duration_ms)"
+    )
+    batch_id = F.xxhash64("metric_id", "collection_name")
+    return writes.where("row_count > 0").withColumn("batch_id", batch_id)
+
+
 @dataclass
 class Run:
     """A stage under way. The job counts what it processes in ``records``."""
@@ -52,12 +81,11 @@ class PipelineLog:
         start = {
             "run_id": run.run_id,
             "run_type": run_type,
-            "start_time": utc_now(),
             "status": "running",
             "records_processed": 0,
             "metadata": json.dumps(metadata, default=str),
         }
-        self.stage_runs.append_records([start])
+        append_dated(self.stage_runs, "start_time", [start])
         try:
             yield run
         except BaseException as error:
@@ -74,40 +102,23 @@ class PipelineLog:
 
     def batch(self, collection: str, part: Part, key: str = "") -> None:
         """Log the size and write time of a part, unless it is empty."""
-        if part.rows:
-            record = {
-                "batch_id": new_log_id(),
-                "logged_at": utc_now(),
-                "collection_name": collection,
-                "row_count": part.rows,
-                "duration_ms": part.duration_ms,
-            }
-            self.batch_log.append_records([record], key and f"{key}-{collection}")
-
-    def batches(self, batches: DataFrame, duration_ms: int, key: str) -> None:
-        """Log the writes and positions of a consumer's batches, which were written side by side."""
-        # Rises with the batch number, which orders the notes of one partition and one time.
-        lane = F.shiftleft(F.shiftright(F.xxhash64(F.lit(key), "topic", "partition_id"), 34), 32)
-        stamped = batches.withColumns(
-            {"metric_id": lane + F.col("batch_number"), "logged_at": moment(utc_now())}
-        )
-        targets = F.create_map(F.lit("raw"), "landed", F.lit("quarantine"), "quarantined")
-        writes = stamped.select("*", F.explode(targets).alias("collection_name", "row_count"))
-        batch_id = F.xxhash64("metric_id", "collection_name")
-        timed = writes.withColumns({"batch_id": batch_id, "duration_ms": F.lit(duration_ms)})
-        self.batch_log.append(timed.where("row_count > 0"), key)
-        position = {"last_offset": "msg_offset", "messages": "messages_count"}
-        self.offset_log.append(stamped.withColumnsRenamed(position), key)
+        self.writes({collection: part.rows}, part.duration_ms, key and f"{key}-{collection}")
+
+    def writes(self, rows: Mapping[str, int], duration_ms: int, key: str = "") -> None:
+        """Log the ``rows`` that one write gave each collection, with their shares of its time."""
+        records, total, so_far = [], sum(rows.values()), 0
+        for collection in filter(rows.get, rows):
+            before, so_far = so_far, so_far + rows[collection]
+            share = duration_ms * so_far // total - duration_ms * before // total
+            figures = {"row_count": rows[collection], "duration_ms": share}
+            records.append({"batch_id": new_log_id(), "collection_name": collection, **figures})
+        if records:
+            append_dated(self.batch_log, "logged_at", records, key)
 
     def sent(self, topic: str, messages: int) -> None:
         """Log how many messages a producer sent."""
-        record = {
-            "metric_id": new_log_id(),
-            "logged_at": utc_now(),
-            "topic": topic,
-            "messages_count": messages,
-        }
-        self.offset_log.append_records([record])
+        record = {"metric_id": new_log_id(), "topic": topic, "messages_count": messages}
+        append_dated(self.offset_log, "logged_at", [record])
 
     def offsets(self, messages: DataFrame, group: str, key: str) -> None:
         """Log the highest offset and the number of messages that a group read per partition."""
@@ -126,25 +137,34 @@ class PipelineLog:
         error_id = F.xxhash64("source_stage", "logged_at", "context_json")
         return self.error_log.append(records.withColumn("error_id", error_id), key)
 
+    def runs(self, run_type: str, starts: DataFrame) -> None:
+        """Log the start of many runs at once, each with its ``run_id`` and ``metadata``."""
+        same = {"run_type": run_type, "status": "running", "records_processed": 0}
+        stamps = {name: F.lit(value) for name, value in same.items()}
+        self.stage_runs.append(starts.withColumns({**stamps, "start_time": moment(utc_now())}))
+
+    def ends(self, reports: DataFrame) -> Part:
+        """Log how such runs ended: their ``status``, ``records_processed`` and error message."""
+        stamps = {"end_id": F.col("run_id"), "end_time": moment(utc_now())}
+        return self.run_ends.append(reports.withColumns(stamps))
+
     def _end(self, run: Run, status: str, message: str | None = None) -> None:
         report = {
             "end_id": new_log_id(),
             "run_id": run.run_id,
-            "end_time": utc_now(),
             "status": status,
             "records_processed": run.records,
             "error_message": message,
         }
-        self.run_ends.append_records([report])
+        append_dated(self.run_ends, "end_time", [report])
 
     def _exception(self, source: str, error: BaseException, context: dict) -> None:
         record = {
             "error_id": new_log_id(),
-            "logged_at": utc_now(),
             "source_stage": source,
             "error_type": type(error).__name__,
             "error_message": str(error),
             "stack_trace": "".join(traceback.format_exception(error)),
             "context_json": json.dumps(context, default=str),
         }
-        self.error_log.append_records([record])
+        append_dated(self.error_log, "logged_at", [record])

@@ -9,6 +9,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.sources.scratch import stage_measured
+
+# What a stream for the console reads at a time, and what the driver then holds at a time.
+CONSOLE_BYTES = 4 << 20
+
 
 class Sink(Protocol):
     """Takes batches of rows. A ``Table`` is a sink too."""
@@ -19,20 +24,22 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Prints the first ``most_rows`` of each batch whole, as lines of JSON, and counts the rest.
+    """Prints every row whole, as a line of JSON.
 
-    For watching a stream by eye. Only the printed rows leave the executors.
+    Give its topic ``bytes_per_trigger``, so that a backlog comes in small batches. One file can
+    exceed that bound, so the lines are also measured, and fetched in pieces of ``piece_bytes``.
+    A batch that was being printed when its stream crashed is printed again.
     """
 
-    most_rows: int = 50
+    piece_bytes: int = CONSOLE_BYTES
 
     def append(self, rows: DataFrame, key: str) -> None:
         line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        shown = rows.select(line).head(self.most_rows)
-        for (text,) in shown:
+        lines, size = stage_measured(rows.select(line.alias("line")))
+        if size > self.piece_bytes:
+            lines = lines.repartition(-(-size // self.piece_bytes))
+        for (text,) in lines.toLocalIterator():
             print(text, flush=True)
-        if len(shown) == self.most_rows and (others := rows.count() - len(shown)):
-            print(f"... and {others} more", flush=True)
 
 
 @dataclass(frozen=True)

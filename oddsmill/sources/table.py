@@ -15,30 +15,34 @@ what was appended since then is kept, and another rewrite since then makes the j
 from __future__ import annotations
 
 import json
+import re
 import time
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
+from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from oddsmill.session import side_by_side
 from oddsmill.sources.files import Location
 
 # How the name of a part begins: it either adds to the table, or stands for all of it.
 APPENDING, REPLACING = "add-", "all-"
 
+# How the key of a replacement begins that brings no new rows.
+REWRITE = "rewrite-"
+
 # Markers lie in folders of this many, so that finding the newest lists one folder only.
 COMMITS_PER_FOLDER = 256
 
@@ -118,7 +122,7 @@ class Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The folders that held a table's rows at one time, or a choice of them.
+    """The folders, or single files, that held a table's rows at one time, or a choice of them.
 
     ``commits`` are those that were in force, the latest replacement first if there is one.
     """
@@ -187,29 +191,34 @@ class Table:
         self.folder = folder
         self.schema = schema
         self.parts = folder / "parts"
-        self._initial = initial
+        self.initial = initial
         self._layout = layout
         self._markers = folder / "commits"
 
     @property
     def version(self) -> int:
         """The number of changes so far."""
-        latest = next(self._commits(), None)
+        latest = next(self.commits(), None)
         return latest.sequence if latest else 0
 
     def exists(self) -> bool:
         """Whether the table has been given any content, be it without rows."""
-        return self._initial is not None or self.version > 0
+        return self.initial is not None or self.version > 0
+
+    def commits(self, shelves: Iterable[str] | None = None, pattern: str = "*") -> Iterator[Commit]:
+        """Changes from the newest backwards. Older folders are listed only when reached."""
+        for shelf in self._markers.child_names() if shelves is None else shelves:
+            yield from map(Commit.from_marker, (self._markers / shelf).child_names(pattern))
 
     def find(self, key: str) -> Commit | None:
         """The change that was committed under ``key``, even if it has since been replaced."""
         shelves = self._shelves_of(key).child_names()
-        return next(self._commits(shelves, f"*.key={quote(key, safe='')}"), None)
+        return next(self.commits(shelves, f"*.key={quote(key, safe='')}"), None)
 
     def snapshot(self) -> Snapshot:
         """The current state: the last replacement with what it kept, and the later appends."""
         replacement, appends, read, kept = [], [], 0, []
-        for commit in self._commits():
+        for commit in self.commits():
             if commit.sequence <= read:
                 break
             if not commit.replaces:
@@ -219,7 +228,7 @@ class Table:
                 read, kept = json.loads((self.parts / commit.part / _KEPT).read_bytes())
         commits = (*replacement, *reversed(appends))
         folders = (*kept, *(commit.part for commit in commits))
-        return Snapshot(self, commits, folders, None if replacement else self._initial)
+        return Snapshot(self, commits, folders, None if replacement else self.initial)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -243,7 +252,7 @@ class Table:
 
     def stream(self) -> DataFrame:
         """Appended rows as soon as they are written, commit or not. Meant for following a log."""
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{self.parts.pattern}/{APPENDING}*")
 
     def write(self, rows: DataFrame, replace: bool = False, folders_by: Sequence[str] = ()) -> Part:
@@ -285,32 +294,22 @@ class Table:
         """Add ``rows``, at most once per ``key``."""
         return self.commit(self.write(rows), key)
 
-    def replace(self, rows: DataFrame, keeping: Snapshot | None = None) -> Part:
+    def replace(self, rows: DataFrame, keeping: Snapshot | None = None, key: str = "") -> Part:
         """Make ``rows`` the whole table, or all of it but ``keeping``; see ``commit``."""
-        return self.commit(self.write(rows, replace=True), keeping=keeping)
-
-    def delete(self, condition: Column) -> None:
-        """Remove the rows that meet ``condition``, rewriting only the sections that have some."""
-        state = self.snapshot()
-        if sections := self.sections_of(state.read().where(condition)):
-            touched, untouched = state.split(sections)
-            survivors = touched.read().where(~F.coalesce(condition, F.lit(False)))
-            self.replace(self.clustered(survivors), untouched)
+        return self.commit(self.write(rows, replace=True), key, keeping)
 
     def replace_in_pieces(self, pieces: Sequence[Callable[[], DataFrame]]) -> None:
         """Make the rows of several independent queries the whole table, running them at once."""
         folder = self.new_part_folder(replace=True)
 
-        @inheritable_thread_target(self.spark)
         def write(number: int) -> None:
             conform(pieces[number](), self.schema).write.parquet((folder / str(number)).path)
 
-        with ThreadPoolExecutor(len(pieces)) as pool:
-            list(pool.map(write, range(len(pieces))))
+        side_by_side(self.spark, *(partial(write, number) for number in range(len(pieces))))
         self.commit(Part(folder, self.schema))
 
     def append_records(
-        self, records: Iterable[Mapping], key: str = "", replace: bool = False
+        self, records: Iterable[Mapping], key: str = "", replace: bool = False, section: str = ""
     ) -> None:
         """Add a few log records that the job already holds, without running a Spark job."""
         content = pa.BufferOutputStream()
@@ -318,7 +317,8 @@ class Table:
         folder = self.new_part_folder(replace)
         # Spark overlooks names with a leading underscore, so no stream meets a half-written file.
         (folder / "_records").write_bytes(content.getvalue().to_pybytes())
-        (folder / "_records").move_to(folder / "records.parquet")
+        home = folder / f"{SECTION}={section}" if section else folder
+        (folder / "_records").move_to(home / "records.parquet")
         self.commit(Part(folder, self.schema), key)
 
     def compact(self, most_pieces: int = 1) -> None:
@@ -327,7 +327,7 @@ class Table:
         if len(state.commits) > 1 or state.initial is not None:
             pieces = Counter(state.sections.values())
             crowded, rest = state.split({name for name, n in pieces.items() if n > most_pieces})
-            self.replace(self.clustered(crowded.read()), rest)
+            self.replace(self.clustered(crowded.read()), rest, f"{REWRITE}{state.version}")
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed, for housekeeping to remove.
@@ -335,11 +335,10 @@ class Table:
         The list includes writes in progress, so use it only while no job writes this table.
         """
         live = set(self.snapshot().folders)
-        partly_live = {folder.partition("/")[0] for folder in live if "/" in folder}
-        names = [name for name in self.parts.child_names() if name not in partly_live]
-        for part in partly_live:
-            names += [f"{part}/{name}" for name in (self.parts / part).child_names(f"{SECTION}=*")]
-        return [(self.parts / name).path for name in names if name not in live]
+        holding, names = parents_of(live), list(self.parts.child_names())
+        for name in holding - {"."}:
+            names += [f"{name}/{child}" for child in (self.parts / name).child_names("[^_.]*")]
+        return [(self.parts / name).path for name in sorted(set(names) - live - holding)]
 
     def new_part_folder(self, replace: bool = False) -> Location:
         return self.parts / f"{REPLACING if replace else APPENDING}{uuid4().hex}"
@@ -351,13 +350,6 @@ class Table:
         """Names the folders of markers in which a commit under ``key`` was attempted."""
         return self.folder / "keys" / f"key={quote(key, safe='')}"
 
-    def _commits(
-        self, shelves: Iterable[str] | None = None, pattern: str = "*"
-    ) -> Iterator[Commit]:
-        """Changes from the newest backwards. Older folders are listed only when reached."""
-        for shelf in self._markers.child_names() if shelves is None else shelves:
-            yield from map(Commit.from_marker, (self._markers / shelf).child_names(pattern))
-
     def _require_only_appends_since(self, read: Snapshot) -> None:
         now = self.snapshot().commits
         if {c for c in now if c.replaces or c.sequence <= read.version} != set(read.commits):
@@ -395,8 +387,12 @@ def write_split(
     return parts
 
 
-def _section_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def parents_of(names: Iterable[str]) -> set[str]:
+    return {str(parent) for name in names for parent in PurePosixPath(name).parents}
+
+
+def _section_of(folder: str) -> str | None:
+    return next(iter(re.findall(f"{SECTION}=([^/]*)", folder)), None)
 
 
 def _milliseconds_since(started: float) -> int:

@@ -6,6 +6,7 @@ Both kinds give DataFrames with the columns of ``schemas.MESSAGES``, so every jo
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from copy import copy
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,9 @@ from oddsmill.sources.table import Table, conform, no_rows
 
 DEFAULT_TOPIC = "market-events"
 
+# A broker bounds a trigger by messages only, so a bound in bytes assumes them to be this large.
+TYPICAL_MESSAGE_BYTES = 2048
+
 PARTITION = ("topic", "partition_id")
 
 # The last offset to skip in each partition.
@@ -44,6 +48,18 @@ class Topic(ABC):
     spark: SparkSession
     name: str
     messages_per_batch: int | None
+    _trigger_bounds: dict[str, str]
+
+    @property
+    def has_bounded_triggers(self) -> bool:
+        """Whether a stream may need several triggers for the messages that are there already."""
+        return bool(self._trigger_bounds)
+
+    def unbounded(self) -> Topic:
+        """The same topic, for streams that take all that has arrived in one trigger."""
+        whole = copy(self)
+        whole._trigger_bounds = {}
+        return whole
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -73,8 +89,8 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A topic kept as Parquet files.
 
-    ``files_per_batch`` bounds the micro-batches of its streams. A file cannot be read in part, so
-    it is the consumer that cuts them into writes of ``messages_per_batch``.
+    Either ``files_per_batch`` or ``bytes_per_trigger`` bounds what its streams read at a time,
+    though never to less than a file. The consumer cuts that into batches of ``messages_per_batch``.
     """
 
     def __init__(
@@ -84,12 +100,16 @@ class FolderTopic(Topic):
         name: str = DEFAULT_TOPIC,
         files_per_batch: int | None = None,
         messages_per_batch: int | None = None,
+        bytes_per_trigger: int | None = None,
     ):
+        if files_per_batch and bytes_per_trigger:
+            raise ValueError("bound a trigger by files or by bytes, not by both")
         self.spark = spark
         self.name = name
         self.location = Location(spark, path.rstrip("/"))
-        self.files_per_batch = files_per_batch
         self.messages_per_batch = messages_per_batch
+        bounds = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_trigger}
+        self._trigger_bounds = {option: str(most) for option, most in bounds.items() if most}
 
     def read(self) -> DataFrame:
         if not self.location.exists():
@@ -97,9 +117,7 @@ class FolderTopic(Topic):
         return self.spark.read.schema(schemas.MESSAGES).parquet(self.location.pattern)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.MESSAGES)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.schema(schemas.MESSAGES).options(**self._trigger_bounds)
         return reader.parquet(self.location.stream_pattern)
 
     def tail(self, start: datetime | None, progress: Location) -> DataFrame:
@@ -130,7 +148,8 @@ class FolderTopic(Topic):
 class KafkaTopic(Topic):
     """A topic on a broker. Needs the spark-sql-kafka package on the class path.
 
-    ``messages_per_batch`` bounds the batches of its streams, and ``options`` go to the connector.
+    A trigger of its streams reads about ``bytes_per_trigger``, or else ``messages_per_batch``.
+    ``options`` go to the connector.
     """
 
     def __init__(
@@ -140,11 +159,14 @@ class KafkaTopic(Topic):
         name: str = DEFAULT_TOPIC,
         messages_per_batch: int | None = None,
         options: dict[str, str] | None = None,
+        bytes_per_trigger: int | None = None,
     ):
         self.spark = spark
         self.name = name
         self.messages_per_batch = messages_per_batch
         self._connection = {"kafka.bootstrap.servers": servers, **(options or {})}
+        most = -(-(bytes_per_trigger or 0) // TYPICAL_MESSAGE_BYTES) or messages_per_batch
+        self._trigger_bounds = {"maxOffsetsPerTrigger": str(most)} if most else {}
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read, {"startingOffsets": "earliest"})
@@ -167,9 +189,7 @@ class KafkaTopic(Topic):
         writer.options(**self._connection, topic=self.name).save()
 
     def _stream(self, start: dict[str, str]) -> DataFrame:
-        if self.messages_per_batch:
-            start = {**start, "maxOffsetsPerTrigger": str(self.messages_per_batch)}
-        return self._load(self.spark.readStream, start)
+        return self._load(self.spark.readStream, start | self._trigger_bounds)
 
     def _load(self, reader, start: dict[str, str]) -> DataFrame:
         options = {**self._connection, **start, "subscribe": self.name, "includeHeaders": "true"}

@@ -9,11 +9,16 @@ from pyspark.sql.types import StructType
 
 from oddsmill import schemas
 from oddsmill.session import configure
+from oddsmill.sources.arrivals import Arrivals
 from oddsmill.sources.files import Location
 from oddsmill.sources.log import PipelineLog
+from oddsmill.sources.sharing import SharedTable
 from oddsmill.sources.table import Table, by_day
 from oddsmill.sources.topic import DEFAULT_TOPIC, FolderTopic
 
+# The tables whose commits must have one order, since jobs follow them or draw ids for them.
+SHARED_TABLES = ("feed_pages", "raw_docs", "cleaned_docs", "market_events", "size_snapshots")
+
 
 class Warehouse:
     """The state of one pipeline. ``initial`` gives tables their starting rows, by name."""
@@ -25,12 +30,11 @@ class Warehouse:
         self.folder = Location(spark, path)
         self._initial = dict(initial or {})
 
-        self.feed_pages = self.table("feed_pages", schemas.FEED_PAGES)
+        self.feed_pages = self.table("feed_pages", schemas.SCANNED_PAGES)
         self.raw_docs = self.table("raw_docs", schemas.DOCUMENTS)
         self.cleaned_docs = self.table("cleaned_docs", schemas.CLEANED_DOCS)
-        self.market_events = self.table(
-            "market_events", schemas.MARKET_EVENTS, by_day("inserted_at")
-        )
+        self.market_events = self.table("market_events", schemas.MARKET_EVENTS)
+        self.unrefreshed_docs = Arrivals(self.raw_docs, "refresh")
 
         # What each stage set aside. The page log lists every page, and keeps the bad ones whole.
         self.page_log = self.table("page_log", schemas.PAGE_LOG)
@@ -44,9 +48,8 @@ class Warehouse:
         self.offset_log = self.table("offset_log", schemas.OFFSET_LOG)
         self.batch_log = self.table("batch_log", schemas.BATCH_LOG)
         self.error_log = self.table("error_log", schemas.ERROR_LOG)
-        self.size_snapshots = self.table(
-            "size_snapshots", schemas.SIZE_SNAPSHOTS, by_day("taken_at")
-        )
+        self.size_snapshots = self.table("size_snapshots", schemas.SIZE_SNAPSHOTS)
+        self.trigger_log = self.table("trigger_log", schemas.TRIGGER_LOG)
         self.log = PipelineLog(
             stage_runs=self.stage_runs,
             run_ends=self.run_ends,
@@ -58,7 +61,9 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType, layout: str | None = None) -> Table:
         """The table called ``name``. It is empty until something is committed to it."""
-        return Table(self.folder / name, schema, self._initial.get(name), layout)
+        kind = SharedTable if name in SHARED_TABLES else Table
+        layout = by_day(schemas.DATED_BY[name]) if name in schemas.DATED_BY else layout
+        return kind(self.folder / name, schema, self._initial.get(name), layout)
 
     def unused_folders(self) -> list[str]:
         """The ``unused_folders`` of all tables."""
@@ -66,11 +71,15 @@ class Warehouse:
         return [folder for table in tables for folder in table.unused_folders()]
 
     def topic(
-        self, files_per_batch: int | None = None, messages_per_batch: int | None = None
+        self,
+        files_per_batch: int | None = None,
+        messages_per_batch: int | None = None,
+        bytes_per_trigger: int | None = None,
     ) -> FolderTopic:
         """The warehouse's own topic, for a pipeline that runs without a broker."""
         path = (self.folder / "topic").path
-        return FolderTopic(self.spark, path, DEFAULT_TOPIC, files_per_batch, messages_per_batch)
+        bounds = files_per_batch, messages_per_batch, bytes_per_trigger
+        return FolderTopic(self.spark, path, DEFAULT_TOPIC, *bounds)
 
     def progress(self, consumer: str) -> Location:
         """Where the stream called ``consumer`` remembers what it has read."""

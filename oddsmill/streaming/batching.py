@@ -1,77 +1,261 @@
-"""Cutting what a consumer has read into batches of a set number of messages.
+"""Landing a topic in batches of a set number of messages, however its reads are cut.
 
-Each partition is cut by ascending offset. All batches of one micro-batch are written side by side,
-each number in a folder of its own, and committed together, so a crash leaves all or none.
+Each partition is cut by ascending offset. Batches are worked out from positions alone, so no
+payload is shuffled for them, and all that one trigger completes share the same files. What does
+not fill a batch waits in a table for the next trigger, the next run, or a flush.
+
+A backlog that takes several triggers is surveyed first. Its messages get tickets that name their
+batches, and a batch is logged when its last message is stored. The log is therefore the same in
+whichever files and order the messages come.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.operators.ordered import block_of, with_running
-from oddsmill.sources.table import Part, Table
+from oddsmill.operators.skew import Lookup
+from oddsmill.session import side_by_side
+from oddsmill.sources.log import batch_positions, batch_writes
+from oddsmill.sources.scratch import scratch_scope, stage
+from oddsmill.sources.sharing import JointCommit
+from oddsmill.sources.table import Part, Table, no_rows
 from oddsmill.sources.topic import PARTITION
 from oddsmill.sources.warehouse import Warehouse
-from oddsmill.streaming.state import FoldedTable
+from oddsmill.streaming.runner import Batch
+from oddsmill.streaming.state import BY_STRETCH, MESSAGE_IDS, SeenMessages, Sifted, tidy_sections
 
 BATCH = "batch_number"
 
-_LAST_BATCHES = schemas.schema(topic=schemas.TEXT, partition_id=schemas.LONG, last=schemas.LONG)
-LANDED_BATCHES = schemas.schema(
-    consumer_group=schemas.TEXT,
-    topic=schemas.TEXT,
-    partition_id=schemas.LONG,
+# Writes messages as uncommitted parts of ``raw_docs`` and ``bad_messages``.
+Store = Callable[[DataFrame], tuple[Part, Part]]
+
+_PARTITION = [schemas.MESSAGES[name] for name in PARTITION]
+_COUNTS = schemas.schema(
+    *_PARTITION,
     batch_number=schemas.LONG,
     first_offset=schemas.LONG,
     last_offset=schemas.LONG,
     messages=schemas.INT,
     landed=schemas.INT,
     quarantined=schemas.INT,
-    remaining=schemas.LONG,
+    write_ms=schemas.LONG,
+)
+LANDED_BATCHES = schemas.schema(*_COUNTS, remaining=schemas.LONG, consumer_group=schemas.TEXT)
+
+# A partition's last batch, and how many of its messages have a batch or are known at all.
+_HEADS = schemas.schema(
+    *_PARTITION, last_batch=schemas.LONG, placed=schemas.LONG, known=schemas.LONG
+)
+
+# A message's batch, that batch's size, and the message's place in its partition, counted from 1.
+_TICKETS = schemas.schema(
+    *MESSAGE_IDS, batch_number=schemas.LONG, messages=schemas.INT, place=schemas.LONG
+)
+
+# What is stored so far of a batch whose other messages have not been read yet.
+_TALLIES = schemas.schema(*_COUNTS, place=schemas.LONG)
+
+# The messages of each partition's unfinished batch. One that was only surveyed has no payload yet.
+_UNFINISHED = schemas.schema(
+    *schemas.MESSAGES, doc_id=schemas.TEXT, serial=schemas.LONG, is_read=schemas.FLAG
 )
 
 
 def landed_batches(warehouse: Warehouse) -> Table:
-    """One row per batch. ``remaining`` counts its partition's messages that were still waiting."""
+    """One row per batch. ``remaining`` counts the messages of its partition that lay behind it."""
     return warehouse.table("landed_batches", LANDED_BATCHES)
 
 
-def cut_into_batches(messages: DataFrame, size: int) -> DataFrame:
-    """Add ``BATCH``, counted from 1 in each partition. Only a partition's last batch is smaller."""
-    blocks = messages.withColumn("block", block_of("msg_offset"))
+def waiting_messages(warehouse: Warehouse) -> DataFrame:
+    """The messages that were read, but do not fill a batch yet."""
+    return _unfinished(warehouse).read().where("is_read").drop("is_read")
+
+
+def _unfinished(warehouse: Warehouse) -> Table:
+    return warehouse.table("unfinished_batches", _UNFINISHED)
+
+
+class Batcher:
+    """A warehouse's batches. Each step commits its documents, logs and state together.
+
+    The steps return the number of documents that they landed.
+    """
+
+    def __init__(self, warehouse: Warehouse, group: str, size: int, store: Store):
+        self._warehouse, self._group, self._size, self._store = warehouse, group, size, store
+        self._spark = warehouse.spark
+        self._seen = SeenMessages(warehouse, "raw_docs")
+        self._heads = warehouse.table("partition_heads", _HEADS)
+        self._tickets = warehouse.table("batch_tickets", _TICKETS, BY_STRETCH)
+        self._tallies = warehouse.table("open_batches", _TALLIES)
+        self._unfinished, self._landed = _unfinished(warehouse), landed_batches(warehouse)
+        self._all = JointCommit(
+            *(self._heads, self._tickets, self._tallies, self._unfinished, self._seen.table),
+            *(warehouse.raw_docs, warehouse.bad_messages),
+            *(self._landed, warehouse.batch_log, warehouse.offset_log),
+        )
+        if latest := next(self._heads.commits(), None):
+            self._all.recover(latest.key)
+
+    def survey(self, backlog: Batch) -> int:
+        """Give batches to messages that later triggers will bring."""
+        if self._heads.find(backlog.key):
+            return 0
+        ids = self._seen.unseen(backlog.rows).withColumn("is_read", F.lit(False))
+        return self._step(backlog.key, ids)
+
+    def land(self, trigger: Batch, is_last: bool = False) -> int:
+        """Store the messages that have a full batch, or all if this trigger ``is_last``."""
+        if earlier := self._all.recover(trigger.key):
+            return earlier[self._warehouse.raw_docs].rows
+        new = self._seen.sift(trigger.rows, trigger.key)
+        return self._step(trigger.key, new.ids.withColumn("is_read", F.lit(True)), new, is_last)
+
+    def flush(self) -> int:
+        """Make each partition's remainder a smaller batch."""
+        if not self._unfinished.exists() or self._unfinished.read().isEmpty():
+            return 0
+        ids = no_rows(self._spark, MESSAGE_IDS).withColumn("is_read", F.lit(True))
+        with scratch_scope(self._spark):
+            return self._step(f"flush-{self._heads.version}", ids, is_last=True)
+
+    def _step(
+        self, key: str, ids: DataFrame, new: Sifted | None = None, is_last: bool = False
+    ) -> int:
+        cut, earlier_tickets = self._assign(ids, is_last)
+        tickets, unfinished = cut.dropna(subset=BATCH), cut.where(F.col(BATCH).isNull())
+        in_hand, has_waited = waiting_messages(self._warehouse), self._unfinished.exists()
+        if new:
+            in_hand = new.messages.unionByName(in_hand)
+        if not is_last:
+            in_hand, unfinished = _hold_back(in_hand, unfinished)
+
+        state = {self._heads: _advanced(self._heads.read(), cut)}
+        if has_waited or not is_last:
+            state[self._unfinished] = unfinished
+            if not (unread := tickets.where("NOT is_read")).isEmpty():
+                state[self._tickets] = unread
+        if not (new or has_waited):
+            self._all.commit(self._write(state), key)
+            return 0
+
+        jobs = partial(self._store, in_hand), partial(self._write, state)
+        (raw, bad), parts = side_by_side(self._spark, *jobs)
+        parts |= {self._warehouse.raw_docs: raw, self._warehouse.bad_messages: bad}
+        if new:
+            parts[self._seen.table] = new.receipt
+        tickets = tickets.drop("is_read").unionByName(earlier_tickets)
+        tallies = _tally(raw, bad, tickets, self._tallies.read())
+        self._all.commit(parts | self._log(tallies, parts[self._heads].read(), key), key)
+        for table in (self._seen.table, self._tickets):
+            tidy_sections(table)
+        return raw.rows
+
+    def _assign(self, ids: DataFrame, is_last: bool) -> tuple[DataFrame, DataFrame]:
+        """The unfinished batches cut anew with the ``ids`` that have no ticket, and the tickets."""
+        tickets = no_rows(self._spark, _TICKETS)
+        if self._tickets.exists():
+            tickets = self._tickets.snapshot().split(self._tickets.sections_of(ids))[0].read()
+            ids = ids.join(tickets, "doc_id", "left_anti")
+        queue = ids.unionByName(self._unfinished.read().select(*ids.columns))
+        heads = Lookup(self._heads.read(), *PARTITION) if self._heads.exists() else None
+        return stage(cut_into_batches(queue, heads, self._size, is_last)), tickets
+
+    def _log(self, tallies: DataFrame, heads: DataFrame, key: str) -> dict[Table, Part]:
+        is_whole = F.col("landed") + F.col("quarantined") == F.col("messages")
+        closing = {"remaining": F.expr("known - place"), "consumer_group": F.lit(self._group)}
+        batches = {
+            self._landed: tallies.where(is_whole).join(heads, list(PARTITION)).withColumns(closing)
+        }
+        # Without tickets, a batch is only formed from messages that are in hand.
+        if self._tickets.exists():
+            batches[self._tallies] = tallies.where(~is_whole)
+        parts = self._write(batches)
+        whole = parts[self._landed].read()
+        logs = {
+            self._warehouse.batch_log: batch_writes(whole, key),
+            self._warehouse.offset_log: batch_positions(whole, key),
+        }
+        return parts | self._write(logs)
+
+    def _write(self, changes: dict[Table, DataFrame]) -> dict[Table, Part]:
+        replaced = self._heads, self._unfinished, self._tallies
+        jobs = (partial(table.write, rows, table in replaced) for table, rows in changes.items())
+        return dict(zip(changes, side_by_side(self._spark, *jobs)))
+
+
+def cut_into_batches(queue: DataFrame, heads: Lookup | None, size: int, is_last: bool) -> DataFrame:
+    """A ticket for each distinct message, counting on from ``heads``, and whether it ``is_read``.
+
+    The highest offsets that do not fill a batch get none, unless this cut ``is_last``.
+    """
+    distinct = queue.groupBy("doc_id").agg(
+        F.min(F.struct(*schemas.POSITION, "serial")).alias("first"),
+        F.bool_or("is_read").alias("is_read"),
+    )
+    positions = distinct.select("doc_id", "is_read", "first.*")
+    blocks = positions.withColumn("block", block_of("msg_offset"))
     counted = with_running(blocks, PARTITION, ["msg_offset", "doc_id"], F.lit(1))
-    return counted.select(*messages.columns, F.expr(f"(running - 1) DIV {size} + 1").alias(BATCH))
+    if heads:
+        counted = heads.attach(counted, spread_by="block").fillna(0, ["last_batch", "placed"])
+    else:
+        counted = counted.withColumns({"last_batch": F.lit(0), "placed": F.lit(0)})
+    earlier = F.expr(f"(running - 1) DIV {size}")
+    messages = F.least(F.lit(size), F.col("overall") - earlier * size)
+    number = F.when(F.lit(is_last) | (messages == size), F.col("last_batch") + earlier + 1)
+    ticket = {BATCH: number, "messages": messages, "place": F.col("placed") + F.col("running")}
+    return counted.withColumns(ticket).select(*_TICKETS.names, "is_read")
+
 
+def _hold_back(in_hand: DataFrame, unfinished: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages to store now, and the rows of the unfinished batches."""
+    held = Lookup(unfinished.where("is_read").select("doc_id", "is_read"), "doc_id")
+    marked = held.attach(in_hand, spread_by="msg_offset")
+    surveyed = unfinished.where("NOT is_read").select(*MESSAGE_IDS.names, "is_read")
+    waiting = marked.where("is_read").unionByName(surveyed, allowMissingColumns=True)
+    return marked.where("is_read IS NULL").drop("is_read"), waiting
 
-def log_batches(raw: Part, quarantined: Part, warehouse: Warehouse, group: str, key: str) -> None:
-    """Log every batch of a micro-batch from its stored rows, with its writes and its position."""
 
-    def fold(numbers: DataFrame) -> DataFrame:
-        return numbers.groupBy(*PARTITION).agg(F.max("last").alias("last"))
+def _advanced(heads: DataFrame, cut: DataFrame) -> DataFrame:
+    placed = F.when(F.col(BATCH).isNotNull(), F.col("place"))
+    both = heads.union(cut.select(*PARTITION, BATCH, placed, "place")).groupBy(*PARTITION)
+    return both.agg(*(F.max(name).alias(name) for name in ("last_batch", "placed", "known")))
 
-    last_batches = FoldedTable(warehouse, f"last_batches_{group}", _LAST_BATCHES, fold)
-    batches = _summaries(raw, quarantined).join(last_batches.read(), list(PARTITION), "left")
-    continued = {BATCH: F.col(BATCH) + F.coalesce("last", F.lit(0)), "consumer_group": F.lit(group)}
-    logged = landed_batches(warehouse).append(batches.withColumns(continued), key).read()
-    warehouse.log.batches(logged, raw.duration_ms, key)
-    last_batches.add(logged.select(*PARTITION, F.col(BATCH).alias("last")), key)
 
+def _tally(raw: Part, quarantined: Part, tickets: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What is stored of each batch: counted from the files, and added to its ``earlier`` tally."""
+
+    def summed(rows: DataFrame, *figures: str) -> DataFrame:
+        return rows.groupBy(*PARTITION, BATCH, "messages").agg(
+            F.min("first_offset").alias("first_offset"),
+            *(F.max(name).alias(name) for name in ("last_offset", "place")),
+            *(F.sum(name).alias(name) for name in ("landed", "quarantined", *figures)),
+        )
 
-def _summaries(raw: Part, quarantined: Part) -> DataFrame:
     landed, set_aside = (
-        part.read().select(*schemas.POSITION, BATCH, F.lit(part is raw).alias("is_raw"))
+        part.read().select("doc_id", F.lit(int(part is raw)).alias("landed"))
         for part in (raw, quarantined)
     )
-    batches = landed.union(set_aside).groupBy(*PARTITION, BATCH)
-    counts = batches.agg(
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.count("*").alias("messages"),
-        F.count_if("is_raw").alias("landed"),
-        F.count_if(~F.col("is_raw")).alias("quarantined"),
-    )
-    blocks = counts.withColumn("block", block_of(BATCH))
-    summed = with_running(blocks, PARTITION, [BATCH], F.col("messages"))
-    return summed.withColumn("remaining", F.col("overall") - F.col("running"))
+    offset = F.col("msg_offset")
+    single = {"first_offset": offset, "last_offset": offset, "quarantined": 1 - F.col("landed")}
+    stored = summed(landed.union(set_aside).join(tickets, "doc_id").withColumns(single))
+    return summed(_with_write_time(stored, raw.duration_ms).unionByName(earlier), "write_ms")
+
+
+def _with_write_time(batches: DataFrame, duration_ms: int) -> DataFrame:
+    """Share the time of one write out by rows, in whole milliseconds that add up to it."""
+    rows = F.col("landed") + F.col("quarantined")
+    blocks = batches.withColumn("block", F.xxhash64(*PARTITION, block_of(BATCH)))
+    summed = with_running(blocks, [], [*PARTITION, BATCH], rows)
+
+    def time_of(count: Column) -> Column:
+        return F.call_function("div", count * duration_ms, F.col("overall"))
+
+    share = time_of(F.col("running")) - time_of(F.col("running") - rows)
+    return summed.select(*batches.columns, share.alias("write_ms"))

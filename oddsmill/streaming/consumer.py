@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +12,67 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import utc_now
 from oddsmill.operators.messages import decode_documents
 from oddsmill.reports.offsets import saved_positions
-from oddsmill.schemas import POSITION
+from oddsmill.schemas import ORIGIN, POSITION
 from oddsmill.sources.spread import spread_for_parsing
 from oddsmill.sources.table import Part, Table, write_split
 from oddsmill.sources.topic import PARTITION, START_POSITIONS, Topic, skip_through
 from oddsmill.sources.warehouse import Warehouse
-from oddsmill.streaming.batching import BATCH, cut_into_batches, log_batches
+from oddsmill.streaming.batching import Batcher
 from oddsmill.streaming.runner import Batch, Pace, run_batches
 from oddsmill.streaming.state import SeenMessages
+from oddsmill.streaming.triggers import TriggerLog
 
 DEFAULT_GROUP = "raw-lander"
 
+_ANY_SIZE = 2**31 - 1
+
 
 def land_topic(
-    topic: Topic, warehouse: Warehouse, group: str = DEFAULT_GROUP, pace: Pace | None = None
+    topic: Topic,
+    warehouse: Warehouse,
+    group: str = DEFAULT_GROUP,
+    pace: Pace | None = None,
+    *,
+    flush: bool = True,
+    dated_by_sender: bool = False,
+    subscribe: Callable[[Topic], DataFrame] = lambda topic: topic.stream(),
 ) -> int:
-    """Land the topic from its earliest message, or from where ``group`` stopped last time."""
-    return land_stream(topic.stream(), warehouse, group, pace, topic.messages_per_batch)
+    """Append JSON objects to ``raw_docs`` and the rest to ``bad_messages``; count the former.
+
+    The topic is read from its earliest message, or from where ``group`` stopped last time. Every
+    batch logs its two writes and the position that it reached. If the topic has a number of
+    ``messages_per_batch``, each partition is cut into batches of that size, and its remainder
+    lands when the consumer ends; without ``flush``, it waits for the next run. Otherwise all that
+    one trigger reads is one batch. Documents are dated by their landing, or by their sending.
+    """
+    pace = pace or Pace()
+    store = partial(_store, warehouse=warehouse, dated_by_sender=dated_by_sender)
+    progress, seen = warehouse.progress(group), SeenMessages(warehouse, "raw_docs")
+    is_single_trigger = pace.interval_seconds is None and not topic.has_bounded_triggers
+
+    with warehouse.log.run("consumer", consumer_group=group) as run:
+        batcher = Batcher(warehouse, group, topic.messages_per_batch or _ANY_SIZE, store)
+
+        def survey(backlog: Batch) -> None:
+            run.records += batcher.survey(backlog)
+
+        def land_in_batches(trigger: Batch) -> None:
+            run.records += batcher.land(trigger, is_last=flush and is_single_trigger)
+
+        def land_whole(trigger: Batch) -> None:
+            with seen.first_deliveries(trigger.rows, trigger.key) as new:
+                run.records += _commit_and_log(*store(new), warehouse, group, trigger.key)
+
+        if topic.messages_per_batch and topic.has_bounded_triggers:
+            positions = subscribe(topic.unbounded()).select(*POSITION, *ORIGIN)
+            run_batches(positions, survey, progress / "backlog")
+        land = land_in_batches if topic.messages_per_batch else land_whole
+        with TriggerLog(warehouse, group) as triggers:
+            messages = triggers.observe(subscribe(topic))
+            run_batches(messages, land, progress, pace, name=triggers.name)
+        if flush:
+            run.records += batcher.flush()
+    return run.records
 
 
 def land_tail(
@@ -37,8 +83,11 @@ def land_tail(
     pace: Pace | None = None,
 ) -> int:
     """Skip the backlog: land from the first message sent at ``start``, or only future ones."""
-    messages = topic.tail(start, warehouse.progress(group))
-    return land_stream(messages, warehouse, group, pace, topic.messages_per_batch)
+
+    def from_start(source: Topic) -> DataFrame:
+        return source.tail(start, warehouse.progress(group))
+
+    return land_topic(topic, warehouse, group, pace, subscribe=from_start)
 
 
 def land_after_logged_offsets(
@@ -46,8 +95,11 @@ def land_after_logged_offsets(
 ) -> int:
     """Take over from a consumer that left no checkpoint, at the positions it logged last."""
     positions = takeover_positions(warehouse, group)
-    unread = skip_through(topic.stream(), positions).drop("resumed_after")
-    return land_stream(unread, warehouse, group, pace, topic.messages_per_batch)
+
+    def unread(source: Topic) -> DataFrame:
+        return skip_through(source.stream(), positions).drop("resumed_after")
+
+    return land_topic(topic, warehouse, group, pace, subscribe=unread)
 
 
 def takeover_positions(warehouse: Warehouse, group: str) -> DataFrame:
@@ -60,46 +112,19 @@ def takeover_positions(warehouse: Warehouse, group: str) -> DataFrame:
     return saved.read()
 
 
-def land_stream(
-    messages: DataFrame,
-    warehouse: Warehouse,
-    group: str,
-    pace: Pace | None,
-    batch_size: int | None = None,
-) -> int:
-    """Append JSON objects to ``raw_docs`` and the rest to ``bad_messages``; count the former.
-
-    Every batch logs its two writes and the positions that it reached. With ``batch_size``, each
-    partition is cut into batches of that many messages; without, a micro-batch is one batch.
-    """
-    seen = SeenMessages(warehouse, "raw_docs")
-    targets = warehouse.raw_docs, warehouse.bad_messages
-    log = log_batches if batch_size else _log_micro_batch
-
-    with warehouse.log.run("consumer", consumer_group=group) as run:
-
-        def land(batch: Batch) -> None:
-            with seen.first_deliveries(batch.rows, batch.key) as new:
-                ready = cut_into_batches(new, batch_size) if batch_size else spread_for_parsing(new)
-                written = write_split(
-                    decode_documents(ready, utc_now()),
-                    F.col("reason").isNull(),
-                    *targets,
-                    folders_by=[BATCH] if batch_size else [],
-                )
-                raw, bad = (table.commit(part, batch.key) for table, part in zip(targets, written))
-                log(raw, bad, warehouse, group, batch.key)
-                run.records += raw.rows
-
-        run_batches(messages, land, warehouse.progress(group), pace)
-    return run.records
+def _store(messages: DataFrame, warehouse: Warehouse, dated_by_sender: bool) -> tuple[Part, Part]:
+    docs = decode_documents(spread_for_parsing(messages.drop("serial")), utc_now())
+    if dated_by_sender:
+        docs = docs.withColumn("landed_at", F.coalesce("sent_at", "landed_at"))
+    return write_split(docs, F.col("reason").isNull(), warehouse.raw_docs, warehouse.bad_messages)
 
 
-def _log_micro_batch(raw: Part, bad: Part, warehouse: Warehouse, group: str, key: str) -> None:
-    warehouse.log.batch("raw", raw, key)
-    warehouse.log.batch("quarantine", bad, key)
+def _commit_and_log(raw: Part, bad: Part, warehouse: Warehouse, group: str, key: str) -> int:
+    raw, bad = warehouse.raw_docs.commit(raw, key), warehouse.bad_messages.commit(bad, key)
+    warehouse.log.writes({"raw": raw.rows, "quarantine": bad.rows}, raw.duration_ms, key)
     landed, set_aside = (part.read().select(*POSITION) for part in (raw, bad))
     warehouse.log.offsets(landed.union(set_aside), group, key)
+    return raw.rows
 
 
 def log_offsets(

@@ -8,38 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import moment, utc_now
-from oddsmill.operators.loading import reject_repeats, split_verdicts, stage_checked, stamp_rows
 from oddsmill.operators.messages import payload_text
+from oddsmill.plans.upsert import Upsert
 from oddsmill.sources.spread import spread_for_parsing
 from oddsmill.sources.topic import Topic
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming.runner import Batch, Pace, run_batches
-from oddsmill.streaming.state import LoadedKeys, SeenMessages
+from oddsmill.streaming.state import SeenMessages
 
 
 def load_topic(topic: Topic, warehouse: Warehouse, pace: Pace | None = None) -> int:
-    """Append each new, valid message to ``market_events``, and the rest to ``rejected_docs``.
+    """Add each new, valid message to ``market_events``, and the rest to ``rejected_docs``.
 
-    A condition id stays with the message that was loaded first. Flattening reads none of the
-    keys that cleaning strips, so it cleans and loads in one parse. A batch does not read the
-    table. Returns the rows added.
+    A condition id stays with the row that was stored first, also if another load runs at the same
+    time. A message that has reached the table by way of the raw collection refreshes its own row.
+    Flattening reads none of the keys that cleaning strips, so it cleans and loads in one parse.
+    Returns the messages loaded.
     """
-    seen, keys = SeenMessages(warehouse, "market_events"), LoadedKeys(warehouse)
+    seen = SeenMessages(warehouse, "market_events")
 
     with warehouse.log.run("postgres_load", mode="stream") as run:
 
         def load(batch: Batch) -> None:
             now = utc_now()
             with seen.first_deliveries(batch.rows, batch.key) as messages:
-                checked = stage_checked(_as_documents(spread_for_parsing(messages), now))
-                judged = reject_repeats(checked, keys.holders_near(checked))
-                valid, rejected = split_verdicts(judged)
-                warehouse.rejected_docs.append(rejected, batch.key)
-                rows = stamp_rows(valid, now, keys.highest_row_id)
-                added = warehouse.market_events.append(rows, batch.key)
-                keys.add(added)
-                warehouse.log.batch("market_events", added, batch.key)
-                run.records += added.rows
+                docs = _as_documents(spread_for_parsing(messages), now)
+                change = Upsert(docs, warehouse, now, batch.key).commit()
+                written = {"market_events": change.accepted}
+                warehouse.log.writes(written, change.rows.duration_ms, batch.key)
+                run.records += change.accepted
 
         run_batches(topic.stream(), load, warehouse.progress("loader"), pace)
     return run.records

@@ -48,6 +48,7 @@ def run_batches(
     progress: Location,
     pace: Pace | None = None,
     output_mode: str = "append",
+    name: str | None = None,
 ) -> None:
     """Call ``handle`` for each batch that the checkpoint under ``progress`` has not seen through.
 
@@ -67,7 +68,7 @@ def run_batches(
         .outputMode(output_mode)
         .option("checkpointLocation", (progress / "checkpoint").path)
         .trigger(**pace.trigger)
-        .start()
+        .start(queryName=name)
     )
     try:
         _wait(query, pace.stop)

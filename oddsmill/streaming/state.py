@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +12,33 @@ from pyspark.sql.types import StructType
 
 from oddsmill import schemas
 from oddsmill.functions.ids import message_id
-from oddsmill.operators.loading import highest_id
 from oddsmill.operators.skew import Lookup
+from oddsmill.sources.scratch import stage
 from oddsmill.sources.table import Part, Table
 from oddsmill.sources.warehouse import Warehouse
 
 # A table of state is compacted once this many batches have been appended to it.
 COMPACT_AFTER = 32
 
-# Seen ids are stored in stretches of 2**16 offsets or pages, and condition ids in hash buckets.
+# Facts about single messages are stored in stretches of 2**16 offsets or pages.
 STRETCH_BITS = 16
-CONDITION_BUCKETS = 64
+BY_STRETCH = f"shiftright(serial, {STRETCH_BITS})"
 
-_SEEN_IDS = schemas.schema(doc_id=schemas.TEXT, serial=schemas.LONG, batch_key=schemas.TEXT)
-_HOLDERS = schemas.schema(condition_id=schemas.TEXT, doc_id=schemas.TEXT)
-_MARK = schemas.schema(version=schemas.LONG, highest_row_id=schemas.LONG)
+MESSAGE_IDS = schemas.schema(
+    *(schemas.MESSAGES[name] for name in schemas.POSITION), doc_id=schemas.TEXT, serial=schemas.LONG
+)
+_SEEN_IDS = schemas.schema(*MESSAGE_IDS, batch_key=schemas.TEXT)
+
+
+class Sifted(NamedTuple):
+    """A batch's new ``messages``, once each, and their ``ids``, as often as they were delivered.
+
+    They count as seen when ``receipt`` is committed.
+    """
+
+    messages: DataFrame
+    ids: DataFrame
+    receipt: Part
 
 
 class FoldedTable:
@@ -72,33 +85,40 @@ class SeenMessages:
     """
 
     def __init__(self, warehouse: Warehouse, target: str):
-        layout = f"shiftright(serial, {STRETCH_BITS})"
-        self._ids = warehouse.table(f"seen_ids_{target}", _SEEN_IDS, layout)
+        self.table = warehouse.table(f"seen_ids_{target}", _SEEN_IDS, BY_STRETCH)
 
     @contextmanager
     def first_deliveries(self, messages: DataFrame, key: str) -> Iterator[DataFrame]:
-        """The messages of batch ``key`` that are new, once each and with their ``doc_id``.
+        """The new messages of batch ``key``. They count as seen if the block ends without error."""
+        sifted = self.sift(messages, key)
+        yield sifted.messages
+        self.table.commit(sifted.receipt, key)
+        tidy_sections(self.table)
 
-        Repeats are found among the ids, and only their payloads are shuffled. The messages count
-        as seen when the block ends without an error.
+    def sift(self, messages: DataFrame, key: str) -> Sifted:
+        """Find the new messages of batch ``key``, and give them their ``doc_id``.
+
+        Repeats are found among the ids, and only their payloads are shuffled.
         """
-        named = messages.withColumn("doc_id", message_id())
-        from_feed = F.col("page_id").isNotNull() & F.col("item_index").isNotNull()
-        serial = F.when(from_feed, F.col("page_id")).otherwise(F.col("msg_offset"))
-        arrived = self._ids.write(named.withColumns({"serial": serial, "batch_key": F.lit(key)}))
-        repeats = self._repeats(arrived, key)
-        if repeats.rows.isEmpty():
-            yield named
-        else:
+        named = _named(messages)
+        arrived = self.table.write(named.withColumn("batch_key", F.lit(key)))
+        repeats, ids = self._repeats(arrived, key), arrived.read()
+        if not repeats.rows.isEmpty():
             marked = repeats.attach(named, spread_by="msg_offset")
             once = marked.where(F.col("is_old").isNull())
-            yield once.union(marked.where("NOT is_old").dropDuplicates(["doc_id"])).drop("is_old")
-        self._ids.commit(arrived, key)
-        tidy_sections(self._ids)
+            named = once.union(marked.where("NOT is_old").dropDuplicates(["doc_id"])).drop("is_old")
+            ids = repeats.attach(ids, spread_by="msg_offset").where("is_old IS NOT TRUE")
+        return Sifted(named, ids.select(*MESSAGE_IDS.names), arrived)
+
+    def unseen(self, messages: DataFrame) -> DataFrame:
+        """The ids of those ``messages`` that no batch has had. They do not count as seen."""
+        ids = stage(_named(messages).select(*MESSAGE_IDS.names).distinct())
+        nearby = self.table.snapshot().split(self.table.sections_of(ids))[0].read()
+        return ids.join(nearby, "doc_id", "left_anti")
 
     def _repeats(self, arrived: Part, key: str) -> Lookup:
         """The ids that came more than once, and whether an earlier batch had them."""
-        nearby = self._ids.snapshot().split(arrived.sections)[0].read()
+        nearby = self.table.snapshot().split(arrived.sections)[0].read()
         ids = arrived.read().unionByName(nearby.where(F.col("batch_key") != key))
         is_new = F.col("batch_key") == key
         counts = ids.groupBy("doc_id").agg(
@@ -108,44 +128,10 @@ class SeenMessages:
         return Lookup(repeated.drop("deliveries"), "doc_id")
 
 
-class LoadedKeys:
-    """The condition ids and the highest row id of the typed table, without scanning that table.
-
-    They are saved with the table's version. Only after a crash, or after another job has changed
-    the table, are they read from it again.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        self._events = warehouse.market_events
-        layout = f"pmod(xxhash64(condition_id), {CONDITION_BUCKETS})"
-        self._holders = warehouse.table("condition_ids", _HOLDERS, layout)
-        self._mark = warehouse.table("loaded_keys_mark", _MARK)
-        self._version, self.highest_row_id = self._mark.read().first() or (None, 0)
-
-    def holders_near(self, rows: DataFrame) -> DataFrame:
-        """The stored ``condition_id`` and ``doc_id`` pairs in the buckets that ``rows`` fall in."""
-        if self._version != self._events.version:
-            state = self._events.snapshot()
-            self._holders.replace(self._claims(state.read()))
-            self._save(state.version, highest_id(state.read(), "row_id"))
-        buckets = self._holders.sections_of(rows.where(F.col("condition_id").isNotNull()))
-        return self._holders.snapshot().split(buckets)[0].read()
-
-    def add(self, added: Part) -> None:
-        """Note the rows of the commit that followed ``holders_near``."""
-        self._holders.append(self._claims(added.read()))
-        highest = max(self.highest_row_id, highest_id(added.read(), "row_id"))
-        self._save(min(self._version + 1, self._events.version), highest)
-        tidy_sections(self._holders)
-
-    def _claims(self, events: DataFrame) -> DataFrame:
-        claims = events.where(F.col("condition_id").isNotNull()).select(*_HOLDERS.names)
-        return self._holders.clustered(claims)
-
-    def _save(self, version: int, highest_row_id: int) -> None:
-        self._version, self.highest_row_id = version, highest_row_id
-        mark = {"version": version, "highest_row_id": highest_row_id}
-        self._mark.append_records([mark], replace=True)
+def _named(messages: DataFrame) -> DataFrame:
+    from_feed = F.col("page_id").isNotNull() & F.col("item_index").isNotNull()
+    serial = F.when(from_feed, F.col("page_id")).otherwise(F.col("msg_offset"))
+    return messages.withColumns({"doc_id": message_id(), "serial": serial})
 
 
 def _is_due(table: Table) -> bool:

@@ -93,7 +93,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         made[name] += draw.choices(made[name], k=30) + made[name][:1] * 100
     for rows in made.values():
         draw.shuffle(rows)
-    return made
+    return made | {"feed_answers": [draw.answer(n) for n in range(200)]}
 
 
 class Draw(random.Random):
@@ -124,6 +124,16 @@ class Draw(random.Random):
             "body": self.of(*[array] * 14, array[:-1], array + "]", None, "", '{"data": []}'),
         }
 
+    def answer(self, n: int) -> dict:
+        full = json.dumps([self.of({}, "é", None)] * self.of(100, 100, 101), ensure_ascii=False)
+        return {
+            "answer_id": self.of(n, -n),
+            "scan_id": self.randrange(-2, 12),
+            "page_offset": self.of(-100, 0, 0, 50, 100, 100, 200, 300, 2**40),
+            "http_status": self.of(*[200] * 6, 399, 404, 503, None),
+            "body": self.of(*[full] * 9, full[:-1], "[NaN]", None, "{}", "[]", "[1]"),
+        }
+
     def message(self, n: int) -> dict:
         return {
             "topic": self.of("events", "events", "backfill"),

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from oddsmill.schemas import DATASET_TABLES
+from oddsmill.schemas import EXPORT_TABLES
 
 # Columns of JSON text, whose spacing, escapes and key order do not matter.
 JSON_COLUMNS = {"doc", "payload", "outcomes", "outcome_prices"}
@@ -26,7 +26,7 @@ SPARK_TYPES = {
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in DATASET_TABLES:
+    for name in EXPORT_TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")

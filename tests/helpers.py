@@ -40,7 +40,7 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping]
 def write_dataset(folder: Path, **tables: list[dict]) -> Path:
     """An export with the given rows. The tables that are not named are empty."""
     folder.mkdir(exist_ok=True)
-    for name, schema in schemas.DATASET_TABLES.items():
+    for name, schema in schemas.EXPORT_TABLES.items():
         pq.write_table(as_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
     return folder
 
@@ -78,6 +78,19 @@ def values(rows: DataFrame | Table, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def spoil(rows: DataFrame) -> None:
+    """Corrupt the files behind ``rows`` on purpose, so that a job which opens one fails."""
+    for file in rows.inputFiles():
+        Path(file.removeprefix("file://")).write_bytes(b"not parquet")
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file reader hands to Spark for a plan that has no shuffle."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _nulls_first(row: tuple) -> list[tuple]:
     return [(value is not None, value) for value in row]
 

@@ -14,6 +14,7 @@ from oddsmill.operators.cleaning import clean_documents
 from oddsmill.operators.sync import sync_plan
 from oddsmill.plans import loader
 from oddsmill.plans.collections import CleaningCounts, clean_collection, store_current_documents
+from oddsmill.plans.upsert import UnbalancedLoad
 from tests.helpers import NOW, crash_on_commit, documents, frame, values
 
 COMPLETE = {"image": "i", "icon": None, "seriesSlug": 0, "resolutionSource": []}
@@ -92,7 +93,7 @@ def test_no_documents_leave_the_table_but_only_bad_ones_empty_it(spark, warehous
 def test_a_load_that_loses_rows_is_not_committed(spark, warehouse, monkeypatch):
     loader.full_load(documents(spark, old={}), warehouse, NOW)
     monkeypatch.setattr(loader, "stamp_rows", lambda *args: loading.stamp_rows(*args).limit(1))
-    with pytest.raises(loader.UnbalancedLoad):
+    with pytest.raises(UnbalancedLoad):
         loader.full_load(documents(spark, a={}, b={}), warehouse, NOW)
     assert values(warehouse.market_events, "doc_id") == ["old"]
     assert values(warehouse.run_ends, "status") == ["failed", "success"]

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 
 from oddsmill import FolderTopic, schemas
+from oddsmill.plans import key_index
 from oddsmill.plans.loader import full_load
 from oddsmill.reports.offsets import saved_positions
 from oddsmill.sources.table import Snapshot
@@ -85,6 +86,7 @@ def test_an_element_sent_again_at_another_position_lands_once(topic, warehouse):
 
 def test_a_batch_reads_no_more_as_the_history_grows(topic, warehouse, monkeypatch):
     monkeypatch.setattr(state, "COMPACT_AFTER", 4)
+    monkeypatch.setattr(key_index, "MOST_PIECES", 2)
     folders_read, read = {}, Snapshot.read
 
     def spy(snapshot):
@@ -96,9 +98,10 @@ def test_a_batch_reads_no_more_as_the_history_grows(topic, warehouse, monkeypatc
         send(topic, message(number << state.STRETCH_BITS, {"conditionId": f"c{number}"}))
     send(topic, message(0, {}), message(1, {"conditionId": "c0"}))
     assert load_topic(topic, warehouse) == 7
-    assert set(folders_read["market_events"]) == {0}
+    # The batch before, to index it, or the one file that holds a contested condition id.
+    assert max(folders_read["market_events"]) == 1
     assert max(folders_read["seen_ids_market_events"]) == 1
-    assert max(folders_read["condition_ids"]) <= 2
+    assert max(folders_read["event_keys"]) <= 2
     assert len(set(values(warehouse.market_events, "row_id"))) == 7
 
 

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsmill import KafkaTopic, schemas
-from oddsmill.plans import producer, routes
+from oddsmill.plans import producer, routes, scanner
 from oddsmill.sources import feed
+from oddsmill.sources.recorded_feed import RecordedFeed
 from oddsmill.sources.topic import from_kafka_records, to_kafka_records
 from tests.helpers import NOW, crash_on_commit, documents, frame, page, values
 
@@ -57,22 +58,30 @@ def test_http_get(answer, response, expected):
 
 
 def test_requests_page_through_the_feed(spark):
-    requests = feed.page_requests(spark, f"{URL}?closed=false", range(2, 4), 50, first_page_id=10)
-    assert values(requests, "page_id", "url") == [
-        (12, f"{URL}?closed=false&limit=50&offset=100"),
-        (13, f"{URL}?closed=false&limit=50&offset=150"),
+    scans = frame(spark, "feed string", [{"feed": f"{URL}?closed=false"}])
+    assert values(feed.with_page_url(feed.page_requests(scans, range(2, 4), 50)), "url") == [
+        f"{URL}?closed=false&limit=50&offset=100",
+        f"{URL}?closed=false&limit=50&offset=150",
     ]
 
 
-def test_passing_failures_are_retried_and_lasting_ones_landed(spark, warehouse):
-    scripts = {1: [None, 503, 200], 2: [404, 200], 3: [500, 500, 500, 200]}
+def test_a_page_is_asked_for_until_it_is_usable_and_every_answer_is_landed(warehouse):
+    scripts = {0: [None, 503, 200], 1: [404, 200], 2: [500, 500, 500, 200]}
 
     def scripted(request):
-        return scripts[request["page_id"]].pop(0), "[]"
-
-    client = feed.FeedClient(tasks=2, backoff_seconds=0, transport=scripted)
-    producer.land_pages(feed.page_requests(spark, URL, range(3)), warehouse, client)
-    assert values(warehouse.feed_pages, "page_id", "http_status") == [(1, 200), (2, 404), (3, 500)]
+        assert request["timeout"] == 7
+        return scripts[request["page_offset"]].pop(0), "[{}]"
+
+    client = feed.FeedClient(tasks=2, backoff_seconds=0, transport=scripted, timeout_seconds=7)
+    with pytest.raises(scanner.FeedOutage, match="offset 2"):
+        scanner.scan_feed(URL, warehouse, client, limit=1, pages=3)
+    landed = values(warehouse.feed_pages, "page_id", "page_offset", "attempt", "http_status")
+    assert [row[1:] for row in landed] == [
+        *((0, 1, None), (0, 2, 503), (0, 3, 200)),
+        *((1, 1, 404), (1, 2, 200)),
+        *((2, 1, 500), (2, 2, 500), (2, 3, 500)),
+    ]
+    assert values(warehouse.error_log, "error_type") == ["http_error"]
 
 
 def test_a_scan_reads_in_waves_to_the_end_of_the_feed(warehouse):
@@ -81,29 +90,51 @@ def test_a_scan_reads_in_waves_to_the_end_of_the_feed(warehouse):
         return 200, json.dumps([{"id": number} for number in wanted if number < 11])
 
     client = feed.FeedClient(tasks=2, connections=2, transport=eleven_events)
-    whole = producer.scan_feed(URL, warehouse, client, limit=2)
-    assert values(whole, "page_offset") == list(range(0, 16, 2))
+    whole = scanner.scan_feed(URL, warehouse, client, limit=2)
+    assert values(whole, "page_offset") == list(range(0, 12, 2))
     assert sum(len(json.loads(body)) for body in values(whole, "body")) == 11
-    first = producer.scan_feed(URL, warehouse, client, limit=2, pages=1)
-    assert values(first, "page_id", "page_offset") == [(9, 0)]
+    (first,) = scanner.scan_feed(URL, warehouse, client, limit=2, pages=1).collect()
+    assert first.page_offset == 0 and first.page_id > max(values(whole, "page_id"))
+    ends = values(warehouse.run_ends, "status", "records_processed")
+    assert ends == [("success", 1), ("success", 6)]
 
 
-@pytest.mark.parametrize(("down", "landed"), [({2, 3}, 4), ({2}, 10), ({0, 1}, 2)])
-def test_an_outage_fails_the_scan_and_never_ends_it(warehouse, down, landed):
+@pytest.mark.parametrize(("down", "landed"), [({2, 3}, 5), ({2}, 5), ({0, 1}, 3)])
+def test_an_outage_fails_the_scan_at_its_first_page(warehouse, down, landed):
     def eight_pages(request):
         number = request["page_offset"] // 2
         return (503, "[]") if number in down else (200, "[1, 2]" if number < 8 else "[]")
 
     client = feed.FeedClient(tasks=2, connections=1, backoff_seconds=0, transport=eight_pages)
-    with pytest.raises(producer.FeedOutage):
-        producer.scan_feed(URL, warehouse, client, limit=2)
+    with pytest.raises(scanner.FeedOutage):
+        scanner.scan_feed(URL, warehouse, client, limit=2)
     assert values(warehouse.run_ends, "status", "records_processed") == [("failed", landed)]
+    assert warehouse.feed_pages.read().count() == landed
 
 
 def test_a_cut_off_page_is_asked_for_again_and_failures_after_the_end_do_not_matter(warehouse):
     answers = {0: [(200, "[1, "), (200, "[1]")], 2: [(500, "")] * 3}
     client = feed.FeedClient(1, 2, 3, 0, lambda request: answers[request["page_offset"]].pop(0))
-    assert values(producer.scan_feed(URL, warehouse, client, limit=2), "body") == ["", "[1]"]
+    assert values(scanner.scan_feed(URL, warehouse, client, limit=2), "body") == ["[1, ", "[1]"]
+
+
+def test_a_failed_scan_stops_no_other_and_each_is_a_run(spark, warehouse):
+    recorded = [(7, 0, 200, "[1]"), (7, 1, 500, "down"), *((8, n, 200, "[1]") for n in range(3))]
+    rows = (dict(zip(schemas.FEED_ANSWERS.names, (n, *row))) for n, row in enumerate(recorded))
+    source = RecordedFeed(frame(spark, schemas.FEED_ANSWERS, rows), attempts=2, pages_at_once=2)
+    scanned = scanner.scan_feeds(spark.range(7, 9).toDF("scan_id"), warehouse, source, limit=1)
+    report = scanner.scan_report(scanned)
+    assert values(report, *report.columns) == [
+        (7, 0, 1, 200, "ok", 3, 1, "failed"),
+        *((7, 1, attempt, 500, "http_error", 4, 0, "failed") for attempt in (1, 2)),
+        *((8, offset, 1, 200, "ok", 3, 1, "success") for offset in range(3)),
+        (8, 3, 1, 200, "ok", 2, 0, "success"),
+    ]
+    runs = warehouse.stage_runs.read().select("run_id", "metadata")
+    assert values(runs.join(warehouse.run_ends.read(), "run_id"), "metadata", "status") == [
+        ('{"scan_id":7,"limit":1}', "failed"),
+        ('{"scan_id":8,"limit":1}', "success"),
+    ]
 
 
 @pytest.fixture

@@ -212,9 +212,21 @@ def test_the_console_shows_every_row_whole(warehouse, capsys):
     assert list(map(json.loads, capsys.readouterr().out.splitlines())) == [row] * 30
 
 
-def test_the_console_counts_the_rows_that_it_does_not_fetch(spark, capsys):
-    ConsoleSink(most_rows=2).append(spark.range(5), "key")
-    assert capsys.readouterr().out.splitlines() == ['{"id":0}', '{"id":1}', "... and 3 more"]
+def test_the_console_prints_a_backlog_once_in_bounded_triggers_and_pieces(warehouse, capsys):
+    topic, triggers = warehouse.topic(bytes_per_trigger=1), []
+    for first in (0, 300):
+        messages = (message(n, {"id": n}) for n in range(first, min(first + 300, 500)))
+        deliver(topic.location.path, schemas.MESSAGES, messages)
+
+    class Watched(ConsoleSink):
+        def append(self, rows, key):
+            triggers.append(rows.count())
+            super().append(rows, key)
+
+    for _ in range(2):
+        typed.emit_typed_events(topic.stream(), Watched(10_000), warehouse.progress("eye"))
+    printed = [int(json.loads(line)["id"]) for line in capsys.readouterr().out.splitlines()]
+    assert sorted(printed) == list(range(500)) and sorted(triggers) == [200, 300]
 
 
 @pytest.fixture

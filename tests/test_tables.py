@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from oddsmill import schemas
 from oddsmill.sources import scratch
 from oddsmill.sources import table as tables
+from oddsmill.sources.changes import delete_rows
 from oddsmill.sources.files import Location
 from oddsmill.sources.table import ConcurrentRewrite, Table, write_split
 from tests.helpers import values
@@ -86,7 +87,7 @@ def test_a_rewrite_keeps_what_was_appended_after_it_read(spark, table):
 def test_the_second_of_two_rewrites_fails(spark, table):
     table.append(spark.range(3))
     read = table.snapshot()
-    table.delete(F.col("id") == 0)
+    delete_rows(table, F.col("id") == 0)
     with pytest.raises(ConcurrentRewrite):
         table.replace(read.read().where("id < 2"), read.emptied())
     assert values(table, "id") == [1, 2]
@@ -96,7 +97,7 @@ def test_sections_are_rewritten_and_compacted_one_by_one(spark, table):
     tens = Table(table.folder, NUMBERS, initial=spark.range(30), layout="id DIV 10")
     tens.compact()
     before = tens.snapshot().sections
-    tens.delete((F.col("id") < 10) | (F.col("id") == 15))
+    delete_rows(tens, (F.col("id") < 10) | (F.col("id") == 15))
     tens.append(spark.range(19, 20))
     tens.compact()
     after = tens.snapshot().sections
