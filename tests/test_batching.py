@@ -76,7 +76,8 @@ def test_waiting_messages_survive_a_crash_and_land_once(warehouse, table, after)
     with crash_on_commit(table, after):
         consumer.land_topic(topic, warehouse, flush=False)
     consumer.land_topic(topic, warehouse)
-    assert values(batching.landed_batches(warehouse), *FIGURES) == LOG
+    # When the first batch was written, only 50 more messages had been sent.
+    assert values(batching.landed_batches(warehouse), *FIGURES) == [(*LOG[0][:-1], 50), *LOG[1:]]
     assert (warehouse.raw_docs.read().count(), warehouse.bad_messages.read().count()) == (424, 6)
     assert batching.waiting_messages(warehouse).isEmpty()
 
