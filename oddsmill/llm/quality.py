@@ -4,11 +4,15 @@ A text is covered by overlapping chunks. Learned filters slide over each chunk,
 response of each filter is kept. A hidden layer turns those into the chunk's log-odds, and their
 mean over all chunks gives the document's probability. Working on bytes, the network needs no
 tokenizer and no language.
+
+Training runs on the executors. The labelled documents are dealt into shards. In each round every
+shard descends from the same weights on its own documents, whole, and the results are averaged.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +20,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.llm.ragged import Ragged, bounds_of, ranges
-from oddsmill.llm.texts import bytes_or_empty, per_text
+from oddsmill.llm.texts import bytes_or_empty, limit_arrow_batches, per_text
+from oddsmill.sources.scratch import scratch_scope, stage
 
 CHUNK_BYTES = 192
 FILTER_BYTES = 6
 FILTERS = 24
 HIDDEN_UNITS = 16
 
-# Training sees at most this many documents, and this many evenly spread chunks of each.
+# Training sees at most this many documents, and every byte of each.
 TRAINING_DOCUMENTS = 8192
-TRAINING_CHUNKS = 6
 
-TRAINING_STEPS = 800
-BATCH_DOCUMENTS = 32
+# There are at least this many shards, and more if they would hold over this much text on average.
+SHARDS = 4
+SHARD_BYTES = 16 << 20
+
+ROUNDS = 6
+STEPS_PER_ROUND = 80
+BATCH_DOCUMENTS = 8
 LEARNING_RATE = 0.01
 WEIGHT_DECAY = 0.02
 
@@ -62,13 +71,19 @@ class QualityModel:
         return per_text(score_slice, "double", bytes_or_empty(text))
 
     def probabilities(self, texts: Ragged) -> np.ndarray:
-        counts = 1 + np.maximum(0, -((CHUNK_BYTES - texts.lengths) // _STRIDE))
-        chunks = _chunks(texts, counts)
-        passes = np.split(chunks, range(CHUNKS_PER_PASS, len(chunks), CHUNKS_PER_PASS))
-        pooled = np.concatenate([self._responses(part).max(axis=0) for part in passes])
+        chunks, counts = _chunks(texts)
+        pooled = np.concatenate([self._responses(part).max(axis=0) for part in _passes(chunks)])
         # In double precision, so that a score does not depend on the texts around it.
-        log_odds = self._log_odds(pooled.astype(np.float64))[0]
-        return _sigmoid(np.add.reduceat(log_odds, bounds_of(counts)[:-1]) / counts)
+        return _combined(self._log_odds(pooled.astype(np.float64))[0], counts)
+
+    def flattened(self) -> np.ndarray:
+        return np.concatenate([array.ravel() for array in astuple(self)])
+
+    def with_weights(self, flat: np.ndarray) -> QualityModel:
+        """A network of this shape, whose fields are views of ``flat``."""
+        arrays = astuple(self)
+        pieces = np.split(flat, np.cumsum([array.size for array in arrays])[:-1])
+        return QualityModel(*(piece.reshape(array.shape) for piece, array in zip(pieces, arrays)))
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         """By position, chunk and filter."""
@@ -82,23 +97,26 @@ class QualityModel:
         units = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
         return units @ self.output + self.output_bias, units
 
-    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the mean cross-entropy, for each field. ``chunks`` is by document, chunk and byte."""
-        flat = chunks.reshape(-1, CHUNK_BYTES)
-        responses = self._responses(flat)
-        pooled = responses.max(axis=0)
+    def gradients(self, texts: Ragged, labels: np.ndarray) -> list[np.ndarray]:
+        """Of the mean cross-entropy of whole texts, for each field."""
+        chunks, counts = _chunks(texts)
+        pooled, strongest = [], []
+        for responses in map(self._responses, _passes(chunks)):
+            pooled.append(responses.max(axis=0))
+            strongest.append((responses == pooled[-1]).argmax(axis=0))
+        pooled, strongest = np.concatenate(pooled), np.concatenate(strongest)
         log_odds, units = self._log_odds(pooled)
-        errors = _sigmoid(log_odds.reshape(len(labels), -1).mean(axis=1)) - labels
-        by_log_odds = np.repeat(errors, chunks.shape[1]) / len(flat)
+        errors = (_combined(log_odds, counts) - labels) / (counts * len(labels))
+        by_log_odds = np.repeat(errors, counts)
         by_unit = np.outer(by_log_odds, self.output) * (units > 0)
-        by_pooled = by_unit @ self.hidden.T
+        by_pooled = (by_unit @ self.hidden.T).ravel()
 
         # Only the bytes under each filter's strongest response had any effect.
-        strongest = (responses == pooled).argmax(axis=0)
-        by_filter = np.zeros_like(self.filters)
-        for offset in range(FILTER_BYTES):
-            seen = np.take_along_axis(flat, strongest + offset, axis=1)
-            np.add.at(by_filter[offset], (seen, np.arange(FILTERS)), by_pooled)
+        by_filter = np.empty_like(self.filters)
+        for offset, table in enumerate(by_filter):
+            seen = np.take_along_axis(chunks, strongest + offset, axis=1).astype(np.intp)
+            cells = (seen * FILTERS + np.arange(FILTERS)).ravel()
+            table.flat = np.bincount(cells, by_pooled, table.size)
         by_output = units.T @ by_log_odds
         return [by_filter, pooled.T @ by_unit, by_unit.sum(axis=0), by_output, by_log_odds.sum()]
 
@@ -106,59 +124,89 @@ class QualityModel:
 def train(
     docs: DataFrame, labels: DataFrame, most_documents: int = TRAINING_DOCUMENTS, seed: int = 0
 ) -> QualityModel:
-    """Fit the network on a sample of at most ``most_documents`` labelled documents.
+    """Fit the network on the whole texts of a sample of at most ``most_documents`` labelled rows.
 
     ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and ``quality``, 1 for good
     and 0 for bad. Labels that are NULL or have no document are ignored, and several labels of
-    one id are averaged. Without any label, every text scores 0.5. The sample and the fit depend
-    only on the rows and the seed.
+    one id are averaged; of several texts, the first in byte order counts. Without any label,
+    every text scores 0.5. The sample and the fit depend only on the rows and the seed. Only
+    weights reach the driver.
     """
+    limit_arrow_batches(docs.sparkSession)
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality"))
     present = marks.toDF("doc_id", "label").join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most_documents)
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .withColumn("chunks", per_text(_training_chunks, "binary", bytes_or_empty("text")))
-        .groupBy("doc_id", "label")
-        .agg(F.min("chunks").alias("chunks"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    chunks = np.frombuffer(b"".join(sample["chunks"].to_pylist()), np.uint8)
-    return fit(chunks.reshape(-1, TRAINING_CHUNKS, CHUNK_BYTES), sample["label"].to_numpy(), seed)
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    chosen = present.orderBy(draw, "doc_id").limit(most_documents)
+    texts = docs.select("doc_id", bytes_or_empty("text").alias("text"))
+    with scratch_scope(docs.sparkSession):
+        labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
+        sample = stage(labelled.agg(F.min("text").alias("text")))
+        rows, good, size = sample.agg(F.count("*"), F.sum("label"), F.sum(F.length("text"))).first()
+        model = _untrained(((good or 0) + 1) / (rows + 2), seed)
+        if not rows:
+            return model
+        count = max(SHARDS, -(-size // SHARD_BYTES))
+        dealt = sample.withColumn("shard", F.pmod(draw, count)).repartitionByRange(count, "shard")
+        members = F.sort_array(F.collect_list(F.struct("doc_id", "label", "text")))
+        shards = stage(dealt.groupBy("shard").agg(members.alias("members")))
+        for number in range(ROUNDS):
+            model = _train_round(shards, model, number, seed)
+    return model
 
 
-def fit(chunks: np.ndarray, labels: np.ndarray, seed: int = 0) -> QualityModel:
-    """Adam with weight decay, for a fixed number of steps on random batches."""
+def descend(
+    start: QualityModel, texts: Ragged, labels: np.ndarray, round_number: int, seed: int
+) -> np.ndarray:
+    """One round of Adam with weight decay. The rounds together visit every text at least once."""
+    weights = start.flattened()
+    model, mean, square = start.with_weights(weights), 0 * weights, 0 * weights
+    order = np.random.default_rng(seed).permutation(texts.rows)
+    steps = max(STEPS_PER_ROUND, -(-texts.rows // (ROUNDS * BATCH_DOCUMENTS)))
+    for step, overall in enumerate(range(round_number * steps, (round_number + 1) * steps), 1):
+        batch = order.take(overall * BATCH_DOCUMENTS + np.arange(BATCH_DOCUMENTS), mode="wrap")
+        gradient = np.concatenate(model.gradients(texts.take(batch), labels[batch]), axis=None)
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient**2 - square)
+        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
+        rate = LEARNING_RATE * (1 - overall / (ROUNDS * steps))
+        weights -= rate * (direction + WEIGHT_DECAY * weights)
+    return weights
+
+
+def _untrained(prior: float, seed: int) -> QualityModel:
     random = np.random.default_rng(seed)
-    prior = (labels.sum() + 1) / (len(labels) + 2)
-    weights = [
+    return QualityModel(
         random.normal(0, 0.05, (FILTER_BYTES, 256, FILTERS)).astype(np.float32),
         random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)).astype(np.float32),
         np.full(HIDDEN_UNITS, 0.1, np.float32),
         np.zeros(HIDDEN_UNITS, np.float32),
         np.full(1, np.log(prior / (1 - prior)), np.float32),
-    ]
-    model = QualityModel(*weights)
-    means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
-    for step in range(1, TRAINING_STEPS + 1 if len(labels) else 0):
-        batch = random.integers(len(labels), size=BATCH_DOCUMENTS)
-        some = random.integers(chunks.shape[1], size=(BATCH_DOCUMENTS, 3))
-        gradients = model.gradients(chunks[batch[:, None], some], labels[batch].astype(np.float32))
-        rate = LEARNING_RATE * (1 - step / (TRAINING_STEPS + 1))
-        for array, gradient, mean, square in zip(weights, gradients, means, squares):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-            array -= rate * (direction + WEIGHT_DECAY * array)
-    return model
+    )
+
+
+def _train_round(shards: DataFrame, model: QualityModel, number: int, seed: int) -> QualityModel:
+    """The mean of where the shards descend to, weighted by their documents."""
+
+    def descend_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, members in zip(batch["shard"].to_pylist(), batch["members"]):
+                _, labels, texts = members.values.flatten()
+                texts = Ragged.of_bytes(texts.cast(pa.binary()))
+                weights = descend(model, texts, labels.to_numpy(), number, seed)
+                result = [shard], [texts.rows], [weights.tobytes()]
+                yield pa.record_batch(list(result), ["shard", "documents", "weights"])
+
+    results = shards.mapInArrow(descend_each, "shard long, documents long, weights binary")
+    _, documents, weights = zip(*sorted(results.collect()))
+    mean = np.average([np.frombuffer(each, np.float32) for each in weights], 0, documents)
+    return model.with_weights(mean.astype(np.float32))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``score``, and ``predicted``: 1 from ``threshold`` up, else 0.
 
-    Every row is kept and scored by its ``text`` alone. Columns with these names are replaced.
+    Every row is kept, repeated ones too, and scored by its whole ``text`` alone; NULL counts as
+    empty. No rows give no rows. Columns with these names are replaced.
     """
     scored = docs.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -170,8 +218,9 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> D
     return scored.where(F.col("score") >= threshold).select("row.*")
 
 
-def _chunks(texts: Ragged, counts: np.ndarray) -> np.ndarray:
-    """``counts`` chunks of each text, evenly spread from its first byte to its last."""
+def _chunks(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping chunks that cover the texts from first byte to last, and how many each has."""
+    counts = 1 + np.maximum(0, -((CHUNK_BYTES - texts.lengths) // _STRIDE))
     owner = np.repeat(np.arange(texts.rows), counts)
     slack = np.maximum(texts.lengths - CHUNK_BYTES, 0)[owner]
     number = ranges(np.zeros_like(counts), counts)
@@ -179,14 +228,15 @@ def _chunks(texts: Ragged, counts: np.ndarray) -> np.ndarray:
     padded = np.concatenate([texts.values, np.zeros(CHUNK_BYTES, np.uint8)])
     chunks = np.lib.stride_tricks.sliding_window_view(padded, CHUNK_BYTES)[starts]
     chunks[np.arange(CHUNK_BYTES) >= texts.lengths[owner, None]] = _PADDING
-    return chunks
+    return chunks, counts
+
+
+def _passes(chunks: np.ndarray) -> list[np.ndarray]:
+    return np.split(chunks, range(CHUNKS_PER_PASS, len(chunks), CHUNKS_PER_PASS))
 
 
-def _training_chunks(batch: pa.Array) -> pa.Array:
-    texts = Ragged.of_bytes(batch)
-    chunks = _chunks(texts, np.full(texts.rows, TRAINING_CHUNKS))
-    bounds = np.arange(texts.rows + 1) * TRAINING_CHUNKS * CHUNK_BYTES
-    return Ragged(chunks.ravel(), bounds).to_arrow()
+def _combined(log_odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return _sigmoid(np.add.reduceat(log_odds, bounds_of(counts)[:-1]) / counts)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

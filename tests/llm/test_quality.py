@@ -7,6 +7,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,9 +37,9 @@ def model(spark) -> quality.QualityModel:
 def test_gradients_match_finite_differences(model):
     random = np.random.default_rng(0)
     weights = [random.normal(0, 0.2, array.shape) for array in astuple(model)]
-    network, text = quality.QualityModel(*weights), prose(1, 99)[: quality.CHUNK_BYTES]
-    chunks = np.frombuffer(text.encode(), np.uint8).reshape(1, 1, -1)
-    for array, gradient in zip(weights, network.gradients(chunks, np.ones(1))):
+    network, text = quality.QualityModel(*weights), prose(1, 99)
+    texts = Ragged.of_bytes(pa.array([text]))
+    for array, gradient in zip(weights, network.gradients(texts, np.ones(1))):
         step = random.normal(0, 1e-7, array.shape)
         before = -np.log(probabilities(network, [text])[0])
         array += step
@@ -46,6 +47,39 @@ def test_gradients_match_finite_differences(model):
         assert change == pytest.approx((gradient * step).sum(), rel=1e-2)
 
 
+def plain_score(model: quality.QualityModel, text: bytes) -> float:
+    """The forward pass, position by position."""
+    size, width, slack = quality.CHUNK_BYTES, quality.FILTER_BYTES, len(text) - quality.CHUNK_BYTES
+    gaps, log_odds = max(0, -(-slack // (size - width + 1))), []
+    for number in range(gaps + 1):
+        chunk = text[number * slack // max(gaps, 1) :][:size].ljust(size, b"\xff")
+        windows = (chunk[start : start + width] for start in range(size - width + 1))
+        pooled = np.max([model.filters[range(width), list(w)].sum(axis=0) for w in windows], axis=0)
+        units = np.maximum(pooled @ model.hidden + model.hidden_bias, 0)
+        log_odds.append(units @ model.output + model.output_bias[0])
+    return 1 / (1 + np.exp(-np.mean(log_odds)))
+
+
+def test_the_query_learns_from_any_part_of_a_text_and_never_from_held_out_labels(spark, tmp_path):
+    def text(number: int) -> str:
+        """Bad texts differ in one short stretch, a tenth of the way in."""
+        return prose(number, 60) + " $$$ ### " * (1 - number % 2) + prose(-number, 540)
+
+    ids = list(range(90))
+    held_out = [crc32(str(number).encode()) % 3 == 1 for number in ids]
+    docs = pa.table({"doc_id": ids, "text": [text(number) for number in ids]})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    flipped = pa.table({"doc_id": ids, "quality": [n % 2 ^ held_out[n] for n in ids]})
+    pq.write_table(flipped, tmp_path / "labels.parquet")
+    rows = queries.quality_scores(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.predicted for row in rows] == [number % 2 for number in ids]
+
+    known = spark.createDataFrame([(n, n % 2) for n in ids if not held_out[n]], LABELS)
+    unaware = quality.train(spark.createDataFrame(docs).repartition(5), known)
+    expected = [plain_score(unaware, text(number).encode()) for number in range(6)]
+    assert [row.score for row in rows[:6]] == pytest.approx(expected, rel=1e-3)
+
+
 def test_the_end_of_a_long_text_counts(model):
     good, spoiled = probabilities(model, [prose(99, 3000), prose(99, 3000) + junk(99, 30_000)])
     assert good > 0.9 and spoiled < 0.1
