@@ -2,7 +2,8 @@
 
 The sequences lie in one ragged array. In each step every sequence merges its own lowest-ranking
 pair, the leftmost of equals, and only the two pairs next to it are looked up again. A sequence
-leaves the array when it has no pair left to merge.
+leaves the array when it has no pair left to merge. Long sequences, such as text without spaces,
+are first cut between all neighbours that no merge can ever join.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ import pandas as pd
 
 from oddsmill.llm.ragged import Ragged, bounds_of
 
-# One merge per step is quadratic in a sequence's length. Longer sequences, such as encoded blobs,
-# get the same merges in the same order from a priority queue.
+# One merge per step is quadratic in a sequence's length. A longer one that cannot be cut, such as
+# a run of one character, gets the same merges in the same order from a priority queue.
 LONGEST_SYNCHRONOUS = 512
 
 _END = 2**31 - 1
@@ -35,7 +36,30 @@ class MergeTable:
         self._results = results
 
     def merge(self, sequences: Ragged) -> Ragged:
-        """The symbols that survive in each sequence."""
+        """The symbols that survive in each sequence of unmerged symbols."""
+        if sequences.lengths.max(initial=0) <= LONGEST_SYNCHRONOUS:
+            return self._merge_synchronously(sequences)
+        symbols = sequences.values.astype(np.int64)
+        apart = self._seams.get_indexer(symbols[:-1] << 32 | symbols[1:]) < 0
+        cuts = np.union1d(sequences.bounds, np.flatnonzero(apart) + 1)
+        merged = self._merge_stretches(Ragged(sequences.values, cuts))
+        return merged.joined(np.searchsorted(cuts, sequences.bounds))
+
+    @cached_property
+    def _seams(self) -> pd.Index:
+        """The pairs of unmerged symbols that meet in some merge."""
+        left, right = np.divmod(self._pairs.to_numpy(), 1 << 32)
+
+        def outermost(side: np.ndarray) -> np.ndarray:
+            found = np.arange(np.max([left, right, self._results], initial=0) + 1)
+            found[self._results] = side
+            while (found != found[found]).any():
+                found = found[found]
+            return found
+
+        return pd.Index(np.unique(outermost(right)[left] << 32 | outermost(left)[right]))
+
+    def _merge_stretches(self, sequences: Ragged) -> Ragged:
         is_short = sequences.lengths <= LONGEST_SYNCHRONOUS
         if is_short.all():
             return self._merge_synchronously(sequences)

@@ -13,8 +13,8 @@ def with_token_counts(docs: DataFrame, vocabulary_path: str, text: str = "text")
     """Add ``n_tokens``: what the vocabulary's own library counts for the whole text.
 
     No begin or end tokens are counted, and nothing is truncated. Empty and NULL texts have 0
-    tokens. Every row is kept, repeated ones too, and an existing ``n_tokens`` is replaced. Only
-    the submitting machine needs the file; nothing is shuffled.
+    tokens. Every row is kept, repeated ones too, and an existing ``n_tokens`` is replaced. No rows
+    give no rows. Only the submitting machine needs the file; nothing is shuffled.
     """
     vocabulary = load_vocabulary(vocabulary_path)
 

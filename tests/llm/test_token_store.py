@@ -21,7 +21,7 @@ from oddsmill.llm.token_store import TokenStore
 from oddsmill.llm.vocabularies import tokenizer_file
 from oddsmill.llm.word_encoder import WordEncoder, read_tokenizer
 from oddsmill.sources.files import Location
-from tests.helpers import settings, values
+from tests.helpers import rows_scanned, settings, values
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 DOCUMENTS = 8000
@@ -41,13 +41,6 @@ def ids_of(text: str | None) -> list[int]:
     return [*both_encoders()[0].encode(text or "", add_special_tokens=False).ids, 0]
 
 
-def rows_scanned(rows) -> int:
-    """How many rows the ORC reader hands to Spark when ``rows`` are collected."""
-    rows.collect()
-    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
-
-
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory) -> TokenStore:
     """Documents with even ids, in one shard of many stripes."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import struct
 from hashlib import sha256
 
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from oddsmill.llm import bpe, queries
 from oddsmill.llm.lexicon import Lexicon, compile_lexicon
+from oddsmill.llm.merging import MergeTable
 from oddsmill.llm.ragged import Ragged
 from oddsmill.llm.token_counts import with_token_counts
 from oddsmill.llm.vocabularies import load_vocabulary, tokenizer_file
@@ -51,6 +53,14 @@ def test_counts_of_tricky_texts(vocabularies, texts):
     assert by_bytes == [len(library_ids(text)) for text in texts]
 
 
+@pytest.mark.parametrize("alphabet", ["的一是不了人我在有他这中大来上国，。", "のにはをたがでてとし日本語"])
+def test_long_text_without_spaces_is_merged_in_arrays(vocabularies, monkeypatch, alphabet):
+    monkeypatch.delattr(MergeTable, "_merge_one")
+    text = "".join(random.Random(0).choices(alphabet, k=20_000))
+    counts = [each.count(pa.array(["", text]))[1] for each in vocabularies]
+    assert counts == [len(PIECE_LIBRARY.encode(text)), len(library_ids(text))]
+
+
 def test_counts_of_odd_rows(spark):
     docs = documents(spark, TEXTS).withColumn("n_tokens", F.lit("clash"))
     counts = values(with_token_counts(docs, PIECES), "doc_id", "n_tokens")
