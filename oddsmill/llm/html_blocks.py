@@ -25,23 +25,38 @@ SIBLING_TAGS = frozenset("a dd dt li option td th tr".split())
 
 # Elements that never hold an article's text.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form label menu nav object select svg template"
+    "aside audio button canvas dialog footer label menu nav object select svg template"
     " video".split()
 )
 
-# Words in a class, id or role that mark page furniture, and those that mark the main content.
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
-    " dialog disclaimer disqus foot footer gdpr login masthead menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo recommended related replies reply respond"
-    " share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+# Words in a class, id or role: for text that is not the author's, and for the frame of a page.
+FOREIGN_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts comment comments consent cookie"
+    " cookies disqus gdpr newsletter promo replies sponsor sponsored".split()
+)
+FRAME_WORDS = frozenset(
+    "banner breadcrumb breadcrumbs contentinfo footer login masthead menu modal nav navbar"
+    " navigation pager pagination popup sidebar signup subscribe toolbar topbar widget".split()
+)
+
+# These name furniture only among filler words: "related-posts" is some, "related-work" is not.
+VAGUE_WORDS = frozenset(
+    "alert complementary copyright dialog disclaimer foot notice recommended related reply respond"
+    " share sharing social".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+FILLER_WORDS = CONTENT_WORDS | frozenset(
+    "area articles bar block body bottom box buttons container icons item items left links list"
+    " media page posts reader right section site slot stories text tools top unit user wrap"
+    " wrapper".split()
+)
 
 # How sure the markup is that an element holds the article.
 NAMED, MAIN, ARTICLE = 1, 2, 3
 
+# How sure it is that an element does not: it may be a mere wrapper, says so, or cannot.
+SUSPECTED, DECLARED, CERTAIN = 1, 2, 3
+
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])"
@@ -68,15 +83,27 @@ class Region(NamedTuple):
     start: int
 
 
+@dataclass(frozen=True, eq=False, repr=False)
+class Furniture:
+    """An element that looks like furniture, and the next such element around it."""
+
+    certainty: int
+    outer: Furniture | None
+
+
 class Context(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
     tag: str = ""
     block_tag: str = ""
-    is_furniture: bool = False
+    furniture: Furniture | None = None
     is_link: bool = False
     region: Region | None = None
 
+    @property
+    def doubt(self) -> int:
+        return self.furniture.certainty if self.furniture else 0
+
 
 @dataclass
 class Block:
@@ -142,24 +169,24 @@ class _Scanner:
         if not self._pieces:
             return
         pieces, self._pieces = self._pieces, []
-        # Furniture inside a line, such as a button, leaves the rest of its block alone.
-        content = [piece for piece in pieces if not piece[1].is_furniture]
+        # A button or hidden text inside a line goes. A class name never takes words out of one.
+        content = [piece for piece in pieces if piece[1].doubt < CERTAIN]
         if any(text.strip() for text, _ in content):
             pieces = content
         text = " ".join("".join(text for text, _ in pieces).split())
         if text:
             linked = sum(len(" ".join(text.split())) for text, around in pieces if around.is_link)
-            context = next(around for text, around in pieces if text.strip())
-            self.blocks.append(Block(text, linked, context))
+            contexts = (around for text, around in pieces if text.strip())
+            self.blocks.append(Block(text, linked, min(contexts, key=lambda each: each.doubt)))
 
 
 def _enter(outer: Context, tag: str, attribute_text: str, position: int) -> Context:
-    attributes, words = {}, frozenset()
+    attributes, words, doubt = {}, frozenset(), 0
     if attribute_text and tag not in ("html", "body"):
         found = _ATTRIBUTE.findall(attribute_text)
         attributes = {name.lower(): "".join(value) for name, *value in found}
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_CLASS.sub("", names))}
+        words, doubt = _read_names(names)
 
     if tag == "article":
         certainty = ARTICLE
@@ -169,22 +196,36 @@ def _enter(outer: Context, tag: str, attribute_text: str, position: int) -> Cont
         certainty = NAMED if tag in BLOCK_TAGS and words & CONTENT_WORDS else 0
     outer_certainty = outer.region.certainty if outer.region else 0
     is_header = tag == "header" or "header" in words
-    is_furniture = (
-        outer.is_furniture
-        or tag in FURNITURE_TAGS
-        or bool(words & FURNITURE_WORDS)
-        or (is_header and not certainty and not outer_certainty)
-        # An article inside an article is a reader's comment.
-        or certainty == outer_certainty == ARTICLE
-        or "hidden" in attributes
-        or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
-    )
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    # An article inside an article is a reader's comment.
+    is_comment = certainty == outer_certainty == ARTICLE
+    if tag in FURNITURE_TAGS or is_hidden:
+        doubt = CERTAIN
+    elif is_comment or (is_header and not certainty and not outer_certainty):
+        doubt = DECLARED
+    elif tag == "form":
+        doubt = max(doubt, SUSPECTED)
+    furniture = Furniture(max(doubt, outer.doubt), outer.furniture) if doubt else outer.furniture
     # A class such as "story-text" is often on each piece of an article, so all count as one.
     region = Region(certainty, position if certainty > NAMED else 0)
     return Context(
         tag,
         tag if tag in BLOCK_TAGS else outer.block_tag,
-        is_furniture and certainty != MAIN,
+        None if certainty == MAIN else furniture,
         outer.is_link or (tag == "a" and "href" in attributes),
         region if certainty > outer_certainty else outer.region,
     )
+
+
+def _read_names(names: str) -> tuple[frozenset[str], int]:
+    """The words of an element's classes, id and role, and how surely they name furniture."""
+    all_words, doubt = set(), 0
+    for name in _LAYOUT_CLASS.sub("", names).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        is_plain = not words - FOREIGN_WORDS - FRAME_WORDS - VAGUE_WORDS - FILLER_WORDS
+        if is_plain and (words & FOREIGN_WORDS or words & VAGUE_WORDS):
+            doubt = DECLARED
+        elif words & FOREIGN_WORDS or words & FRAME_WORDS:
+            doubt = max(doubt, SUSPECTED)
+        all_words |= words
+    return frozenset(all_words), doubt

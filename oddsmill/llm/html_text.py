@@ -4,19 +4,30 @@ The first pass judges each block alone, by its length, its share of stop words a
 link text. Long prose is good and link lists are bad; short blocks stay undecided. In the second
 pass those inherit from their nearest decided neighbours, so a heading inside an article stays and
 one above a menu goes. This follows Pomikálek, "Removing boilerplate and duplicate content from web
-corpora", 2011. Markup is evidence too: navigation, adverts and comments are bad whatever they
-say, and the two ends of an element marked as the article count as good neighbours.
+corpora", 2011. Markup is a prior. Adverts, comments and sidebars are bad, unless the measures
+find the page's prose inside one, which shows it to be a mere wrapper. The two ends of an element
+marked as the article count as good neighbours, unless the prose is clearly elsewhere.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from enum import Enum
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from oddsmill.llm.html_blocks import NAMED, Block, Region, split_blocks
+from oddsmill.llm.html_blocks import (
+    CERTAIN,
+    DECLARED,
+    NAMED,
+    Block,
+    Furniture,
+    Region,
+    split_blocks,
+)
 from oddsmill.llm.texts import per_text, text_or_empty
 
 SHORT_CHARS = 70
@@ -26,7 +37,10 @@ MANY_STOP_WORDS = 0.2
 MOST_LINK_TEXT = 1 / 3
 MOST_LINK_TEXT_IN_ARTICLE = 2 / 3
 
-# The commonest function words of English, German, French and Spanish.
+# Prose in what looks like furniture must be this many times the other prose to outweigh it.
+WRAPPER_ODDS = 2
+
+# The commonest function words of English, German, French, Spanish and Russian.
 STOP_WORDS = frozenset(
     """
     a an and are as at be but by for from had has have he her his i in is it its not of on or our
@@ -36,11 +50,22 @@ STOP_WORDS = frozenset(
     à au aux avec ce dans de du elle en est et il la le les mais ne nous ou par pas plus pour que
     qui se son sont sur un une
     al como con del el ha las lo los más no o para pero por su sus una y
+    а бы был была было в во для до за и из или к как на не но о он она они от по с так у что это
     """.split()
 )
 
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
+# Elements that carry a text on, such as the list with which an article closes.
+_CONTINUING = frozenset("blockquote caption dd dt figcaption li pre td th".split())
+
+_SENTENCE_END = re.compile(r"""[.!?…。！？؟।]["'”»)]?\Z""")
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((reader|user)s?'? )?(comments?|replies|kommentare?|commentaires?|comentarios?"
+    r"|комментари\w+|leave a (reply|comment))( ?\(\d+\))?:?|\d+ (responses?|thoughts?)\b.*",
+    re.IGNORECASE,
+)
+
 
 class Verdict(Enum):
     GOOD = "good"
@@ -53,7 +78,8 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``: the article of each whole page, its blocks joined by an empty line.
 
     A NULL or empty page, or one without an article, gives the empty text. Broken markup is read
-    as far as it goes. Every row is kept, an existing ``text`` is replaced, and nothing is shuffled.
+    as far as it goes. Every row is kept, repeated ones too, and no rows give no rows. An existing
+    ``text`` is replaced, and nothing is shuffled.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
@@ -65,54 +91,131 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(page: str) -> str:
     blocks = split_blocks(page)
     verdicts = [_judge_alone(block) for block in blocks]
-    article = _marked_article(blocks, verdicts)
-    if article:
-        blocks = _blocks_of(article, blocks)
+    unwanted = _furniture(blocks, verdicts) | _comments(blocks, verdicts)
+    verdicts = [Verdict.BAD if place in unwanted else v for place, v in enumerate(verdicts)]
+    articles = _marked_articles(blocks, verdicts)
+    if articles:
+        content = [block for place, block in enumerate(blocks) if place not in unwanted]
+        blocks = _blocks_of(articles, content)
         verdicts = [_judge_alone(block, in_article=True) for block in blocks]
-    elif Verdict.GOOD not in verdicts:
+    elif Verdict.GOOD not in (verdicts := _with_long_runs(blocks, verdicts)):
         # A brief page has no long block for the others to lean on.
         best = Verdict.LIKELY if Verdict.BAD in verdicts else Verdict.UNDECIDED
         verdicts = [Verdict.GOOD if v in (best, Verdict.LIKELY) else v for v in verdicts]
-    kept = _judge_in_context(blocks, verdicts, in_article=bool(article))
+    kept = _judge_in_context(blocks, verdicts, in_article=bool(articles))
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
 def _judge_alone(block: Block, in_article: bool = False) -> Verdict:
-    size, is_heading = len(block.text), block.context.block_tag in _HEADINGS
-    most_links = MOST_LINK_TEXT_IN_ARTICLE if in_article else MOST_LINK_TEXT
-    is_title = in_article and block.context.block_tag == "h1"
-    if block.context.is_furniture or (block.link_chars > most_links * size and not is_title):
-        return Verdict.BAD
-    if not in_article and size < LONG_CHARS and "©" in block.text:
+    """By link density, length and stop words."""
+    text, tag = block.text, block.context.block_tag
+    is_sentence = bool(_SENTENCE_END.search(text[-2:]))
+    if block.link_chars > len(text) * (MOST_LINK_TEXT_IN_ARTICLE if in_article else MOST_LINK_TEXT):
+        is_linked_text = (tag == "p" and is_sentence) or (in_article and tag in _HEADINGS)
+        return Verdict.UNDECIDED if is_linked_text else Verdict.BAD
+    size = _size(text)
+    if not in_article and size < LONG_CHARS and "©" in text:
         return Verdict.BAD
-    if size < SHORT_CHARS or is_heading:
+    if size < SHORT_CHARS or tag in _HEADINGS:
         return Verdict.UNDECIDED
-    words = block.text.lower().split()
+    words = text.lower().split()
     stop_words = sum(map(STOP_WORDS.__contains__, words)) / len(words)
     if size >= LONG_CHARS and stop_words >= MANY_STOP_WORDS:
         return Verdict.GOOD
-    # A long block without stop words may be a table, or prose in another language.
-    is_likely = stop_words >= SOME_STOP_WORDS or (size >= LONG_CHARS and not block.link_chars)
+    # A sentence or a long block without stop words may be prose in another language, or a table.
+    is_long = size >= LONG_CHARS and not block.link_chars
+    is_likely = stop_words >= SOME_STOP_WORDS or is_sentence or is_long
     return Verdict.LIKELY if is_likely else Verdict.UNDECIDED
 
 
-def _marked_article(blocks: list[Block], verdicts: list[Verdict]) -> Region | None:
-    """The element that the markup calls the article, unless the prose is clearly elsewhere."""
-    sizes, titled, prose = Counter(), set(), 0
+def _size(text: str) -> int:
+    """The length, in which a character of the East Asian scripts counts twice."""
+    return max(len(text), len(text.encode()) * 2 // 3)
+
+
+def _is_prose(verdict: Verdict) -> bool:
+    return verdict in (Verdict.GOOD, Verdict.LIKELY)
+
+
+def _with_long_runs(blocks: list[Block], verdicts: list[Verdict]) -> list[Verdict]:
+    """Several likely blocks in a row are good if together they are long."""
+    judged = []
+    for verdict, run in groupby(zip(verdicts, blocks), key=lambda pair: pair[0]):
+        sizes = [_size(block.text) for _, block in run]
+        is_long = verdict is Verdict.LIKELY and len(sizes) > 1 and sum(sizes) >= LONG_CHARS
+        judged += [Verdict.GOOD if is_long else verdict] * len(sizes)
+    return judged
+
+
+def _furniture(blocks: list[Block], verdicts: list[Verdict]) -> set[int]:
+    """The places of the blocks in furniture, but for those elements that wrap the page's prose."""
+    weights, headed, in_region = Counter({None: 0}), set(), set()
+    for block, verdict in zip(blocks, verdicts):
+        context = block.context
+        if context.doubt < CERTAIN and verdict is not Verdict.BAD:
+            weights[context.furniture] += len(block.text) * _is_prose(verdict)
+            if context.block_tag == "h1":
+                headed.add(context.furniture)
+            if context.region and context.region.certainty > NAMED:
+                in_region.add(context.furniture)
+    titled = {each for each in headed if each in in_region or weights[each] >= SHORT_CHARS}
+
+    def may_wrap(element: Furniture) -> bool:
+        if element.certainty == DECLARED:
+            return element in titled and element in in_region
+        has_all_prose = weights[None] < LONG_CHARS <= weights[element]
+        return element in titled or element in in_region or has_all_prose
+
+    def claim(element: Furniture | None) -> tuple[bool, int, bool]:
+        weight = weights[element] * (1 if element else WRAPPER_ODDS)
+        return element in titled, weight, element in in_region
+
+    home = max((each for each in weights if each is None or may_wrap(each)), key=claim)
+    wrappers = {None}
+    while home:
+        wrappers.add(home)
+        home = home.outer
+    return {place for place, block in enumerate(blocks) if block.context.furniture not in wrappers}
+
+
+def _comments(blocks: list[Block], verdicts: list[Verdict]) -> set[int]:
+    """The places from a heading such as "3 comments" below prose, up to one of the same rank."""
+    found, heading, after_prose = set(), None, False
+    for place, (block, verdict) in enumerate(zip(blocks, verdicts)):
+        tag = block.context.block_tag
+        if tag in _HEADINGS and tag <= (heading or "h6") and block.context.doubt < CERTAIN:
+            begins = after_prose and tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text)
+            heading = tag if begins else None
+        if heading:
+            found.add(place)
+        after_prose |= _is_prose(verdict) and block.context.doubt < DECLARED
+    return found
+
+
+def _marked_articles(blocks: list[Block], verdicts: list[Verdict]) -> set[Region]:
+    """The element that the markup calls the article, and its equals that hold long prose.
+
+    There is none if the prose is clearly elsewhere.
+    """
+    sizes, good, titled = Counter(), Counter(), set()
     for block, verdict in zip(blocks, verdicts):
-        prose += len(block.text) * (verdict is Verdict.GOOD)
-        if (region := block.context.region) and verdict is not Verdict.BAD:
+        region = block.context.region
+        good[region] += len(block.text) * (verdict is Verdict.GOOD)
+        if region and verdict is not Verdict.BAD:
             sizes[region] += len(block.text)
             if block.context.block_tag == "h1" and region.certainty > NAMED:
                 titled.add(region)
+    prose = good.total()
     credible = [region for region, size in sizes.items() if region in titled or 2 * size >= prose]
-    return max(credible, key=lambda r: (r.certainty, r in titled, sizes[r]), default=None)
+    if not credible:
+        return set()
+    best = max(credible, key=lambda r: (r.certainty, r in titled, sizes[r]))
+    return {best, *(r for r in sizes if r.certainty == best.certainty and good[r])}
 
 
-def _blocks_of(article: Region, blocks: list[Block]) -> list[Block]:
-    """The article's blocks without the furniture among them, and a title just above it."""
-    content = [block for block in blocks if not block.context.is_furniture]
-    own = [place for place, block in enumerate(content) if block.context.region == article]
+def _blocks_of(articles: set[Region], content: list[Block]) -> list[Block]:
+    """The blocks of the articles, and a title just above them."""
+    own = [place for place, block in enumerate(content) if block.context.region in articles]
     has_title = any(content[place].context.block_tag == "h1" for place in own)
     if own[0] and not has_title and content[own[0] - 1].context.block_tag == "h1":
         own.insert(0, own[0] - 1)
@@ -123,7 +226,8 @@ def _judge_in_context(blocks: list[Block], verdicts: list[Verdict], in_article:
     """Whether each block stays.
 
     A likely block needs one good neighbour, and then is one itself. An undecided block needs two,
-    or one if it is a paragraph or inside an article. A heading belongs to what follows it.
+    or one if it is a paragraph or inside an article. A heading belongs to what follows it, and a
+    list or table to what precedes it.
     """
     before, after = _good_neighbours(verdicts, in_article)
     verdicts = [
@@ -141,7 +245,7 @@ def _judge_in_context(blocks: list[Block], verdicts: list[Verdict], in_article:
         elif in_article or tag == "p":
             kept.append(left or right)
         else:
-            kept.append(left and right)
+            kept.append(left and (right or tag in _CONTINUING))
     return kept
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -17,6 +19,9 @@ from tests.helpers import values
 LONG = " ".join(["This is the part of the story that goes on, and it has all the words."] * 3)
 OTHER = LONG.replace("story", "notice")
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All the news</a></ul>'
+STORY = f"<article><h1>T</h1><p>{LONG}</p></article>"
+RUSSIAN = "Вчера городской совет утвердил новый план развития набережной, сообщает пресс-служба."
+CHINESE = "市议会昨天批准了新的滨江发展计划，工程将于明年春天开始，预计三年之内全部完成。"
 
 # A page, and the blocks that are its article.
 PAGES = {
@@ -56,6 +61,41 @@ PAGES = {
         '<p hidden>x<p style="display: none">x</main><style>p{}',
         ["Seen"],
     ),
+    **{
+        f"wrapped in {wrapper}": (
+            f'<{wrapper}>{MENU}{STORY}<div class="sidebar"><p>{OTHER}</p></div>',
+            ["T", LONG],
+        )
+        for wrapper in ('div class="content-sidebar-wrap"', 'div class="a right-sidebar"', "form")
+    },
+    "bare prose in a page-wide form": (f"<form>{MENU}<p>{LONG}</p></form><div>Imprint", [LONG]),
+    "open for comments": (f'{MENU}<article class="post comments-open"><p>{LONG}', [LONG]),
+    "more comments than article": (
+        f'<p>{LONG}</p><div class="comment-list">{f"<article>{OTHER}</article>" * 9}</div>',
+        [LONG],
+    ),
+    "more sidebar than article": (f'<p>{LONG}</p><div id="sidebar"><p>{OTHER * 9}</div>', [LONG]),
+    "comments without a class": (
+        f"<h1>T</h1><p>{LONG}<h2>Comments (2)</h2><h4>Ann</h4><p>{OTHER}<p>Agreed.",
+        ["T", LONG],
+    ),
+    "russian": (f"{MENU}{f'<p>{RUSSIAN}</p>' * 3}{MENU}", [RUSSIAN] * 3),
+    "chinese": (f"{MENU}{f'<div>{CHINESE}</div>' * 3}{MENU}", [CHINESE] * 3),
+    "related work and related posts": (
+        f'<article><p>{LONG}<section id="related-work"><h2>Related work</h2><p>Little.</section>'
+        f'<div class="related-posts">{OTHER}</div></article>',
+        [LONG, "Related work", "Little."],
+    ),
+    "second article and teaser": (
+        f"{STORY}<article><p>{OTHER}</p></article><article>Read this too</article>",
+        ["T", LONG, OTHER],
+    ),
+    "closing list": (f"{MENU}<p>{LONG}</p><ul><li>Eggs<li>Milk</ul>{MENU}", [LONG, "Eggs", "Milk"]),
+    "words in links": (
+        f'<article><p>{LONG}<p>See <a href="/r">the whole report of the council</a>.'
+        '<p>Ask the <a class="popup">mayor</a> today</article>',
+        [LONG, "See the whole report of the council.", "Ask the mayor today"],
+    ),
     "no markup": ("Just text", ["Just text"]),
     "only furniture": (f"<nav>{MENU}</nav><footer>{OTHER}</footer>", []),
     "huge reference": (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", ["�A"]),
@@ -74,7 +114,7 @@ def test_broken_markup_gives_trimmed_blocks(pieces):
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<div>", "</b>", '<a b="', "<!", "<script "])
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "</b>", '<a b="', "<!", "<script ", "<form>"])
 def test_very_long_repetitions_end(piece):
     assert main_text(piece * 100_000) == ""
 
@@ -86,12 +126,23 @@ def test_nulls_repeats_and_a_clashing_column(spark):
     assert with_main_text(pages.limit(0)).isEmpty()
 
 
-def test_the_query_finds_each_example_article(spark, data_root):
-    def article(page: str) -> str:
-        blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        texts = (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)
-        return "\n\n".join(filter(None, texts))
+def article(page: str) -> str:
+    blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    texts = (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)
+    return "\n\n".join(filter(None, texts))
+
 
+def test_the_measures_alone_find_the_example_articles(data_root):
+    found = wanted = right = 0
+    for page in pq.read_table(data_root / "sf0.01" / "pages.parquet")["html"].to_pylist():
+        bare = re.sub(' class="[^"]*"', "", re.sub(r"(</?)(article|nav|footer)", r"\1div", page))
+        got, truth = (Counter(text.split()) for text in (main_text(bare), article(page)))
+        found, wanted = found + got.total(), wanted + truth.total()
+        right += (got & truth).total()
+    assert right / found > 0.95 and right / wanted > 0.95
+
+
+def test_the_query_finds_each_example_article(spark, data_root):
     folder = str(data_root / "sf0.01")
     pages = values(queries.read_table(spark, folder, "pages"), "page_id", "html")
     expected = [(page_id, article(page), len(article(page))) for page_id, page in pages]
