@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.llm.grams import PLACE_BITS, frequent_phrases
+from oddsmill.operators.ordered import in_blocks, with_running
 from oddsmill.operators.skew import Lookup
 from oddsmill.sources.scratch import stage
 
@@ -141,13 +142,11 @@ def _covers(counts: DataFrame) -> DataFrame:
 
 
 def _best(scored: DataFrame, most: int) -> DataFrame:
-    """Each task's best of a language are found first, so that no task sorts a whole language."""
-    order = F.desc("score"), F.desc("a"), "phrase"
-    rows = scored.withColumn("heat", F.spark_partition_id())
-    for group in (["lang", "heat"], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        rows = rows.withColumn("rank", rank).where(F.col("rank") <= most)
-    return rows.withColumn("rank", F.col("rank").cast("long"))
+    """Ranks are counted in blocks across the cluster, so that no task sorts a whole language."""
+    falling = scored.withColumns({"by_score": -F.col("score"), "by_count": -F.col("a")})
+    ordered = in_blocks(falling, "lang", "by_score", "by_count", "phrase")
+    ranked = with_running(ordered, ["lang"], ["place"], F.lit(1))
+    return ranked.withColumnRenamed("running", "rank").where(F.col("rank") <= most)
 
 
 def _end_words(count: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Counting the word sequences of a corpus exactly, in one shuffle.
+"""Counting the word sequences of a corpus exactly.
 
 Every word starts one gram: its language, itself, and the words after it up to the longest length.
 Where its piece ends sooner, the gram is filled up with empty words. Full grams are the edges of a
@@ -9,15 +9,17 @@ shuffled, and all shorter counts are derived from them, level by level.
 Equal grams are added up inside each task, and travel in compressed blocks, one per bucket. A gram
 goes to the bucket of its shortest prefix that is not crowded, so that bucket knows the whole count
 of that prefix and of all that extend it. A crowded prefix, such as a language or "of the", is
-spread over many buckets, and their subtotals are added up afterwards.
+spread over many buckets, and their subtotals are added up afterwards. Where buckets are too many
+for blocks of a useful size, grams get there in two hops, and are added up again on the way.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +42,9 @@ BLANKS = b" \t"
 STRETCH_BYTES = 4 << 20
 BUCKET_BYTES = 4 << 20
 
+# The most blocks that a stretch is dealt into. One hop serves 64 GB of text, and two a petabyte.
+FAN_OUT = 1 << 14
+
 # Crowded prefixes are found in a sample. It decides where grams are counted, and changes no count.
 PLANNING_SHARE = 1 / 128
 MOST_CROWDED = 1 << 20
@@ -56,18 +61,20 @@ _FOLDED = np.where(_IS_LETTER, list(bytes(range(256)).lower()), _SPACE).astype(n
 _EMPTY_WORD = b" "
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_BLOCKS = "bucket long, lane long, words binary, numbers binary"
 _COUNTED = "lang string, phrase string, length int, weight long, anchor long"
 
 
 class Grams(NamedTuple):
     """``fields[0]`` are the languages and ``fields[k]`` the k-th words, as numbers in ``words``.
 
-    Each of ``words`` ends in a space. ``places`` count the words before a gram in its piece.
+    Each of ``words`` ends in a space. A gram's anchor is the place of its first occurrence.
     """
 
     words: pa.Array
     fields: list[np.ndarray]
-    places: np.ndarray
+    weights: np.ndarray
+    anchors: np.ndarray
 
 
 def frequent_phrases(
@@ -88,20 +95,29 @@ def frequent_phrases(
     buckets = size // BUCKET_BYTES + 1
     walk = partial(_walk, longest=longest, stretch_bytes=STRETCH_BYTES)
     crowded = _crowded_prefixes(texts, walk, buckets)
+    hops = next(n for n in count(1) if FAN_OUT**n >= buckets)
+    fan_out = math.ceil(buckets ** (1 / hops))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = TaskContext.get().partitionId() << _PIECE_BITS
         for grams in walk(batches):
-            places = grams.places % (1 << PLACE_BITS)
-            serials = pieces + np.cumsum(places == 0)
-            pieces = serials[-1]
-            yield _blocks(grams, serials << PLACE_BITS | places, crowded, buckets)
+            # Until the last hop a bucket stands for many, and lanes keep its groups small.
+            lane = xxhash.xxh3_64_intdigest(grams.anchors[:1].tobytes()) % fan_out ** (hops - 1)
+            yield _pack(grams, crowded, fan_out, lane)
+
+    def relay_to(finer_buckets: int) -> Callable[[pa.Table], pa.Table]:
+        def relay(blocks: pa.Table) -> pa.Table:
+            lane = blocks["lane"][0].as_py() // fan_out
+            return pa.table(_pack(_unpack(blocks)[0], crowded, finer_buckets, lane))
 
-    def count(blocks: pa.Table) -> pa.Table:
-        return pa.concat_tables(_levels(blocks, longest, min_count))
+        return relay
 
-    blocks = texts.mapInArrow(deal, "bucket long, words binary, numbers binary")
-    subtotals = blocks.groupBy("bucket").applyInArrow(count, _COUNTED)
+    def add_up(blocks: pa.Table) -> pa.Table:
+        return pa.concat_tables(_levels(*_unpack(blocks), min_count))
+
+    groups = texts.mapInArrow(deal, _BLOCKS).groupBy("bucket", "lane")
+    for hop in range(2, hops + 1):
+        groups = groups.applyInArrow(relay_to(fan_out**hop), _BLOCKS).groupBy("bucket", "lane")
+    subtotals = groups.applyInArrow(add_up, _COUNTED)
     totals = subtotals.groupBy("lang", "phrase", "length").agg(
         F.sum("weight").alias("weight"), F.min("anchor").alias("anchor")
     )
@@ -117,7 +133,7 @@ def _crowded_prefixes(texts: DataFrame, walk: partial, buckets: int) -> np.ndarr
     def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams in walk(batches):
             # The prefix that all grams share, which therefore heads the list.
-            yield pa.record_batch({"prefix": [0], "grams": [len(grams.places)]})
+            yield pa.record_batch({"prefix": [0], "grams": [len(grams.weights)]})
             for hashes in _prefix_hashes(grams.words, grams.fields[:-1]):
                 yield pa.record_batch([*np.unique(hashes, return_counts=True)], ["prefix", "grams"])
 
@@ -134,6 +150,7 @@ def _walk(batches: Iterator[pa.RecordBatch], longest: int, stretch_bytes: int) -
     """Every gram once. A stretch ends after a word, and looks ahead as far as its grams reach."""
     rest_of_word = re.compile(b"[^%b]*" % _SEPARATORS)
     words_ahead = re.compile(b"(?:[%b]+[^%b]+){0,%d}" % (BLANKS, _SEPARATORS, longest - 1))
+    serial = TaskContext.get().partitionId() << _PIECE_BITS
     for batch in batches:
         data, bounds = Ragged.of_bytes(batch["text"].cast(pa.binary()))
         langs, start, place = batch["lang"].cast(pa.binary()).dictionary_encode(), 0, 0
@@ -151,9 +168,12 @@ def _walk(batches: Iterator[pa.RecordBatch], longest: int, stretch_bytes: int) -
                     fields.append(np.where(is_inside, numbers[step : step + own], empty))
                 places = places_in_runs(np.diff(pieces[:own], prepend=0) > 0)
                 places[pieces[:own] == 1] += place
-                place = places[-1] + 1
+                places %= 1 << PLACE_BITS
+                serials = serial + np.cumsum(places == 0)
+                place, serial = places[-1] + 1, serials[-1]
                 spellings = [words.dictionary, pa.array([_EMPTY_WORD]), langs.dictionary]
-                yield Grams(pa.concat_arrays(spellings), fields, places)
+                anchors = serials << PLACE_BITS | places
+                yield Grams(pa.concat_arrays(spellings), fields, np.ones_like(anchors), anchors)
             start, place = stop, place if horizon > stop else 0
 
 
@@ -183,7 +203,7 @@ def _prefix_hashes(words: pa.Array, fields: list[np.ndarray]) -> Iterator[np.nda
         yield hashes.view(np.int64)
 
 
-def _blocks(grams: Grams, anchors: np.ndarray, crowded: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _pack(grams: Grams, crowded: np.ndarray, buckets: int, lane: int) -> pa.RecordBatch:
     """The distinct grams by bucket: their words, and their weights, anchors and depths.
 
     A gram's depth is the number of its prefixes that are crowded.
@@ -201,8 +221,9 @@ def _blocks(grams: Grams, anchors: np.ndarray, crowded: np.ndarray, buckets: int
     order = np.argsort(homes, kind="stable")
     used, starts = np.unique(homes[order], return_index=True)
     text = Ragged.of_bytes(grams.words.take(np.column_stack(fields)[order].ravel()))
-    weights, anchors, depths = np.bincount(kinds)[order], anchors[firsts][order], depths[order]
-    # Anchors rise within a block, and their steps compress far better than they do.
+    weights, anchors = _united(kinds, grams.weights, grams.anchors)
+    weights, anchors, depths = weights[order], anchors[order], depths[order]
+    # Anchors mostly rise within a block, and their steps compress far better than they do.
     steps = np.diff(anchors, prepend=0)
     steps[starts] = anchors[starts]
     planes = np.column_stack([weights, steps, depths]).astype("<i8").view(np.uint8).T.copy()
@@ -212,6 +233,7 @@ def _blocks(grams: Grams, anchors: np.ndarray, crowded: np.ndarray, buckets: int
     return pa.record_batch(
         {
             "bucket": used.astype(np.int64),
+            "lane": np.full(len(used), lane),
             "words": [pack(text.values[a:b]) for a, b in pairwise(text.bounds[cuts * len(fields)])],
             "numbers": [pack(planes[:, a:b].tobytes()) for a, b in pairwise(cuts)],
         }
@@ -226,29 +248,40 @@ def _prefix_kinds(fields: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.nda
         yield kinds, np.flatnonzero(np.diff(np.maximum.accumulate(kinds), prepend=-1))
 
 
-def _levels(blocks: pa.Table, longest: int, min_count: int) -> Iterator[pa.Table]:
-    """A bucket's counts from the edges down: the frequent ones, and all subtotals."""
+def _unpack(blocks: pa.Table) -> tuple[Grams, np.ndarray]:
+    """The grams of some blocks, and their depths."""
     unpack = zstandard.ZstdDecompressor().decompress
-    text = b"".join(map(unpack, blocks["words"].to_pylist()))
-    words = _number_words(np.frombuffer(text, np.uint8))
-    fields = list(words.indices.to_numpy().reshape(-1, longest + 1).T)
-    spellings = pc.binary_slice(words.dictionary, 0, -1).cast(pa.string())
-    empty = pc.index(spellings, "").as_py()
 
     def numbers_of(block: bytes) -> np.ndarray:
-        numbers = np.frombuffer(unpack(block), np.uint8).reshape(24, -1).T.copy().view("<i8")
+        numbers = np.frombuffer(unpack(block), np.uint8).reshape(3 * 8, -1).T.copy().view("<i8")
         np.cumsum(numbers[:, 1], out=numbers[:, 1])
         return numbers
 
     weights, anchors, depths = np.concatenate([*map(numbers_of, blocks["numbers"].to_pylist())]).T
-    members = np.arange(len(weights))
+    text = b"".join(map(unpack, blocks["words"].to_pylist()))
+    words = _number_words(np.frombuffer(text, np.uint8))
+    fields = list(words.indices.to_numpy().reshape(len(weights), -1).T)
+    return Grams(words.dictionary, fields, weights, anchors), depths
+
+
+def _united(kinds: np.ndarray, weights: np.ndarray, anchors: np.ndarray) -> list[np.ndarray]:
+    """For each kind: the sum of its weights, and the earliest of its anchors."""
+    flow = np.zeros(kinds.max() + 1, np.int64)
+    earliest = np.full_like(flow, np.iinfo(np.int64).max)
+    np.add.at(flow, kinds, weights)
+    np.minimum.at(earliest, kinds, anchors)
+    return [flow, earliest]
+
+
+def _levels(grams: Grams, depths: np.ndarray, min_count: int) -> Iterator[pa.Table]:
+    """A bucket's counts from the edges down: the frequent ones, and all subtotals."""
+    words, fields, flow, anchors = grams
+    spellings = pc.binary_slice(words, 0, -1).cast(pa.string())
+    empty, members = pc.index(spellings, "").as_py(), np.arange(len(flow))
     for length, (kinds, firsts) in reversed(list(enumerate(_prefix_kinds(fields)))):
         # A phrase collects its extensions by one word, of which the empty word is its piece ends.
-        flow, earliest = np.zeros_like(firsts), np.full_like(firsts, np.iinfo(np.int64).max)
-        np.add.at(flow, kinds[members], weights)
-        np.minimum.at(earliest, kinds[members], anchors)
-        weights, anchors, members = flow, earliest, firsts
-
+        flow, anchors = _united(kinds[members], flow, anchors)
+        members = firsts
         is_phrase = (fields[length][firsts] != empty) | (length == 0)
         wanted = np.flatnonzero(is_phrase & ((flow >= min_count) | (depths[firsts] > length)))
         lang, *parts = (spellings.take(field[firsts[wanted]]) for field in fields[: length + 1])

@@ -58,7 +58,8 @@ def babble(seed: int, words: int) -> str:
 
 @pytest.fixture
 def tiny_buckets(monkeypatch):
-    """Small texts are cut into many stretches, and have crowded prefixes of every length."""
+    """Small texts have many stretches, crowded prefixes of every length, and two hops to make."""
+    monkeypatch.setattr(grams, "FAN_OUT", 9)
     monkeypatch.setattr(grams, "STRETCH_BYTES", 301)
     monkeypatch.setattr(grams, "BUCKET_BYTES", 2000)
     monkeypatch.setattr(grams, "PLANNING_SHARE", 0.5)
