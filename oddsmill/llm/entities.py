@@ -1,10 +1,9 @@
 """Finding personal data in text with regular expressions, inside the JVM.
 
 A *mention* is one occurrence of an entity. It has a body, which is replaced, and may have text
-before and after it that is kept, such as a country code. People are found in two steps: a title
-or a known given name reveals a full name, and then every occurrence of its words in that text is
-a mention, so a later "Smith" is caught too. Every repeat in the patterns is bounded or
-possessive, so they take linear time on any text.
+before and after it that is kept, such as a country code. One fixed pattern finds all written
+forms, and the runs of capitalised words among which ``people`` looks for names. Every repeat in it
+is bounded or possessive, so it takes linear time on any text.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddsmill.llm.names import SCRIPTS, TITLES
+from oddsmill.llm.people import run_pattern
 
 
 class Form(NamedTuple):
@@ -35,14 +34,20 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = "[0-9A-Fa-f]{1,4}"
 _SETTING = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}"
 
+# A secret reaches to its closing quote, or else to a blank, a separator or a URL's next parameter.
+_QUOTED = rf"(?=[^\"'\n]{{4,512}}+[\"'])(?=[^\"'\n]{{0,64}}{SIGN})"
+_UNQUOTED = r"[^\s\"',;&]++(?:&(?!\w{1,32}=)[^\s\"',;&]*+){0,16}+"
+_LOOKS_SECRET = r"(?=[^\s\"',;]{6})(?=[^\s\"',;&]{0,8}\w)(?:(?<=[\"'=])|(?=\S{0,64}\d))"
+
+# Mistyped card numbers fail the Luhn test, so only what is clearly something else is spared.
+_NO_FRACTION_OR_YEARS = r"(?<!\d\.)(?!(?:1[5-9]|20)\d\d(?:[ -](?:1[5-9]|20)\d\d){3})"
+
 # The written forms of each kind. Where several fit at one place, the first wins.
 FORMS = (
-    Form(
-        "secret",
-        _SETTING + r"[\"']?",
-        r"[\w/+=-][\w/+=.!@#$%-]{6,}[\w/+=]",
-        guard=r"(?:(?<=[\"'])|(?=\S{0,64}\d))",
-    ),
+    Form("secret", _SETTING + r"[\"']", r"[^\"'\n]{4,512}+", guard=_QUOTED),
+    Form("secret", _SETTING + r"[\"']?", _UNQUOTED, guard=_LOOKS_SECRET),
+    Form("secret", "(?i:bearer|basic) ", r"[\w.~+/=-]{12,}+", guard=r"(?=[\w.~+/=-]{0,64}\d)"),
+    Form("secret", "[a-z][a-z0-9+]{1,15}+://", r"[^\s:/@]{0,64}+:[^\s/@]{1,128}+", r"@[\w-]++"),
     Form("secret", "AKIA|gh[oprsu]_|sk-|xox[abprs]-", r"[\w-]{15,}\w", guard=r"(?=[\w-]{0,64}\d)"),
     Form(
         "email",
@@ -55,7 +60,12 @@ FORMS = (
         "",
         r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{4}){2,6}(?: ?\d{1,3})?",
     ),
-    Form("card", "", r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
+    Form(
+        "card",
+        "",
+        r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
+        guard=rf"(?=\d){_NO_FRACTION_OR_YEARS}",
+    ),
     Form("ssn", "", r"\d{3}-\d\d-\d{4}"),
     Form("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Form(
@@ -64,6 +74,7 @@ FORMS = (
         rf"(?:{_GROUP}:){{7}}{_GROUP}|(?:{_GROUP}:){{2,6}}(?::{_GROUP}){{1,5}}",
     ),
     Form("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
+    Form("phone", r"(?:\+?1 )?", r"[2-9]\d\d [2-9]\d\d \d{4}"),
     Form("phone", r"\+\d{1,3}[ .-]|\+\d", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"),
     Form("phone", "0", r"\d(?:[ .]\d\d){4}|\d{2,4}[ /]\d{3,4} ?\d{3,4}"),
 )
@@ -72,67 +83,16 @@ _ANY_FORM = "|".join(
     f"(?:{form.before}){form.guard}(?:{form.body})(?:{form.after})" for form in FORMS
 )
 
+MENTION = f"{_START}(?:{_ANY_FORM}|{run_pattern(unless=_ANY_FORM)}){_END}"
 
-def _any_of(*lists: str) -> str:
-    return f"(?:{'|'.join(word for words in lists for word in words.split())})"
-
-
-_GIVEN = {
-    gender: _any_of(*(script.common[gender] for script in SCRIPTS.values()))
-    for gender in ("female", "male")
-}
-_ANY_GIVEN = f"(?:{_GIVEN['female']}|{_GIVEN['male']})"
-_TITLE = rf"{_any_of(*TITLES.values())}\.? "
-_NAME = r"(?:O')?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
-_PERSON = (
-    rf"{_START}(?=\p{{Lu}}|[гκ])"
-    rf"(?:(?:{_TITLE}){{1,2}}{_NAME}(?: {_NAME})?|(?:{_ANY_GIVEN} ){{1,2}}{_NAME}){_END}"
-)
-
-
-def name_words(text: Column) -> Column:
-    """The distinct words of the people named in a text, as structs of ``word`` and ``role``."""
-
-    def words_of(person: Column) -> Column:
-        words = F.split(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), " ")
-        by_title = (
-            F.when(person.rlike(rf"^{_any_of(TITLES[gender])}\.? "), gender) for gender in _GIVEN
-        )
-        titled = F.coalesce(*by_title)
-
-        def with_role(word: Column, place: Column) -> Column:
-            known = (F.when(word.rlike(f"^{names}$"), gender) for gender, names in _GIVEN.items())
-            given = F.when(place < F.size(words) - 1, F.coalesce(*known, titled))
-            return F.struct(word.alias("word"), F.coalesce(given, F.lit("family")).alias("role"))
-
-        return F.transform(words, with_role)
-
-    people = F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
-    return F.array_distinct(F.flatten(F.transform(people, words_of)))
-
-
-def mention_pattern(names: Column) -> Column:
-    """The pattern of all mentions in a text whose ``name_words`` are ``names``."""
-    words = names["word"]
-    spellings = F.concat(words, F.transform(words, lambda word: F.upper(word)))
-    # Longest first, so that a double name is not cut at its hyphen.
-    ordered = F.sort_array(spellings, asc=False)
-    choices = F.concat_ws("|", F.lit(_ANY_FORM), ordered)
-    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
-
-
-def mentions(text: Column, names: Column) -> Column:
-    """A text's mentions in order, as structs of the ``written`` text and, for names, a ``role``."""
-
-    def with_role(written: Column) -> Column:
-        same = F.filter(names, lambda name: F.upper(name["word"]) == F.upper(written))
-        return F.struct(written.alias("written"), F.array_min(same["role"]).alias("role"))
 
-    return F.transform(F.regexp_extract_all(text, mention_pattern(names), 0), with_role)
+def is_run(written: Column) -> Column:
+    """Whether a match of ``MENTION`` is a run of capitalised words, and none of the forms."""
+    return written.rlike(rf"^{run_pattern()}\z")
 
 
 def dissect(written: Column) -> Column:
-    """A mention as a struct of ``kind``, ``before``, ``body`` and ``after``."""
+    """A mention in a written form, as a struct of ``kind``, ``before``, ``body`` and ``after``."""
 
     def parts(kind: str, before: Column, body: Column, after: Column) -> Column:
         named = before.alias("before"), body.alias("body"), after.alias("after")
@@ -143,7 +103,7 @@ def dissect(written: Column) -> Column:
         groups = (F.regexp_extract(written, pattern, group) for group in (1, 2, 3))
         return F.when(written.rlike(pattern), parts(form.kind, *groups)).otherwise(otherwise)
 
-    return reduce(try_form, reversed(FORMS), parts("name", F.lit(""), written, F.lit("")))
+    return reduce(try_form, reversed(FORMS), parts("secret", F.lit(""), written, F.lit("")))
 
 
 def identity(kind: Column, body: Column) -> Column:

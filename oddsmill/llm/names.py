@@ -69,4 +69,67 @@ TITLES = {
 }
 
 # How the family names of women end in Russian and Greek.
-FEMALE_FAMILY_ENDING = "(?:ова|ева|ёва|ина|ая|ου|ή|η|ά|α)$"
+FEMALE_FAMILY_ENDING = "(?:ова|ева|ёва|ина|ая|[оеё]в(?:у|ой)|ου|ή|η|ά|α)$"
+
+# How the given names of women tend to end, and common names that this rule would get wrong.
+FEMALE_ENDING = "(?:a|ah|ine|ette|elle|een|lyn|beth|ie|ice|[аяуюαηή])$"
+MISLEADING_ENDINGS = {
+    "female": "Abigail Agnes Amy Ann Anne Ashley Beatriz Betty Carol Chloe Claire Dolores Dorothy"
+    " Edith Ellen Esther Frances Heather Helen Ingrid Irene Janet Joan Joyce Judith Karen Kate"
+    " Kelly Kimberly Lauren Lucy Margaret Megan Mei Miriam Nancy Naomi Nicole Rachel Ruth Sharon",
+    "male": "Abdullah Antoine Charlie Eddie Elijah Ezra Isaiah Jeremiah Joshua Krishna Luca"
+    " Maurice Mustafa Noah Илья Никита",
+}
+
+# The endings of Russian names in their six cases.
+CASE_ENDING = "(?:[ое][йм]|[аеийуыюя])$"
+
+# Small words inside names, and those of them that join nothing else.
+PARTICLES = "al bin da de del della den der di dos du el ibn la le van von"
+SURE_PARTICLE = " (?:ibn|van) "
+
+# What tends to follow a name: more of it, the end of a line, a comma, a possessive or a verb.
+PERSONAL_CUE = (
+    r"[,:\n]|\z|['’]s|(?<=\p{Lu})\.| [(<\p{Lu}]| (?:\p{Ll}{3,}(?:ed|ó|л|ла)|became|began|came|did"
+    r"|died|gave|got|had|has|is|led|left|lives|made|met|paid|ran|said|saw|says|sent|spoke|told|took"
+    r"|was|went|will|won|works|writes|wrote|hat|ist|sagte|war|wurde|dijo|fue|était)(?!\p{L})"
+)
+
+# Names that are everyday words as well, and so count only as part of a full name.
+EVERYDAY_NAMES = "April August Bill Grace Hope June Long Mark May Rose Summer Will Young"
+
+# Words that are capitalised only to begin a sentence or in a headline, in English, German, French,
+# Spanish and Russian: function words, greetings, common imperatives, weekdays and months.
+ORDINARY_WORDS = """
+    about after again all also although an and another any are as ask at be because before both
+    but by call can contact could dear did do does each email even every first for from get had
+    has have he hello her here hi his how however if in into is it its just last later let many
+    meet more most my next no not now of on once one only or other our out over please read see
+    she should since so some tell than thank thanks that the their then there these they this
+    those three through to today tomorrow two under until up us was we were what when where which
+    while who why with would yes yesterday yet you your
+    monday tuesday wednesday thursday friday saturday sunday
+    january february march july september october november december
+    aber alle als am auch auf aus bei das dem den der des die diese dieser dieses ein eine einen
+    er es für gestern hallo heute ich ihr ihre im kein keine liebe lieber mein meine mit nach sein
+    seine sie und unser unsere viele vom von vor wenn wir zu zum zur
+    au aux avec bonjour ce ces cette cher chère dans de du elle en et il je la le les mais nous par
+    pour que qui selon sur un une vous
+    al como con del el ella es esta este hola las lo los para pero por se según su una
+    вчера для его её если как когда на но он она от по сегодня это
+"""
+ORDINARY_ENDING = r"^\p{L}{4,}(?:ally|ely|ently|ously|ating|[dtz]ed)$"
+
+# Words that make a name that of an institution, a place, a product or a legal text.
+IMPERSONAL_WORDS = """
+    academy act africa agency airport america american angeles association avenue award bank bay
+    beach board bridge britain british center centre church city club code college committee
+    commons company corp council county court cup data day department east european foundation
+    general gmbh great group hospital hotel house inc institute international island istanbul
+    İstanbul journal kingdom kong lake law league learning library licence license ltd market
+    media ministry mount museum national network new news north ocean office party policy press
+    prize project public republic reserved rights river road san school science service services
+    society software south square state states street system systems team terms times union united
+    university valley version war west world york
+"""
+IMPERSONAL_ENDING = r"^\p{L}{4,}(?:[st]ions?|ments?|ness|ity|logy|ung(?:en)?|[hk]eit|schaft)$"

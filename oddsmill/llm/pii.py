@@ -5,8 +5,8 @@ secrets are replaced by made-up values of the same kind, so the text still reads
 entity gets one surrogate in the whole corpus, however it is spelled. No two entities share a
 surrogate, and no surrogate is a real value found anywhere in the corpus.
 
-Only the mentions are shuffled. Texts are searched once, and those with mentions once more to put
-the surrogates in.
+Texts are searched once, and those with mentions once more to put the surrogates in. The mentions
+are shuffled, and the texts too if the surrogates are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -14,99 +14,136 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmill.llm.entities import dissect, identity, mention_pattern, mentions, name_words
+from oddsmill.llm.entities import MENTION, dissect, identity, is_run
+from oddsmill.llm.people import name_words
 from oddsmill.llm.surrogates import interleave, keyed_seed, propose, render
 from oddsmill.operators.skew import Lookup
 from oddsmill.sources.scratch import new_folder, scratch_scope, stage
 
-_ENTITY = ("kind", "value")
+# One word may be a given name and a family name, and is then two entities.
+_ENTITY = ("kind", "value", "role")
 
 
 def replace_personal_data(docs: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
     """``docs`` with surrogates in ``text``, and with their number in the column ``count_as``.
 
     A text without personal data, an empty and a NULL one stay exactly as they are. All rows and
-    all other columns are kept, and equal texts come out equal. With the same key and corpus, so
-    does a rerun. The key is part of the query plan, so guard the event log like the key. The
-    original values are staged in the shared folder, and removed again before this returns.
+    all other columns are kept, whatever their names, and no rows give no rows. Equal texts come
+    out equal, and with the same key and corpus, so does a rerun. A long text is searched whole.
+    The key is part of the query plan, so guard the event log like the key. The original values
+    are staged in the shared folder, and removed again before this returns.
     """
     replacements = _replacements(docs, key)
     rows = docs.select(F.struct("*").alias("row"), _text_key().alias("text_key"))
     salted = rows.withColumn("salt", F.xxhash64(F.to_json(_with_text(F.lit("")))))
     text, surrogates = F.col("row.text"), F.col("surrogates")
-    gaps = F.split(text, mention_pattern(name_words(text)))
-    row = _with_text(F.when(surrogates.isNull(), text).otherwise(interleave(gaps, surrogates)))
+    fillings = F.zip_with(surrogates, _matches(text), lambda new, old: F.coalesce(new, old))
+    replaced = interleave(F.split(text, MENTION), fillings)
+    row = _with_text(F.when(surrogates.isNull(), text).otherwise(replaced))
     if count_as:
-        row = row.withField(count_as, F.coalesce(F.array_size(surrogates), F.lit(0)))
+        row = row.withField(count_as, F.coalesce("replaced", F.lit(0)))
     return replacements.attach(salted, spread_by="salt").select(row.alias("row")).select("row.*")
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """One row per mention in each distinct text, with the entity's ``kind`` and ``value``.
+    """One row per mention in each distinct text, with its ``kind``, ``value`` and ``role``.
 
-    ``text_key`` is the text's SHA-256, and ``place`` counts its mentions from 0.
+    ``text_key`` is the text's SHA-256. ``place`` and ``slot`` rise along the text.
     """
-    text = F.col("text")
-    found = (
-        docs.select(text, name_words(text).alias("names"))
-        .select(_text_key().alias("text_key"), mentions(text, F.col("names")).alias("all"))
-        .select("text_key", F.posexplode_outer("all").alias("place", "mention"))
-        .where(F.col("place").isNotNull())
-        .distinct()
-    )
-    parts = found.withColumn("parts", dissect(F.col("mention.written")))
-    flat = parts.select("text_key", "place", "mention.role", "parts.*")
-    return flat.withColumn("value", identity(F.col("kind"), F.col("body")))
+    return _pieces(docs).where(F.col("role").isNotNull())
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A ``surrogate`` for each distinct ``kind`` and ``value``; ``role`` tells a name's gender.
+    """A ``surrogate`` for each distinct ``kind``, ``value`` and, for names, ``role``.
 
     In each round every entity without a surrogate proposes one. A proposal that is a real value
     or already given away fails, and of equal proposals the smallest entity's wins.
     """
-    pending = stage(entities.withColumn("seed", keyed_seed(key, *map(F.col, _ENTITY))))
+    seed = keyed_seed(key, F.col("kind"), F.col("value"))
+    pending = stage(entities.fillna("", ["role"]).withColumn("seed", seed))
     taken = pending.select("kind", F.col("value").alias("surrogate"))
     rounds = []
     for attempt in count():
-        proposal = propose(*map(F.col, ("seed", *_ENTITY, "role")), attempt)
-        claims = pending.select(*_ENTITY, proposal.alias("surrogate"))
+        proposal = propose(*map(F.col, ("seed", *_ENTITY)), attempt).alias("surrogate")
+        claims = pending.select("kind", F.struct("value", "role").alias("claim"), proposal)
         winners = stage(
             claims.unionByName(taken, allowMissingColumns=True)
             .groupBy("kind", "surrogate")
-            .agg(F.min("value").alias("value"), F.bool_or(F.isnull("value")).alias("is_taken"))
+            .agg(F.min("claim").alias("claim"), F.bool_or(F.isnull("claim")).alias("is_taken"))
             .where("not is_taken")
-            .drop("is_taken")
+            .select("kind", "claim.*", "surrogate")
         )
         rounds.append(winners)
         pending = stage(pending.join(winners, list(_ENTITY), "left_anti"))
         if pending.isEmpty():
             return reduce(DataFrame.unionByName, rounds)
-        taken = taken.unionByName(winners.drop("value"))
+        taken = taken.unionByName(winners.select("kind", "surrogate"))
+
+
+def _matches(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(MENTION), 0)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    """The mentions, and the other words of the runs in texts that may name a person."""
+    written = F.col("written")
+    # Single capitalised words matter only in a text that has a run of several.
+    has_long_run = F.exists("all", lambda match: match.rlike("[ .]") & is_run(match))
+    matches = stage(
+        docs.select(_text_key().alias("text_key"), _matches(F.col("text")).alias("all"))
+        .select("text_key", "all", has_long_run.alias("has_long_run"))
+        .select("text_key", "has_long_run", F.posexplode_outer("all").alias("place", "written"))
+        .where(F.col("has_long_run") | ~is_run(written))
+        .drop("has_long_run")
+        .distinct()
+    )
+    forms = matches.where(~is_run(written)).select("text_key", "place", dissect(written).alias("p"))
+    words = name_words(matches.where(is_run(written)))
+    both = words.withColumns({"kind": F.lit("name"), "after": F.lit("")}).unionByName(
+        forms.selectExpr("text_key", "place", "p.*", "0 AS slot", "0 AS evidence", "'' AS role")
+    )
+    return both.withColumn("value", identity(F.col("kind"), F.col("body")))
 
 
 def _replacements(docs: DataFrame, key: str) -> Lookup:
-    """The rendered surrogates of each text that has mentions, in their order."""
+    """For each text that has mentions: what each of its matches becomes, or NULL if it stays."""
     spark = docs.sparkSession
     result = new_folder(spark, "surrogates")
     with scratch_scope(spark):
-        found = stage(find_mentions(docs))
-        entities = found.groupBy(*_ENTITY).agg(F.min("role").alias("role"))
-        vault = Lookup(assign_surrogates(entities, key), *_ENTITY)
-        body = render(F.col("kind"), F.col("body"), F.col("surrogate"))
-        placed = F.struct("place", F.concat("before", body, "after").alias("written"))
-        per_text = (
-            vault.attach(found, spread_by="text_key")
-            .groupBy("text_key")
-            .agg(F.sort_array(F.collect_list(placed))["written"].alias("surrogates"))
-        )
+        # A given name has one gender in the whole corpus: the one with the best evidence.
+        same, is_family = ("kind", "value", "is_family"), F.col("role").endswith("family")
+        pieces = stage(_pieces(docs).withColumn("is_family", is_family))
+        best = F.max(F.struct("evidence", "role"))["role"].alias("role")
+        entities = pieces.dropna(subset="role").groupBy(*same).agg(best).select(*_ENTITY)
+        assigned = assign_surrogates(entities, key).withColumn("is_family", is_family)
+        found = Lookup(assigned.drop("role"), *same).attach(pieces, spread_by="text_key")
+        per_text = _per_text(found)
         per_text.write.parquet(result.path)
     return Lookup(spark.read.schema(per_text.schema).parquet(result.pattern), "text_key")
 
 
+def _per_text(pieces: DataFrame) -> DataFrame:
+    def in_order(order: str, value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
+
+    surrogate = F.col("surrogate")
+    body = F.when(surrogate.isNotNull(), render(F.col("kind"), F.col("body"), surrogate))
+    piece = F.concat("before", F.coalesce(body, "body"), "after")
+    written = F.concat_ws("", in_order("slot", piece))
+    matches = pieces.repartition("text_key").groupBy("text_key", "place")
+    changed = matches.agg(written.alias("written"), F.count(surrogate).alias("n")).where("n > 0")
+    previous = F.lag("place", default=-1).over(Window.partitionBy("text_key").orderBy("place"))
+    skipped = F.array_repeat(F.lit(None).cast("string"), F.col("place") - previous - 1)
+    stretches = changed.withColumn("stretch", F.array_append(skipped, F.col("written")))
+    return stretches.groupBy("text_key").agg(
+        F.flatten(in_order("place", F.col("stretch"))).alias("surrogates"),
+        F.sum("n").cast("int").alias("replaced"),
+    )
+
+
 def _text_key() -> Column:
     return F.unhex(F.sha2("text", 256))
 

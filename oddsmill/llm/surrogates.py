@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from oddsmill.llm.entities import SIGN
-from oddsmill.llm.names import FEMALE_FAMILY_ENDING, SCRIPTS
+from oddsmill.llm.names import SCRIPTS
 
 # After this many attempts a format counts as used up, and surrogates grow by a digit each time.
 ATTEMPTS_IN_FORMAT = 8
@@ -150,9 +150,8 @@ def _address(seed: Column, value: Column, keep_widths: bool) -> Column:
 def _name(seed: Column, value: Column, role: Column, attempt: int) -> Column:
     def in_script(otherwise: Column | None, name: str) -> Column:
         script = SCRIPTS[name]
-        is_female_family = (role == "family") & value.rlike(FEMALE_FAMILY_ENDING)
         lists = script.common if attempt < ATTEMPTS_FROM_LISTS else script.endings
-        words = F.when(is_female_family, lists.get("female family", lists["family"]))
+        words = F.when(role == "female family", lists.get("female family", lists["family"]))
         for own_role, own_words in lists.items():
             words = words.when(role == own_role, own_words)
         length = 0 if attempt < ATTEMPTS_FROM_LISTS else attempt

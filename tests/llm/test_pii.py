@@ -38,11 +38,31 @@ CASES = {
     "russian woman": ("Ольга Петрова", r"[А-Я][а-я]+ [А-Я][а-я]+[вн]а"),
     "greek man": ("κύριος Νίκος Ζέρβας", r"κύριος [Α-Ω]\w+ς [Α-Ω]\w+ς"),
 }
+
+# Texts with what must not survive in square brackets. All else must stay as it is.
+MARKED = [
+    "We met [Kevin] [Brown], [Priya] [Sharma] and [Jessica] [Miller]. [Sharma]'s talk was first.",
+    "Yesterday [John] F. [Kennedy] saw [JOHN] [SMITH] and J. R. [Tolkin].",
+    "Dear [Robert] [Alan] [Whitfield], ask [Ludwig] van [Beeten] or Dr. [O'Neill].",
+    "Мы видели [Ольгу] [Петрову].",
+    "[Anna] [May] came. In May we left.",
+    "Mr. [Thomas] agreed.",
+    "It rained. [Tariq] [Mbeki] said so. Sunny Lisbon in spring.",
+    "[Thomas] [Quill]",
+    "password=[Abcdef12]^&*[tail99] or password: [hunter2]",
+    'DB_PASSWORD="[correct] [horse]"; Authorization: Bearer [eyJhbGci0iJ].[c2VjcmV0]',
+    "postgres://[admin]:[s3cretpass]@localhost/db",
+    "Call [Ines] [Vogt] at [415 555 2671].",
+]
+PLANTED = r"\S+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\w*\d\w{15,}|(?:\d+\.){3}\d+"
 CLEAN = [
     *ODD_TEXTS,
     prose(1, 20_000),
     "Licensed under CC BY-NC 4.0. Version 1.2.3.4.5 came on 2026-03-15 at 12:30:45 for $1,234.56.",
     "The secret: patience. Paul said so. std::vector, 1700000000000 and a@b stay.",
+    "In 2019 2020 2021 2022 it was 3.141592653589793.",
+    "The Apache License, Creative Commons and Stanford University are in New York. A Cat sat.",
+    "Ein Teil der Stadt. BUY CHEAP PILLS. Then I Left. Knock Knock.",
     "a." * 50_000,
     "1" * 50_000,
 ]
@@ -51,8 +71,9 @@ CLEAN = [
 @pytest.fixture(scope="module")
 def replaced(spark) -> dict:
     texts = [text for text, _ in CASES.values()] + CLEAN
+    texts += [re.sub(r"[][]", "", marked) for marked in MARKED]
     result = by_id(replace_personal_data(documents(spark, texts), "test key"), "text")
-    return dict(zip([*CASES, *range(len(CLEAN))], (result[i] for i in range(len(texts)))))
+    return {name: result[i] for i, name in enumerate([*CASES, *range(len(CLEAN)), *MARKED])}
 
 
 def digits(text: str) -> str:
@@ -65,6 +86,26 @@ def test_the_value_goes_and_its_format_stays(replaced, case):
     assert replaced[case] != text and re.fullmatch(pattern, replaced[case])
 
 
+@pytest.mark.parametrize("marked", MARKED)
+def test_exactly_the_marked_parts_change(replaced, marked):
+    parts = re.split(r"[][]", marked)
+    match = re.fullmatch("(.+?)".join(map(re.escape, parts[::2])), replaced[marked])
+    assert match, replaced[marked]
+    assert not [old for new, old in zip(match.groups(), parts[1::2]) if new == old]
+
+
+def test_twenty_thousand_unlisted_names_in_one_text_are_found_with_their_roles(spark):
+    people = [(f"K{a}{b}", f"Z{b}{a}") for a in syllables(200) for b in syllables(100)]
+    text = " and ".join(f"{given} {family}, or just {family}" for given, family in people)
+    found = values(find_mentions(documents(spark, [text])), "place", "slot", "body", "role")
+    assert [row[2] for row in found] == [name for g, f in people for name in (g, f, f)]
+    assert [row[3] == "family" for row in found] == [False, True, True] * len(people)
+
+
+def syllables(count: int) -> list[str]:
+    return [v + c + w for v in "aeiou" for c in "bfgkmprv" for w in "aeiou"][:count]
+
+
 def test_clean_texts_stay_as_they_are(replaced):
     assert [replaced[number] for number in range(len(CLEAN))] == CLEAN
 
@@ -86,6 +127,11 @@ def test_names_keep_their_gender(replaced):
     assert fits(replaced["woman"].split()[0], "Latin", "female")
     assert fits(replaced["man"].split()[1], "Latin", "male")
     assert fits(replaced["russian woman"].split()[0], "Cyrillic", "female")
+    unlisted, inflected = replaced[MARKED[0]].split(), replaced[MARKED[3]].split()
+    assert fits(unlisted[2], "Latin", "male") and fits(unlisted[4], "Latin", "female")
+    assert fits(inflected[2], "Cyrillic", "female")
+    assert fits(replaced["[Thomas] [Quill]"].split()[0], "Latin", "male")
+    assert fits(replaced["Mr. [Thomas] agreed."].split()[1], "Latin", "family")
 
 
 def test_check_digits_are_valid(replaced):
@@ -128,7 +174,7 @@ def test_the_query_runs_no_python_and_leaves_no_value(spark, data_root, capsys):
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
     after = by_id(result, "text")
     for doc_id, text in by_id(queries.read_table(spark, folder, "documents"), "text").items():
-        private = re.findall(r"\S+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\w*\d\w{15,}|(?:\d+\.){3}\d+", text)
+        private = re.findall(PLANTED, text)
         assert not any(value in after[doc_id] for value in private)
         assert private or after[doc_id] == text
 
