@@ -94,7 +94,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
-    return round_trip_digests(read_table(spark, folder, "documents"))
+    return verified_tokens(read_table(spark, folder, "documents")).drop("token_ids")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,14 +164,15 @@ def quality_model(docs: DataFrame, folder: str) -> quality.QualityModel:
     return quality.train(docs, labels.where(~_is_held_out()))
 
 
-def round_trip_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens``, and the SHA-256 of the packed ids and of the decoded text."""
+def verified_tokens(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_tokens``, the SHA-256 of the ids and of the decoded text, and the ids."""
     path = tokenizer_file(ENCODING_VOCABULARY)
     return bpe.round_trip(docs.select("doc_id", "text"), path).select(
         "doc_id",
         (_byte_count(F.col("token_ids")) / bpe.ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 

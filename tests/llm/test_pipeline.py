@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from oddsmill.llm.queries import read_table
+from oddsmill.llm.queries import ENCODING_VOCABULARY, read_table
+from oddsmill.llm.vocabularies import tokenizer_file
 from oddsmill.sources.scratch import stage
 from tests.helpers import values
-from tests.llm.corpus import ODD_TEXTS, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
 def results(spark, docs, folder) -> list:
@@ -40,11 +43,15 @@ def test_each_stage_takes_effect(spark, data_root):
     assert 1 < max(copies.values()) <= 3 and set(copies) < set(after)
     digests = mixed.select("doc_id", F.sha2("text", 256).alias("sha"))
     assert values(encoded, "doc_id", "decoded_sha256") == values(digests, "doc_id", "sha")
+    library = Tokenizer.from_file(tokenizer_file(ENCODING_VOCABULARY))
+    for doc_id, ids in values(encoded, "doc_id", "token_ids")[::20]:
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(after[doc_id]).ids
 
 
-@pytest.mark.parametrize("texts", [ODD_TEXTS * 2, []], ids=["odd", "empty"])
+@pytest.mark.parametrize("texts", [[*ODD_TEXTS * 2, prose(1, 200_000)], []], ids=["odd", "empty"])
 def test_odd_rows_and_clashing_columns(spark, data_root, texts):
     docs = documents(spark, texts, doc_id=[None, *range(-len(texts), 0)])
+    docs = docs.drop("n_chars")
     clashing = docs.withColumns(dict.fromkeys(["score", "row", "size", "token_ids"], F.lit("x")))
     *_, mixed, encoded = results(spark, clashing, data_root / "sf0.001")
     assert encoded.count() == mixed.count() and encoded.isEmpty() == (not texts)
