@@ -15,7 +15,7 @@ from oddsmill.llm.mixing import Mix
 from oddsmill.llm.pii import replace_personal_data
 from oddsmill.llm.quality import keep_good
 from oddsmill.llm.simhash import drop_near_duplicates
-from oddsmill.sources.scratch import stage
+from oddsmill.sources.scratch import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +29,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with surrogates for its personal data, and ``n_chars`` counted anew."""
+    """Every document with surrogates for its personal data, and any ``n_chars`` anew."""
     replaced = replace_personal_data(docs, queries.surrogate_key(spark))
+    if "n_chars" not in docs.columns:
+        return replaced
     length = F.coalesce(F.length("text").cast("long"), "n_chars")
     return replaced.withColumn("n_chars", length)
 
@@ -41,8 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row of the mix: its token count, and digests of its ids and of their decoded text."""
-    return queries.round_trip_digests(docs)
+    """Per row of the mix: its packed ``token_ids`` to train on, and their number.
+
+    The digests of the ids and of the text that they decode to let a reader verify both.
+    """
+    return queries.verified_tokens(docs)
 
 
 STAGES = [
@@ -55,8 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    """Apply all stages to ``documents``. Each result is written to the shared folder and reread.
+
+    It is removed once the next is written, so no copy with the original personal data stays.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
+    for name, apply in STAGES:
+        result, folder = apply(spark, docs, sf_dir), new_folder(spark, name)
+        result.write.parquet(folder.path)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.pattern), folder
     return docs
