@@ -49,7 +49,8 @@ def encode(
     """Add ``token_ids``: the packed ids that the tokenizers library gives the whole text.
 
     No special tokens are added, and nothing is truncated. Empty and NULL texts have no ids.
-    Every row is kept, repeated ones too, and an existing ``token_ids`` is replaced.
+    Every row is kept, repeated ones too, and an existing ``token_ids`` is replaced. No rows give
+    no rows.
     """
     encoder = _encoder(docs, ByteVocabulary(vocabulary_path), text, lexicon_words)
     return docs.withColumn("token_ids", per_text(encoder, "binary", text_or_empty(text)))

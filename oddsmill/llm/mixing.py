@@ -46,7 +46,8 @@ class Mix:
     size 0. A NULL source is a source of its own. A source without words or without weight gets
     nothing, and if all are clamped the mix falls short of its budget. Each source comes within
     half a document of its target. The draw depends on the seed, the id and the text, so reruns
-    agree, and rows that repeat both are taken equally often. No documents give no rows.
+    agree, and rows that repeat both are taken equally often. No documents give no rows. A very
+    long text is counted and taken whole. Other columns keep their values, whatever their names.
     """
 
     def __init__(

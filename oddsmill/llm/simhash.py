@@ -57,7 +57,8 @@ def near_duplicate_groups(
     Documents are in one component if a chain of fingerprints, each at most ``max_distance`` bits
     from the next, connects them. Blank and NULL texts are linked like any other. Repeated rows
     each get their row, and a NULL id names a component only if it has no other. Columns other
-    than ``doc_id`` and ``text`` are ignored, and no documents give no rows.
+    than ``doc_id`` and ``text`` are ignored, and no documents give no rows. A very long text is
+    hashed whole.
     """
     return _with_keepers(docs, shingle_words, max_distance, bucket_size).select(
         "identity.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")

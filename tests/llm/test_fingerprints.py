@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
@@ -26,6 +28,26 @@ def test_a_name_depends_on_its_text_alone(texts):
     assert len(set(names)) == len(set(texts))
 
 
+def plain_cuts(symbols: list[int]) -> list[int]:
+    """Where the phrases of one level begin, symbol by symbol."""
+    labels = symbols
+    for _ in range(4):
+        differences = [1, *(a ^ b for a, b in zip(labels, labels[1:]))]
+        bits = [(each & -each).bit_length() - 1 for each in differences]
+        labels = [2 * bit + (label >> bit & 1) for label, bit in zip(labels, bits)]
+    inner = range(2, len(symbols) - 1)
+    return [0, *(at for at in inner if labels[at - 1] > labels[at] < labels[at + 1])]
+
+
+@given(st.binary(min_size=1, max_size=200))
+def test_levels_without_runs_are_cut_as_by_plain_coin_tossing(text):
+    symbols, starts = list(text), list(range(len(text)))
+    for level in parse(Ragged.of_bytes(pa.array([text]))):
+        if len(list(groupby(symbols))) == len(symbols):
+            assert level.starts.tolist() == [starts[cut] for cut in plain_cuts(symbols)]
+        symbols, starts = level.names.tolist(), level.starts.tolist()
+
+
 def test_every_level_covers_the_text_with_few_symbols_per_phrase():
     text = (prose(1, 3000) + "=" * 999 + "ab" * 999).encode()
     symbols = len(text)

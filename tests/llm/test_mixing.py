@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,11 +56,32 @@ def test_no_documents(spark):
     assert Mix(documents(spark, []), cycling_weights(1)).documents().isEmpty()
 
 
+def test_a_very_long_text_counts_whole(spark):
+    docs = documents(spark, ["word " * 1_000_000, "a b"], source=[*"xy"])
+    report = Mix(docs, cycling_weights(1)).report()
+    assert values(report, "size", "target", "taken") == [(2, 6, 6), (10**6, 10**6 - 4, 10**6)]
+
+
+def plain_targets(sizes: Counter) -> dict[str, Fraction]:
+    """Water-filling in exact fractions, one clamped source at a time."""
+    free, targets = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while True:
+        level = Fraction(sizes.total() - sum(targets.values()), sum(free.values()))
+        over = [source for source, weight in free.items() if level * weight > 3 * sizes[source]]
+        if not over:
+            return targets | {source: level * weight for source, weight in free.items()}
+        targets[over[0]] = 3 * sizes[over[0]]
+        del free[over[0]]
+
+
 def test_the_query_comes_within_half_a_document_of_every_target(spark, data_root):
     folder = str(data_root / "sf0.01")
     source_of = by_id(queries.read_table(spark, folder, "documents"), "source")
     report = queries.source_mix(spark, folder).toPandas()
     sources = report.groupby(report.doc_id.map(source_of))
     assert len(report) == len(source_of) and (report.taken <= 3 * report["size"]).all()
-    assert sources.target.first().sum() == pytest.approx(report["size"].sum())
+    sizes = Counter()
+    for doc_id, text in by_id(queries.read_table(spark, folder, "documents"), "text").items():
+        sizes[source_of[doc_id]] += len(text.encode().split())
+    assert sources.target.first().to_dict() == pytest.approx(plain_targets(sizes))
     assert ((sources.taken.sum() - sources.target.first()).abs() <= sources["size"].max() / 2).all()

@@ -65,7 +65,7 @@ def test_links_connect_exactly_the_close_fingerprints(spark, distance, bucket_si
 
 def test_odd_texts_copies_and_near_copies(spark, as_if_large):
     long = prose(1, 3000)
-    texts = [*ODD_TEXTS, long, long.upper(), long + " end", prose(2, 3000), "ONE  TWO"]
+    texts = [*ODD_TEXTS, long, long.upper(), long + " end", prose(2, 300_000), "ONE  TWO"]
     prints = dict(enumerate(map(plain_simhash, texts)))
     expected = components(prints, close_pairs(prints, 3))
     groups = near_duplicate_groups(documents(spark, texts).withColumn("fingerprint", F.lit("x")))

@@ -112,3 +112,15 @@ def test_the_query_gives_sizes_and_digests(spark, data_root):
     expected = [(i, len(p), b32encode(sha1(p).digest()).decode()) for i, p in payloads]
     result = queries.archive_round_trip(spark, folder)
     assert values(result, "page_id", "payload_bytes", "payload_digest") == expected
+
+
+def test_the_query_lets_the_largest_id_of_equal_payloads_respond(spark, tmp_path, as_if_large):
+    pages = [(*page, None) for page in PAGES[:12] if page[0] is not None]
+    spark.createDataFrame(pages, COLUMNS).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for page_id, _, html, _ in pages:
+        owner = max(other[0] for other in pages if (other[2] or "") == (html or ""))
+        record = ("response", None) if owner == page_id else ("revisit", owner)
+        expected.append((page_id, *record))
+    result = queries.archive_round_trip(spark, str(tmp_path))
+    assert values(result, "page_id", "record_type", "refers_to") == expected
