@@ -142,7 +142,7 @@ def stage_checked(docs: DataFrame) -> DataFrame:
     if counts.isEmpty():
         return staged(check_documents(docs))
     shared = Lookup(counts.select("doc_id", F.lit(True).alias("shares_id")), "doc_id")
-    marked = shared.attach(docs, spread_by="doc")
+    marked = shared.attach(docs, spread_by="source_id" if "source_id" in docs.columns else "doc")
     seated = staged(check_documents(marked))
     competes = F.col("reason").isNull() & F.col("shares_id").isNotNull()
     landing = F.struct(*(name for name in LANDING_ORDER if name in seated.columns))

@@ -97,7 +97,8 @@ def refresh_analysis(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
 def refresh_comparison(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Store and return the eight panels that set the typed table beside the raw collection."""
-    rows, sizes = warehouse.market_events.read(), warehouse.size_snapshots.read()
+    rows = warehouse.market_events.read()
+    sizes = warehouse.size_snapshots.read_since(first_day(as_of, snapshots.SNAPSHOT_VALIDITY))
     with scratch_scope(warehouse.spark):
         profile = stage(categories.category_profile(rows))
         largest = partial(categories.top_categories, profile, COMPARED_CATEGORIES)

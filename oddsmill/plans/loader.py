@@ -90,8 +90,9 @@ def full_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> LoadCou
         )
         reasons = count_by(refused, "reason")
         require_balance(source_docs, loaded.rows, reasons.total())
-        warehouse.rejected_docs.commit(refused)
-        events.commit(loaded)
+        with events.turn():
+            warehouse.rejected_docs.commit(refused)
+            events.commit(loaded)
         warehouse.log.batch("market_events", loaded)
         run.records = loaded.rows
         unreadable, repeated = reasons["not_an_object"], sum(reasons[name] for name in REPEATS)

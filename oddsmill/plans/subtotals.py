@@ -24,7 +24,7 @@ def measure(table: Table) -> DataFrame:
     Only the files that were committed since the last call are read. Those that a replacement or
     a deletion took away simply stop counting.
     """
-    journal = Table(table.folder / "subtotals", _SUBTOTALS)
+    journal = changes.side_table(table, "subtotals", _SUBTOTALS)
     (measured,) = changes.last_mark(journal, changes.NEVER)
     earlier, state = journal.snapshot(), table.snapshot()
     # Jobs that overlap may both have measured a file.
@@ -39,5 +39,5 @@ def measure(table: Table) -> DataFrame:
         added = files.agg(F.count("*").alias("rows"), F.sum(size).alias("bytes"))
         stored = journal.write(added)
         journal.commit(stored, changes.mark(state.version))
-        subtotals = subtotals.unionByName(stored.read()).distinct()
+        subtotals = subtotals.union(stored.read()).distinct() if earlier.folders else stored.read()
     return subtotals.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("rows", "bytes")))

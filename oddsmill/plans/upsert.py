@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import time
 from collections import Counter
-from contextlib import nullcontext
-from dataclasses import dataclass
+from contextlib import nullcontext, suppress
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -32,7 +32,7 @@ from oddsmill.session import side_by_side
 from oddsmill.sources import changes
 from oddsmill.sources.id_ranges import number_seats, reserve_ids
 from oddsmill.sources.sharing import TURN_SECONDS, JointCommit
-from oddsmill.sources.table import Part, Snapshot
+from oddsmill.sources.table import APPENDING, ConcurrentRewrite, Part, Snapshot
 from oddsmill.sources.warehouse import Warehouse
 
 # After this many looks at a table that keeps changing, a load has the others wait for it, up to
@@ -67,8 +67,9 @@ class Upsert:
     """One delivery on its way into ``market_events``. Use it inside a ``scratch_scope``.
 
     Creating it parses the documents, reserves their row ids and writes a draft. Readers see nothing
-    before ``commit``. The rejects replace ``rejected_docs``, unless a ``key`` names the delivery:
-    then they are added to it, and a second upsert under that key only finishes the first.
+    before ``commit``. If a ``key`` names the delivery, its rejects are added to ``rejected_docs``,
+    and a second upsert under that key only finishes the first. Without one, they take the place of
+    the rejects of the last load that had none.
     """
 
     def __init__(self, docs: DataFrame, warehouse: Warehouse, as_of: datetime, key: str = ""):
@@ -81,7 +82,8 @@ class Upsert:
             rows = Part(earlier[self._events].folder, _WITH_ACTION)
             self._change = Change(rows, earlier[self._quarantine])
             return
-        self._checked = stage_checked(docs)
+        parse = partial(stage_checked, docs)
+        self._checked, _ = side_by_side(warehouse.spark, parse, self._index.catch_up)
         number, span, self._size = number_seats(self._checked)
         self._row_id = number + reserve_ids(self._events, "row_id", span)
         self._draft()
@@ -94,12 +96,20 @@ class Upsert:
             patience = TURN_SECONDS + PATIENCE * self._draft_seconds
             with self._events.turn(patience) if tries >= OPTIMISTIC_TRIES else nullcontext():
                 self._revalidate()
-                with self._events.turn():
-                    if self._events.version == self._version:
-                        rows, refused = self._change.rows, self._change.refused
-                        parts = {self._events: rows, self._quarantine: refused}
-                        self._both.commit(parts, self._key, self._untouched)
-                        return self._change
+                with self._events.turn(), suppress(ConcurrentRewrite):
+                    self._show()
+                    return self._change
+
+    def _show(self) -> None:
+        """Fails, and changes nothing, if the table is no longer at the version last looked at."""
+        rows = replace(self._change.rows, follows=self._version)
+        keeping = {self._events: self._untouched}
+        if not self._key:
+            state = self._quarantine.snapshot()
+            added = tuple(name for name in state.folders if name.startswith(APPENDING))
+            keeping[self._quarantine] = replace(state, folders=added)
+        parts = {self._events: rows, self._quarantine: self._change.refused}
+        self._both.commit(parts, self._key, keeping)
 
     def _draft(self) -> None:
         """Write the change for the present table. Without updates it only adds files."""

@@ -237,7 +237,8 @@ def recent_raw_count(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """The raw collection's largest document count in the past hour."""
-    return snapshots.recent_raw_count(open_dataset(spark, data_dir).read("size_snapshots"), as_of)
+    data, day = open_dataset(spark, data_dir), first_day(as_of, snapshots.SNAPSHOT_VALIDITY)
+    return snapshots.recent_raw_count(data.read_since("size_snapshots", day), as_of)
 
 
 RECENT_RAW_COUNT_SQL = f"""

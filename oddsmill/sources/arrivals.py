@@ -60,7 +60,7 @@ class Arrivals:
 
     def __init__(self, collection: Table, reader: str):
         self._collection, self._reader = collection, reader
-        self._progress = Table(collection.folder / "readers" / reader, _CLAIM)
+        self._progress = changes.side_table(collection, f"read_by_{reader}", _CLAIM)
 
     @contextmanager
     def take(self, landed_before: datetime | None = None) -> Iterator[Delivery]:

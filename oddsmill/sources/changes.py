@@ -13,6 +13,7 @@ from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oddsmill.sources.table import REWRITE, Commit, Snapshot, Table, parents_of
 
@@ -88,6 +89,11 @@ def live_only(facts: DataFrame, state: Snapshot) -> DataFrame:
     return placed.join(live, "holder", "left_semi").drop("holder")
 
 
+def side_table(table: Table, purpose: str, schema: StructType) -> Table:
+    """A table beside ``table``, for what a job remembers about it."""
+    return Table(replace(table.folder, path=f"{table.folder.path}_{purpose}"), schema)
+
+
 def mark(*numbers: int) -> str:
     """A commit key that says how far a job has come, and so is saved in one step with its rows."""
     return "_".join([_MARK, *map(str, numbers)])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from oddsmill import schemas
 from oddsmill.functions.ids import split_seat
 from oddsmill.functions.times import utc_now
-from oddsmill.sources.changes import NEVER, has_input, last_mark, mark, written_since
+from oddsmill.sources import changes
+from oddsmill.sources.changes import NEVER, has_input, last_mark
 from oddsmill.sources.sharing import SharedTable
 from oddsmill.sources.table import Table
 
@@ -38,7 +39,7 @@ def number_seats(staged: DataFrame) -> Numbering:
 
 def id_ranges(table: Table) -> Table:
     """The ledger of all ranges that were reserved for ``table``."""
-    return Table(table.folder / "id_ranges", ID_RANGES)
+    return changes.side_table(table, "id_ranges", ID_RANGES)
 
 
 def reserve_ids(table: SharedTable, column: str, count: int) -> int:
@@ -50,10 +51,10 @@ def reserve_ids(table: SharedTable, column: str, count: int) -> int:
     ledger = id_ranges(table)
     checked, _ = last_mark(ledger, NEVER, 0)
     state = table.snapshot()
-    unchecked = written_since(state, checked)
+    unchecked = changes.written_since(state, checked)
     highest = unchecked.read().agg(F.max(column)).first()[0] if has_input(unchecked) else None
     with table.turn():
         first = max(last_mark(ledger, NEVER, 0)[1], highest or 0) + 1
         entry = {"first_id": first, "last_id": first + count - 1, "reserved_at": utc_now()}
-        ledger.append_records([entry], mark(state.version, entry["last_id"]))
+        ledger.append_records([entry], changes.mark(state.version, entry["last_id"]))
     return first

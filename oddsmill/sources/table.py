@@ -53,7 +53,7 @@ _KEPT = "_kept.json"
 
 
 class ConcurrentRewrite(RuntimeError):
-    """The table was rewritten after this job read it. Nothing was changed; run the job again."""
+    """The table was changed after this job read it. Nothing was changed; run the job again."""
 
 
 def by_day(column: str) -> str:
@@ -79,11 +79,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Part:
-    """The files of one write, whether committed or not."""
+    """The files of one write. With ``follows``, it may be committed only onto that version."""
 
     folder: Location
     schema: StructType
     duration_ms: int = 0
+    follows: int | None = None
 
     def read(self) -> DataFrame:
         stored = self.folder.spark.read.schema(self.schema).parquet(self.folder.pattern)
@@ -281,6 +282,8 @@ class Table:
         if keeping:
             self._require_only_appends_since(keeping)
         commit = Commit(self.version + 1, part.folder.name, key)
+        if part.follows not in (None, commit.sequence - 1):
+            raise ConcurrentRewrite(f"{self.folder.path} changed after it was read")
         if commit.replaces:
             kept = [keeping.version, keeping.folders] if keeping else [commit.sequence - 1, []]
             (part.folder / _KEPT).write_bytes(json.dumps(kept).encode())

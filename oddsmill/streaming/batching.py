@@ -60,6 +60,7 @@ _TICKETS = schemas.schema(
 
 # What is stored so far of a batch whose other messages have not been read yet.
 _TALLIES = schemas.schema(*_COUNTS, place=schemas.LONG)
+_IS_WHOLE = "landed + quarantined = messages"
 
 # The messages of each partition's unfinished batch. One that was only surveyed has no payload yet.
 _UNFINISHED = schemas.schema(
@@ -128,34 +129,41 @@ class Batcher:
     def _step(
         self, key: str, ids: DataFrame, new: Sifted | None = None, is_last: bool = False
     ) -> int:
-        cut, earlier_tickets = self._assign(ids, is_last)
-        tickets, unfinished = cut.dropna(subset=BATCH), cut.where(F.col(BATCH).isNull())
         in_hand, has_waited = waiting_messages(self._warehouse), self._unfinished.exists()
         if new:
             in_hand = new.messages.unionByName(in_hand)
-        if not is_last:
-            in_hand, unfinished = _hold_back(in_hand, unfinished)
-
-        state = {self._heads: _advanced(self._heads.read(), cut)}
+        assign = partial(self._assign, ids, is_last)
+        if is_last:
+            # Nothing will be held back, so the payloads need not wait for their batches.
+            store = partial(self._store, in_hand)
+            (cut, earlier_tickets), stored = side_by_side(self._spark, assign, store)
+            unfinished = no_rows(self._spark, _UNFINISHED)
+        else:
+            cut, earlier_tickets = assign()
+            ready, unfinished = _hold_back(in_hand, cut.where(F.col(BATCH).isNull()))
+            stored = self._store(ready) if new or has_waited else None
+
+        tickets, state = cut.dropna(subset=BATCH), {self._heads: _advanced(self._heads.read(), cut)}
         if has_waited or not is_last:
             state[self._unfinished] = unfinished
             if not (unread := tickets.where("NOT is_read")).isEmpty():
                 state[self._tickets] = unread
-        if not (new or has_waited):
-            self._all.commit(self._write(state), key)
-            return 0
-
-        jobs = partial(self._store, in_hand), partial(self._write, state)
-        (raw, bad), parts = side_by_side(self._spark, *jobs)
-        parts |= {self._warehouse.raw_docs: raw, self._warehouse.bad_messages: bad}
-        if new:
-            parts[self._seen.table] = new.receipt
-        tickets = tickets.drop("is_read").unionByName(earlier_tickets)
-        tallies = _tally(raw, bad, tickets, self._tallies.read())
-        self._all.commit(parts | self._log(tallies, parts[self._heads].read(), key), key)
+        parts = {self._seen.table: new.receipt} if new else {}
+        if stored:
+            parts |= zip((self._warehouse.raw_docs, self._warehouse.bad_messages), stored)
+            tickets = tickets.drop("is_read").unionByName(earlier_tickets)
+            tallies = _tally(*stored, tickets, self._tallies.read())
+            state[self._landed] = self._closed(tallies.where(_IS_WHOLE), state[self._heads])
+            # Without tickets, a batch is only formed from messages that are in hand.
+            if self._tickets in state or self._tickets.exists():
+                state[self._tallies] = tallies.where(f"NOT ({_IS_WHOLE})")
+        parts |= self._write(state)
+        if stored:
+            parts |= self._log(parts[self._landed].read(), key)
+        self._all.commit(parts, key)
         for table in (self._seen.table, self._tickets):
             tidy_sections(table)
-        return raw.rows
+        return stored[0].rows if stored else 0
 
     def _assign(self, ids: DataFrame, is_last: bool) -> tuple[DataFrame, DataFrame]:
         """The unfinished batches cut anew with the ``ids`` that have no ticket, and the tickets."""
@@ -167,22 +175,16 @@ class Batcher:
         heads = Lookup(self._heads.read(), *PARTITION) if self._heads.exists() else None
         return stage(cut_into_batches(queue, heads, self._size, is_last)), tickets
 
-    def _log(self, tallies: DataFrame, heads: DataFrame, key: str) -> dict[Table, Part]:
-        is_whole = F.col("landed") + F.col("quarantined") == F.col("messages")
+    def _closed(self, batches: DataFrame, heads: DataFrame) -> DataFrame:
         closing = {"remaining": F.expr("known - place"), "consumer_group": F.lit(self._group)}
-        batches = {
-            self._landed: tallies.where(is_whole).join(heads, list(PARTITION)).withColumns(closing)
-        }
-        # Without tickets, a batch is only formed from messages that are in hand.
-        if self._tickets.exists():
-            batches[self._tallies] = tallies.where(~is_whole)
-        parts = self._write(batches)
-        whole = parts[self._landed].read()
+        return batches.join(heads, list(PARTITION)).withColumns(closing)
+
+    def _log(self, batches: DataFrame, key: str) -> dict[Table, Part]:
         logs = {
-            self._warehouse.batch_log: batch_writes(whole, key),
-            self._warehouse.offset_log: batch_positions(whole, key),
+            self._warehouse.batch_log: batch_writes(batches, key),
+            self._warehouse.offset_log: batch_positions(batches, key),
         }
-        return parts | self._write(logs)
+        return self._write(logs)
 
     def _write(self, changes: dict[Table, DataFrame]) -> dict[Table, Part]:
         replaced = self._heads, self._unfinished, self._tallies

@@ -82,6 +82,19 @@ def test_waiting_messages_survive_a_crash_and_land_once(warehouse, table, after)
     assert batching.waiting_messages(warehouse).isEmpty()
 
 
+def test_a_surveyed_backlog_fills_the_batch_that_an_earlier_run_left(warehouse):
+    topic = warehouse.topic(files_per_batch=1, messages_per_batch=100)
+    send(topic, BACKLOG[:40])
+    assert consumer.land_topic(topic.unbounded(), warehouse, flush=False) == 0
+    send(topic, BACKLOG[40::2])
+    send(topic, BACKLOG[41::2])
+    with crash_on_commit("seen_ids_raw_docs"):
+        consumer.land_topic(topic, warehouse)
+    consumer.land_topic(topic, warehouse)
+    assert values(batching.landed_batches(warehouse), *FIGURES) == LOG
+    assert warehouse.raw_docs.read().count() == 424
+
+
 def test_files_follow_bytes_and_no_payload_is_shuffled(warehouse, monkeypatch, capsys):
     topic, write = warehouse.topic(messages_per_batch=7), consumer.write_split
 

@@ -8,7 +8,7 @@ import pytest
 
 from oddsmill import cli, schemas
 from oddsmill.queries import catalogue
-from tests.helpers import frame, page, values
+from tests.helpers import deliver, frame, message, page, values
 
 ARTWORK = {"image": "i", "icon": "i", "seriesSlug": "s", "resolutionSource": "r"}
 
@@ -56,6 +56,14 @@ def test_jobs_and_reports_share_a_live_warehouse(spark, run, warehouse):
     assert all(Path(line).is_dir() for line in run("tidy", folder).splitlines())
 
 
+def test_the_standing_jobs_flush_on_request_and_the_console_shows_the_topic(run, warehouse):
+    messages = [message(offset, {"title": f"t{offset}"}) for offset in range(60)]
+    deliver(warehouse.topic().location.path, schemas.MESSAGES, messages)
+    printed = run("sync", warehouse.folder.path, "--batch-size", 25, "--flush")
+    assert "batches=3, landed=60" in printed and "waiting=0, stored_rows=60" in printed
+    assert len(run("stream-events", warehouse.folder.path, "--console").splitlines()) == 60
+
+
 def test_documents_are_imported_once_per_id(run, warehouse, tmp_path):
     docs = [{"_id": {"$oid": "a1"}}, {"_id": "b2"}, {"_id": "b2"}, {"_id": 3}, {"title": "no id"}]
     export = tmp_path / "export.jsonl"

@@ -68,7 +68,8 @@ def test_tidying_repeats_and_loses_nothing_and_a_replacement_starts_over(warehou
     take(reader)
     taken = warehouse.raw_docs.snapshot().folders
     land(warehouse, b=NOW)
-    assert tuple(Path(folder).name for folder in maintenance.tidy(warehouse)) == taken
+    unused = (folder for folder in maintenance.tidy(warehouse) if "/raw_docs/" in folder)
+    assert tuple(Path(folder).name for folder in unused) == taken
     assert len(warehouse.raw_docs.read().inputFiles()) == 1 and take(reader) == "b"
     land(warehouse, c=NOW)
     land(warehouse, replace=True, d=NOW)

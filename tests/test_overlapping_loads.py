@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from datetime import timedelta
 
 from oddsmill import schemas
@@ -11,6 +12,8 @@ from oddsmill.plans import maintenance, upsert
 from oddsmill.plans.loader import full_load, merge_load, prepared_merge
 from oddsmill.sources.id_ranges import id_ranges, reserve_ids
 from oddsmill.sources.scratch import scratch_scope
+from oddsmill.sources.sharing import SharedTable
+from oddsmill.sources.table import Table
 from oddsmill.streaming.loader import load_topic
 from tests.helpers import NOW, crash_on_commit, deliver, documents, message, values
 
@@ -41,7 +44,7 @@ def test_a_stream_inside_a_merge_wins_the_condition_id(spark, warehouse):
     store(warehouse, row_id=1, doc_id="a")
     rival = '{"conditionId": "X"}'
     docs = documents(spark, a={"title": "new"}, b=rival, c={"conditionId": "Y"})
-    with prepared_merge(docs, warehouse, NOW, key="hourly") as commit:
+    with prepared_merge(docs, warehouse, NOW) as commit:
         stream(warehouse, {"conditionId": "X", "title": "sent"}, {"title": None})
         assert values(warehouse.market_events, "title") == ["sent", "stored"]
         result = commit()
@@ -125,6 +128,21 @@ def test_a_load_that_is_always_overtaken_makes_the_others_wait(spark, warehouse,
         assert (load.commit().accepted, load.drafts) == (7, 3)
 
 
+def test_a_load_that_stalls_beyond_its_turn_looks_again(spark, warehouse, monkeypatch):
+    commit = Table.commit
+
+    def after_a_rival(table, *args):
+        if table is warehouse.market_events:
+            monkeypatch.setattr(Table, "commit", commit)
+            store(warehouse, row_id=-1, doc_id="rival", condition_id="X")
+        return commit(table, *args)
+
+    monkeypatch.setattr(SharedTable, "turn", lambda *_: nullcontext())
+    monkeypatch.setattr(Table, "commit", after_a_rival)
+    assert merge_load(documents(spark, a={"conditionId": "X"}), warehouse, NOW).rejected == 1
+    assert values(warehouse.market_events, "doc_id") == ["rival"]
+
+
 def test_loads_in_threads_agree_on_one_holder_of_each_key(spark, warehouse):
     def load(name: str):
         claims = {f"{name}{n}": {"conditionId": f"c{n}"} for n in range(4)}

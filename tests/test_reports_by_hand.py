@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from oddsmill.queries import catalogue
-from tests.helpers import NOW, message, values, write_dataset
+from tests.helpers import NOW, message, page, values, write_dataset
 
 QUERIES = catalogue()
 
@@ -239,3 +239,124 @@ def test_load_current_events(report, as_if_large):
         ("e", "", "invalid", None),
         ("f", None, "not_an_object", None),
     ]
+
+
+ARTWORK = table(
+    "category image icon series_slug volume_num",
+    ("b", "i", " ", "s", Decimal("1.0025")),
+    ("b", "i", "c", "", Decimal("0.0075")),
+    ("b", "", "c", None, None),
+    ("", None, None, "s", None),
+    ("B", "i", "c", "s", Decimal("-1.005")),
+    (None, "i", "c", "s", Decimal(9)),
+)
+
+
+def test_category_completeness(report):
+    counts = "rank category total_events with_images with_icons with_series"
+    figures = f"{counts} completeness_pct avg_volume total_volume"
+    assert report("category_completeness", figures, market_events=ARTWORK) == [
+        (1, "b", 3, 2, 3, 1, Decimal("33.33"), Decimal("0.51"), Decimal("1.01")),
+        (2, "", 1, 0, 0, 1, 0, None, None),
+        (3, "B", 1, 1, 1, 1, 100, Decimal("-1.01"), Decimal("-1.01")),
+    ]
+
+
+def test_quality_comparison_and_snapshot_freshness(report):
+    snapshots = table(
+        "collection_name taken_at document_count",
+        ("raw", at(-3601), 99),
+        ("raw", at(-3600), 8),
+        ("raw", at(90), 5),
+        (None, march(15), 1),
+        ("old", march(14, 23), 1),
+    )
+    figures = "data_source total_records unique_categories with_images with_icons quality_pct"
+    tables = {"market_events": ARTWORK, "size_snapshots": snapshots}
+    assert report("quality_comparison", figures, **tables) == [
+        ("cleaned", 6, 3, 4, 5, Decimal("66.67")),
+        ("raw", 8, None, None, None, None),
+    ]
+    figures = "collection_name last_update minutes_since_last_update total_entries_today"
+    assert report("snapshot_freshness", figures, **tables) == [
+        (None, march(15), 750.0, 1),
+        ("raw", at(90), -1.5, 3),
+    ]
+
+
+RUNS = table(
+    "status start_time end_time records_processed",
+    ("success", at(-86_401), at(0), 100),
+    ("success", at(-86_400), at(-86_399), 2),
+    ("success", at(0), at(-0.5), None),
+    ("failed", at(1800), None, None),
+    ("running", at(-601), None, 0),
+    ("running", at(-600), None, 0),
+    run_type="load",
+)
+ERRORS = table("source_stage logged_at", ("load", at(0)), ("load", at(0)), ("Load", at(0)))
+
+
+def test_recent_run_summary_and_daily_stage_health(report):
+    figures = "status run_count total_records avg_duration_ms"
+    assert report("recent_run_summary", figures, stage_runs=RUNS) == [
+        ("failed", 1, 0, None),
+        ("running", 2, 0, None),
+        ("success", 2, 2, 250.0),
+    ]
+    figures = "log_date stage runs succeeded failed stuck success_pct errors"
+    assert report("daily_stage_health", figures, stage_runs=RUNS, error_log=ERRORS) == [
+        (date(2026, 3, 14), "load", 2, 2, 0, 0, 100, 0),
+        (date(2026, 3, 15), "Load", 0, 0, 0, 0, None, 1),
+        (date(2026, 3, 15), "load", 4, 1, 1, 1, 50, 2),
+    ]
+
+
+def test_batch_write_throughput(report):
+    timings = [(10, 10), (10, 20), (0, 30), (80, 140), (7, 0), (None, 999)]
+    batches = table("row_count duration_ms", *timings, collection_name="raw", logged_at=NOW)
+    batches.append({"logged_at": NOW})
+    figures = "collection_name batches total_rows timed_batches rows_per_second p50_ms p95_ms"
+    assert report("batch_write_throughput", figures, batch_log=batches) == [
+        (None, 1, 0, 0, None, None, None),
+        ("raw", 6, 107, 4, 500.0, 20, 140),
+    ]
+
+
+def test_operations_dashboard(report):
+    notes = [(None, 5), (None, None), ("", None)]
+    logs = {
+        "stage_runs": RUNS,
+        "error_log": ERRORS,
+        "offset_log": table("consumer_group messages_count", *notes, topic="t", logged_at=NOW),
+        "batch_log": table("logged_at row_count", (NOW, 3), (NOW, 3), (march(1), 9)),
+    }
+    assert report("operations_dashboard_refresh", "panel label hour_start value", **logs) == [
+        ("consumed", "", march(15, 12), 0),
+        ("errors", "Load", march(15, 12), 1),
+        ("errors", "load", march(15, 12), 2),
+        ("failed_runs", "load", march(15, 13), 1),
+        ("published", "t", march(15, 12), 5),
+        ("runs", "load", march(14, 12), 1),
+        ("runs", "load", march(15, 12), 3),
+        ("runs", "load", march(15, 13), 1),
+        ("written", None, march(15, 12), 6),
+    ]
+
+
+def test_event_flow_audit(report):
+    a, listed = {"slug": "a"}, {"slug": [1, "x"]}
+    sent = [message(1, a, sent_at=at(-2)), message(1, a, sent_at=at(-2)), message(65, a)]
+    stores = {
+        "feed_pages": [page(1, [a, a, listed, {"slug": ""}, "a"]), page(2, [a], status=400)],
+        "topic_messages": [*sent, message(1, a, partition=1), message(2, b'{"slug": "\xff"}')],
+        "raw_docs": table("doc landed_at", ('{"slug": 7}', at(5)), ('{"slug": "a"', at(-9))),
+        "market_events": table("slug inserted_at", ("a", at(-2.5)), ("a", None), ("A", NOW)),
+    }
+    figures = "slug in_feed in_topic in_raw in_typed reached first_seen_at delay_seconds"
+    assert report("event_flow_audit", figures, **stores) == [
+        ("7", 0, 0, 1, 0, "raw", at(5), None),
+        ("A", 0, 0, 0, 1, "typed", None, None),
+        ('[1,"x"]', 1, 0, 0, 0, "feed", NOW, None),
+        ("a", 2, 3, 0, 2, "typed", at(-2), -0.5),
+    ]
