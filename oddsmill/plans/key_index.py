@@ -1,9 +1,10 @@
 """Which files of the typed table hold a document id or a condition id.
 
-The index is a plain table of key hashes and file names, sorted by hash. A load first adds the
-files that were committed since the last one, whichever job wrote them, and then opens only the
-files that its own keys point to. Equal hashes of different keys cost a needless file, never a
-wrong match, since the load compares the keys themselves.
+The index is a plain table of key hashes and file names, sorted by hash and cut into buckets of a
+bounded size. A load first adds the files that were committed since the last one, whichever job
+wrote them. It then reads the buckets of its own keys, and opens only the files that they point to.
+Equal hashes of different keys cost a needless file, never a wrong match, since the load compares
+the keys themselves.
 """
 
 from __future__ import annotations
@@ -12,19 +13,21 @@ from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.sources import changes
 from oddsmill.sources.changes import FILE
-from oddsmill.sources.table import ConcurrentRewrite, Part, Snapshot
+from oddsmill.sources.table import SECTION, ConcurrentRewrite, Part, Snapshot
 from oddsmill.sources.warehouse import Warehouse
 
 UNIQUE_KEYS = ("doc_id", "condition_id")
 
+KEYS_PER_BUCKET = 1 << 20
+
 # The keys of up to this many documents become a filter, by which Parquet skips all other pages of
-# the index. A larger delivery is joined with the column of hashes.
+# their buckets. A larger delivery is joined with them.
 POINT_LOOKUPS = 256
 KEYS_PER_PAGE = 512
 
@@ -51,8 +54,9 @@ class KeyIndex:
             self._unite(pieces, state)
         new = changes.written_since(state, covered)
         if new.folders:
-            entries = _hashed_keys(changes.with_file(new), FILE)
-            self._entries.commit(self._write(entries), changes.mark(state.version))
+            rows = changes.with_file(new)
+            piece = self._write(_hashed_keys(rows, FILE), len(UNIQUE_KEYS) * rows.count())
+            self._entries.commit(piece, changes.mark(state.version))
         return state
 
     def candidates(self, state: Snapshot, docs: DataFrame, most_docs: int) -> Snapshot:
@@ -62,15 +66,22 @@ class KeyIndex:
 
     def look_up(self, docs: DataFrame, most_docs: int) -> DataFrame:
         """The entries for the keys of ``docs``. Some may name files that were since replaced."""
-        wanted, entries = _hashed_keys(docs), self._entries.read()
+        wanted, pieces = _hashed_keys(docs), self._entries.snapshot()
+        widths = {int(bucket.partition("_")[0]) for bucket in pieces.sections.values()}
+        if any(widths):
+            buckets = wanted.select(F.explode(F.array(*map(_bucket, widths)))).distinct()
+            pieces = pieces.split({row[0] for row in buckets.collect()})[0]
+        entries = pieces.read()
         if most_docs > POINT_LOOKUPS:
             return entries.join(wanted.distinct(), "key", "left_semi")
         return entries.where(_any_of(sorted({row.key for row in wanted.collect()})))
 
-    def _write(self, entries: DataFrame, replacing: bool = False) -> Part:
+    def _write(self, entries: DataFrame, most_keys: int, replacing: bool = False) -> Part:
         folder = self._entries.new_part_folder(replacing)
-        writer = entries.orderBy("key").write.option("parquet.page.row.count.limit", KEYS_PER_PAGE)
-        writer.parquet(folder.path)
+        cut = entries.withColumn(SECTION, _bucket((most_keys // KEYS_PER_BUCKET).bit_length()))
+        ordered = cut.repartition(SECTION).sortWithinPartitions(SECTION, "key")
+        writer = ordered.write.option("parquet.page.row.count.limit", KEYS_PER_PAGE)
+        writer.partitionBy(SECTION).parquet(folder.path)
         return Part(folder, _ENTRIES)
 
     def _unite(self, pieces: Snapshot, state: Snapshot) -> None:
@@ -83,7 +94,7 @@ class KeyIndex:
         # If another load has just done the same, there is nothing left to do.
         with suppress(ConcurrentRewrite):
             kept = replace(pieces, folders=tuple(large))
-            self._entries.commit(self._write(entries, replacing=True), keeping=kept)
+            self._entries.commit(self._write(entries, entries.count(), True), keeping=kept)
 
 
 def _hashed_keys(rows: DataFrame, *columns: str) -> DataFrame:
@@ -91,6 +102,12 @@ def _hashed_keys(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(F.explode(F.array(*hashes)).alias("key"), *columns).dropna(subset="key")
 
 
+def _bucket(bits: int) -> Column:
+    """The name of a key's bucket in a piece that is cut by the first ``bits`` of the hashes."""
+    prefix = F.shiftrightunsigned(F.shiftrightunsigned("key", 1), 63 - bits)
+    return F.concat(F.lit(f"{bits}_"), prefix)
+
+
 def _any_of(keys: Sequence[int]) -> str:
     """SQL that is true for these keys, as a balanced tree of short lists."""
     if len(keys) <= _PUSHED_VALUES:

@@ -30,7 +30,7 @@ from oddsmill.plans.subtotals import measure
 from oddsmill.plans.upsert import Upsert, count_by, require_balance
 from oddsmill.session import side_by_side
 from oddsmill.sources.changes import has_input, part_of
-from oddsmill.sources.id_ranges import number_seats, reserve_ids
+from oddsmill.sources.id_ranges import number_seats, reserve_ids, vouch_for
 from oddsmill.sources.scratch import scratch_scope, stage
 from oddsmill.sources.warehouse import Warehouse
 
@@ -90,6 +90,7 @@ def full_load(docs: DataFrame, warehouse: Warehouse, as_of: datetime) -> LoadCou
         )
         reasons = count_by(refused, "reason")
         require_balance(source_docs, loaded.rows, reasons.total())
+        vouch_for(loaded)
         with events.turn():
             warehouse.rejected_docs.commit(refused)
             events.commit(loaded)

@@ -19,9 +19,9 @@ from oddsmill.operators.messages import decode_documents, message_errors
 from oddsmill.plans.subtotals import measure
 from oddsmill.reports.snapshots import table_snapshot
 from oddsmill.session import side_by_side
-from oddsmill.sources.changes import delete_rows, part_of
+from oddsmill.sources.changes import delete_rows, has_input, part_of
 from oddsmill.sources.id_ranges import reserve_ids
-from oddsmill.sources.table import REWRITE, Table
+from oddsmill.sources.table import Table
 from oddsmill.sources.warehouse import Warehouse
 
 SNAPSHOT_INTERVAL_SECONDS = 300
@@ -96,15 +96,25 @@ def compact_logs(warehouse: Warehouse) -> None:
     side_by_side(warehouse.spark, *(log.compact for log in (*logs, *warehouse.log.tables)))
 
 
+def sort_events(warehouse: Warehouse) -> None:
+    """Sort the days of the typed table that many loads have added to, and any exported rows."""
+    state = warehouse.market_events.snapshot()
+    loads = Counter(day for day, _ in {(day, part_of(n)) for n, day in state.sections.items()})
+    crowded, rest = state.split({day for day, n in loads.items() if n > MOST_LOADS_PER_DAY})
+    if has_input(crowded):
+        warehouse.market_events.replace(in_expiry_order(crowded.read()), rest)
+
+
 def tidy(warehouse: Warehouse) -> list[str]:
     """Compact the tables that gain small files on every run; list the folders now unused.
 
     Removing those folders is left to the operator, who knows when their last reader is gone.
     """
     compact_logs(warehouse)
-    _unite_small_parts(warehouse.raw_docs)
-    _unite_small_parts(warehouse.cleaned_docs)
-    _sort_crowded_days(warehouse.market_events)
+    sort_events(warehouse)
+    quarantines = warehouse.bad_messages, warehouse.unreadable_docs
+    for collection in (warehouse.raw_docs, warehouse.cleaned_docs, *quarantines):
+        _unite_small_parts(collection)
     needed = tuple(warehouse.unrefreshed_docs.needed_folders())
     return [folder for folder in warehouse.unused_folders() if not folder.startswith(needed)]
 
@@ -115,15 +125,7 @@ def _unite_small_parts(collection: Table) -> None:
     if len(small) > 1:
         docs = collection.clustered(replace(state, folders=tuple(small)).read())
         large = replace(state, folders=tuple(n for n in state.folders if n not in small))
-        collection.replace(docs, large, f"{REWRITE}{state.version}")
-
-
-def _sort_crowded_days(events: Table) -> None:
-    state = events.snapshot()
-    loads = Counter(day for day, _ in {(day, part_of(n)) for n, day in state.sections.items()})
-    if days := {day for day, count in loads.items() if count > MOST_LOADS_PER_DAY}:
-        crowded, rest = state.split(days)
-        events.replace(in_expiry_order(crowded.read()), rest, f"{REWRITE}{state.version}")
+        collection.replace(docs, large)
 
 
 def log_unreadable_messages(

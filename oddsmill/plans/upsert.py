@@ -30,7 +30,7 @@ from oddsmill.operators.loading import (
 from oddsmill.plans.key_index import UNIQUE_KEYS, KeyIndex
 from oddsmill.session import side_by_side
 from oddsmill.sources import changes
-from oddsmill.sources.id_ranges import number_seats, reserve_ids
+from oddsmill.sources.id_ranges import number_seats, reserve_ids, vouch_for
 from oddsmill.sources.sharing import TURN_SECONDS, JointCommit
 from oddsmill.sources.table import APPENDING, ConcurrentRewrite, Part, Snapshot
 from oddsmill.sources.warehouse import Warehouse
@@ -129,6 +129,7 @@ class Upsert:
         )
         self._change, self._version = Change(*written), state.version
         require_balance(self._size, self._change.accepted, self._change.refused.rows)
+        vouch_for(self._change.rows)
         self.drafts, self._draft_seconds = self.drafts + 1, time.monotonic() - started
 
     def _revalidate(self) -> None:

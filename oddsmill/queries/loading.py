@@ -13,6 +13,7 @@ from oddsmill.functions.ids import message_id
 from oddsmill.operators.loading import SOURCE_KEYS
 from oddsmill.operators.sync import sync_plan
 from oddsmill.plans.loader import check_load, full_load, load_current, merge_load, prepared_merge
+from oddsmill.plans.maintenance import sort_events
 from oddsmill.plans.routes import refresh_incrementally
 from oddsmill.queries import common as sql
 from oddsmill.queries.common import EXPORT_TIME
@@ -149,7 +150,7 @@ def incremental_refresh(
 ) -> DataFrame:
     """Merge newly landed documents in three runs; sum up every stored day after each of them."""
     warehouse = open_dataset(spark, data_dir).working_copy("raw_docs", "market_events")
-    warehouse.market_events.compact()
+    sort_events(warehouse)
     summaries = []
     for number, age in enumerate(REFRESH_AGES, 1):
         merged = refresh_incrementally(warehouse, as_of - age, as_of - age if age else None).rows

@@ -8,6 +8,7 @@ again. File names are collected in the driver, as they are for any scan; rows ne
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import replace
 from itertools import takewhile
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddsmill.sources.table import REWRITE, Commit, Snapshot, Table, parents_of
+from oddsmill.sources.table import Commit, ConcurrentRewrite, Snapshot, Table, parents_of
 
 FILE = "file"
 
@@ -25,6 +26,8 @@ EXPORTED = ""
 # The version of a table before even its exported rows.
 NEVER = -1
 
+ATTEMPTS = 3
+
 _MARK = "through"
 
 
@@ -114,11 +117,19 @@ def delete_rows(
     """Remove the rows that meet ``condition``. Files without such a row stay as they are.
 
     The search reads only the columns of the condition, and skips what Parquet's statistics rule
-    out. ``arrange`` deals the survivors of the other files out to new ones.
+    out. ``arrange`` deals the survivors of the other files out to new ones. If another job rewrites
+    the table meanwhile, the deletion starts again, up to ``ATTEMPTS`` times in all.
     """
-    state = table.snapshot()
-    if files := files_of(with_file(state).where(condition)):
-        touched, untouched = split_by_files(state, files)
-        survivors = touched.read().where(~F.coalesce(condition, F.lit(False)))
-        arranged = (arrange or table.clustered)(survivors)
-        table.replace(arranged, untouched, f"{REWRITE}{state.version}")
+
+    def attempt() -> None:
+        state = table.snapshot()
+        if files := files_of(with_file(state).where(condition)):
+            touched, untouched = split_by_files(state, files)
+            survivors = touched.read().where(~F.coalesce(condition, F.lit(False)))
+            arranged = (arrange or table.clustered)(survivors)
+            table.replace(arranged, untouched)
+
+    for _ in range(ATTEMPTS - 1):
+        with suppress(ConcurrentRewrite):
+            return attempt()
+    attempt()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,12 @@ from oddsmill.functions.times import utc_now
 from oddsmill.sources import changes
 from oddsmill.sources.changes import NEVER, has_input, last_mark
 from oddsmill.sources.sharing import SharedTable
-from oddsmill.sources.table import Table
+from oddsmill.sources.table import Part, Table
 
 ID_RANGES = schemas.schema(first_id=schemas.LONG, last_id=schemas.LONG, reserved_at=schemas.TIME)
 
+_VOUCHED = "_ids_reserved"
+
 
 class Numbering(NamedTuple):
     """``number`` is different for each of ``rows`` rows, and lies from 0 up to ``span``."""
@@ -42,16 +45,25 @@ def id_ranges(table: Table) -> Table:
     return changes.side_table(table, "id_ranges", ID_RANGES)
 
 
+def vouch_for(part: Part) -> None:
+    """Note that each id in ``part`` was either reserved or stored before."""
+    (part.folder / _VOUCHED).write_bytes(b"")
+
+
 def reserve_ids(table: SharedTable, column: str, count: int) -> int:
     """The first of ``count`` consecutive ids that no row has, and no other job will be given.
 
     A range is never handed out again, even if its job fails or its rows are deleted. Rows may also
-    arrive with ids of their own, so the files committed since the last reservation are looked at.
+    arrive with ids of their own, so new files are searched for their highest id, unless their
+    writer has vouched for them.
     """
     ledger = id_ranges(table)
     checked, _ = last_mark(ledger, NEVER, 0)
     state = table.snapshot()
-    unchecked = changes.written_since(state, checked)
+    new = changes.written_since(state, checked)
+    parts = set(map(changes.part_of, new.folders))
+    foreign = {name for name in parts if not (table.parts / name / _VOUCHED).exists()}
+    unchecked = replace(new, folders=tuple(n for n in new.folders if changes.part_of(n) in foreign))
     highest = unchecked.read().agg(F.max(column)).first()[0] if has_input(unchecked) else None
     with table.turn():
         first = max(last_mark(ledger, NEVER, 0)[1], highest or 0) + 1

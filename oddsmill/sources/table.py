@@ -297,8 +297,9 @@ class Table:
         """Add ``rows``, at most once per ``key``."""
         return self.commit(self.write(rows), key)
 
-    def replace(self, rows: DataFrame, keeping: Snapshot | None = None, key: str = "") -> Part:
-        """Make ``rows`` the whole table, or all of it but ``keeping``; see ``commit``."""
+    def replace(self, rows: DataFrame, keeping: Snapshot | None = None) -> Part:
+        """Make ``rows`` the whole table, or, if they come from it, all of it but ``keeping``."""
+        key = f"{REWRITE}{uuid4().hex}" if keeping else ""
         return self.commit(self.write(rows, replace=True), key, keeping)
 
     def replace_in_pieces(self, pieces: Sequence[Callable[[], DataFrame]]) -> None:
@@ -330,7 +331,7 @@ class Table:
         if len(state.commits) > 1 or state.initial is not None:
             pieces = Counter(state.sections.values())
             crowded, rest = state.split({name for name, n in pieces.items() if n > most_pieces})
-            self.replace(self.clustered(crowded.read()), rest, f"{REWRITE}{state.version}")
+            self.replace(self.clustered(crowded.read()), rest)
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed, for housekeeping to remove.

@@ -131,7 +131,7 @@ class Draw(random.Random):
             "scan_id": self.randrange(-2, 12),
             "page_offset": self.of(-100, 0, 0, 50, 100, 100, 200, 300, 2**40),
             "http_status": self.of(*[200] * 6, 399, 404, 503, None),
-            "body": self.of(*[full] * 9, full[:-1], "[NaN]", None, "{}", "[]", "[1]"),
+            "body": self.of(*[full] * 9, full[:-1], "[1] 2", None, "{}", "[]", "[1]"),
         }
 
     def message(self, n: int) -> dict:

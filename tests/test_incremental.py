@@ -16,6 +16,7 @@ from oddsmill.plans import dashboards, key_index, loader, maintenance, routes, s
 from oddsmill.queries.monitoring import recent_run_summary
 from oddsmill.sources import changes
 from oddsmill.sources.arrivals import Arrivals
+from oddsmill.sources.id_ranges import reserve_ids
 from oddsmill.sources.log import append_dated
 from tests.helpers import NOW, Crash, documents, rows_scanned, settings, spoil, values
 
@@ -98,7 +99,7 @@ def test_a_merge_of_100_documents_reads_no_more_as_the_table_grows(spark, wareho
     assert rows_scanned(index.look_up(keys, 100)) <= 102 * 100 * 2
 
     subtotals.measure(events)
-    loader.reserve_ids(events, "row_id", 1)
+    reserve_ids(events, "row_id", 1)
     others = changes.split_by_files(state, opened.folders)[1].read()
     spoil(others)
     result = loader.merge_load(docs, warehouse, NOW)
@@ -118,6 +119,25 @@ def test_a_large_delivery_finds_the_same_files_after_pieces_are_united(warehouse
     assert index.look_up(keys, 3).count() == 2
 
 
+def test_a_large_delivery_reads_only_the_buckets_of_its_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(key_index, "KEYS_PER_BUCKET", 100)
+    monkeypatch.setattr(key_index, "POINT_LOOKUPS", 1)
+    rows = spark.range(1000).selectExpr("'d' || id AS doc_id", "string(NULL) AS condition_id")
+    warehouse.market_events.append(rows)
+    index = key_index.KeyIndex(warehouse)
+    index.catch_up()
+    found = index.look_up(rows.where("doc_id IN ('d1', 'd500', 'd999')"), 3)
+    assert found.count() == 3 and len(found.inputFiles()) <= 3
+    assert len(list(Path(warehouse.folder.path).glob("event_keys/parts/*/section=*"))) == 32
+
+
+def test_ids_are_reserved_without_reading_what_loads_wrote(spark, warehouse):
+    loader.full_load(documents(spark, a={}, b={}), warehouse, NOW)
+    highest = max(values(warehouse.market_events, "row_id"))
+    spoil(warehouse.market_events.read())
+    assert reserve_ids(warehouse.market_events, "row_id", 1) > highest
+
+
 def test_a_snapshot_reads_only_new_files_and_equals_a_full_count(warehouse, monkeypatch):
     monkeypatch.setattr(subtotals, "MOST_PIECES", 2)
 

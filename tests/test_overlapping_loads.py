@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from datetime import timedelta
 
+import pytest
+
 from oddsmill import schemas
 from oddsmill.plans import maintenance, upsert
 from oddsmill.plans.loader import full_load, merge_load, prepared_merge
@@ -102,6 +104,24 @@ def test_a_merge_brings_back_no_row_that_expired_meanwhile(spark, warehouse):
     assert values(warehouse.market_events, "doc_id", "title") == [("a", "new")]
 
 
+@pytest.mark.parametrize("rival", ["merge", "compaction"])
+def test_retention_starts_again_after_another_rewrite(spark, warehouse, monkeypatch, rival):
+    store(warehouse, row_id=1, doc_id="a")
+    store(warehouse, row_id=2, doc_id="old", end_date=NOW - timedelta(days=99))
+
+    def after_the_rival(survivors):
+        if warehouse.market_events.version == 2 and rival == "merge":
+            merge_load(documents(spark, a={"title": "stored"}, old={}), warehouse, NOW)
+        elif warehouse.market_events.version == 2:
+            warehouse.market_events.compact()
+        return survivors
+
+    monkeypatch.setattr(maintenance, "in_expiry_order", after_the_rival)
+    maintenance.expire_events(warehouse, NOW)
+    assert values(warehouse.market_events, "doc_id") == ["a"]
+    assert warehouse.market_events.version == 4
+
+
 def test_a_full_load_inside_a_merge_shares_no_id_with_it(spark, warehouse):
     with prepared_merge(documents(spark, a={}, b={"conditionId": "X"}), warehouse, NOW) as commit:
         full_load(documents(spark, c={"conditionId": "X"}, d={}), warehouse, NOW)
