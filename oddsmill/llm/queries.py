@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import zlib
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,6 +153,43 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return stored.drop("token_ids")
 
 
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    FROM (
+        SELECT lang, unnest(regexp_split_to_array(
+            translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[.,;:!?\n-\r]'
+        )) AS piece
+        FROM documents
+    )
+), counts AS (
+    SELECT lang, string_split(phrase, ' ') AS words, phrase, count(*) AS f
+    FROM (
+        SELECT lang, array_to_string(words[start : start + extra], ' ') AS phrase
+        FROM (SELECT *, generate_subscripts(words, 1) AS start FROM pieces), range(4) AS r (extra)
+        WHERE start + extra <= len(words)
+    )
+    GROUP BY lang, phrase HAVING f >= 30
+), covers AS (
+    SELECT lang, words[first + 1 : first + size] AS words, max(f) AS cover
+    FROM counts, range(3) AS firsts (first), range(2, 4) AS sizes (size)
+    WHERE size < len(counts.words) AND first + size <= len(counts.words) GROUP BY ALL
+), scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, x.f AS l, y.f AS r,
+           (2000000 * c.f::HUGEINT // (x.f + y.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM counts) c
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:cut]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[cut + 1:]
+    ANTI JOIN covers v ON v.lang = c.lang AND v.words = c.words AND 100 * cover >= 80 * c.f
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
 def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2,000 firmest phrases of two to four words that occur 30 times or more."""
     graph = PhraseGraph.build(read_table(spark, folder, "documents"), longest=4, min_count=30)

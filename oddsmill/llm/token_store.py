@@ -105,10 +105,13 @@ class TokenStore:
         """The tokens from position ``first`` up to ``stop``, as the pieces of their documents."""
         before, after = F.col("first_token"), F.col("first_token") + F.col("tokens")
         reached = self.manifest().where((before < stop) & (after > first))
-        lowest, highest, base = reached.agg(F.min("shard"), F.max("shard"), F.max(before)).first()
-        shard = F.col("shard")
-        ends_later = (shard < F.lit(highest)) | (F.col("offset") < stop - (base or 0))
-        rows = self._rows().where(shard.between(F.lit(lowest), F.lit(highest)) & ends_later)
+        ends = reached.agg(F.min("shard"), F.max("shard"), F.min(before), F.max(before)).first()
+        lowest, highest, lowest_base, highest_base = (value or 0 for value in ends)
+        shard, offset, rows = F.col("shard"), F.col("offset"), self._rows()
+        begun = rows.where((shard == lowest) & (offset <= first - lowest_base))
+        opening = begun.agg(F.max(offset)).first()[0] or 0
+        rows = rows.where((shard > lowest) | ((shard == lowest) & (offset >= opening)))
+        rows = rows.where((shard < highest) | ((shard == highest) & (offset < stop - highest_base)))
         begin = F.greatest("start", F.lit(first))
         length = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin
         piece = F.slice("token_ids", (begin - F.col("start") + 1).cast("int"), length.cast("int"))

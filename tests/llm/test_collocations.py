@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -72,6 +73,14 @@ def test_the_example_documents_against_plain_counting(spark, data_root):
     assert values(result, *COLUMNS) == plain_collocations(docs["text"], docs["lang"], 30, 2000)
 
 
+def test_documents_that_fill_several_buckets_against_sql(spark, data_root):
+    folder = data_root / "sf0.1"
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(folder / "documents.parquet")).create_view("documents")
+        expected = sorted(connection.sql(queries.TOP_COLLOCATIONS_SQL).fetchall())
+    assert values(queries.top_collocations(spark, str(folder)), *COLUMNS) == expected
+
+
 def test_odd_long_and_repeated_texts_in_many_buckets(spark, as_if_large, tiny_buckets):
     texts = [*ODD_TEXTS * 3, babble(0, 6000), "la " * 500, *(babble(n % 30, 80) for n in range(60))]
     langs = [[None, "und", "", "de AT", "61"][number % 5] for number in range(len(texts))]

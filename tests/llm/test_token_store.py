@@ -107,13 +107,15 @@ def test_the_stripes_of_one_file_are_read_by_several_tasks(spark, store):
     assert len(counts) > 3 and sum(counts) == DOCUMENTS
 
 
-def test_a_search_by_id_opens_one_row_group_and_none_for_an_absent_id(spark, store):
+def test_a_search_opens_one_row_group_and_none_for_an_absent_id(spark, store):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         found = store.look_up([5000])
         assert values(found, "token_ids") == [ids_of(prose(2500, 30))]
         assert 0 < rows_scanned(found) <= 1000
         # This id lies within a row group's range, so only the Bloom filter can rule it out.
         assert rows_scanned(store.look_up([5001])) == 0
+        start = found.first().start
+        assert 0 < rows_scanned(store.span(start + 1, start + 9)) <= 1000
 
 
 @pytest.mark.parametrize(("first", "stop"), [(0, 1), (37, 512), (300, 10**9), (9, 9)])
