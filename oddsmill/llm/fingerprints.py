@@ -12,6 +12,7 @@ A fingerprint is the name of the whole text, followed by the smallest hashes of
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,12 @@ TOSSES = 4
 # Small enough for the arrays of the lowest level to stay in the processor's cache.
 SLICE_BYTES = 128 << 10
 
+# A longer text is parsed in windows of this size, with the same result.
+WINDOW_BYTES = 1 << 20
+
+# A cut depends on the five symbols before it. An even number also keeps the pairs of a run.
+_CONTEXT = 6
+
 _NAME_DIGITS, _HASH_DIGITS = 16, 8
 
 
@@ -48,8 +55,8 @@ class Level(NamedTuple):
 def fingerprint(text: str | Column) -> Column:
     """The fingerprint of a whole text, in at most 528 hex digits. NULL counts as the empty text.
 
-    It depends on the text alone, so equal texts have equal fingerprints. Parsing takes about
-    sixty times a text's size in memory.
+    It depends on the text alone, so equal texts have equal fingerprints. A very long text is
+    parsed whole, window by window, in two to three times its size of memory.
     """
     return F.lower(F.hex(per_text(_sketches, "binary", bytes_or_empty(text), SLICE_BYTES)))
 
@@ -90,8 +97,7 @@ def parse(texts: Ragged) -> Iterator[Level]:
     while len(names):
         begins = _phrase_beginnings(names, np.flatnonzero(is_first))
         cuts = np.flatnonzero(begins)
-        terms = (names + np.uint64(1)) * _PLACE_FACTORS.take(places_in_runs(begins), mode="wrap")
-        names, sizes = _scramble(np.add.reduceat(terms, cuts)), np.add.reduceat(sizes, cuts)
+        names, sizes = _phrase_names(names, begins, cuts), np.add.reduceat(sizes, cuts)
         starts, is_first = starts[cuts], is_first[cuts]
         whole = is_first & np.roll(is_first, -1)
         yield Level(names, starts, sizes, whole)
@@ -99,6 +105,37 @@ def parse(texts: Ragged) -> Iterator[Level]:
             names, starts, sizes, is_first = (x[~whole] for x in (names, starts, sizes, is_first))
 
 
+def parse_in_windows(text: np.ndarray) -> Iterator[Level]:
+    """The levels of one text, in pieces. Each level carries its unfinished phrase along."""
+    carried: list[tuple[np.ndarray, np.ndarray, np.ndarray, int]] = []
+    for first in range(0, len(text), WINDOW_BYTES):
+        window, is_last = text[first : first + WINDOW_BYTES], first + WINDOW_BYTES >= len(text)
+        new = window, first + np.arange(len(window)), np.ones(len(window), np.int64)
+        for height in count():
+            if height == len(carried):
+                carried.append((*(column[:0] for column in new), 0))
+            *old, done = carried[height]
+            names, starts, sizes = map(np.concatenate, zip(old, new))
+            begins = _phrase_beginnings(names, np.zeros(1, np.intp))
+            cuts, stop = done + np.flatnonzero(begins[done:]), len(names)
+            if not is_last:
+                cuts, stop = cuts[:-1], cuts[-1]
+            kept = max(stop - _CONTEXT, 0)
+            carried[height] = names[kept:], starts[kept:], sizes[kept:], stop - kept
+            if not len(cuts):
+                break
+            named = _phrase_names(names[:stop], begins[:stop], cuts)
+            new = named, starts[cuts], np.add.reduceat(sizes[:stop], cuts)
+            yield Level(*new, is_whole_text=new[2] == len(text))
+            if new[2][0] == len(text):
+                return
+
+
+def _phrase_names(symbols: np.ndarray, begins: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    terms = (symbols + np.uint64(1)) * _PLACE_FACTORS.take(places_in_runs(begins), mode="wrap")
+    return _scramble(np.add.reduceat(terms, cuts))
+
+
 def _phrase_beginnings(names: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     labels = names
     for _ in range(TOSSES):
@@ -140,18 +177,18 @@ def _sketches(batch: pa.Array) -> pa.Array:
     texts = Ragged.of_bytes(batch)
     roots = np.zeros(texts.rows, ">u8")
     found = [np.empty(0, np.uint64)]
-    for level in parse(texts):
+    is_long = texts.rows == 1 and len(texts.values) > WINDOW_BYTES
+    for level in parse_in_windows(texts.values) if is_long else parse(texts):
         kept = (level.sizes >= SHORTEST_PHRASE_BYTES) | level.is_whole_text
         names, owners = level.names[kept], _owners(texts, level.starts[kept])
         roots[owners[level.is_whole_text[kept]]] = names[level.is_whole_text[kept]]
         found.append(owners.astype(np.uint64) << 40 | names >> 24)
 
-    # Each further occurrence of a phrase gets a hash of its own, so repeats count.
-    keys = np.sort(np.concatenate(found))
-    occurrence = places_in_runs(_changes(keys)).astype(np.uint64)
-    hashes = np.sort(keys >> 40 << 32 | _scramble((keys << 24) + occurrence) >> 32)
-    hashes = hashes[_changes(hashes)]
-    smallest = hashes[places_in_runs(_changes(hashes >> 32)) < SKETCH_SIZE]
+    keys = np.concatenate(found)
+    keys.sort()
+    stretches = np.split(keys, np.searchsorted(keys, keys[WINDOW_BYTES::WINDOW_BYTES]))
+    bests = [_smallest_per_text(_occurrence_hashes(stretch)) for stretch in stretches]
+    smallest = _smallest_per_text(np.concatenate(bests))
 
     lengths = np.bincount((smallest >> 32).astype(np.int64), minlength=texts.rows)
     values = np.insert(
@@ -160,6 +197,18 @@ def _sketches(batch: pa.Array) -> pa.Array:
     return Ragged(values, bounds_of(lengths + 2)).to_arrow()
 
 
+def _occurrence_hashes(keys: np.ndarray) -> np.ndarray:
+    """Each further occurrence of a phrase gets a hash of its own, so repeats count."""
+    occurrence = places_in_runs(_changes(keys)).astype(np.uint64)
+    return keys >> 40 << 32 | _scramble((keys << 24) + occurrence) >> 32
+
+
+def _smallest_per_text(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    hashes = hashes[_changes(hashes)]
+    return hashes[places_in_runs(_changes(hashes >> 32)) < SKETCH_SIZE]
+
+
 def _phrase_lists(texts: Ragged, shortest: int) -> pa.Array:
     rows = [np.empty((4, 0), np.int64)]
     for height, level in enumerate(parse(texts), 1):

@@ -5,10 +5,12 @@ from __future__ import annotations
 from itertools import groupby
 
 import pyarrow as pa
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from oddsmill.llm import fingerprints
 from oddsmill.llm.fingerprints import fingerprint, likeness, parse, phrases
 from oddsmill.llm.ragged import Ragged
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -48,6 +50,16 @@ def test_levels_without_runs_are_cut_as_by_plain_coin_tossing(text):
         symbols, starts = level.names.tolist(), level.starts.tolist()
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.sampled_from([*"abc ", "a" * 9, "ab" * 20, prose(1, 9)])), st.integers(1, 99))
+def test_windows_of_any_size_give_the_same_fingerprint(pieces, window):
+    text = pa.array(["".join(pieces).encode()])
+    whole = fingerprints._sketches(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fingerprints, "WINDOW_BYTES", window)
+        assert fingerprints._sketches(text) == whole
+
+
 def test_every_level_covers_the_text_with_few_symbols_per_phrase():
     text = (prose(1, 3000) + "=" * 999 + "ab" * 999).encode()
     symbols = len(text)
