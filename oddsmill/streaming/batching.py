@@ -4,9 +4,9 @@ Each partition is cut by ascending offset. Batches are worked out from positions
 payload is shuffled for them, and all that one trigger completes share the same files. What does
 not fill a batch waits in a table for the next trigger, the next run, or a flush.
 
-A backlog that takes several triggers is surveyed first. Its messages get tickets that name their
-batches, and a batch is logged when its last message is stored. The log is therefore the same in
-whichever files and order the messages come.
+A backlog that takes several triggers has its positions previewed first. Its messages get tickets
+that name their batches, and a batch is logged when its last message is stored. The log is therefore
+the same in whichever files and order the messages come.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ _TICKETS = schemas.schema(
 _TALLIES = schemas.schema(*_COUNTS, place=schemas.LONG)
 _IS_WHOLE = "landed + quarantined = messages"
 
-# The messages of each partition's unfinished batch. One that was only surveyed has no payload yet.
+# The messages of each partition's unfinished batch. A previewed one has no payload yet.
 _UNFINISHED = schemas.schema(
     *schemas.MESSAGES, doc_id=schemas.TEXT, serial=schemas.LONG, is_read=schemas.FLAG
 )
@@ -104,7 +104,7 @@ class Batcher:
         if latest := next(self._heads.commits(), None):
             self._all.recover(latest.key)
 
-    def survey(self, backlog: Batch) -> int:
+    def preview(self, backlog: Batch) -> int:
         """Give batches to messages that later triggers will bring."""
         if self._heads.find(backlog.key):
             return 0
@@ -219,8 +219,8 @@ def _hold_back(in_hand: DataFrame, unfinished: DataFrame) -> tuple[DataFrame, Da
     """The messages to store now, and the rows of the unfinished batches."""
     held = Lookup(unfinished.where("is_read").select("doc_id", "is_read"), "doc_id")
     marked = held.attach(in_hand, spread_by="msg_offset")
-    surveyed = unfinished.where("NOT is_read").select(*MESSAGE_IDS.names, "is_read")
-    waiting = marked.where("is_read").unionByName(surveyed, allowMissingColumns=True)
+    previewed = unfinished.where("NOT is_read").select(*MESSAGE_IDS.names, "is_read")
+    waiting = marked.where("is_read").unionByName(previewed, allowMissingColumns=True)
     return marked.where("is_read IS NULL").drop("is_read"), waiting
 
 

@@ -53,8 +53,8 @@ def land_topic(
     with warehouse.log.run("consumer", consumer_group=group) as run:
         batcher = Batcher(warehouse, group, topic.messages_per_batch or _ANY_SIZE, store)
 
-        def survey(backlog: Batch) -> None:
-            run.records += batcher.survey(backlog)
+        def preview(backlog: Batch) -> None:
+            run.records += batcher.preview(backlog)
 
         def land_in_batches(trigger: Batch) -> None:
             run.records += batcher.land(trigger, is_last=flush and is_single_trigger)
@@ -65,7 +65,7 @@ def land_topic(
 
         if topic.messages_per_batch and topic.has_bounded_triggers:
             positions = subscribe(topic.unbounded()).select(*POSITION, *ORIGIN)
-            run_batches(positions, survey, progress / "backlog")
+            run_batches(positions, preview, progress / "backlog")
         land = land_in_batches if topic.messages_per_batch else land_whole
         with TriggerLog(warehouse, group) as triggers:
             messages = triggers.observe(subscribe(topic))

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from oddsmill import Warehouse, get_session
@@ -14,6 +15,10 @@ from tests.helpers import paths_for_large_data, write_dataset
 # The tests run thousands of tiny jobs, which never repay the optimizing compiler's work.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# An example's time depends on imports and on what Spark does meanwhile, so it proves nothing.
+settings.register_profile("untimed", deadline=None)
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

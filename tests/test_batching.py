@@ -82,7 +82,7 @@ def test_waiting_messages_survive_a_crash_and_land_once(warehouse, table, after)
     assert batching.waiting_messages(warehouse).isEmpty()
 
 
-def test_a_surveyed_backlog_fills_the_batch_that_an_earlier_run_left(warehouse):
+def test_a_previewed_backlog_fills_the_batch_that_an_earlier_run_left(warehouse):
     topic = warehouse.topic(files_per_batch=1, messages_per_batch=100)
     send(topic, BACKLOG[:40])
     assert consumer.land_topic(topic.unbounded(), warehouse, flush=False) == 0
