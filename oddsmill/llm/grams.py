@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count, pairwise
@@ -39,7 +40,7 @@ PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 
 # Text is taken apart in stretches of this size, and a bucket gets the grams of about this much.
-STRETCH_BYTES = 4 << 20
+STRETCH_BYTES = 3 << 20
 BUCKET_BYTES = 4 << 20
 
 # The most blocks that a stretch is dealt into. One hop serves 64 GB of text, and two a petabyte.
@@ -99,9 +100,9 @@ def frequent_phrases(
     fan_out = math.ceil(buckets ** (1 / hops))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Until the last hop a bucket stands for many, and lanes keep its groups small.
+        lane = TaskContext.get().partitionId() % fan_out ** (hops - 1)
         for grams in walk(batches):
-            # Until the last hop a bucket stands for many, and lanes keep its groups small.
-            lane = xxhash.xxh3_64_intdigest(grams.anchors[:1].tobytes()) % fan_out ** (hops - 1)
             yield _pack(grams, crowded, fan_out, lane)
 
     def relay_to(finer_buckets: int) -> Callable[[pa.Table], pa.Table]:
@@ -189,7 +190,7 @@ def _split(data: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray
 
 
 def _number_words(spaced: np.ndarray) -> pa.DictionaryArray:
-    bounds = np.append(0, np.flatnonzero(spaced == _SPACE) + 1)
+    bounds = np.flatnonzero(np.append(True, spaced == _SPACE)).astype(np.int32)
     return Ragged(spaced, bounds).to_arrow().dictionary_encode()
 
 
@@ -208,36 +209,41 @@ def _pack(grams: Grams, crowded: np.ndarray, buckets: int, lane: int) -> pa.Reco
 
     A gram's depth is the number of its prefixes that are crowded.
     """
-    *_, (kinds, firsts) = _prefix_kinds(grams.fields)
+    words, fields, weights, anchors = _distinct(grams)
+    routes, depths = _routes(words, fields, crowded)
+    homes = (routes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(homes, kind="stable")
+    used, starts = np.unique(homes[order], return_index=True)
+    # Anchors mostly rise within a block, and their steps compress far better than they do.
+    steps = np.diff(anchors[order], prepend=0)
+    steps[starts] = anchors[order[starts]]
+    numbers = np.column_stack([weights[order], steps, depths[order]]).astype("<i8", copy=False)
+
+    pack, spelled, counted = zstandard.ZstdCompressor(level=1).compress, [], []
+    rows = np.column_stack([field[order] for field in fields])
+    for first, stop in pairwise([*starts, len(order)]):
+        spelled.append(pack(Ragged.of_bytes(words.take(rows[first:stop].ravel())).values))
+        counted.append(pack(numbers[first:stop].view(np.uint8).T.tobytes()))
+    columns = [used.astype(np.int64), np.full(len(used), lane), spelled, counted]
+    return pa.record_batch(columns, ["bucket", "lane", "words", "numbers"])
+
+
+def _distinct(grams: Grams) -> Grams:
+    kinds, firsts = deque(_prefix_kinds(grams.fields), maxlen=1).pop()
     fields = [field[firsts] for field in grams.fields]
-    prefixes, index = _prefix_hashes(grams.words, fields), pd.Index(crowded)
-    routes, depths, moving = next(prefixes).copy(), np.zeros_like(firsts), np.arange(len(firsts))
+    return Grams(grams.words, fields, *_united(kinds, grams.weights, grams.anchors))
+
+
+def _routes(words: pa.Array, fields: list[np.ndarray], crowded: np.ndarray) -> list[np.ndarray]:
+    """For each gram: the hash of its shortest prefix that is not crowded, and its depth."""
+    prefixes, index = _prefix_hashes(words, fields), pd.Index(crowded)
+    routes = next(prefixes).copy()
+    depths, moving = np.zeros(len(routes), np.int16), np.arange(len(routes))
     for longer in prefixes:
         moving = moving[index.get_indexer(routes[moving]) >= 0]
         routes[moving] = longer[moving]
         depths[moving] += 1
-
-    homes = (routes % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(homes, kind="stable")
-    used, starts = np.unique(homes[order], return_index=True)
-    text = Ragged.of_bytes(grams.words.take(np.column_stack(fields)[order].ravel()))
-    weights, anchors = _united(kinds, grams.weights, grams.anchors)
-    weights, anchors, depths = weights[order], anchors[order], depths[order]
-    # Anchors mostly rise within a block, and their steps compress far better than they do.
-    steps = np.diff(anchors, prepend=0)
-    steps[starts] = anchors[starts]
-    planes = np.column_stack([weights, steps, depths]).astype("<i8").view(np.uint8).T.copy()
-
-    pack = zstandard.ZstdCompressor(level=1).compress
-    cuts = np.append(starts, len(order))
-    return pa.record_batch(
-        {
-            "bucket": used.astype(np.int64),
-            "lane": np.full(len(used), lane),
-            "words": [pack(text.values[a:b]) for a, b in pairwise(text.bounds[cuts * len(fields)])],
-            "numbers": [pack(planes[:, a:b].tobytes()) for a, b in pairwise(cuts)],
-        }
-    )
+    return [routes, depths]
 
 
 def _prefix_kinds(fields: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
