@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +69,13 @@ _UNFINISHED = schemas.schema(
 )
 
 
+class _Assigned(NamedTuple):
+    """The unfinished batches ``cut`` anew with the messages that had no ticket, and the others'."""
+
+    cut: DataFrame
+    earlier_tickets: DataFrame
+
+
 def landed_batches(warehouse: Warehouse) -> Table:
     """One row per batch. ``remaining`` counts the messages of its partition that lay behind it."""
     return warehouse.table("landed_batches", LANDED_BATCHES)
@@ -129,51 +137,55 @@ class Batcher:
     def _step(
         self, key: str, ids: DataFrame, new: Sifted | None = None, is_last: bool = False
     ) -> int:
-        in_hand, has_waited = waiting_messages(self._warehouse), self._unfinished.exists()
-        if new:
-            in_hand = new.messages.unionByName(in_hand)
-        assign = partial(self._assign, ids, is_last)
-        if is_last:
-            # Nothing will be held back, so the payloads need not wait for their batches.
-            store = partial(self._store, in_hand)
-            (cut, earlier_tickets), stored = side_by_side(self._spark, assign, store)
-            unfinished = no_rows(self._spark, _UNFINISHED)
-        else:
-            cut, earlier_tickets = assign()
-            ready, unfinished = _hold_back(in_hand, cut.where(F.col(BATCH).isNull()))
-            stored = self._store(ready) if new or has_waited else None
-
-        tickets, state = cut.dropna(subset=BATCH), {self._heads: _advanced(self._heads.read(), cut)}
-        if has_waited or not is_last:
+        assigned, stored, unfinished = self._place(ids, new, is_last)
+        tickets = assigned.cut.dropna(subset=BATCH)
+        state = {self._heads: _advanced(self._heads.read(), assigned.cut)}
+        if self._unfinished.exists() or not is_last:
             state[self._unfinished] = unfinished
             if not (unread := tickets.where("NOT is_read")).isEmpty():
                 state[self._tickets] = unread
-        parts = {self._seen.table: new.receipt} if new else {}
-        if stored:
-            parts |= zip((self._warehouse.raw_docs, self._warehouse.bad_messages), stored)
-            tickets = tickets.drop("is_read").unionByName(earlier_tickets)
-            tallies = _tally(*stored, tickets, self._tallies.read())
-            state[self._landed] = self._closed(tallies.where(_IS_WHOLE), state[self._heads])
-            # Without tickets, a batch is only formed from messages that are in hand.
-            if self._tickets in state or self._tickets.exists():
-                state[self._tallies] = tallies.where(f"NOT ({_IS_WHOLE})")
-        parts |= self._write(state)
-        if stored:
-            parts |= self._log(parts[self._landed].read(), key)
-        self._all.commit(parts, key)
+        if not stored:
+            self._all.commit(self._write(state), key)
+            return 0
+
+        all_tickets = tickets.drop("is_read").unionByName(assigned.earlier_tickets)
+        tallies = _tally(*stored, all_tickets, self._tallies.read())
+        state[self._landed] = self._closed(tallies.where(_IS_WHOLE), state[self._heads])
+        # Without tickets, a batch is only formed from messages that are in hand.
+        if self._tickets in state or self._tickets.exists():
+            state[self._tallies] = tallies.where(f"NOT ({_IS_WHOLE})")
+        parts = self._write(state) | ({self._seen.table: new.receipt} if new else {})
+        parts |= self._log(parts[self._landed].read(), key)
+        documents = dict(zip((self._warehouse.raw_docs, self._warehouse.bad_messages), stored))
+        self._all.commit(documents | parts, key)
         for table in (self._seen.table, self._tickets):
             tidy_sections(table)
-        return stored[0].rows if stored else 0
+        return stored[0].rows
 
-    def _assign(self, ids: DataFrame, is_last: bool) -> tuple[DataFrame, DataFrame]:
-        """The unfinished batches cut anew with the ``ids`` that have no ticket, and the tickets."""
+    def _place(
+        self, ids: DataFrame, new: Sifted | None, is_last: bool
+    ) -> tuple[_Assigned, tuple[Part, Part] | None, DataFrame]:
+        """Assign batches, store any messages in hand that have one, and return the others."""
+        in_hand = waiting_messages(self._warehouse)
+        if new:
+            in_hand = new.messages.unionByName(in_hand)
+        if is_last:
+            # Nothing will be held back, so the payloads need not wait for their batches.
+            jobs = partial(self._assign, ids, is_last), partial(self._store, in_hand)
+            return *side_by_side(self._spark, *jobs), no_rows(self._spark, _UNFINISHED)
+        assigned = self._assign(ids, is_last)
+        ready, unfinished = _hold_back(in_hand, assigned.cut.where(F.col(BATCH).isNull()))
+        stored = self._store(ready) if new or self._unfinished.exists() else None
+        return assigned, stored, unfinished
+
+    def _assign(self, ids: DataFrame, is_last: bool) -> _Assigned:
         tickets = no_rows(self._spark, _TICKETS)
         if self._tickets.exists():
             tickets = self._tickets.snapshot().split(self._tickets.sections_of(ids))[0].read()
             ids = ids.join(tickets, "doc_id", "left_anti")
         queue = ids.unionByName(self._unfinished.read().select(*ids.columns))
         heads = Lookup(self._heads.read(), *PARTITION) if self._heads.exists() else None
-        return stage(cut_into_batches(queue, heads, self._size, is_last)), tickets
+        return _Assigned(stage(cut_into_batches(queue, heads, self._size, is_last)), tickets)
 
     def _closed(self, batches: DataFrame, heads: DataFrame) -> DataFrame:
         closing = {"remaining": F.expr("known - place"), "consumer_group": F.lit(self._group)}
