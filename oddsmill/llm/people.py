@@ -22,6 +22,9 @@ from oddsmill.llm import names
 
 LONGEST_RUN = 12
 
+# Found in every run that may name a person: a word with another behind it, or two initials.
+SEVERAL_WORDS = r"[^ .]{2}[ .]|[ .][^ .]\."
+
 # The class of each word in a run is one letter, so that a run's shape can be matched as text.
 _TITLE, _INITIAL, _PARTICLE, _ORDINARY, _IMPERSONAL, _KNOWN, _CAPITALS, _NAME = "TIPOXKCN"
 _IN_GROUP = f"[{_INITIAL}{_PARTICLE}{_KNOWN}{_CAPITALS}{_NAME}]"

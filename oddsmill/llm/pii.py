@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.llm.entities import MENTION, dissect, identity, is_run
-from oddsmill.llm.people import name_words
+from oddsmill.llm.people import SEVERAL_WORDS, name_words
 from oddsmill.llm.surrogates import interleave, keyed_seed, propose, render
 from oddsmill.operators.skew import Lookup
 from oddsmill.sources.scratch import new_folder, scratch_scope, stage
@@ -40,7 +40,8 @@ def replace_personal_data(docs: DataFrame, key: str, count_as: str | None = None
     rows = docs.select(F.struct("*").alias("row"), _text_key().alias("text_key"))
     salted = rows.withColumn("salt", F.xxhash64(F.to_json(_with_text(F.lit("")))))
     text, surrogates = F.col("row.text"), F.col("surrogates")
-    fillings = F.zip_with(surrogates, _matches(text), lambda new, old: F.coalesce(new, old))
+    by_match = F.flatten(F.transform(surrogates, _after_gap))
+    fillings = F.zip_with(by_match, _matches(text), lambda new, old: F.coalesce(new, old))
     replaced = interleave(F.split(text, MENTION), fillings)
     row = _with_text(F.when(surrogates.isNull(), text).otherwise(replaced))
     if count_as:
@@ -87,11 +88,17 @@ def _matches(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(MENTION), 0)
 
 
+def _after_gap(change: Column) -> Column:
+    """A NULL for each match that stays before a changed one, and then what that one becomes."""
+    unchanged = F.array_repeat(F.lit(None).cast("string"), change["skipped"])
+    return F.array_append(unchanged, change["written"])
+
+
 def _pieces(docs: DataFrame) -> DataFrame:
     """The mentions, and the other words of the runs in texts that may name a person."""
     written = F.col("written")
-    # Single capitalised words matter only in a text that has a run of several.
-    has_long_run = F.exists("all", lambda match: match.rlike("[ .]") & is_run(match))
+    # Single capitalised words matter only in a text that has a run which may be a person.
+    has_long_run = F.exists("all", lambda match: match.rlike(SEVERAL_WORDS) & is_run(match))
     matches = stage(
         docs.select(_text_key().alias("text_key"), _matches(F.col("text")).alias("all"))
         .select("text_key", "all", has_long_run.alias("has_long_run"))
@@ -109,7 +116,7 @@ def _pieces(docs: DataFrame) -> DataFrame:
 
 
 def _replacements(docs: DataFrame, key: str) -> Lookup:
-    """For each text that has mentions: what each of its matches becomes, or NULL if it stays."""
+    """For each text that has mentions: its changed matches, and how many are skipped to each."""
     spark = docs.sparkSession
     result = new_folder(spark, "surrogates")
     with scratch_scope(spark):
@@ -136,10 +143,9 @@ def _per_text(pieces: DataFrame) -> DataFrame:
     matches = pieces.repartition("text_key").groupBy("text_key", "place")
     changed = matches.agg(written.alias("written"), F.count(surrogate).alias("n")).where("n > 0")
     previous = F.lag("place", default=-1).over(Window.partitionBy("text_key").orderBy("place"))
-    skipped = F.array_repeat(F.lit(None).cast("string"), F.col("place") - previous - 1)
-    stretches = changed.withColumn("stretch", F.array_append(skipped, F.col("written")))
-    return stretches.groupBy("text_key").agg(
-        F.flatten(in_order("place", F.col("stretch"))).alias("surrogates"),
+    spaced = changed.withColumn("skipped", F.col("place") - previous - 1)
+    return spaced.groupBy("text_key").agg(
+        in_order("place", F.struct("skipped", "written")).alias("surrogates"),
         F.sum("n").cast("int").alias("replaced"),
     )
 
