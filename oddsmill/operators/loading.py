@@ -16,6 +16,7 @@ from oddsmill.functions import values
 from oddsmill.functions.times import moment, normalize_timestamp
 from oddsmill.operators.parsing import field, is_object, with_fields
 from oddsmill.operators.skew import Lookup
+from oddsmill.session import side_by_side
 from oddsmill.sources.scratch import stage
 
 # The document keys behind the typed columns, grouped by how their values are converted.
@@ -230,7 +231,7 @@ class Merge(NamedTuple):
     """
 
     matches: DataFrame
-    updates: DataFrame
+    updates: Lookup
     admitted: DataFrame
     rejected: DataFrame
 
@@ -248,26 +249,33 @@ def plan_merge(stored: DataFrame, checked: DataFrame, facts: Iterable[str] = ())
         valid = valid.join(F.broadcast(known), "doc_id", "left")
     else:
         valid = stage(valid.join(known, "doc_id", "left"))
-    admitted, repeated = split_verdicts(reject_repeats(valid.where("is_stored IS NULL"), stored))
     update = F.struct(*REFRESHED_COLUMNS).alias("update")
+    judged, updates = side_by_side(
+        checked.sparkSession,
+        lambda: reject_repeats(valid.where("is_stored IS NULL"), stored),
+        lambda: Lookup(valid.where("is_stored").select("doc_id", update), "doc_id"),
+    )
+    admitted, repeated = split_verdicts(judged)
     return Merge(
         matches=matches.rows,
-        updates=valid.where("is_stored").select("doc_id", update),
+        updates=updates,
         admitted=admitted,
         rejected=invalid.unionByName(repeated, allowMissingColumns=True),
     )
 
 
-def apply_updates(stored: DataFrame, updates: DataFrame, as_of: datetime) -> DataFrame:
+def apply_updates(stored: DataFrame, updates: Lookup, as_of: datetime) -> DataFrame:
     """The stored rows, each with the ``action`` ``updated`` or ``kept``.
 
-    An update changes ``REFRESHED_COLUMNS`` only, and a null overwrites.
+    An update changes ``REFRESHED_COLUMNS`` only, and a null overwrites. The stored rows are
+    shuffled only if the updates were measured to be too large to broadcast.
     """
+    by_id = F.broadcast(updates.rows) if updates.is_small else updates.rows
     matched = F.col("update").isNotNull()
     changes = {name: F.col("update")[name] for name in REFRESHED_COLUMNS}
     changes["updated_at"] = moment(as_of)
     return (
-        stored.join(updates.select("doc_id", "update"), "doc_id", "left")
+        stored.join(by_id, "doc_id", "left")
         .withColumns({n: F.when(matched, new).otherwise(F.col(n)) for n, new in changes.items()})
         .withColumn("action", F.when(matched, "updated").otherwise("kept"))
         .drop("update")

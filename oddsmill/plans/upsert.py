@@ -127,9 +127,11 @@ class Upsert:
             lambda: self._events.write(in_expiry_order(rows), replaces, folders_by=["action"]),
             lambda: self._quarantine.write(merge.rejected, replace=not self._key),
         )
-        self._change, self._version = Change(*written), state.version
-        require_balance(self._size, self._change.accepted, self._change.refused.rows)
-        vouch_for(self._change.rows)
+        change = Change(*written)
+        tallies = lambda: change.accepted, lambda: change.refused.rows
+        require_balance(self._size, *side_by_side(self._events.spark, *tallies))
+        vouch_for(change.rows)
+        self._change, self._version = change, state.version
         self.drafts, self._draft_seconds = self.drafts + 1, time.monotonic() - started
 
     def _revalidate(self) -> None:

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.functions.times import moment, utc_now
+from oddsmill.operators import skew
+from oddsmill.operators.loading import apply_updates, plan_merge, stage_checked
 from oddsmill.plans import dashboards, key_index, loader, maintenance, routes, subtotals
 from oddsmill.queries.monitoring import recent_run_summary
 from oddsmill.sources import changes
 from oddsmill.sources.arrivals import Arrivals
 from oddsmill.sources.id_ranges import reserve_ids
 from oddsmill.sources.log import append_dated
+from oddsmill.sources.table import conform
 from tests.helpers import NOW, Crash, documents, rows_scanned, settings, spoil, values
 
 DAY, SECOND = timedelta(days=1), timedelta(seconds=1)
@@ -204,3 +207,20 @@ def test_recent_reports_open_only_their_days_of_the_logs(spark, warehouse):
         ("runs", "producer", 1),
         ("written", "raw", 7),
     ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_only_large_updates_shuffle_the_stored_rows(spark, monkeypatch, capsys, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    old = spark.range(1000).selectExpr("id AS row_id", "string(id) AS doc_id", "'old' AS title")
+    stored = conform(old, schemas.MARKET_EVENTS)
+    doc = F.lit('{"title": "new"}').alias("doc")
+    docs = spark.range(995, 1005).select(F.col("id").cast("string").alias("doc_id"), doc)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge = plan_merge(stored, stage_checked(docs))
+        rows = apply_updates(stored, merge.updates, NOW)
+        rows.explain()
+        assert ("hashpartitioning" in capsys.readouterr().out) == (broadcast_bytes == 0)
+        found = values(rows.groupBy("action", "title").count(), "action", "title", "count")
+    assert found == [("kept", "old", 995), ("updated", "new", 5)]
+    assert merge.admitted.count() == 5
