@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.sources.scratch import stage_measured
+from oddsmill.sources.scratch import stage, stage_measured
 
 BROADCAST_BYTES = 16 << 20
 
 # Beyond the broadcast limit, the rows of one key are spread over up to this many tasks.
 SLICES = 16_384
 
+# A sieve is a Bloom filter of this many 64-bit words: 8 MB with their numbers, whatever it holds.
+SIEVE_WORDS = 1 << 19
+
+# With more keys per word, a sieve would let over half of all other keys through.
+MOST_KEYS_PER_WORD = 32
+
 
 class Lookup:
     """A table with few rows per value of ``keys``. Creating it computes, stages and measures it."""
@@ -33,3 +39,26 @@ class Lookup:
         salted = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(SLICES)))
         copies = salted.select(*self.keys, "_slice").distinct().join(self.rows, self.keys)
         return salted.join(copies, [*self.keys, "_slice"], how).drop("_slice")
+
+    def attach_to_few(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The result of ``attach``, for wide rows of which most have no match.
+
+        If the lookup is too large to broadcast, a sieve of its keys still is not. Only the rows
+        that it lets through are shuffled, at the price of reading ``rows`` once more.
+        """
+        if self.is_small or self.rows.count() > SIEVE_WORDS * MOST_KEYS_PER_WORD:
+            return self.attach(rows, spread_by)
+        word, bits = self._place_in_sieve()
+        sieve = stage(self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        sifted = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        likely, others = (sifted.where(side).drop("_word", "_bits") for side in (passes, ~passes))
+        return self.attach(likely, spread_by).unionByName(others, allowMissingColumns=True)
+
+    def _place_in_sieve(self) -> tuple[Column, Column]:
+        """A key's word, and its three bits there. Equal values hash alike only within one type."""
+        key = F.xxhash64(*(F.col(k).try_cast(self.rows.schema[k].dataType) for k in self.keys))
+        places = (F.shiftrightunsigned(key, shift).bitwiseAND(63) for shift in (46, 52, 58))
+        one = F.lit(1).cast("long")
+        a, b, c = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+        return F.pmod(key, F.lit(SIEVE_WORDS)), a.bitwiseOR(b).bitwiseOR(c)

@@ -83,6 +83,33 @@ def test_a_large_lookup_spreads_a_hot_key_over_all_tasks(spark):
     assert max(sum(row.task == task for row in joined) for task in range(8)) < 500
 
 
+@pytest.mark.parametrize("words", [1, 8, skew.SIEVE_WORDS], ids=["overfull", "crowded", "roomy"])
+def test_a_sieve_changes_no_row_of_a_lookup(spark, monkeypatch, words):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", words)
+    key = "CAST(CASE WHEN id % 3 = 0 THEN 20 WHEN id > 9 THEN id END AS INT) AS key"
+    rows = spark.range(3000).selectExpr("id", key)
+    facts = spark.range(0, 3000, 20).selectExpr("id AS key", "-id AS fact")
+    joined = skew.Lookup(facts, "key").attach_to_few(rows.union(rows), spread_by="id").collect()
+    assert sorted(row.id for row in joined) == sorted(2 * list(range(3000)))
+    known = {n: -n for n in range(0, 3000, 20)}
+    assert all(row.fact == known.get(row.key) for row in joined)
+    assert joined[0].asDict().keys() == {"id", "key", "fact"}
+
+
+def test_a_sieve_keeps_rows_without_a_match_out_of_the_join(spark, monkeypatch):
+    attach, joined = skew.Lookup.attach, []
+
+    def counting(lookup, rows, spread_by):
+        joined.append(rows.count())
+        return attach(lookup, rows, spread_by)
+
+    monkeypatch.setattr(skew.Lookup, "attach", counting)
+    lookup = skew.Lookup(spark.range(0, 100_000, 100).withColumn("fact", F.lit(1)), "id")
+    attached = lookup.attach_to_few(spark.range(100_000), spread_by="id")
+    assert tuple(attached.agg(F.count("*"), F.sum("fact")).first()) == (100_000, 1000)
+    assert 1000 <= joined[0] < 1010
+
+
 def test_components_of_a_long_chain_a_star_and_strays(spark):
     chain = [(n, n + 1) for n in range(100)]
     star = [(200, n) for n in range(201, 300)]
