@@ -3,6 +3,8 @@
 The corpus's most frequent words are merged once, and compiled with their ids into a transducer
 that executors memory-map. Any other word is merged exactly, so the lexicon changes the speed and
 never the ids. Ids are packed as little-endian unsigned 32-bit integers, as trainers read them.
+
+Equal texts that reach Python in one slice, as the repetitions of a mix do, are encoded once.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ def encode(
     Every row is kept, repeated ones too, and an existing ``token_ids`` is replaced. No rows give
     no rows.
     """
-    encoder = _encoder(docs, ByteVocabulary(vocabulary_path), text, lexicon_words)
+    encoder = once_per_text(_encoder(docs, ByteVocabulary(vocabulary_path), text, lexicon_words))
     return docs.withColumn("token_ids", per_text(encoder, "binary", text_or_empty(text)))
 
 
@@ -78,6 +80,7 @@ def round_trip(
     vocabulary = ByteVocabulary(vocabulary_path)
     encoder = _encoder(docs, vocabulary, text, lexicon_words)
 
+    @once_per_text
     def there_and_back(texts: pa.Array) -> pa.Array:
         packed = encoder(texts)
         decoded = _decode_slice(packed, vocabulary)
@@ -88,6 +91,18 @@ def round_trip(
     return docs.withColumn("decoded", both).withColumns(parts)
 
 
+def once_per_text(kernel: Kernel) -> Kernel:
+    """A kernel with the same results, which hands ``kernel`` only the distinct texts."""
+
+    def over_distinct(texts: pa.Array) -> pa.Array:
+        coded = texts.dictionary_encode()
+        if len(coded.dictionary) == len(texts):
+            return kernel(texts)
+        return kernel(coded.dictionary).take(coded.indices)
+
+    return over_distinct
+
+
 def _encoder(docs: DataFrame, vocabulary: ByteVocabulary, text: str, lexicon_words: int) -> Kernel:
     """The kernel that packs the ids of texts, with a lexicon of the frequent words of ``docs``."""
     words = [f" {word}" for word in frequent_words(docs, lexicon_words, text)]

@@ -102,6 +102,29 @@ def test_the_round_trip_needs_one_python_step_per_task(spark):
     assert bpe.round_trip(docs.limit(0), BYTES).isEmpty()
 
 
+def test_repeated_texts_are_worked_on_once():
+    seen = []
+
+    def lengths(texts: pa.Array) -> pa.Array:
+        seen.extend(texts.to_pylist())
+        return pa.array(map(len, texts.to_pylist()))
+
+    texts = pa.array(["cut off", "one", "one", "", "three", "one", ""]).slice(1)
+    assert bpe.once_per_text(lengths)(texts).to_pylist() == [3, 3, 0, 5, 3, 0]
+    assert seen == ["one", "", "three"]
+
+
+def test_every_repetition_of_a_text_gets_its_ids(spark):
+    texts = [text for n in range(12) for text in [prose(n, 30)] * (1 + n % 3)] + [None, ""]
+    docs = documents(spark, texts).coalesce(1)
+    for encoded in (bpe.encode(docs, BYTES), bpe.round_trip(docs, BYTES)):
+        rows = sorted(encoded.collect(), key=lambda row: row.doc_id)
+        assert [row.text for row in rows] == texts
+        for row in rows:
+            expected = BYTE_LIBRARY.encode(row.text or "", add_special_tokens=False).ids
+            assert np.frombuffer(row.token_ids, "<u4").tolist() == expected
+
+
 def test_frequent_words_are_the_commonest(spark):
     docs = documents(spark, ["a a a a b b b", "c c d d e", None])
     assert [sorted(bpe.frequent_words(docs, most)) for most in (3, 9)] == [[*"ab"], [*"abcd"]]
