@@ -6,7 +6,8 @@ entity gets one surrogate in the whole corpus, however it is spelled. No two ent
 surrogate, and no surrogate is a real value found anywhere in the corpus.
 
 Texts are searched once, and those with mentions once more to put the surrogates in. The mentions
-are shuffled, and the texts too if the surrogates are too many to broadcast.
+are shuffled. If the surrogates are too many to broadcast, so are the texts that have mentions, and
+beyond about 16 million of those, all texts.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ def replace_personal_data(docs: DataFrame, key: str, count_as: str | None = None
     row = _with_text(F.when(surrogates.isNull(), text).otherwise(replaced))
     if count_as:
         row = row.withField(count_as, F.coalesce("replaced", F.lit(0)))
-    return replacements.attach(salted, spread_by="salt").select(row.alias("row")).select("row.*")
+    joined = replacements.attach_to_few(salted, spread_by="salt")
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
