@@ -267,15 +267,16 @@ def plan_merge(stored: DataFrame, checked: DataFrame, facts: Iterable[str] = ())
 def apply_updates(stored: DataFrame, updates: Lookup, as_of: datetime) -> DataFrame:
     """The stored rows, each with the ``action`` ``updated`` or ``kept``.
 
-    An update changes ``REFRESHED_COLUMNS`` only, and a null overwrites. The stored rows are
-    shuffled only if the updates were measured to be too large to broadcast.
+    An update changes ``REFRESHED_COLUMNS`` only, and a null overwrites. Stored rows are
+    shuffled only if the updates were measured to be too large to broadcast, and then only those
+    that may have an update.
     """
     by_id = F.broadcast(updates.rows) if updates.is_small else updates.rows
     matched = F.col("update").isNotNull()
     changes = {name: F.col("update")[name] for name in REFRESHED_COLUMNS}
     changes["updated_at"] = moment(as_of)
     return (
-        stored.join(by_id, "doc_id", "left")
+        updates.through_sieve(stored, lambda likely: likely.join(by_id, "doc_id", "left"))
         .withColumns({n: F.when(matched, new).otherwise(F.col(n)) for n, new in changes.items()})
         .withColumn("action", F.when(matched, "updated").otherwise("kept"))
         .drop("update")

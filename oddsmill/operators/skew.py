@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,19 +43,23 @@ class Lookup:
         return salted.join(copies, [*self.keys, "_slice"], how).drop("_slice")
 
     def attach_to_few(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """The result of ``attach``, for wide rows of which most have no match.
+        """The result of ``attach``, for wide rows of which most have no match."""
+        return self.through_sieve(rows, lambda likely: self.attach(likely, spread_by))
+
+    def through_sieve(self, rows: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result of ``join``, a left join with the lookup, which rows without a match skip.
 
         If the lookup is too large to broadcast, a sieve of its keys still is not. Only the rows
         that it lets through are shuffled, at the price of reading ``rows`` once more.
         """
         if self.is_small or self.rows.count() > SIEVE_WORDS * MOST_KEYS_PER_WORD:
-            return self.attach(rows, spread_by)
+            return join(rows)
         word, bits = self._place_in_sieve()
         sieve = stage(self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
         sifted = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
         passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
         likely, others = (sifted.where(side).drop("_word", "_bits") for side in (passes, ~passes))
-        return self.attach(likely, spread_by).unionByName(others, allowMissingColumns=True)
+        return join(likely).unionByName(others, allowMissingColumns=True)
 
     def _place_in_sieve(self) -> tuple[Column, Column]:
         """A key's word, and its three bits there. Equal values hash alike only within one type."""

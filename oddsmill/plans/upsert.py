@@ -3,7 +3,8 @@
 A load drafts its change against the table as it stands, and holds nobody up. Before it commits,
 it reads only the files that others committed meanwhile. If none has a key that it is about to
 insert, the draft is still right. Otherwise it drafts again from its parsed documents: a lost
-condition id becomes a reject, and a lost document id an update.
+condition id becomes a reject, and a lost document id an update. The stored rows that the earlier
+draft rewrote are taken over as they are, if the same files hold the updated ones.
 """
 
 from __future__ import annotations
@@ -32,11 +33,11 @@ from oddsmill.session import side_by_side
 from oddsmill.sources import changes
 from oddsmill.sources.id_ranges import number_seats, reserve_ids, vouch_for
 from oddsmill.sources.sharing import TURN_SECONDS, JointCommit
-from oddsmill.sources.table import APPENDING, ConcurrentRewrite, Part, Snapshot
+from oddsmill.sources.table import APPENDING, SECTION, ConcurrentRewrite, Part, Snapshot
 from oddsmill.sources.warehouse import Warehouse
 
 # After this many looks at a table that keeps changing, a load has the others wait for it, up to
-# this many times as long as its last draft took.
+# this many times as long as its longest draft took.
 OPTIMISTIC_TRIES = 3
 PATIENCE = 5
 
@@ -77,7 +78,8 @@ class Upsert:
         self._both = JointCommit(self._events, self._quarantine)
         self._index = KeyIndex(warehouse)
         self._as_of, self._key = as_of, key
-        self.drafts = 0
+        self.drafts, self._draft_seconds = 0, 0.0
+        self._rewritten: set[str] = set()
         if earlier := self._both.recover(key):
             rows = Part(earlier[self._events].folder, _WITH_ACTION)
             self._change = Change(rows, earlier[self._quarantine])
@@ -118,9 +120,14 @@ class Upsert:
         merge = plan_merge(changes.with_file(candidates), self._checked, facts=[changes.FILE])
         inserted = stamp_rows(merge.admitted, self._as_of, self._row_id)
         rows, self._untouched = inserted.withColumn("action", F.lit("inserted")), None
+        # A draft that fails may have taken rows from the earlier one, which then serves no other.
+        earlier, self._rewritten, rewritten = self._rewritten, set(), set()
         if changes.has_input(candidates) and (files := changes.files_of(merge.matches)):
             touched, self._untouched = changes.split_by_files(state, files)
-            rows = rows.unionByName(apply_updates(touched.read(), merge.updates, self._as_of))
+            exported = [] if touched.initial is None else [changes.EXPORTED]
+            rewritten = {*touched.folders, *exported}
+            if rewritten != earlier:
+                rows = rows.unionByName(apply_updates(touched.read(), merge.updates, self._as_of))
         replaces = self._untouched is not None
         written = side_by_side(
             self._events.spark,
@@ -128,11 +135,15 @@ class Upsert:
             lambda: self._quarantine.write(merge.rejected, replace=not self._key),
         )
         change = Change(*written)
+        # Stored files never change, so the same files and documents would give the same rows.
+        if replaces and rewritten == earlier:
+            _take_over_stored_rows(self._change.rows, change.rows)
         tallies = lambda: change.accepted, lambda: change.refused.rows
         require_balance(self._size, *side_by_side(self._events.spark, *tallies))
         vouch_for(change.rows)
-        self._change, self._version = change, state.version
-        self.drafts, self._draft_seconds = self.drafts + 1, time.monotonic() - started
+        self._change, self._version, self._rewritten = change, state.version, rewritten
+        self.drafts += 1
+        self._draft_seconds = max(self._draft_seconds, time.monotonic() - started)
 
     def _revalidate(self) -> None:
         state = self._events.snapshot()
@@ -152,6 +163,13 @@ class Upsert:
         return not reduce(DataFrame.union, shared).isEmpty()
 
 
+def _take_over_stored_rows(outdated: Part, draft: Part) -> None:
+    """Move all but the inserted rows from a draft that was never shown to its successor."""
+    for day in list(outdated.folder.child_names(f"{SECTION}=*")):
+        for action in set((outdated.folder / day).child_names("action=*")) - {"action=inserted"}:
+            (outdated.folder / day / action).move_to(draft.folder / day / action)
+
+
 def count_by(part: Part, label: str) -> Counter[str]:
     """Rows per value of a column that has a handful of fixed labels."""
     return Counter(dict(part.read().groupBy(label).count().collect()))

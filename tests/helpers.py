@@ -91,6 +91,18 @@ def rows_scanned(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows pass through the shuffles of a plan that is not adaptive."""
+
+    def below(step) -> int:
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def _nulls_first(row: tuple) -> list[tuple]:
     return [(value is not None, value) for value in row]
 

@@ -21,7 +21,16 @@ from oddsmill.sources.arrivals import Arrivals
 from oddsmill.sources.id_ranges import reserve_ids
 from oddsmill.sources.log import append_dated
 from oddsmill.sources.table import conform
-from tests.helpers import NOW, Crash, documents, rows_scanned, settings, spoil, values
+from tests.helpers import (
+    NOW,
+    Crash,
+    documents,
+    rows_scanned,
+    rows_shuffled,
+    settings,
+    spoil,
+    values,
+)
 
 DAY, SECOND = timedelta(days=1), timedelta(seconds=1)
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -224,3 +233,16 @@ def test_only_large_updates_shuffle_the_stored_rows(spark, monkeypatch, capsys,
         found = values(rows.groupBy("action", "title").count(), "action", "title", "count")
     assert found == [("kept", "old", 995), ("updated", "new", 5)]
     assert merge.admitted.count() == 5
+
+
+def test_large_updates_shuffle_no_stored_row_that_they_leave_alone(spark, as_if_large):
+    names = "id AS row_id", "nullif(string(id), '0') AS doc_id", "'old' AS title"
+    stored = conform(spark.range(1000).selectExpr(*names), schemas.MARKET_EVENTS)
+    docs = documents(spark, **{str(number): {"title": "new"} for number in range(995, 1005)})
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = apply_updates(stored, plan_merge(stored, stage_checked(docs)).updates, NOW)
+        assert rows_shuffled(rows) == 5 + 5
+    assert values(rows, "row_id", "action", "title") == [
+        (number, "updated", "new") if number >= 995 else (number, "kept", "old")
+        for number in range(1000)
+    ]

@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -86,6 +87,33 @@ def test_rows_with_other_keys_cost_no_second_draft(spark, warehouse):
     assert drafts(warehouse) == [1]
 
 
+@pytest.mark.parametrize("new_titles", [[], ["free"]])
+def test_a_second_draft_takes_over_the_stored_rows_of_the_first(spark, warehouse, new_titles):
+    events = warehouse.market_events
+    days = {"a": NOW, "b": NOW - timedelta(days=1), "c": None}
+    events.append_records(
+        {"row_id": number, "doc_id": doc_id, "title": "stored", "inserted_at": day}
+        for number, (doc_id, day) in enumerate(days.items(), 1)
+    )
+    new = {title: {"title": title} for title in new_titles}
+    docs = documents(spark, a={"title": "new"}, rival={"conditionId": "X"}, **new)
+    with prepared_merge(docs, warehouse, NOW) as commit:
+        files = Path(events.parts.path).glob("all-*/*/action=*/*.parquet")
+        drafted = {file.name for file in files if file.parent.name != "action=inserted"}
+        store(warehouse, row_id=-1, doc_id="z", condition_id="X")
+        result = commit()
+    assert drafts(warehouse) == [2] and result.rejected == 1
+    assert drafted and drafted <= {Path(file).name for file in events.read().inputFiles()}
+    assert values(result.rows, "doc_id", "action", "title") == [
+        ("a", "updated", "new"),
+        ("b", "kept", "stored"),
+        ("c", "kept", "stored"),
+        *((title, "inserted", title) for title in new_titles),
+        ("z", "kept", "stored"),
+    ]
+    assert values(events, "doc_id") == ["a", "b", "c", *new_titles, "z"]
+
+
 def test_the_later_of_two_merges_updates_what_the_other_inserted(spark, warehouse):
     store(warehouse, row_id=1, doc_id="a")
     slow, fast = (documents(spark, a={"title": t}, b={"title": t}) for t in ("slow", "fast"))
