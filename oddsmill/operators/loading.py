@@ -240,7 +240,8 @@ def plan_merge(stored: DataFrame, checked: DataFrame, facts: Iterable[str] = ())
     """Match the result of ``stage_checked`` with stored rows, of which only the keys are read.
 
     ``stored`` must include all rows that share a key with a document. ``facts`` names further
-    columns of it for ``matches``.
+    columns of it for ``matches``. If the matches are too many to broadcast, only the documents that
+    may be among them are shuffled and staged again.
     """
     valid, invalid = split_verdicts(checked)
     matches = Lookup(stored.select("doc_id", *facts).join(valid, "doc_id", "left_semi"), "doc_id")
@@ -248,7 +249,7 @@ def plan_merge(stored: DataFrame, checked: DataFrame, facts: Iterable[str] = ())
     if matches.is_small:
         valid = valid.join(F.broadcast(known), "doc_id", "left")
     else:
-        valid = stage(valid.join(known, "doc_id", "left"))
+        valid = matches.through_sieve(valid, lambda rows: stage(rows.join(known, "doc_id", "left")))
     update = F.struct(*REFRESHED_COLUMNS).alias("update")
     judged, updates = side_by_side(
         checked.sparkSession,

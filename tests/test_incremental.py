@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.functions.times import moment, utc_now
-from oddsmill.operators import skew
+from oddsmill.operators import loading, skew
 from oddsmill.operators.loading import apply_updates, plan_merge, stage_checked
 from oddsmill.plans import dashboards, key_index, loader, maintenance, routes, subtotals
 from oddsmill.queries.monitoring import recent_run_summary
@@ -246,3 +246,19 @@ def test_large_updates_shuffle_no_stored_row_that_they_leave_alone(spark, as_if_
         (number, "updated", "new") if number >= 995 else (number, "kept", "old")
         for number in range(1000)
     ]
+
+
+def test_many_matches_stage_no_new_document_again(spark, as_if_large, monkeypatch):
+    stored = conform(spark.range(5).selectExpr("string(id) AS doc_id"), schemas.MARKET_EVENTS)
+    checked = stage_checked(documents(spark, **{str(number): {} for number in range(200)}))
+    stage, staged = loading.stage, []
+
+    def stage_and_note(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr(loading, "stage", stage_and_note)
+    merge = plan_merge(stored, checked)
+    assert [values(rows, "doc_id") for rows in staged] == [[*"01234"]]
+    assert values(merge.updates.rows, "doc_id") == [*"01234"] and merge.rejected.isEmpty()
+    assert values(merge.admitted, "doc_id") == sorted(map(str, range(5, 200)))
